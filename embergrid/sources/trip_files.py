@@ -60,8 +60,8 @@ def valid_points(lines: DataFrame, strict: bool = False) -> DataFrame:
     if not strict:
         return parsed.select("ts", "lon", "lat").where("ts IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL")
     complaint = "concat('malformed line (', fault, ') in ', file_name, ': ', line)"
-    checked = _computed_once(parsed, checked_ts=f"if(fault IS NULL, ts, raise_error({complaint}))")
-    return checked.selectExpr("checked_ts AS ts", "lon", "lat")
+    # Every column comes out of the check, so no later filter can be moved ahead of it and hide a line.
+    return parsed.selectExpr(f"inline(array(if(fault IS NULL, struct(ts, lon, lat), raise_error({complaint}))))")
 
 
 def unpack_archive(archive: DataFrame, folder: str, named: bool = True) -> None:
