@@ -1,6 +1,7 @@
 """The jobs and plans as commands. Master, memory and other settings are left to `spark-submit`."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -22,6 +23,8 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status. Errors are not caught."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     return args.command(SparkSession.builder.appName("embergrid").getOrCreate(), args) or 0
 
 

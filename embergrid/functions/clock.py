@@ -6,6 +6,8 @@ fall in a daylight-saving gap. Nothing here does.
 
 MINUTES_PER_DAY = 1440
 MICROS_PER_SECOND = 1_000_000
+# Counting from here keeps slot numbers positive, so that integer division acts as a floor.
+_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def date_of(ts: str) -> str:
@@ -19,21 +21,17 @@ def month_of(ts: str) -> str:
 
 
 def slot_of(ts: str, minutes: int) -> str:
-    """The number of the `minutes`-long slot that holds `ts`, counted from 1970."""
+    """The number of the `minutes`-long slot that holds `ts`, counted from the year 1."""
     if minutes <= 0 or MINUTES_PER_DAY % minutes:
         raise ValueError(f"a day does not divide into slots of {minutes} minutes")
-    return (
-        f"(unix_date({date_of(ts)}) * {MINUTES_PER_DAY // minutes}L"
-        f" + (hour({ts}) * 60 + minute({ts})) div {minutes})"
-    )
+    return f"(({ts} - {_YEAR_ONE}) div INTERVAL '{minutes}' MINUTE)"
 
 
 def slot_start(slot: str, minutes: int) -> str:
     """The time at which a slot numbered by `slot_of` begins."""
-    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + ({slot}) * INTERVAL '{minutes}' MINUTE)"
+    return f"({_YEAR_ONE} + ({slot}) * INTERVAL '{minutes}' MINUTE)"
 
 
 def micros_of(ts: str) -> str:
-    """Microseconds since 1970."""
-    within_minute = f"CAST(extract(SECOND FROM {ts}) * {MICROS_PER_SECOND} AS BIGINT)"
-    return f"({slot_of(ts, 1)} * {60 * MICROS_PER_SECOND}L + {within_minute})"
+    """Microseconds since the year 1."""
+    return f"(({ts} - {_YEAR_ONE}) div INTERVAL '0.000001' SECOND)"

@@ -110,6 +110,10 @@ class Grid:
         """SQL for the column of a longitude within the envelope."""
         return bin_index(lon, double(self.envelope.lon_min), double(self.cell_size), self.n_lon)
 
+    def square_id(self, lat: str = "lat", lon: str = "lon") -> str:
+        """SQL for the cell id in `squares` of a position within the envelope."""
+        return f"({self.lat_index(lat)} * {self.n_lon}L + {self.lon_index(lon)})"
+
     def centre_lat(self, lat_idx: str = "lat_idx") -> str:
         """SQL for the latitude in the middle of a row."""
         return self._centre(self.envelope.lat_min, lat_idx)

@@ -73,9 +73,10 @@ class AmendedCube:
         self.ledger = PickupLedger(spark, f"{folder}/pickups")
         cell = grid.lattice.names
         indices = ", ".join(f"{name} INT" for name in cell)
-        self._versions = AppendTable(spark, f"{folder}/cube", f"{indices}, cnt BIGINT, z DOUBLE", cell, None)
+        version = f"{indices}, cnt BIGINT, z DOUBLE"
         change = f"{indices}, cnt_before BIGINT, cnt_after BIGINT, z DOUBLE"
-        self._changes = AppendTable(spark, f"{folder}/changes", change, cell, None)
+        self._versions = AppendTable(spark, f"{folder}/cube", version, cell, fold_every=None)
+        self._changes = AppendTable(spark, f"{folder}/changes", change, cell, fold_every=None)
 
     def load(self, trips: DataFrame) -> None:
         """Store the pickups and their cube as they are before any amendment."""

@@ -10,7 +10,8 @@ from embergrid.functions.literals import day
 from embergrid.grid import Grid
 from embergrid.operators.cube import SQUARE
 from embergrid.operators.points import locate, once_per_trip, pickups
-from embergrid.sources.batch_tables import UpsertTable, with_dates_filter
+from embergrid.runtime import materialize
+from embergrid.sources.batch_tables import UpsertTable, dates_filter
 
 _KEY = ["pickup_date", *SQUARE]
 _COMBINED = ("sum(cnt) AS cnt", "int(sum(batches)) AS batches", "max(last_batch) AS last_batch")
@@ -38,11 +39,10 @@ class DailyCounts:
         if month in self.applied_months():
             return
         trips = locate(pickups(uploads), self.grid).selectExpr("trip_id", *SQUARE, f"{date_of('ts')} AS pickup_date")
-        added = once_per_trip(trips).groupBy(*_KEY).agg(F.expr("count(1) AS cnt"))
-        added, touched_dates = with_dates_filter(added, "pickup_date")
+        added = materialize(once_per_trip(trips).groupBy(*_KEY).agg(F.expr("count(1) AS cnt")))
         merged = (
             added.selectExpr("*", "1 AS batches", f"{day(month)} AS last_batch")
-            .unionByName(self.table.read().where(touched_dates))
+            .unionByName(self.table.read().where(dates_filter(added, "pickup_date")))
             .groupBy(*_KEY)
             .agg(*map(F.expr, _COMBINED))
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from embergrid.functions.clock import month_of
 from embergrid.functions.fields import is_finite
-from embergrid.functions.literals import day, double
+from embergrid.functions.literals import array, day, double
 from embergrid.grid import NEW_YORK, Envelope, Grid
 from embergrid.operators.joins import BOUNDS, join_boxes
 from embergrid.operators.points import once_per_trip, pickups
@@ -16,7 +16,7 @@ from embergrid.sources.tables import SCHEMAS
 
 # The tile of trips that start outside the envelope or nowhere.
 ELSEWHERE = -1
-_CURVE_STEPS = 4096
+_CURVE_STEPS = 128
 
 
 class TripStore:
@@ -35,7 +35,7 @@ class TripStore:
 
         Range partitioning down to `trip_id` splits even a single busy street corner over many tasks.
         """
-        tile = f"{self.tiles.lat_index('pickup_lat')} * {self.tiles.n_lon} + {self.tiles.lon_index('pickup_lon')}"
+        tile = self.tiles.square_id("pickup_lat", "pickup_lon")
         on_map = self.tiles.envelope.contains("pickup_lat", "pickup_lon")
         filed = once_per_trip(trips).selectExpr(
             "*",
@@ -94,11 +94,11 @@ class TripStore:
         return f"tile IN ({', '.join(map(str, sorted(wanted)))})" if wanted else "false"
 
     def _curve(self) -> str:
-        """SQL for a pickup's place on the Z-order curve. Reading binary digits in base 4 spreads them apart."""
+        """SQL for a pickup's place on its tile's Z-order curve: the interleaved bits of a fine row and column."""
         fine = Grid(self.tiles.envelope, self.tiles.cell_size / _CURVE_STEPS, layers=None)
-        indices = fine.lat_index("pickup_lat"), fine.lon_index("pickup_lon")
-        row, col = (f"bigint(conv(bin({index} % {_CURVE_STEPS}), 4, 10))" for index in indices)
-        return f"2 * {row} + {col}"
+        spread = array(int(f"{step:b}", 4) for step in range(_CURVE_STEPS))
+        row, col = fine.lat_index("pickup_lat"), fine.lon_index("pickup_lon")
+        return f"2 * {spread}[{row} % {_CURVE_STEPS}] + {spread}[{col} % {_CURVE_STEPS}]"
 
 
 def _clamp(value: str, low: float, high: float) -> str:

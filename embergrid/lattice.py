@@ -4,6 +4,8 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+Cell = tuple[int, ...]
+
 
 @dataclass(frozen=True)
 class Axis:
@@ -16,6 +18,10 @@ class Axis:
     size: int | str
     wraps: bool = False
 
+    def __post_init__(self) -> None:
+        if self.wraps and int(self.size) < 3:
+            raise ValueError(f"an axis that wraps needs at least 3 cells, not {self.size}")
+
     def moved(self, step: str) -> str:
         """SQL for the index `step` places further on. It may fall off an axis that does not wrap."""
         return f"pmod({self.name} + {step}, {self.size})" if self.wraps else f"({self.name} + {step})"
@@ -69,7 +75,7 @@ class Lattice:
             for axis, stride in self._strides()
         ]
 
-    def around(self, cell: tuple[int, ...], offsets: Iterable[tuple[int, ...]]) -> Iterator[tuple[int, ...]]:
+    def around(self, cell: Cell, offsets: Iterable[tuple[int, ...]]) -> Iterator[Cell]:
         """The in-grid cells at `offsets` from one cell."""
         shape = self.shape
         for offset in offsets:

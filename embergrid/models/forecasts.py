@@ -4,17 +4,16 @@ Features are window aggregates over strictly earlier days, and coefficients are
 only, so no prediction can see its own day or a later one.
 """
 
-from collections.abc import Mapping
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from embergrid.functions.literals import double
 from embergrid.grid import Grid
 from embergrid.operators.cube import SQUARE
 from embergrid.operators.gi_star import HOT_Z, score_layers
-from embergrid.runtime import materialize, materialize_measured, task_count
+from embergrid.runtime import materialize, task_count
 
 WEEK = 7
 # Days without enough history to learn from.
@@ -44,11 +43,12 @@ def forecast_counts(counts: DataFrame, grid: Grid, first_test: int) -> DataFrame
         f"{_earlier_mean('cnt', same_weekday=True)} AS weekday_level",
         f"{_earlier_mean('cnt', 1, same_weekday=True)} AS week_ago",
     )
-    features = {name: name for name in (*levels, "weekday_level")}
-    features["weekday_now"] = "weekday_level * (past_month + 0.1D) / (long_run + 0.1D)"
-    history, blend = _learn(history, first_test, features, "cnt", "gaussian", weight="1 / (past_month + 1)")
-    predicted = f"greatest({blend or 'long_run'}, 0) AS predicted"
-    return history.selectExpr(*grid.lattice.names, "cnt", predicted, "week_ago")
+    growth = "(past_month + 0.1D) / (long_run + 0.1D)"
+    history = materialize(history).selectExpr("*", f"weekday_level * {growth} AS weekday_now")
+    features = [*levels, "weekday_level", "weekday_now"]
+    examples = _before(history, first_test).selectExpr(*features, "cnt AS label", "1 / (past_month + 1) AS weight")
+    predicted = f"greatest({_linear_predictor(examples, features, 'gaussian') or 'long_run'}, 0) AS predicted"
+    return history.where(f"t_idx >= {first_test}").selectExpr(*grid.lattice.names, "cnt", predicted, "week_ago")
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
@@ -68,14 +68,22 @@ def predict_hot(counts: DataFrame, grid: Grid, first_test: int, threshold: float
         f"least(coalesce(z, 0), {double(2 * threshold)}) AS level",
     )
     spans = {"yesterday": (1, False), "past_week": (WEEK, False), "long_run": (None, False), "weekday": (None, True)}
-    means = {f"{of}_{name}": _earlier_mean(of, *span) for of in ("hot", "level") for name, span in spans.items()}
+    # In coarse steps the many quiet days look alike, and the fit iterates over few, weighted examples.
+    means = {
+        f"{value}_{name}": f"rint({_earlier_mean(value, *span)} * {steps}) / {steps}"
+        for value, steps in (("hot", 100), ("level", 10))
+        for name, span in spans.items()
+    }
     history = scores.repartition(task_count(counts.sparkSession), *SQUARE).selectExpr(
-        "*", *(f"{mean} AS {name}" for name, mean in means.items())
+        *grid.lattice.names, "hot", *(f"{mean} AS {name}" for name, mean in means.items())
     )
-    features = {name: name for name in means} | {"hot_odds": "ln((hot_long_run + 0.005D) / (1.005D - hot_long_run))"}
-    history, log_odds = _learn(history, first_test, features, "hot", "binomial")
+    history = materialize(history).selectExpr("*", "ln((hot_long_run + 0.005D) / (1.005D - hot_long_run)) AS hot_odds")
+    features = [*means, "hot_odds"]
+    examples = _before(history, first_test).groupBy(*features, F.expr("hot AS label")).agg(F.expr("count(1) AS weight"))
+    log_odds = _linear_predictor(materialize(examples), features, "binomial")
     probability = f"1 / (1 + exp(-({log_odds})))" if log_odds else "hot_long_run"
-    return history.selectExpr(*grid.lattice.names, "hot = 1 AS is_hot", f"{probability} AS probability")
+    held_out = history.where(f"t_idx >= {first_test}")
+    return held_out.selectExpr(*grid.lattice.names, "hot = 1 AS is_hot", f"{probability} AS probability")
 
 
 def _earlier_mean(value: str, n_days: int | None = None, same_weekday: bool = False) -> str:
@@ -85,20 +93,16 @@ def _earlier_mean(value: str, n_days: int | None = None, same_weekday: bool = Fa
     return f"coalesce(avg({value}) OVER (PARTITION BY {group} ORDER BY t_idx {frame}), 0)"
 
 
-def _learn(
-    history: DataFrame, first_test: int, features: Mapping[str, str], label: str, family: str, weight: str = "1"
-) -> tuple[DataFrame, str | None]:
-    """The held-out rows and SQL for the fitted linear predictor; None if the earlier labels never vary."""
-    is_training = f"t_idx >= {_WARM_UP} AND t_idx < {first_test}"
-    history, spread = materialize_measured(history, f"var_pop(if({is_training}, {label}, NULL))")
-    held_out = history.where(f"t_idx >= {first_test}")
-    if not spread:
-        return held_out, None
-    training = history.where(is_training).selectExpr(
-        *(f"{term} AS {name}" for name, term in features.items()), f"{label} AS label", f"{weight} AS weight"
-    )
+def _before(history: DataFrame, first_test: int) -> DataFrame:
+    return history.where(f"t_idx >= {_WARM_UP} AND t_idx < {first_test}")
+
+
+def _linear_predictor(examples: DataFrame, features: list[str], family: str) -> str | None:
+    """Fit the weighted examples' `label` and return the model as SQL; None if the label never varies."""
+    if not examples.selectExpr("max(label) > min(label)").first()[0]:
+        return None
     regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-6, tol=1e-3)
-    model = regression.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(training))
+    model = regression.fit(VectorAssembler(inputCols=features, outputCol="features").transform(examples))
     # Rounding hides the order in which tasks added up their sums, so that reruns agree.
-    terms = (f"{double(round(factor, 6))} * ({term})" for factor, term in zip(model.coefficients, features.values()))
-    return held_out, " + ".join([double(round(model.intercept, 6)), *terms])
+    terms = (f"{double(round(factor, 6))} * {feature}" for factor, feature in zip(model.coefficients, features))
+    return " + ".join([double(round(model.intercept, 6)), *terms])

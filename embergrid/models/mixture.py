@@ -16,7 +16,7 @@ from embergrid.runtime import materialize_measured, small_table
 
 _SCHEMA = """
     component INT, weight DOUBLE, x DOUBLE, y DOUBLE, var_x DOUBLE, var_y DOUBLE, cov_xy DOUBLE, mean_loglik DOUBLE"""
-_PATCH_METRES = 50.0
+_PATCH_METRES = 100.0
 _START_METRES = 500.0
 # Every component is credited with this much of a point, so that no weight reaches zero.
 _PRIOR_WEIGHT = 1e-6
@@ -72,7 +72,7 @@ def fit_mixture(
 ) -> DataFrame:
     """One row per `component`, heaviest first: `weight`, mean and covariance in metres, and `mean_loglik`.
 
-    The fit iterates over 50-metre patches until a pass gains less than `tolerance` per point; `mean_loglik`
+    The fit iterates over 100-metre patches until a pass gains less than `tolerance` per point; `mean_loglik`
     is then measured on the exact positions. The points are thus read twice, however many passes it takes.
     """
     placed = positions(points, envelope)

@@ -34,7 +34,8 @@ def correlogram(counts: DataFrame, lattice: Lattice, max_distance: int = 5) -> D
     No pair is ever formed: a cell's partners at one distance are the difference of two nested blocks.
     """
     distances = range(1, max_distance + 1)
-    cells = nested_block_sums(counts, lattice, max_distance).where("within_0 != 0").selectExpr("*", "double(within_0) AS x")
+    blocks = nested_block_sums(counts, lattice, max_distance)
+    cells = blocks.where("within_0 != 0").selectExpr("*", "double(within_0) AS x")
     rings = []
     for distance in distances:
         partners = f"({lattice.block_size(distance)} - {lattice.block_size(distance - 1)})"

@@ -56,8 +56,10 @@ def label_touching(cells: DataFrame, lattice: Lattice, offsets: Offsets) -> Data
     cells = cells.selectExpr("*", f"{lattice.cell_id()} AS cell_id")
     tiled, tile = cells, [f"{name}_tile" for name in lattice.names]
     for name, reach in zip(lattice.names, reaches):
-        tiled = tiled.selectExpr("*", f"explode(sequence({name} div {side}, ({name} + {reach}) div {side})) AS {name}_tile")
-    tiled = tiled.selectExpr("*", f"{' AND '.join(f'{name}_tile = {name} div {side}' for name in lattice.names)} AS is_home")
+        its_tiles = f"sequence({name} div {side}, ({name} + {reach}) div {side})"
+        tiled = tiled.selectExpr("*", f"explode({its_tiles}) AS {name}_tile")
+    is_home = " AND ".join(f"{name}_tile = {name} div {side}" for name in lattice.names)
+    tiled = tiled.selectExpr("*", f"{is_home} AS is_home")
     names, shape = lattice.names, lattice.shape
 
     def label_tile(rows: pd.DataFrame) -> pd.DataFrame:

@@ -2,17 +2,14 @@
 
 Pairs grow with the square of the density, and a rail terminal or a stuck receiver makes that ruinous. Instead:
 
-1. Points at the same place and instant collapse into one weighted *site*.
-2. Spark deals points into buckets of space and time, and copies each site to every bucket that it can reach.
-   A bucket that is too full is cut into shards, whose partial answers add up.
+1. Points at the same place and instant collapse into one weighted *site*. Each point is also an *asker*.
+2. Spark deals askers into buckets of space and time, and copies each site to every bucket that it can reach.
+   Dense data gets narrower buckets, and a bucket still too full is cut into shards whose answers add up.
 3. In a task, a quadtree counts whole boxes of sites at once, and opens only those on the rim of a circle.
 """
 
 import math
-from dataclasses import dataclass
-from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,150 +18,84 @@ from embergrid.functions.clock import MICROS_PER_SECOND, micros_of
 from embergrid.functions.literals import double
 from embergrid.grid import NEW_YORK, Envelope
 from embergrid.operators.joins import Lookup
-from embergrid.runtime import materialize, materialize_measured, task_count
+from embergrid.operators.quadtree import Range, SiteTree
+from embergrid.runtime import materialize_large, materialize_measured, task_count
 
 ROWS_PER_SHARD = 250_000
-# Width of a bucket in search distances. Wider buckets copy fewer sites but fill up sooner.
-_BUCKET_WIDTH = 16
-_ASKERS_AT_ONCE = 20_000
-_SITES_PER_LEAF = 12
+# Widths of a bucket in multiples of the range. Wider buckets copy fewer sites but fill up sooner.
+_BUCKET_WIDTHS = (16, 8, 4, 2, 1)
+_BUCKET = ["north", "east", "time"]
+_SHARD = [*_BUCKET, "asker_shard", "site_shard"]
+_IS_ROLE = {"asker": "weight = 0", "site": "weight > 0"}
 
 
 def count_neighbors(
     points: DataFrame, key: str, metres: float = 100.0, seconds: float = 300.0, envelope: Envelope = NEW_YORK
 ) -> DataFrame:
-    """Per point, named by the unique BIGINT `key`: its `neighbors` in range and the distance `nearest_m`."""
+    """Per point, named by the unique BIGINT `key`: its `neighbors` in range and the distance `nearest_m`.
+
+    Every point must have a time and a finite position; `envelope` only supplies the scale.
+    """
     if metres <= 0 or seconds <= 0:
         raise ValueError(f"the range must be positive, not {metres} metres and {seconds} seconds")
-    search = _Search(envelope.metres_per_lat, envelope.metres_per_lon, metres, round(seconds * MICROS_PER_SECOND))
-    points = materialize(points.selectExpr(f"{key} AS asker", f"{micros_of('ts')} AS micros", "lat", "lon"))
-    sites = points.groupBy("micros", "lat", "lon").agg(F.expr("0L AS asker"), F.expr("count(1) AS weight"))
-    rows = points.selectExpr("*", "0L AS weight").unionByName(sites)
+    within = Range(metres, round(seconds * MICROS_PER_SECOND), envelope.metres_per_lat, envelope.metres_per_lon)
+    askers = materialize_large(points.selectExpr(f"{key} AS asker", f"{micros_of('ts')} AS micros", "lat", "lon"))
+    sites = askers.groupBy("micros", "lat", "lon").agg(F.expr("0L AS asker"), F.expr("count(1) AS weight"))
+    rows, n_points = askers.selectExpr("*", "0L AS weight").unionByName(materialize_large(sites)), askers.count()
+    shards = _deal_into_shards(rows, n_points, within, envelope)
 
-    # The slack of one percent keeps rounding from hiding a site that is exactly at the limit of the range.
-    ranges = {"north": (envelope.north(), metres), "east": (envelope.east(), metres), "time": ("micros", search.micros)}
-    for name, (value, distance) in ranges.items():
-        position, reach = f"{value} / {double(distance * _BUCKET_WIDTH)}", f"if(weight > 0, {double(1.01 / _BUCKET_WIDTH)}, 0)"
-        rows = rows.selectExpr("*", f"explode(sequence(floor({position} - {reach}), floor({position} + {reach}))) AS {name}")
-    shards, n_rows = _cut_full_buckets(rows, list(ranges))
+    def answer(pack: pd.DataFrame) -> pd.DataFrame:
+        pack = pack.assign(root=pack.groupby(_SHARD).ngroup())
+        return SiteTree(pack[pack["weight"] > 0], within).search(pack[pack["weight"] == 0])
 
-    shard = [*ranges, "asker_shard", "site_shard"]
+    # Most shards hold a handful of rows, so many are packed into each call of the Python function.
     n_tasks = task_count(points.sparkSession)
-    n_packs = max(4 * n_tasks, math.ceil(n_rows / ROWS_PER_SHARD))
-    packs = shards.selectExpr("*", f"pmod(xxhash64({', '.join(shard)}), {n_packs}) AS pack")
+    n_packs = max(4 * n_tasks, math.ceil(2 * n_points / ROWS_PER_SHARD))
     answers = (
-        packs.repartition(max(n_tasks, n_packs // 16), "pack")
+        shards.selectExpr("*", f"pmod(xxhash64({', '.join(_SHARD)}), {n_packs}) AS pack")
+        .repartition(max(n_tasks, n_packs // 4), "pack")
         .groupBy("pack")
-        .applyInPandas(lambda pack: search.answer(pack, shard), "asker BIGINT, in_range BIGINT, nearest DOUBLE")
+        .applyInPandas(answer, "asker BIGINT, in_range BIGINT, nearest DOUBLE")
     )
     return answers.groupBy(F.expr(f"asker AS {key}")).agg(
-        F.expr("sum(in_range) - 1 AS neighbors"), F.expr(f"min(if(nearest <= {double(metres)}, nearest, NULL)) AS nearest_m")
+        F.expr("sum(in_range) - 1 AS neighbors"),
+        F.expr(f"min(if(nearest <= {double(metres)}, nearest, NULL)) AS nearest_m"),
     )
 
 
-def _cut_full_buckets(rows: DataFrame, bucket: list[str]) -> tuple[DataFrame, int]:
-    """Add shard numbers such that each asker (`weight` 0) meets each site of its bucket in exactly one shard."""
-    sizes = rows.groupBy(*bucket).agg(F.expr("count_if(weight = 0) AS askers"), F.expr("count_if(weight > 0) AS sites"))
-    sizes, n_rows = materialize_measured(sizes, "coalesce(sum(askers + sites), 0)")
-    full = sizes.where(f"greatest(askers, sites) > {ROWS_PER_SHARD}").selectExpr(
-        *bucket, *(f"{kind}s div {ROWS_PER_SHARD} + 1 AS {kind}_shards" for kind in ("asker", "site"))
+def _deal_into_shards(rows: DataFrame, n_points: int, within: Range, envelope: Envelope) -> DataFrame:
+    """Copy rows such that each asker meets each site in its range in exactly one shard of bounded size."""
+    for width in _BUCKET_WIDTHS:
+        bucketed = _in_buckets(rows, width, within, envelope)
+        full, n_extra_copies = _full_buckets(bucketed)
+        cost_of_halving = n_points * ((1 + 4 / width) ** 3 - (1 + 2 / width) ** 3)
+        if n_extra_copies <= cost_of_halving:
+            break
+    sharded = full.join_to(bucketed, _BUCKET, "left").fillna({"asker_shards": 1, "site_shards": 1})
+    for role, has_role in _IS_ROLE.items():
+        own = f"array(pmod(xxhash64(asker, micros, lat, lon), {role}_shards))"
+        every = f"sequence(0L, {role}_shards - 1)"
+        sharded = sharded.selectExpr("*", f"explode(if({has_role}, {own}, {every})) AS {role}_shard")
+    return sharded.drop("asker_shards", "site_shards")
+
+
+def _in_buckets(rows: DataFrame, width: int, within: Range, envelope: Envelope) -> DataFrame:
+    # The slack of one percent keeps rounding from hiding a site that is exactly at the limit of the range.
+    reach = f"if({_IS_ROLE['site']}, {double(1.01 / width)}, 0)"
+    values, limits = (envelope.north(), envelope.east(), "micros"), (within.metres, within.metres, within.micros)
+    for name, value, limit in zip(_BUCKET, values, limits):
+        place = f"{value} / {double(limit * width)}"
+        rows = rows.selectExpr("*", f"explode(sequence(floor({place} - {reach}), floor({place} + {reach}))) AS {name}")
+    return rows
+
+
+def _full_buckets(bucketed: DataFrame) -> tuple[Lookup, int]:
+    """The shard counts of the buckets that need several, and how many more rows cutting them would make."""
+    full, (n_full, n_extra_copies) = materialize_measured(
+        bucketed.groupBy(*_BUCKET)
+        .agg(*(F.expr(f"count_if({has_role}) AS {role}s") for role, has_role in _IS_ROLE.items()))
+        .where(f"greatest(askers, sites) > {ROWS_PER_SHARD}")
+        .selectExpr("*", *(f"{role}s div {ROWS_PER_SHARD} + 1 AS {role}_shards" for role in _IS_ROLE)),
+        "struct(count(1), coalesce(sum(askers * (site_shards - 1) + sites * (asker_shards - 1)), 0))",
     )
-    rows = Lookup.of(full).join_to(rows, bucket, "left").fillna({"asker_shards": 1, "site_shards": 1})
-    for kind, is_kind in (("asker", "weight = 0"), ("site", "weight > 0")):
-        own = f"array(pmod(xxhash64(asker, micros, lat, lon), {kind}_shards))"
-        rows = rows.selectExpr("*", f"explode(if({is_kind}, {own}, sequence(0L, {kind}_shards - 1))) AS {kind}_shard")
-    return rows.drop("asker_shards", "site_shards"), n_rows
-
-
-class _Level(NamedTuple):
-    """One level of a quadtree over sites that are numbered in time order."""
-
-    box_of_site: np.ndarray
-    sites: np.ndarray
-    search_keys: np.ndarray
-    weight_before: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    parent: np.ndarray
-
-    @classmethod
-    def of(cls, codes: np.ndarray, position: np.ndarray, weight: np.ndarray) -> "_Level":
-        """Group sites by code (four times the parent box plus a quadrant) into boxes that fit them tightly."""
-        sites = np.argsort(codes, kind="stable")
-        distinct, first, box = np.unique(codes[sites], return_index=True, return_inverse=True)
-        box_of_site = np.empty_like(box)
-        box_of_site[sites] = box
-        corners = (extreme.reduceat(position[sites], first) for extreme in (np.minimum, np.maximum))
-        return cls(box_of_site, sites, box * len(sites) + sites, np.append(0, weight[sites].cumsum()), *corners, distinct // 4)
-
-    def split(self, position: np.ndarray, weight: np.ndarray) -> "_Level":
-        upper_half = position - self.low[self.box_of_site] > self.high[self.box_of_site] - position
-        return self.of(4 * self.box_of_site + 2 * upper_half[:, 0] + upper_half[:, 1], position, weight)
-
-
-@dataclass(frozen=True)
-class _Search:
-    metres_per_lat: float
-    metres_per_lon: float
-    metres: float
-    micros: int
-
-    def length(self, degrees: np.ndarray) -> np.ndarray:
-        return np.sqrt((self.metres_per_lat * degrees[:, 0]) ** 2 + (self.metres_per_lon * degrees[:, 1]) ** 2)
-
-    def answer(self, pack: pd.DataFrame, shard: list[str]) -> pd.DataFrame:
-        """For each asker, the weight in range within its shard (itself included) and the nearest other point."""
-        pack = pack.assign(root=pack.groupby(shard).ngroup()).sort_values("micros")
-        sites = pack[pack["weight"] > 0]
-        askers = pack[(pack["weight"] == 0) & pack["root"].isin(sites["root"])]
-        in_range, nearest = np.zeros(len(askers), np.int64), np.full(len(askers), np.inf)
-        if len(askers):
-            tree = [_Level.of(4 * sites["root"].to_numpy(), sites[["lat", "lon"]].to_numpy(), sites["weight"].to_numpy())]
-            for start in range(0, len(askers), _ASKERS_AT_ONCE):
-                some = slice(start, start + _ASKERS_AT_ONCE)
-                in_range[some], nearest[some] = self._descend(askers.iloc[some], sites, tree)
-        return pd.DataFrame({"asker": askers["asker"].to_numpy(), "in_range": in_range, "nearest": nearest})
-
-    def _descend(self, askers: pd.DataFrame, sites: pd.DataFrame, tree: list[_Level]) -> tuple[np.ndarray, np.ndarray]:
-        """Walk all askers down the tree together, adding levels to it as they are needed."""
-        position, time, weight = sites[["lat", "lon"]].to_numpy(), sites["micros"].to_numpy(), sites["weight"].to_numpy()
-        here, now = askers[["lat", "lon"]].to_numpy(), askers["micros"].to_numpy()
-        earliest, latest = np.searchsorted(time, now - self.micros), np.searchsorted(time, now + self.micros, "right")
-        in_range, nearest = np.zeros(len(askers), np.int64), np.full(len(askers), np.inf)
-        who, box = np.arange(len(askers)), askers["root"].to_numpy()
-        uncounted = np.ones(len(askers), bool)
-        depth = 0
-        while len(who):
-            if depth == len(tree):
-                tree.append(tree[-1].split(position, weight))
-            level, depth = tree[depth], depth + 1
-            visit, box = _ranges(np.searchsorted(level.parent, box), np.searchsorted(level.parent, box, "right"))
-            who, uncounted = who[visit], uncounted[visit]
-            first, end = (np.searchsorted(level.search_keys, box * len(time) + bound[who]) for bound in (earliest, latest))
-            below, above = level.low[box] - here[who], here[who] - level.high[box]
-            least, most = self.length(np.maximum(np.maximum(below, above), 0)), self.length(np.minimum(below, above))
-            matters = (least <= self.metres) & (uncounted | (least < nearest[who]))
-
-            leaves = np.flatnonzero(matters & (end - first <= _SITES_PER_LEAF))
-            leaf, place = _ranges(first[leaves], end[leaves])
-            asker, site = who[leaves[leaf]], level.sites[place]
-            distance = self.length(position[site] - here[asker])
-            np.add.at(in_range, asker, weight[site] * (uncounted[leaves[leaf]] & (distance <= self.metres)))
-            is_self = (distance == 0) & (time[site] == now[asker]) & (weight[site] == 1)
-            np.minimum.at(nearest, asker, np.where(is_self, np.inf, distance))
-
-            crowded = matters & (end - first > _SITES_PER_LEAF)
-            whole = crowded & uncounted & (most <= self.metres)
-            np.add.at(in_range, who[whole], level.weight_before[end[whole]] - level.weight_before[first[whole]])
-            np.minimum.at(nearest, who[crowded], most[crowded])
-            uncounted &= ~whole
-            to_open = crowded & (uncounted | (least < nearest[who]))
-            who, box, uncounted = who[to_open], box[to_open], uncounted[to_open]
-        return in_range, nearest
-
-
-def _ranges(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All integers of the half-open ranges, each after the number of the range that it comes from."""
-    sizes = end - first
-    source = np.repeat(np.arange(len(sizes)), sizes)
-    return source, np.arange(len(source)) + (end - sizes.cumsum())[source]
+    return Lookup(full.drop("askers", "sites"), 128 * n_full), n_extra_copies

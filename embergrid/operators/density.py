@@ -43,7 +43,9 @@ def kernel_density(points: DataFrame, pixels: Grid, bandwidth: float = 300.0) ->
     )
 
 
-def dense_clusters(counts: DataFrame, lattice: Lattice, radius: int = 5, min_count: int = 5, one_in: int = 2000) -> DataFrame:
+def dense_clusters(
+    counts: DataFrame, lattice: Lattice, radius: int = 5, min_count: int = 5, one_in: int = 2000
+) -> DataFrame:
     """DBSCAN over occupied cells: per cluster its first core cell, `core_cells`, `n_cells` and `cnt`.
 
     A cell is core if the cells within `radius` hold `min_count` points and one in `one_in` of all points.
@@ -52,7 +54,8 @@ def dense_clusters(counts: DataFrame, lattice: Lattice, radius: int = 5, min_cou
     """
     counts, (n_occupied, total) = materialize_measured(counts, "struct(count(1), coalesce(sum(cnt), 0))")
     near = disc(radius, len(lattice.axes))
-    occupied = Lookup(counts.selectExpr(f"{lattice.cell_id()} AS other_id", "cnt AS other_cnt"), n_occupied * _ROW_BYTES)
+    by_id = counts.selectExpr(f"{lattice.cell_id()} AS other_id", "cnt AS other_cnt")
+    occupied = Lookup(by_id, n_occupied * _ROW_BYTES)
     is_core = f"sum(other_cnt) >= {max(min_count, -(-total // one_in))} AS is_core"
     cells = join_around(counts, occupied, lattice, near).groupBy(*lattice.names, "cnt").agg(F.expr(is_core))
     cells = materialize(cells)
@@ -89,12 +92,14 @@ def climb_to_peaks(counts: DataFrame, lattice: Lattice) -> DataFrame:
             F.expr("min(struct(-nbr_sum, sender)).sender AS reached"),
         )
     )
-    paths, n_paths = materialize_measured(steps.where("cnt IS NOT NULL").selectExpr("*", "int(reached != cell_id) AS moves"))
+    paths = steps.where("cnt IS NOT NULL").selectExpr("*", "int(reached != cell_id) AS moves")
+    paths, n_paths = materialize_measured(paths)
     covered = longest = 1
     while longest == covered:
-        onward = Lookup(paths.selectExpr("cell_id AS reached", "reached AS further", "moves AS more"), n_paths * _ROW_BYTES)
+        by_start = paths.selectExpr("cell_id AS reached", "reached AS further", "moves AS more")
         for _ in range(_JUMPS_PER_PASS - 1):
-            paths = onward.join_to(paths, ["reached"]).selectExpr("cell_id", "cnt", "further AS reached", "moves + more AS moves")
+            extended = Lookup(by_start, n_paths * _ROW_BYTES).join_to(paths, ["reached"])
+            paths = extended.selectExpr("cell_id", "cnt", "further AS reached", "moves + more AS moves")
         paths, longest = materialize_measured(paths, "max(moves)")
         covered *= _JUMPS_PER_PASS
     return paths.where("cnt > 0").selectExpr(

@@ -19,14 +19,14 @@ from embergrid.operators.joins import Lookup, with_summary
 from embergrid.operators.ranking import ordered_parts, running, top
 from embergrid.runtime import materialize, materialize_measured
 
-LINKS_PER_BLOCK = 2_000_000
+LINKS_PER_BLOCK = 500_000
 
 
 def count_flows(trips: DataFrame, grid: Grid) -> DataFrame:
     """The `cnt` of trips from square id `src` to square id `dst`, for trips with both ends on the map."""
     ends = {"src": ("pickup_lat", "pickup_lon"), "dst": ("dropoff_lat", "dropoff_lon")}
     on_map = trips.where(" AND ".join(grid.envelope.contains(*end) for end in ends.values()))
-    ids = (f"{grid.lat_index(lat)} * {grid.n_lon}L + {grid.lon_index(lon)} AS {name}" for name, (lat, lon) in ends.items())
+    ids = (f"{grid.square_id(*end)} AS {name}" for name, end in ends.items())
     return on_map.selectExpr(*ids).groupBy(*ends).agg(F.expr("count(1) AS cnt"))
 
 
@@ -47,13 +47,10 @@ def centrality(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie strictly between 0 and 1, not {damping}")
     max_steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
+    flows = materialize(flows)
+    shares = flows.selectExpr("src", "dst", f"{double(damping)} * cnt / sum(cnt) OVER (PARTITION BY src) AS share")
     # A link of weight zero from each origin to itself makes every node the destination of some link.
-    shares = flows.selectExpr(
-        "*",
-        f"{double(damping)} * cnt / sum(cnt) OVER (PARTITION BY src) AS share",
-        "dst = min(dst) OVER (PARTITION BY src) AS is_first",
-    ).selectExpr("src", "inline(slice(array(struct(dst, share), struct(src AS dst, 0D AS share)), 1, 1 + int(is_first)))")
-    links, is_split = _in_blocks(shares, "dst")
+    links, is_split = _in_blocks(shares.union(flows.selectExpr("src", "src AS dst", "0D").distinct()), "dst")
 
     def settle(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["dst", "src"])
@@ -85,12 +82,12 @@ def communities(flows: DataFrame) -> DataFrame:
     Nodes regroup inside their block; Spark then shrinks each group to one node and blocks the smaller graph
     anew, until nothing merges. Direction and trips within one square are ignored.
     """
-    both_ways = flows.where("src != dst").selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))", "cnt")
+    both_ways = flows.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "cnt")
     graph, _ = _in_blocks(_sum_links(both_ways), "src")
     degrees = graph.groupBy(F.expr("src AS node")).agg(F.expr("sum(cnt) AS degree"))
     members, n_ends = materialize_measured(degrees.selectExpr("*", "node AS community"), "coalesce(sum(degree), 1)")
     while True:
-        regrouped = graph.groupBy("block").applyInPandas(lambda block: _regroup(block, n_ends), "old BIGINT, new BIGINT")
+        regrouped = graph.groupBy("block").applyInPandas(lambda rows: _regroup(rows, n_ends), "old BIGINT, new BIGINT")
         moves, n_merged = materialize_measured(regrouped, "count_if(old != new)")
         if not n_merged:
             break
@@ -109,7 +106,8 @@ def _in_blocks(links: DataFrame, owner: str) -> tuple[DataFrame, bool]:
     if n_links <= LINKS_PER_BLOCK:
         return links.selectExpr("*", "0L AS block"), False
     sizes = ordered_parts(links.groupBy(owner).agg(F.expr("count(1) AS n_links")), [owner])
-    blocks = running(sizes, [owner], "sum", "n_links", "so_far").selectExpr(owner, f"so_far div {LINKS_PER_BLOCK} AS block")
+    so_far = running(sizes, [owner], "sum", "n_links", "so_far")
+    blocks = so_far.selectExpr(owner, f"so_far div {LINKS_PER_BLOCK} AS block")
     return materialize(Lookup.of(blocks).join_to(links, [owner])), True
 
 

@@ -4,21 +4,21 @@ A cell's score `z` tells by how many standard errors the sum over its neighbourh
 if values were spread over the study area at random. Empty cells count as zeros and are scored too.
 """
 
-import itertools
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.functions.literals import array, double
+from embergrid.functions.literals import double
 from embergrid.grid import Grid
-from embergrid.lattice import Axis, Lattice
+from embergrid.lattice import Lattice
+from embergrid.operators import pruning
 from embergrid.operators.cube import all_cells, count_cells, label
 from embergrid.operators.joins import with_summary
 from embergrid.operators.neighborhoods import block_sums, block_sums_within
 from embergrid.operators.ranking import best_first, top
-from embergrid.runtime import materialize
+from embergrid.runtime import materialize, materialize_measured
 
 # The score from which a cell counts as hot: the two-sided 95 percent point of the normal distribution.
 HOT_Z = 1.96
@@ -91,6 +91,7 @@ def score_all(counts: DataFrame, lattice: Lattice) -> DataFrame:
 
 def score_within(cells: DataFrame, lattice: Lattice, value: str = "cnt") -> DataFrame:
     """Score an irregular study area that consists of exactly the given cells."""
+    cells = materialize(cells)
     return standardize(block_sums_within(cells, lattice, value), row_moments(cells, value))
 
 
@@ -108,36 +109,12 @@ def hot_cells(counts: DataFrame, lattice: Lattice, by: Sequence[str] = (), thres
 
 def top_cells(counts: DataFrame, lattice: Lattice, k: int = TOP_K, by: Sequence[str] = ()) -> DataFrame:
     """The `k` best cells per `by` group for counts that are not negative, without building the dense cube."""
-    if by:
-        counts = materialize(counts)
-        groups = counts.select(*by).distinct()
-    else:
-        groups = counts.sparkSession.range(1, numPartitions=1).select()
-    scores = score(counts, lattice, by, include=contenders(groups, lattice, k))
-    return top(scores, best_first(lattice), k, by)
-
-
-def contenders(groups: DataFrame, lattice: Lattice, k: int | str) -> DataFrame:
-    """For each row of `groups`, the only cells that can reach a top `k` with nothing in their block.
-
-    Cells that lie on the rim of the same axes have blocks of the same size. Among them an empty block scores
-    lowest and ties go by cell order, so only the first `k` cells of each such kind are contenders.
-    """
-    kinds = itertools.product(("true", "false"), repeat=len(lattice.axes))
-    cells = groups.selectExpr("*", f"explode({array(array(kind) for kind in kinds)}) AS on_rim")
-    choices, indices = zip(*(_choices(axis, f"on_rim[{place}]") for place, axis in enumerate(lattice.axes)))
-    wanted = f"bigint(least({k}, 1D * {' * '.join(choices)}))"
-    cells = cells.where(f"{wanted} > 0").selectExpr("*", f"explode(sequence(0L, {wanted} - 1)) AS nth")
-    columns = []
-    for place, axis in enumerate(lattice.axes):
-        digit = f"({' div '.join(['nth', *choices[place + 1 :]])} % {choices[place]})"
-        columns.append(f"int({indices[place].format(digit)}) AS {axis.name}")
-    return cells.selectExpr(*groups.columns, *columns)
-
-
-def _choices(axis: Axis, on_rim: str) -> tuple[str, str]:
-    """SQL for how many rim or inner indices an axis has, and a template for the n-th of them."""
-    if axis.wraps:
-        return f"if({on_rim}, 0, {axis.size})", "{0}"
-    count = f"if({on_rim}, least({axis.size}, 2), greatest({axis.size} - 2, 0))"
-    return count, f"if({on_rim}, {{0}} * ({axis.size} - 1), {{0}} + 1)"
+    n_occupied = 0
+    if by or lattice.n_cells > pruning.PRUNE_FROM_CELLS:
+        counts, n_occupied = materialize_measured(counts)
+    summary = moments(counts, lattice, by)
+    groups = summary if by else counts.sparkSession.range(1, numPartitions=1)
+    if n_occupied > pruning.PRUNE_FROM_CELLS:
+        counts = pruning.near_the_top(counts, summary, lattice, k, by)
+    sums = block_sums(counts, lattice, by, include=pruning.contenders(groups.select(*by), lattice, k))
+    return top(standardize(sums, summary, by), best_first(lattice), k, by)

@@ -8,12 +8,17 @@ from embergrid.functions.literals import double
 from embergrid.grid import AXIS_SLACK, MAX_AXIS_SIZE, bin_index
 from embergrid.lattice import Axis, Lattice
 from embergrid.layers import DayOfMonth, Layers
-from embergrid.operators.gi_star import contenders, score
+from embergrid.operators import pruning
+from embergrid.operators.gi_star import moments, standardize
 from embergrid.operators.joins import BOUNDS, join_boxes
+from embergrid.operators.neighborhoods import block_sums
 from embergrid.operators.points import in_layers
 from embergrid.operators.ranking import best_first, top
 from embergrid.runtime import materialize_measured
 
+_AXES = ("lat", "lon")
+_REQUEST = ("spec_id", "top_k", "n_lat", "n_lon")
+
 
 def check_requests(specs: DataFrame) -> DataFrame:
     """Add `problem`: why a request cannot be run, or NULL if it can."""
@@ -33,20 +38,27 @@ def hotspots_per_request(points: DataFrame, specs: DataFrame, layers: Layers = D
     """The `top_k` best cells of each valid request, by `spec_id` and `rank`."""
     sizes = (
         f"int(greatest(ceil(({axis}_max - {axis}_min) / cell_size - {double(AXIS_SLACK)}), 1)) AS n_{axis}"
-        for axis in ("lat", "lon")
+        for axis in _AXES
     )
-    requests = check_requests(specs).where("problem IS NULL").selectExpr("spec_id", "top_k", "cell_size", *BOUNDS, *sizes)
-    request = ["spec_id", "top_k", "n_lat", "n_lon"]
+    valid = check_requests(specs).where("problem IS NULL")
+    requests = valid.selectExpr("spec_id", "top_k", "cell_size", *BOUNDS, *sizes)
     lattice = Lattice((Axis("lat_idx", "n_lat"), Axis("lon_idx", "n_lon"), Axis("t_idx", layers.size, layers.wraps)))
 
-    indices = (f"{bin_index(axis, f'{axis}_min', 'cell_size', f'n_{axis}')} AS {axis}_idx" for axis in ("lat", "lon"))
-    matches = join_boxes(in_layers(points, layers).select("lat", "lon", "t_idx"), requests)
-    counts = matches.selectExpr(*request, *indices, "t_idx").groupBy(*request, *lattice.names).agg(F.expr("count(1) AS cnt"))
-    empty = contenders(requests.select(*request), lattice, "top_k").selectExpr("*", "0L AS cnt")
-    counts, longest = materialize_measured(counts.unionByName(empty), "coalesce(max(top_k), 1)")
+    indices = (f"{bin_index(axis, f'{axis}_min', 'cell_size', f'n_{axis}')} AS {axis}_idx" for axis in _AXES)
+    counts, (n_occupied, longest) = materialize_measured(
+        join_boxes(in_layers(points, layers).select(*_AXES, "t_idx"), requests)
+        .selectExpr(*_REQUEST, *indices, "t_idx")
+        .groupBy(*_REQUEST, *lattice.names)
+        .agg(F.expr("count(1) AS cnt"))
+        .unionByName(pruning.contenders(requests.selectExpr(*_REQUEST, "0L AS cnt"), lattice, "top_k")),
+        "struct(count(1), coalesce(max(top_k), 1))",
+    )
+    summary = moments(counts, lattice, _REQUEST)
+    if n_occupied > pruning.PRUNE_FROM_CELLS:
+        counts = pruning.near_the_top(counts, summary, lattice, longest, _REQUEST).union(counts.where("cnt = 0"))
+    ranked = standardize(block_sums(counts, lattice, _REQUEST), summary, _REQUEST)
 
     # Cutting each layer first keeps a request with a very fine grid and a long list out of a single task.
-    ranked = score(counts, lattice, request).select("spec_id", "top_k", "n_lat", "n_lon", *lattice.names, "cnt", "z")
-    for group in ([*request, "t_idx"], request):
+    for group in ([*_REQUEST, "t_idx"], _REQUEST):
         ranked = top(ranked, best_first(lattice), longest, group).where("rank <= top_k")
     return ranked.select("spec_id", "rank", *lattice.names, "cnt", "z")

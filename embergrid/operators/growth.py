@@ -8,14 +8,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from embergrid.functions.literals import double
-from embergrid.lattice import Lattice
+from embergrid.lattice import Cell, Lattice
 from embergrid.operators.components import label_touching
 from embergrid.operators.gi_star import HOT_Z, moments, z_score
 from embergrid.operators.neighborhoods import disc
 from embergrid.runtime import materialize, task_count
 
-Cell = tuple[int, ...]
-
 
 class _Region(NamedTuple):
     seed: Cell

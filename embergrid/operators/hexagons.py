@@ -45,7 +45,8 @@ def count_hexagons(points: DataFrame, grid: HexGrid) -> DataFrame:
     )
     below = f"int(floor(y / {height}))"
     placed = placed.selectExpr("*", f"{below} AS row_0", f"{below} + 1 AS row_1")
-    placed = placed.selectExpr("*", *(f"greatest(ceil(x / {width} - (1 + row_{n} % 2) / 2), 0) AS col_{n}" for n in (0, 1)))
+    nearest_in_row = (f"greatest(ceil(x / {width} - (1 + row_{n} % 2) / 2), 0) AS col_{n}" for n in (0, 1))
+    placed = placed.selectExpr("*", *nearest_in_row)
     gaps = [f"pow(x - {width} * (col_{n} + row_{n} % 2 / 2), 2) + pow(y - {height} * row_{n}, 2)" for n in (0, 1)]
     nearest = placed.selectExpr("*", f"{gaps[0]} <= {gaps[1]} AS is_below").selectExpr(
         "coalesce(if(is_below, row_0, row_1), 0) AS hex_row", "int(if(is_below, col_0, col_1)) AS hex_col", "t_idx"

@@ -8,8 +8,9 @@ from embergrid.functions.statistics import mann_kendall
 from embergrid.grid import Grid
 from embergrid.lattice import Axis, Lattice
 from embergrid.operators.cube import SQUARE
-from embergrid.operators.gi_star import HOT_Z, TOP_K, contenders, hot_cells, moments_from_sums, score_layers, standardize
+from embergrid.operators.gi_star import HOT_Z, TOP_K, hot_cells, moments_from_sums, score_layers, standardize
 from embergrid.operators.neighborhoods import block_copies
+from embergrid.operators.pruning import contenders
 from embergrid.operators.ranking import best_first, top
 from embergrid.runtime import materialize
 
@@ -28,7 +29,7 @@ def rolling_hotspots(counts: DataFrame, grid: Grid, length: int = 31, k: int = T
     ends = counts.sparkSession.range(last, grid.layers.size, numPartitions=1).selectExpr("int(id) AS end_t")
     is_window = f"end_t BETWEEN {last} AND {grid.layers.size - 1}"
 
-    positions = f"CASE role WHEN 0 THEN array(0) WHEN 2 THEN array({last}) ELSE slice(sequence(0, {last}), 2, {last - 1}) END"
+    positions = f"array(array(0), slice(sequence(0, {last}), 2, {last - 1}), array({last}))[role]"
     placed = _fullest_blocks(counts, grid, k).selectExpr("*", f"explode({positions}) AS position")
     placed = placed.selectExpr(f"t_idx - position + {last} AS end_t", *SQUARE, "position AS t_idx", "nbr_sum")
     sums = (
@@ -52,11 +53,10 @@ def rolling_hotspots(counts: DataFrame, grid: Grid, length: int = 31, k: int = T
 
 def _fullest_blocks(counts: DataFrame, grid: Grid, k: int) -> DataFrame:
     """Each layer's `k` highest block sums per footprint and `role`: 0 opens a window, 1 is inside, 2 closes it."""
-    variants = (
-        block_copies(counts, grid.lattice)
-        .groupBy(*grid.lattice.names)
-        .agg(F.expr("array(sum(if(t_idx_step <= 0, cnt, 0)), sum(cnt), sum(if(t_idx_step >= 0, cnt, 0))) AS sums"))
-        .selectExpr(*grid.lattice.names, f"{grid.squares.block_size()} AS footprint", "posexplode(sums) AS (role, nbr_sum)")
+    roles = "array(sum(if(t_idx_step <= 0, cnt, 0)), sum(cnt), sum(if(t_idx_step >= 0, cnt, 0))) AS sums"
+    cells = block_copies(counts, grid.lattice).groupBy(*grid.lattice.names).agg(F.expr(roles))
+    variants = cells.selectExpr(
+        *grid.lattice.names, f"{grid.squares.block_size()} AS footprint", "posexplode(sums) AS (role, nbr_sum)"
     )
     return top(variants, best_first(grid.squares, "nbr_sum"), k, ["t_idx", "role", "footprint"])
 

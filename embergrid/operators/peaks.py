@@ -3,18 +3,21 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice, takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.lattice import Lattice
+from embergrid.lattice import Cell, Lattice
 from embergrid.operators.cube import fill_empty
 from embergrid.operators.gi_star import HOT_Z, hot_cells, z_score
 from embergrid.operators.neighborhoods import block, scatter, unmoved
 from embergrid.operators.ranking import best_first, rank_all, top
 from embergrid.runtime import materialize_measured, small_table
 
-Cell = tuple[int, ...]
+# For the cell at the centre of each block, the counts of the block's remaining cells.
+Blocks = dict[Cell, dict[Cell, int]]
 
 
 def find_peaks(counts: DataFrame, lattice: Lattice, threshold: float = HOT_Z) -> DataFrame:
@@ -42,19 +45,18 @@ def peel_hotspots(
         fill_empty(counts, lattice), "struct(sum(cnt), sum(CAST(cnt AS DECIMAL(19)) * cnt))"
     )
     area = _StudyArea(lattice, lattice.n_cells, total, int(squares))
-    picks: list[tuple] = []
-    while len(picks) < n_picks:
-        blocks, cutoff = _fullest_blocks(cells, area, shortlist_size)
-        for cell, nbr_sum, z in _certain_winners(area, blocks, cutoff, threshold):
-            if z >= threshold:
-                picks.append((len(picks) + 1, *cell, nbr_sum, z))
-            if z < threshold or len(picks) == n_picks:
-                n_picks = len(picks)
-                break
+    hot = takewhile(lambda winner: winner.z >= threshold, _winners(cells, area, threshold, shortlist_size))
+    picks = [(pick_no, *cell, nbr_sum, z) for pick_no, (cell, nbr_sum, z) in enumerate(islice(hot, n_picks), start=1)]
     indices = ", ".join(f"{name} INT" for name in lattice.names)
     return small_table(counts.sparkSession, picks, f"pick_no INT, {indices}, nbr_sum BIGINT, z DOUBLE")
 
 
+class _Winner(NamedTuple):
+    cell: Cell
+    nbr_sum: int
+    z: float
+
+
 @dataclass
 class _StudyArea:
     """The exact moments of the cells that have not been removed."""
@@ -80,11 +82,17 @@ class _StudyArea:
         return set(self.lattice.around(cell, block(len(cell), reach))) - self.removed
 
 
-def _fullest_blocks(cells: DataFrame, area: _StudyArea, size: int) -> tuple[dict[Cell, dict[Cell, int]], dict[int, int]]:
+def _winners(cells: DataFrame, area: _StudyArea, threshold: float, shortlist_size: int) -> Iterator[_Winner]:
+    """One winner after another, with a new shortlist whenever the last one can prove no more."""
+    while True:
+        yield from _certain_winners(area, *_fullest_blocks(cells, area, shortlist_size), threshold)
+
+
+def _fullest_blocks(cells: DataFrame, area: _StudyArea, size: int) -> tuple[Blocks, dict[int, int]]:
     """The shortlisted blocks with their counts, and per block size that was cut short the last sum listed."""
     lattice = area.lattice
     gone = small_table(cells.sparkSession, sorted(area.removed), ", ".join(f"{name} INT" for name in lattice.names))
-    active = cells.join(gone, lattice.names, "left_anti").selectExpr("*", f"struct({', '.join(lattice.names)}) AS member")
+    active = cells.join(gone, lattice.names, "left_anti").withColumn("member", F.struct(*lattice.names))
     blocks = (
         scatter(active, lattice.axes, block(len(lattice.axes)))
         .groupBy(*lattice.names)
@@ -101,9 +109,13 @@ def _fullest_blocks(cells: DataFrame, area: _StudyArea, size: int) -> tuple[dict
 
 
 def _certain_winners(
-    area: _StudyArea, blocks: dict[Cell, dict[Cell, int]], cutoff: dict[int, int], threshold: float
-) -> Iterator[tuple[Cell, int, float]]:
-    """Yield and remove winners while the shortlist proves them. A score below `threshold` means none is left."""
+    area: _StudyArea, blocks: Blocks, cutoff: dict[int, int], threshold: float
+) -> Iterator[_Winner]:
+    """Yield and remove winners while the shortlist proves them. A score below `threshold` means none is left.
+
+    `rivals` bounds the cells left out, as pairs of sum and size: no such block is fuller than the cutoff, but
+    one next to a winner has `shrunk` and may score more with the same sum.
+    """
     rivals: list[tuple[int, int]] = []
     shrunk: set[Cell] = set()
     while True:
@@ -113,7 +125,7 @@ def _certain_winners(
         if any(area.z(*rival) >= max(best, threshold) for rival in rivals):
             return
         taken = blocks.get(winner, {})
-        yield winner, sum(taken.values()), best
+        yield _Winner(winner, sum(taken.values()), best)
 
         area.remove(taken)
         blocks = {

@@ -23,9 +23,12 @@ def tip_rates(points: DataFrame, grid: Grid) -> DataFrame:
     return tipped.agg(F.expr("count(1) AS cnt"), F.expr("sum(tip_cents) / sum(fare_cents) AS tip_rate"))
 
 
-def quantiles(points: DataFrame, grid: Grid, value: str, levels: Mapping[str, float], rank_error: float = 0.001) -> DataFrame:
+def quantiles(
+    points: DataFrame, grid: Grid, value: str, levels: Mapping[str, float], rank_error: float = 0.001
+) -> DataFrame:
     """Per square: `cnt`, and one column per named quantile of `value`, from mergeable summaries of bounded size."""
-    estimates = f"percentile_approx({value}, {array(map(double, levels.values()))}, {round(1 / rank_error)}) AS estimates"
+    fractions = array(map(double, levels.values()))
+    estimates = f"percentile_approx({value}, {fractions}, {round(1 / rank_error)}) AS estimates"
     squares = locate(points, grid).groupBy(*SQUARE).agg(F.expr(f"count({value}) AS cnt"), F.expr(estimates))
     return squares.selectExpr(*SQUARE, "cnt", *(f"estimates[{place}] AS {name}" for place, name in enumerate(levels)))
 

@@ -14,7 +14,8 @@ from embergrid.sources.trip_files import FAULTS, parse_lines
 
 def account_for_lines(lines: DataFrame, envelope: Envelope = NEW_YORK) -> DataFrame:
     """Per file: its lines by fate, and whether it is `accepted` by a strict run, which allows no fault."""
-    fates = parse_lines(lines).selectExpr("file_name", f"coalesce(fault, if({envelope.contains()}, 'kept', 'clipped')) AS fate")
+    if_valid = f"if({envelope.contains()}, 'kept', 'clipped')"
+    fates = parse_lines(lines).selectExpr("file_name", f"coalesce(fault, {if_valid}) AS fate")
     tallies = (F.expr(f"count_if(fate = '{fate}') AS n_{fate}") for fate in (*FAULTS, "kept", "clipped"))
     files = fates.groupBy("file_name").agg(F.expr("count(1) AS n_lines"), *tallies)
     return files.selectExpr("*", "n_kept + n_clipped = n_lines AS accepted")
@@ -29,7 +30,7 @@ def stuck_positions(points: DataFrame, grid: Grid, min_count: int = 5, min_share
     trips = once_per_trip(locate(points, grid).select("trip_id", *position, *SQUARE))
     positions = trips.groupBy(*SQUARE, *position).agg(F.expr("count(1) AS cnt"))
     squares = positions.groupBy(*SQUARE).agg(F.expr("sum(cnt) AS square_cnt"))
-    stuck = positions.where(f"cnt >= {min_count}").join(squares, SQUARE).where(f"cnt >= {double(min_share)} * square_cnt")
+    stuck = positions.join(squares, SQUARE).where(f"cnt >= {min_count} AND cnt >= {double(min_share)} * square_cnt")
     visits = clip(points, grid.envelope).selectExpr(*position, f"{date_of('ts')} AS day", "fleet_id")
     return (
         Lookup.of(stuck.drop(*SQUARE))

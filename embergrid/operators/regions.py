@@ -37,7 +37,8 @@ def track_areas(counts: DataFrame, grid: Grid, threshold: float = HOT_Z) -> Data
     hot = hot_cells(counts, grid.squares, ["t_idx"], threshold).select(*grid.lattice.names)
     cells = materialize(label_touching(hot, grid.lattice, within_layer))
     earlier = cells.selectExpr(*SQUARE, "t_idx + 1 AS t_idx", "component AS src")
-    links = materialize(earlier.join(cells, grid.lattice.names).selectExpr("src", "component AS dst", "t_idx").distinct())
+    overlaps = earlier.join(cells, grid.lattice.names)
+    links = materialize(overlaps.selectExpr("src", "component AS dst", "t_idx").distinct())
 
     # Age passes only along links, so each family of related areas is walked on its own. A family has at most
     # one link per hot cell, however many points lie behind it.
@@ -50,10 +51,9 @@ def track_areas(counts: DataFrame, grid: Grid, threshold: float = HOT_Z) -> Data
 
 
 def _walk_family(links: pd.DataFrame) -> pd.DataFrame:
-    areas: dict[int, dict[str, int]] = {}
-    for src, dst in links.sort_values("t_idx")[["src", "dst"]].to_numpy().tolist():
-        parent, child = (areas.setdefault(a, {"component": a, "parents": 0, "children": 0, "age": 1}) for a in (src, dst))
-        parent["children"] += 1
-        child["parents"] += 1
-        child["age"] = max(child["age"], parent["age"] + 1)
-    return pd.DataFrame(areas.values())
+    """Pass ages on from parents to children, one layer after another."""
+    age: dict[int, int] = {}
+    for parent, child in links.sort_values("t_idx")[["src", "dst"]].to_numpy().tolist():
+        age[child] = max(age.get(child, 1), age.setdefault(parent, 1) + 1)
+    kin = {"parents": links["dst"].value_counts(), "children": links["src"].value_counts(), "age": pd.Series(age)}
+    return pd.DataFrame(kin).fillna(0).astype(int).reset_index(names="component")

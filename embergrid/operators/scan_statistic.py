@@ -11,7 +11,8 @@ from embergrid.operators.neighborhoods import nested_block_sums
 from embergrid.operators.ranking import top
 from embergrid.runtime import materialize
 
-_WINDOW_SCHEMA = "first_t INT, n_layers INT, lat_idx INT, lon_idx INT, radius INT, observed BIGINT, expected DOUBLE, llr DOUBLE"
+_WINDOW_SCHEMA = """
+    first_t INT, n_layers INT, lat_idx INT, lon_idx INT, radius INT, observed BIGINT, expected DOUBLE, llr DOUBLE"""
 
 
 def strongest_outbreaks(counts: DataFrame, grid: Grid, max_radius: int = 2, max_layers: int = 7) -> DataFrame:

@@ -32,15 +32,18 @@ def heavy_squares(points: DataFrame, grid: Grid, share: float = 0.001) -> DataFr
     partial = items.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(item, {capacity}) AS sketch"), F.expr("count(1) AS total")
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {capacity}) AS sketch", "sum(total) AS total")
-    listed = merged.where("total > 0").selectExpr("total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
+    # Grouped, because Spark's ungrouped merge of these sketches fails on an empty partition.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch"), F.expr("sum(total) AS total")
+    )
+    listed = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
     heavy = listed.where(f"count >= {double(reported_from)} * total")
     return heavy.selectExpr(*grid.squares.indices_of("item"), "count AS est_cnt", "total")
 
 
 def sketch_destinations(pickups: DataFrame, origins: Grid, destinations: Grid) -> DataFrame:
     """Per origin square and `month`: the `cnt` of trips ending on the map and a `sketch` of where they end."""
-    end = f"{destinations.lat_index('dropoff_lat')} * {destinations.n_lon}L + {destinations.lon_index('dropoff_lon')}"
+    end = destinations.square_id("dropoff_lat", "dropoff_lon")
     trips = locate(pickups, origins).where(destinations.envelope.contains("dropoff_lat", "dropoff_lon"))
     return trips.groupBy(*SQUARE, F.expr(f"{month_of('ts')} AS month")).agg(
         F.expr("count(1) AS cnt"), F.expr(f"hll_sketch_agg({end}, {_HLL_BITS}) AS sketch")

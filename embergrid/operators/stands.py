@@ -1,7 +1,5 @@
 """Taxi stands: which one serves each pickup, and where new ones would serve most."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,8 @@ from embergrid.operators.points import locate
 from embergrid.operators.ranking import best_first, top
 from embergrid.runtime import small_table
 
-# The envelope is cut `_LEVELS` times into `_SPLIT` by `_SPLIT` tiles.
-_SPLIT, _LEVELS = 6, 3
+# A tile with more than `_FEW` possible winners is cut into `_SPLIT` by `_SPLIT` tiles, at most `_LEVELS` times.
+_FEW, _SPLIT, _LEVELS = 6, 5, 4
 # Widens tiles and distance bounds a little, so that rounding cannot rule out the true nearest stand.
 _MARGIN = 1 + 1e-6
 
@@ -28,11 +26,17 @@ def nearest_stand(points: DataFrame, stands: DataFrame, envelope: Envelope = NEW
     """
     extent = max(envelope.lat_max - envelope.lat_min, envelope.lon_max - envelope.lon_min)
     tiles = Grid(envelope, extent / _SPLIT**_LEVELS, layers=None)
-    rivals = _possible_winners(_with_position(stands), tiles).groupBy(*SQUARE)
-    rivals = Lookup.of(rivals.agg(F.expr("collect_list(struct(stand_id, lat, lon)) AS rivals")), "64 + 40 * size(rivals)")
+    rivals = _possible_winners(_with_position(stands), tiles).groupBy(F.expr(f"{_tile_id(*SQUARE)} AS tile"))
+    rivals = rivals.agg(F.expr("collect_list(struct(stand_id, lat, lon)) AS rivals"))
+
+    # A point asks for its tile at every level; exactly one of them was left uncut.
+    spans = f"explode({array(_SPLIT**level for level in range(_LEVELS))}) AS span"
+    tile = f"{_tile_id('lat_idx div span', 'lon_idx div span')} AS tile"
+    asking = locate(points, tiles).selectExpr("*", spans).selectExpr(*points.columns, tile)
     distance = envelope.metres("lat - s.lat", "lon - s.lon")
-    best = f"array_min(transform(rivals, s -> struct({distance} AS distance, s.stand_id AS stand_id)))"
-    return rivals.join_to(locate(points, tiles), SQUARE).selectExpr(*points.columns, f"inline(array({best}))")
+    best = f"array_min(transform(rivals, s -> struct({distance} AS distance, s.stand_id AS stand_id))) AS best"
+    joined = Lookup.of(rivals, "64 + 40 * size(rivals)").join_to(asking, ["tile"])
+    return joined.selectExpr(*points.columns, best).select(*points.columns, "best.*")
 
 
 def stand_demand(points: DataFrame, stands: DataFrame, envelope: Envelope = NEW_YORK) -> DataFrame:
@@ -46,29 +50,39 @@ def _with_position(stands: DataFrame) -> DataFrame:
     return stands.where(f"{is_finite('lat')} AND {is_finite('lon')}").select("stand_id", "lat", "lon")
 
 
+def _tile_id(row: str, col: str) -> str:
+    return f"(span * {_SPLIT**_LEVELS}L + {row}) * {_SPLIT**_LEVELS} + {col}"
+
+
 def _possible_winners(stands: DataFrame, tiles: Grid) -> DataFrame:
-    """Pair each tile with the stands that may be nearest to some point in it.
+    """Cover the envelope with tiles, `span` squares wide, each paired with the stands that may be nearest in it.
 
     Tiles are refined from the whole envelope down. At each level a stand drops out of a tile if another is
     nearer to the tile's farthest corner than it is to any part of the tile.
     """
     box = tiles.envelope
-    children = array(f"struct({up}, {right})" for up in range(_SPLIT) for right in range(_SPLIT))
-    rivals = stands.selectExpr("*", "0 AS lat_idx", "0 AS lon_idx")
-    for level in reversed(range(_LEVELS)):
-        span = _SPLIT**level
-        size, half = double(tiles.cell_size * span), double(tiles.cell_size * span / 2 * _MARGIN)
+    rivals = stands.selectExpr("*", "0 AS lat_idx", "0 AS lon_idx", f"{_SPLIT**_LEVELS} AS span", f"{_SPLIT} AS cuts")
+    size = f"({double(tiles.cell_size)} * span)"
+    half = f"{size} * {double(_MARGIN / 2)}"
+    d_lat = f"abs({double(box.lat_min)} + (lat_idx + 0.5D) * {size} - lat)"
+    d_lon = f"abs({double(box.lon_min)} + (lon_idx + 0.5D) * {size} - lon)"
+    nearest = box.metres(f"greatest({d_lat} - {half}, 0)", f"greatest({d_lon} - {half}, 0)")
+    farthest = box.metres(f"{d_lat} + {half}", f"{d_lon} + {half}")
+    per_tile = "OVER (PARTITION BY span, lat_idx, lon_idx)"
+    for _ in range(_LEVELS):
         rivals = (
-            rivals.selectExpr("*", f"inline({children}) AS (up, right)")
-            .selectExpr(*stands.columns, f"lat_idx * {_SPLIT} + up AS lat_idx", f"lon_idx * {_SPLIT} + right AS lon_idx")
-            .where(f"lat_idx < {math.ceil(tiles.n_lat / span)} AND lon_idx < {math.ceil(tiles.n_lon / span)}")
+            rivals.selectExpr("*", "explode(sequence(0, cuts * cuts - 1)) AS child")
+            .selectExpr(
+                *stands.columns,
+                "lat_idx * cuts + child div cuts AS lat_idx",
+                "lon_idx * cuts + child % cuts AS lon_idx",
+                "span div cuts AS span",
+            )
+            .where(f"lat_idx * span < {tiles.n_lat} AND lon_idx * span < {tiles.n_lon}")
+            .selectExpr("*", f"min({farthest}) {per_tile} AS bound")
+            .where(f"{nearest} <= {double(_MARGIN)} * bound")
+            .selectExpr("*", f"if(count(1) {per_tile} > {_FEW}, {_SPLIT}, 1) AS cuts")
         )
-        d_lat = f"abs({double(box.lat_min)} + (lat_idx + 0.5D) * {size} - lat)"
-        d_lon = f"abs({double(box.lon_min)} + (lon_idx + 0.5D) * {size} - lon)"
-        nearest = box.metres(f"greatest({d_lat} - {half}, 0)", f"greatest({d_lon} - {half}, 0)")
-        farthest = box.metres(f"{d_lat} + {half}", f"{d_lon} + {half}")
-        can_win = f"{nearest} <= {double(_MARGIN)} * min({farthest}) OVER (PARTITION BY lat_idx, lon_idx) AS can_win"
-        rivals = rivals.selectExpr("*", can_win).where("can_win").drop("can_win")
     return rivals
 
 

@@ -33,7 +33,9 @@ def seasonal_anomalies(
     lags = [season * back for back in range(n_seasons + 1)]
     ahead = scatter(counts, grid.lattice.axes[-1:], [(lag,) for lag in lags]).where(f"t_idx >= {lags[-1]}")
     now, *history = (f"sum(if(t_idx_step = {lag}, cnt, 0))" for lag in lags)
-    cells = ahead.groupBy(*grid.lattice.names).agg(F.expr(f"{now} AS cnt"), F.expr(f"sort_array({array(history)}) AS history"))
+    cells = ahead.groupBy(*grid.lattice.names).agg(
+        F.expr(f"{now} AS cnt"), F.expr(f"sort_array({array(history)}) AS history")
+    )
     scored = cells.selectExpr("* EXCEPT (history)", f"{middle('history')} AS baseline").selectExpr(
         "*", "(cnt - baseline) / sqrt(baseline + 1) AS score"
     )

@@ -88,10 +88,9 @@ def _edges_by_row(zones: DataFrame, tiles: Grid) -> DataFrame:
                         ELSE {tiles.lon_index(lon)} END"""
 
     northward = "(a, b) -> if(a.lat <= b.lat, array(a, b), array(b, a))"
-    pairs = zones.where("size(ring) > 1").selectExpr(
-        "zone_id", f"explode(zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1), {northward})) AS pair"
-    )
-    edges = pairs.selectExpr("zone_id", *(f"pair[{end}].{axis} AS {axis}{end}" for end in (0, 1) for axis in ("lat", "lon")))
+    sides = f"zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1), {northward})"
+    pairs = zones.where("size(ring) > 1").selectExpr("zone_id", f"explode({sides}) AS pair")
+    edges = pairs.selectExpr("zone_id", *(f"pair[{n}].{axis} AS {axis}{n}" for n in (0, 1) for axis in ("lat", "lon")))
     filed = edges.where(f"lat1 >= {double(box.lat_min)} AND lat0 <= {double(box.lat_max)}").selectExpr(
         "zone_id",
         f"explode(sequence({row('lat0')}, {row('lat1')})) AS tile_row",

@@ -12,7 +12,7 @@ from embergrid.operators.quality import account_for_lines
 from embergrid.plans.study import CELL, CUBE, LAST_DAY, archive_files, read_pickups
 from embergrid.runtime import scratch_folder
 from embergrid.sources.result_files import publish_ranking
-from embergrid.sources.trip_files import read_lines, split_fields, valid_points
+from embergrid.sources.trip_files import parse_lines, read_lines, split_fields, valid_points
 
 
 def hotspots_top50(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,12 @@ def validate_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_for_lines(read_lines(spark, archive_files(spark, data_dir, named=True)))
 
 
+def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that cannot be read, with its file and the reason, to send back to whoever delivered it."""
+    lines = parse_lines(read_lines(spark, archive_files(spark, data_dir, named=True)))
+    return lines.where("fault IS NOT NULL").selectExpr("file_name", "fault AS reason", "line")
+
+
 def scan_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup time and position of every raw line as text, to see what a file holds before parsing it."""
     return split_fields(read_lines(spark, archive_files(spark, data_dir))).select("raw_ts", "raw_lon", "raw_lat")

@@ -13,6 +13,12 @@ from embergrid.plans.study_sql import (
     scored,
 )
 
+_FATES = f"""{LINES},
+fates AS (
+  SELECT *, CASE WHEN trim(line, ' ') = '' THEN 1 WHEN raw_lat IS NULL THEN 2 WHEN pickup_ts IS NULL THEN 3
+                 WHEN pickup_lon + pickup_lat IS NULL THEN 4 WHEN {inside()} THEN 5 ELSE 6 END AS fate
+  FROM typed)"""
+
 HOTSPOTS_TOP50 = f"WITH {SCORED_LINES} {ranked(f'{LABELS}, t_idx, z')}"
 
 HOTSPOTS_MONTHLY_BACKFILL = f"""
@@ -28,15 +34,16 @@ WITH {LINES}, dated AS (SELECT * FROM valid_lines WHERE pickup_ts::DATE BETWEEN
 INGEST_TRIP_FILES = f"WITH {LINES} SELECT file_name, pickup_ts, pickup_lon, pickup_lat FROM valid_lines"
 
 VALIDATE_TRIP_FILES = f"""
-WITH {LINES}, fates AS (
-  SELECT file_name, CASE WHEN trim(line, ' ') = '' THEN 1 WHEN raw_lat IS NULL THEN 2 WHEN pickup_ts IS NULL THEN 3
-                         WHEN pickup_lon + pickup_lat IS NULL THEN 4 WHEN {inside()} THEN 5 ELSE 6 END AS fate
-  FROM typed)
+WITH {_FATES}
 SELECT file_name, count(*) AS n_lines, count(*) FILTER (fate = 1) AS n_blank, count(*) FILTER (fate = 2) AS n_short,
        count(*) FILTER (fate = 3) AS n_bad_time, count(*) FILTER (fate = 4) AS n_bad_position,
        count(*) FILTER (fate = 5) AS n_kept, count(*) FILTER (fate = 6) AS n_clipped, min(fate) > 4 AS accepted
 FROM fates GROUP BY file_name"""
 
+MALFORMED_LINES = f"""
+WITH {_FATES}
+SELECT file_name, ['blank', 'short', 'bad_time', 'bad_position'][fate] AS reason, line FROM fates WHERE fate <= 4"""
+
 SCAN_TRIPS_CSV = f"WITH {LINES} SELECT raw_ts, raw_lon, raw_lat FROM fields"
 
 PARSE_TRIPS = f"WITH {LINES} SELECT pickup_ts, pickup_lon, pickup_lat FROM valid_lines"

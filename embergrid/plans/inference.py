@@ -1,4 +1,4 @@
-"""How significant, how distinct and how clustered the hot spots are."""
+"""How significant, distinct, clustered and robust the hot spots are."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,9 +6,10 @@ from embergrid.operators.autocorrelation import correlogram, local_moran
 from embergrid.operators.cube import SQUARE
 from embergrid.operators.gi_star import score_all
 from embergrid.operators.peaks import find_peaks, peel_hotspots
+from embergrid.operators.robustness import alignment_sensitivity, critical_distances, hit_rates
 from embergrid.operators.scan_statistic import strongest_outbreaks
 from embergrid.operators.significance import control_false_discoveries, permutation_test
-from embergrid.plans.study import CELL, CUBE, DAILY, MAP, count_pickups
+from embergrid.plans.study import CELL, CUBE, DAILY, MAP, WEEKLY, count_pickups, map_of, read_pickups
 
 
 def hotspot_significance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +48,21 @@ def space_time_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     outbreaks = strongest_outbreaks(count_pickups(spark, data_dir, DAILY), DAILY)
     first_day = f"{DAILY.layers.start('first_t')} AS first_day"
     return outbreaks.selectExpr(first_day, "n_layers AS n_days", *SQUARE, "radius", "observed", "expected", "llr")
+
+
+def hotspot_grid_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which places stay hot when the grid is moved by half a square, and which are artefacts of its lines."""
+    return alignment_sensitivity(read_pickups(spark, data_dir), MAP)
+
+
+def hotspot_extents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbourhood size at which each hot square of 0.002 degrees scores highest: a venue or a district."""
+    grid = map_of(0.002)
+    return critical_distances(count_pickups(spark, data_dir, grid), grid.lattice)
+
+
+def hotspot_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each week's demand a fleet would have met by going to the hot squares of the week before."""
+    weeks = hit_rates(count_pickups(spark, data_dir, WEEKLY), WEEKLY)
+    week_start = f"{WEEKLY.layers.start('t_idx')} AS week_start"
+    return weeks.selectExpr(week_start, "hot_squares", "cnt AS pickups", "hit_rate", "lift")

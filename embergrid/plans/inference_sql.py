@@ -1,6 +1,17 @@
 """DuckDB SQL for those results of `inference` that SQL can state."""
 
-from embergrid.plans.study_sql import CELL, DAY_OF_STUDY, SCORED_CUBE, dense, pairs, pickups, ranked
+from embergrid.plans.study_sql import (
+    CELL,
+    DAY_OF_STUDY,
+    SCORED_CUBE,
+    SCORED_WEEKS,
+    Z,
+    dense,
+    pairs,
+    pickups,
+    ranked,
+    scored,
+)
 
 HOTSPOT_PEAKS = f"""
 WITH {SCORED_CUBE}, {pairs("scored", "z")},
@@ -55,3 +66,36 @@ SELECT DISTINCT ON (t) DATE '2015-01-01' + t::INT AS first_day, n_days, lat_idx,
        c::BIGINT AS observed, e AS expected,
        c * ln(c / e) + CASE WHEN c < total THEN (total - c) * ln((total - c) / (total - e)) ELSE 0 END AS llr
 FROM windows WHERE c > e ORDER BY llr DESC, radius, n_days, lat_idx, lon_idx"""
+
+HOTSPOT_GRID_SENSITIVITY = f"""
+WITH {pickups(size=0.005, layer="0")},
+quarters AS (
+  SELECT g, i::INT AS i, j::INT AS j, (i + g // 2) // 2 AS lat_idx, (j + g % 2) // 2 AS lon_idx, 0 AS t_idx
+  FROM (SELECT id % 4 AS g, id // 440 AS i, id // 4 % 110 AS j FROM range(80 * 110 * 4) ids(id))),
+shifted AS (
+  SELECT q.g, q.lat_idx, q.lon_idx, q.t_idx, sum(cnt) AS cnt
+  FROM quarters q JOIN counts c ON c.lat_idx = i AND c.lon_idx = j GROUP BY ALL),
+{dense(1, "SELECT g, 40 + g // 2 AS n_lat, 55 + g % 2 AS n_lon FROM range(4) shifts(g)", "shifted")}, {scored()}
+SELECT i AS lat_idx, j AS lon_idx, (count(*) FILTER (z >= 1.96))::INT AS hot_alignments,
+       min(z) AS min_z, max(z) AS max_z
+FROM quarters JOIN scored USING (g, {CELL}) GROUP BY i, j HAVING hot_alignments > 0"""
+
+HOTSPOT_EXTENTS = f"""
+WITH {pickups(size=0.002, layer="0")}, {dense(1, "SELECT 0 AS g, 200 AS n_lat, 275 AS n_lon")}, {scored()},
+{pairs("dense", reach=5)},
+rings AS (
+  SELECT 0 AS g, lat_idx, lon_idx, greatest(abs(d_lat), abs(d_lon))::INT AS reach, sum(b) AS s, count(*) AS c
+  FROM pairs GROUP BY ALL),
+nested AS (
+  SELECT *, (sum(s) OVER w)::BIGINT AS nbr_sum, sum(c) OVER w AS nbr_cells FROM rings
+  WINDOW w AS (PARTITION BY lat_idx, lon_idx ORDER BY reach))
+SELECT DISTINCT ON (lat_idx, lon_idx) lat_idx, lon_idx, reach, nbr_sum, {Z} AS z
+FROM nested JOIN moments USING (g) WHERE z >= 1.96 ORDER BY z DESC, reach"""
+
+HOTSPOT_HIT_RATES = f"""
+WITH {SCORED_WEEKS}
+SELECT DATE '2015-01-05' + 7 * now.t_idx AS week_start, count(*) FILTER (past.z >= 1.96) AS hot_squares,
+       sum(now.cnt)::BIGINT AS pickups, sum(if(past.z >= 1.96, now.cnt, 0)) / sum(now.cnt) AS hit_rate,
+       hit_rate / nullif(hot_squares / 2200, 0) AS lift
+FROM scored now JOIN scored past USING (lat_idx, lon_idx) WHERE now.t_idx = past.t_idx + 1
+GROUP BY now.t_idx HAVING sum(now.cnt) > 0"""

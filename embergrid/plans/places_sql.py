@@ -31,7 +31,8 @@ WITH {SCORED_CUBE}, best AS ({ranked(f"rank, {CELL}")}),
 members AS (
   SELECT rank, fleet_id, fare_cents, hour(pickup_ts)::INT AS hour FROM best b JOIN pickups p
     ON abs(b.lat_idx - p.lat_idx) <= 1 AND abs(b.lon_idx - p.lon_idx) <= 1 AND abs(b.t_idx - p.t_idx) <= 1),
-hours AS (SELECT DISTINCT ON (rank) rank, hour AS peak_hour FROM members GROUP BY rank, hour ORDER BY count(*) DESC, hour)
+hours AS (
+  SELECT DISTINCT ON (rank) rank, hour AS peak_hour FROM members GROUP BY rank, hour ORDER BY count(*) DESC, hour)
 SELECT rank, {CELL}, count(hour) AS pickups, count(DISTINCT fleet_id) AS fleets,
        median(fare_cents) FILTER (fare_cents > 0) AS median_fare_cents, peak_hour
 FROM best LEFT JOIN members USING (rank) LEFT JOIN hours USING (rank) GROUP BY ALL"""

@@ -26,7 +26,8 @@ typed AS (
          CASE WHEN regexp_full_match(raw_lon, number) THEN try_cast(raw_lon AS DOUBLE) END AS pickup_lon,
          CASE WHEN regexp_full_match(raw_lat, number) THEN try_cast(raw_lat AS DOUBLE) END AS pickup_lat
   FROM fields),
-valid_lines AS (SELECT * FROM typed WHERE pickup_ts IS NOT NULL AND pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL)"""
+valid_lines AS (
+  SELECT * FROM typed WHERE pickup_ts IS NOT NULL AND pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL)"""
 
 
 def inside(end: str = "pickup") -> str:
@@ -101,7 +102,8 @@ pairs AS (
 def ranked(columns: str, k: int | str = 50, source: str = "scored") -> str:
     """The final select: `columns` of each group's `k` best cells, which may include `rank`."""
     order = f"PARTITION BY g ORDER BY z DESC NULLS LAST, {CELL}"
-    return f"SELECT {columns} FROM (SELECT *, (row_number() OVER ({order}))::INT AS rank FROM {source}) WHERE rank <= {k}"
+    ranks = f"SELECT *, (row_number() OVER ({order}))::INT AS rank FROM {source}"
+    return f"SELECT {columns} FROM ({ranks}) WHERE rank <= {k}"
 
 
 def zone_of(positions: str) -> str:
@@ -123,6 +125,7 @@ zone_of AS (
 
 SCORED_CUBE = f"{pickups()}, {dense()}, {scored()}"
 SCORED_DAYS = f"{pickups(layer=DAY_OF_STUDY)}, {dense(181)}, {scored(by_layer=True)}"
+SCORED_WEEKS = f"{pickups(layer=WEEK_OF_STUDY)}, {dense(25)}, {scored(by_layer=True)}"
 SCORED_LINES = f"{LINES}, {pickups('valid_lines')}, {dense()}, {scored()}"
 ZONED_PICKUPS = f"""{pickups()}, {zone_of("SELECT pickup_lat AS lat, pickup_lon AS lon FROM pickups")},
 zoned AS (SELECT * FROM pickups JOIN zone_of ON lat = pickup_lat AND lon = pickup_lon)"""

@@ -1,6 +1,16 @@
 """DuckDB SQL for the results of `timeline`."""
 
-from embergrid.plans.study_sql import CELL, DAY_OF_STUDY, SCORED_DAYS, WEEK_OF_STUDY, dense, pickups, ranked, scored
+from embergrid.plans.study_sql import (
+    CELL,
+    DAY_OF_STUDY,
+    SCORED_DAYS,
+    SCORED_WEEKS,
+    WEEK_OF_STUDY,
+    dense,
+    pickups,
+    ranked,
+    scored,
+)
 
 HOTSPOTS_ROLLING_WINDOW = f"""
 WITH {pickups(layer=DAY_OF_STUDY)},
@@ -11,7 +21,7 @@ windowed AS (
 {ranked(f"DATE '2015-01-31' + g::INT AS end_day, rank, {CELL}, z")}"""
 
 EMERGING_HOTSPOTS = f"""
-WITH {pickups(layer=WEEK_OF_STUDY)}, {dense(25)}, {scored(by_layer=True)},
+WITH {SCORED_WEEKS},
 hot AS (
   SELECT lat_idx, lon_idx, count(*)::INT AS hot_weeks, min(t_idx) AS first_week, max(t_idx) AS last_week
   FROM scored WHERE z >= 1.96 GROUP BY ALL),
@@ -43,7 +53,8 @@ WHERE a.t_idx = 0 AND b.t_idx = 1 AND (a.z >= 1.96 OR b.z >= 1.96)"""
 DEMAND_TRENDS = f"""
 WITH {pickups(layer=WEEK_OF_STUDY)}, {dense(25)},
 trends AS (
-  SELECT lat_idx, lon_idx, sum(sign(b.cnt - a.cnt))::INT AS trend, median((b.cnt - a.cnt) / (b.t_idx - a.t_idx)) AS slope
+  SELECT lat_idx, lon_idx, sum(sign(b.cnt - a.cnt))::INT AS trend,
+         median((b.cnt - a.cnt) / (b.t_idx - a.t_idx)) AS slope
   FROM dense a JOIN dense b USING (lat_idx, lon_idx) WHERE a.t_idx < b.t_idx GROUP BY ALL),
 variances AS (
   SELECT lat_idx, lon_idx, (25 * 24 * 55 - sum(t * (t - 1) * (2 * t + 5))) / 18 AS v

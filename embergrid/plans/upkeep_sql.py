@@ -20,7 +20,8 @@ TRIPS_APPLY_AMENDMENTS = f"WITH {_AMENDED} SELECT * FROM amended"
 
 CUBE_APPLY_AMENDMENTS = f"""
 WITH {_AMENDED}, versions AS (SELECT *, 1 AS version FROM original UNION ALL SELECT *, 2 FROM amended),
-{pickups("versions", group="version")}, {dense(groups="SELECT unnest([1, 2]) AS g, 40 AS n_lat, 55 AS n_lon")}, {scored()}
+{pickups("versions", group="version")},
+{dense(groups="SELECT unnest([1, 2]) AS g, 40 AS n_lat, 55 AS n_lon")}, {scored()}
 SELECT {CELL}, a.cnt AS cnt_before, b.cnt AS cnt_after, b.z
 FROM scored a JOIN scored b USING ({CELL}) WHERE a.g = 1 AND b.g = 2 AND a.cnt != b.cnt"""
 

@@ -50,6 +50,13 @@ def materialize_measured(rows: DataFrame, measure: str = "count(1)") -> tuple[Da
     return stored, observation.get["measure"]
 
 
+def materialize_large(rows: DataFrame) -> DataFrame:
+    """`materialize` as a Parquet table, which is smaller and quicker to read again for trip-sized data."""
+    folder = f"{scratch_folder(rows.sparkSession, 'staged')}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose work is far larger than its input.
 
@@ -59,10 +66,10 @@ def task_count(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def on_all_cores(scanned: DataFrame) -> DataFrame:
+def on_all_cores(scanned: DataFrame, *keys: str) -> DataFrame:
     """Spread an input of few splits over all cores before costly per-row work. A large input is not shuffled."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+    return scanned.repartition(cores, *keys) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:

@@ -9,11 +9,12 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from embergrid.runtime import materialize_measured
+from embergrid.runtime import materialize_large
 from embergrid.sources.filesystem import Storage
 
 MAX_LISTED_DATES = 1000
@@ -21,25 +22,28 @@ MAX_LISTED_DATES = 1000
 
 class _Folder(NamedTuple):
     batch: int
-    is_snapshot: bool
+    level: int
     path: str
 
 
 class AppendTable:
     """A table to which each batch adds rows.
 
-    Files are sorted by `order`, so a filter on its first column skips most row groups. After
-    `snapshot_after` batches the next one is written together with all live rows, which keeps the number of
-    folders that a reader opens bounded.
+    Files are sorted by `order`, so a filter on its first column skips most row groups. Every `fold_every`
+    folders of one level are folded into one of the next level. Readers so open few folders, and a row is
+    rewritten only a logarithmic number of times.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, order: Sequence[str], snapshot_after: int | None = 64
+        self, spark: SparkSession, path: str, schema: str, order: Sequence[str], fold_every: int | None = 16
     ) -> None:
+        if fold_every is not None and fold_every < 2:
+            raise ValueError(f"fold_every must be at least 2, not {fold_every}")
         self.spark = spark
         self.path = path
         self.order = list(order)
-        self.snapshot_after = snapshot_after
+        self.fold_every = fold_every
+        self._storage = Storage(spark)
         self._schema = StructType.fromDDL(f"{schema}, batch_no BIGINT")
         self.columns = self._schema.names[:-1]
 
@@ -52,25 +56,25 @@ class AppendTable:
 
         Batch numbers must rise. Columns that `rows` lacks read as NULL.
         """
-        applied = self.batches()
-        if batch in applied:
+        folders = self._folders()
+        if any(folder.batch == batch for folder in folders):
             return False
-        if applied and batch < applied[-1]:
-            raise ValueError(f"batch {batch} comes after batch {applied[-1]} in {self.path}")
-        given = [name for name in rows.columns if name in self.columns]
-        rows, kind = rows.selectExpr(*given, f"{batch}L AS batch_no"), "batch"
-        live = self._live()
-        if self.snapshot_after is not None and len(live) >= self.snapshot_after:
-            everything = self._current(self._scan(live).unionByName(rows, allowMissingColumns=True))
-            rows, kind = everything.repartitionByRange(*self.order), "snapshot"
+        if folders and batch < folders[-1].batch:
+            raise ValueError(f"batch {batch} comes after batch {folders[-1].batch} in {self.path}")
+        rows = rows.selectExpr(*(name for name in rows.columns if name in self.columns), f"{batch}L AS batch_no")
+        level, absorbed = self._due_for_folding(_live(folders))
+        if absorbed:
+            # Range partitioning reads its input twice, and a stream's batch should be evaluated only once.
+            rows = self._scan(absorbed).unionByName(materialize_large(rows), allowMissingColumns=True)
+            rows = self._current(rows).repartitionByRange(*self.order)
         writer = rows.sortWithinPartitions(*self.order).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{kind}_{batch}_{uuid.uuid4().hex}")
+        writer.parquet(f"{self.path}/batch_{batch}_{level}_{uuid.uuid4().hex}")
         return True
 
     def read(self, select_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table as it stands. `select_keys` may narrow the stored rows by key before any are merged."""
-        return self._current(select_keys(self._scan(self._live()))).select(*self.columns)
+        return self._current(select_keys(self._scan(_live(self._folders())))).select(*self.columns)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -78,9 +82,9 @@ class AppendTable:
         return self._scan(folders).where(f"batch_no = {batch}").drop("batch_no")
 
     def unused_folders(self) -> list[str]:
-        """Abandoned attempts and batches that a snapshot has absorbed, for a retention policy to act on."""
-        live = {folder.path for folder in self._live()}
-        return [path for path in Storage(self.spark).glob(f"{self.path}/*_*_*") if path not in live]
+        """Abandoned attempts and folders since folded into others, for a retention policy to act on."""
+        live = {folder.path for folder in _live(self._folders())}
+        return [path for path in self._storage.glob(f"{self.path}/batch_*") if path not in live]
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -90,16 +94,26 @@ class AppendTable:
 
     def _folders(self) -> list[_Folder]:
         finished = {}
-        for marker in Storage(self.spark).glob(f"{self.path}/*_*_*/_SUCCESS"):
+        for marker in self._storage.glob(f"{self.path}/batch_*/_SUCCESS"):
             path = marker.rpartition("/")[0]
-            kind, batch, _ = path.rpartition("/")[2].split("_")
-            finished.setdefault(batch, _Folder(int(batch), kind == "snapshot", path))
+            _, batch, level, _ = path.rpartition("/")[2].split("_")
+            finished.setdefault(batch, _Folder(int(batch), int(level), path))
         return sorted(finished.values())
 
-    def _live(self) -> list[_Folder]:
-        folders = self._folders()
-        start = max((place for place, folder in enumerate(folders) if folder.is_snapshot), default=0)
-        return folders[start:]
+    def _due_for_folding(self, live: list[_Folder]) -> tuple[int, list[_Folder]]:
+        """The level of the next folder, and the folders that it takes in."""
+        level = 0
+        while self.fold_every and sum(folder.level == level for folder in live) >= self.fold_every - 1:
+            level += 1
+        return level, [folder for folder in live if folder.level < level]
+
+
+def _live(folders: list[_Folder]) -> list[_Folder]:
+    """A folder holds the rows of all earlier folders of a lower level, and so replaces them."""
+    live: list[_Folder] = []
+    for folder in folders:
+        live = [earlier for earlier in live if earlier.level >= folder.level] + [folder]
+    return live
 
 
 class UpsertTable(AppendTable):
@@ -110,14 +124,14 @@ class UpsertTable(AppendTable):
         return rows.groupBy(*self.order).agg(*(F.expr(f"max_by({name}, batch_no) AS {name}") for name in values))
 
 
-def with_dates_filter(rows: DataFrame, column: str, margin: int = 0) -> tuple[DataFrame, str]:
-    """Materialize `rows`, and give a predicate for the dates within `margin` days of those in `column`.
+def dates_filter(rows: DataFrame, column: str, margin: int = 0) -> str:
+    """A predicate for the dates within `margin` days of those in `rows[column]`.
 
-    Parquet prunes a stored table by the predicate. It admits every date if there are too many to list.
+    Parquet prunes a stored table by it. It admits every date if there are too many to list.
     """
-    rows, present = materialize_measured(rows, f"slice(collect_set(unix_date({column})), 1, {MAX_LISTED_DATES + 1})")
+    (present,) = rows.selectExpr(f"slice(collect_set(unix_date({column})), 1, {MAX_LISTED_DATES + 1})").first()
     if len(present) > MAX_LISTED_DATES:
-        return rows, "true"
+        return "true"
     days = sorted({number + shift for number in present for shift in range(-margin, margin + 1)})
-    listed = ", ".join(f"date_from_unix_date({number})" for number in days)
-    return rows, f"{column} IN ({listed})" if days else "false"
+    listed = ", ".join(f"DATE '{np.datetime64(number, 'D')}'" for number in days)
+    return f"{column} IN ({listed})" if days else "false"

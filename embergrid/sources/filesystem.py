@@ -21,7 +21,7 @@ class Storage:
         self._gateway = spark.sparkContext._gateway
         self._api = self._gateway.jvm.org.apache.hadoop.fs
         self._path = self._api.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, sorted."""

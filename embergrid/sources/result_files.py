@@ -14,7 +14,7 @@ def publish_ranking(ranking: DataFrame, columns: list[str], file: str) -> None:
     """Write `columns` of a top-k list in `rank` order to `file`, replacing an earlier list."""
     storage = Storage(ranking.sparkSession)
     with storage.staging(storage.parent(file)) as staging:
-        ranking.repartition(1).sortWithinPartitions("rank").select(*columns).write.csv(f"{staging}/list")
+        ranking.coalesce(1).sortWithinPartitions("rank").select(*columns).write.csv(f"{staging}/list")
         (part,) = storage.glob(f"{staging}/list/part-*")
         storage.publish(part, file)
 

@@ -7,14 +7,14 @@ ragged lines must be accounted for rather than skipped.
 from pyspark.sql import DataFrame, SparkSession
 
 from embergrid.functions.fields import parse_number, parse_time
-from embergrid.runtime import on_all_cores, task_count
+from embergrid.runtime import on_all_cores
 from embergrid.sources.filesystem import Storage, arriving_files
 
 # Zero-based positions of the pickup time, longitude and latitude.
 TIME_FIELD, LON_FIELD, LAT_FIELD = 1, 5, 6
 # Why a line is malformed, in the order in which the checks apply.
 FAULTS = ("blank", "short", "bad_time", "bad_position")
-LINES_PER_PART = 1_000_000
+_LINES_PER_RUN = 4096
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -68,14 +68,13 @@ def unpack_archive(archive: DataFrame, folder: str, named: bool = True) -> None:
     """Restore a table of `line_id`, `file_name` and `line` to text files that `read_lines` accepts.
 
     A long file is written as several parts, so that no task has to take all of it. Jobs that do not care
-    which file a line came from can do without `named` folders, which saves a shuffle and many small files.
+    which file a line came from can do without `named` folders, and so with fewer, larger files.
     """
-    if not named:
+    if named:
+        runs = archive.selectExpr("file_name", "line", f"line_id div {_LINES_PER_RUN} AS run")
+        on_all_cores(runs, "run").drop("run").write.partitionBy("file_name").text(folder)
+    else:
         on_all_cores(archive.select("line")).write.text(folder)
-        return
-    parts = archive.selectExpr("file_name", "line", f"line_id div {LINES_PER_PART} AS part")
-    spread = parts.repartition(task_count(archive.sparkSession), "file_name", "part")
-    spread.drop("part").write.partitionBy("file_name").text(folder)
 
 
 def _computed_once(rows: DataFrame, **columns: str) -> DataFrame:
@@ -90,6 +89,6 @@ def _line_schema(spark: SparkSession, path: str) -> str:
 
 
 def _with_file_name(text: DataFrame) -> DataFrame:
-    own_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    own_name = "url_decode(replace(substring_index(input_file_name(), '/', -1), '+', '%2B'))"
     name = "coalesce(file_name, '')" if "file_name" in text.columns else own_name
     return text.selectExpr(f"{name} AS file_name", "value AS line")

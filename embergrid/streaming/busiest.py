@@ -9,7 +9,7 @@ from embergrid.operators.cube import SQUARE
 from embergrid.operators.points import locate, pickups
 from embergrid.operators.ranking import best_first, top
 from embergrid.runtime import task_count
-from embergrid.sources.batch_tables import AppendTable, UpsertTable, with_dates_filter
+from embergrid.sources.batch_tables import AppendTable, UpsertTable, dates_filter
 from embergrid.streaming.job import StreamJob
 
 _COUNTS_SCHEMA = "day DATE, step BIGINT, lat_idx INT, lon_idx INT, cnt BIGINT"
@@ -46,14 +46,14 @@ class BusiestSquares(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.counts.write(batch, rows.groupBy("day", "step", *SQUARE).agg(F.expr("count(1) AS cnt")))
-        touched = self.counts.read_batch(batch).select("day", "step").distinct()
-        touched, near_dates = with_dates_filter(touched, "day", -(-self.steps * self.step_minutes // MINUTES_PER_DAY))
+        touched = self.counts.read_batch(batch)
+        near_dates = dates_filter(touched, "day", margin=-(-self.steps * self.step_minutes // MINUTES_PER_DAY))
         its_windows = f"explode(sequence(step - {self.steps - 1}, step)) AS first_step"
         totals = (
             self.counts.read()
             .where(near_dates)
             .selectExpr(its_windows, *SQUARE, "cnt")
-            .join(touched.selectExpr(its_windows), "first_step", "left_semi")
+            .join(touched.select("step").distinct().selectExpr(its_windows), "first_step", "left_semi")
             .repartition(task_count(self.spark), "first_step")
             .groupBy("first_step", *SQUARE)
             .agg(F.expr("sum(cnt) AS cnt"))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from embergrid.functions.clock import date_of
 from embergrid.grid import Grid
 from embergrid.operators.cube import SQUARE
-from embergrid.operators.points import locate, once_per_trip, pickups
+from embergrid.operators.points import locate, pickups
 from embergrid.sources.batch_tables import AppendTable
 from embergrid.streaming.job import StreamJob, write_batch
+from embergrid.streaming.repeats import first_arrivals
 
 _SCHEMA = """
     trip_id BIGINT, pickup_date DATE, lat_idx INT, lon_idx INT, pickup_ts TIMESTAMP_NTZ, uploaded_ts TIMESTAMP_NTZ,
@@ -25,8 +26,8 @@ class DailyClose(StreamJob):
         super().__init__(spark, folder)
         self.grid = grid
         self.grace_hours = grace_hours
-        self.main = AppendTable(spark, f"{folder}/main", _SCHEMA, ["pickup_date"], snapshot_after=None)
-        self.late = AppendTable(spark, f"{folder}/late", _SCHEMA, ["pickup_date"], snapshot_after=None)
+        self.main = AppendTable(spark, f"{folder}/main", _SCHEMA, ["pickup_date"])
+        self.late = AppendTable(spark, f"{folder}/late", _SCHEMA, ["pickup_date"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         deadline = f"(CAST({date_of('ts')} AS TIMESTAMP_NTZ) + INTERVAL '{24 + self.grace_hours}' HOUR)"
@@ -38,7 +39,7 @@ class DailyClose(StreamJob):
             "uploaded_ts",
             f"if(uploaded_ts > {deadline}, bigint(uploaded_ts - {deadline}), NULL) AS late_seconds",
         )
-        return once_per_trip(trips)
+        return first_arrivals(trips)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         rows.persist()

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from embergrid.functions.clock import MICROS_PER_SECOND, date_of, micros_of, slot_of
 from embergrid.grid import Grid
 from embergrid.operators.cube import SQUARE
-from embergrid.operators.points import once_per_trip
+from embergrid.operators.points import locate, trip_ends
 from embergrid.runtime import task_count
-from embergrid.sources.batch_tables import AppendTable, UpsertTable, with_dates_filter
+from embergrid.sources.batch_tables import AppendTable, UpsertTable, dates_filter
 from embergrid.streaming.job import StreamJob, write_batch
+from embergrid.streaming.repeats import first_arrivals
 
 _HOUR = ["hour_no", *SQUARE]
 _HOUR_SCHEMA = "hour_no BIGINT, lat_idx INT, lon_idx INT"
@@ -39,18 +40,25 @@ class NextFareWaits(StreamJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """A trip's events. A drop-off notes its `own_pickup` where a faulty clock puts that after it."""
-        trips = once_per_trip(feed.selectExpr("trip_id", self._event("pickup"), self._event("dropoff")))
-        same_square = " AND ".join(f"pickup.{name} = dropoff.{name}" for name in SQUARE)
-        own = f"if({same_square} AND pickup.micros > dropoff.micros, pickup.micros, NULL)"
-        ends = trips.selectExpr(f"stack(2, pickup, true, NULL, dropoff, false, {own}) AS (at, is_pickup, own_pickup)")
-        return ends.where("at IS NOT NULL").select("at.*", "is_pickup", "own_pickup")
+        columns = (f"{end}_{name}" for end in ("pickup", "dropoff") for name in ("ts", "lat", "lon"))
+        ends = locate(trip_ends(first_arrivals(feed.select("trip_id", *columns))), self.grid)
+        starts_here_later = f"""pickup_ts > ts AND {self.grid.envelope.contains("pickup_lat", "pickup_lon")}
+            AND {self.grid.lat_index("pickup_lat")} = lat_idx AND {self.grid.lon_index("pickup_lon")} = lon_idx"""
+        return ends.selectExpr(
+            f"{date_of('ts')} AS day",
+            f"{slot_of('ts', 60)} AS hour_no",
+            *SQUARE,
+            f"{micros_of('ts')} AS micros",
+            "is_pickup",
+            f"if({starts_here_later}, {micros_of('pickup_ts')}, NULL) AS own_pickup",
+        )
 
     def store(self, rows: DataFrame, batch: int) -> None:
         write_batch(self.events, batch, rows.groupBy(*rows.columns).agg(F.expr("count(1) AS n")))
-        affected = self._by_hour_served(self.events.read_batch(batch)).select("day", *_HOUR).distinct()
-        affected, near_dates = with_dates_filter(affected, "day", margin=1)
-        events = self._by_hour_served(self.events.read().where(near_dates)).join(affected, _HOUR, "left_semi")
-        self.waits.write(batch, self._match(events))
+        arrived = self.events.read_batch(batch)
+        affected = self._by_hour_served(arrived).select(*_HOUR).distinct()
+        nearby = self.events.read().where(dates_filter(arrived, "day", margin=1))
+        self.waits.write(batch, self._match(self._by_hour_served(nearby).join(affected, _HOUR, "left_semi")))
 
     def result(self) -> DataFrame:
         squares = self.waits.read().groupBy(*SQUARE)
@@ -60,13 +68,6 @@ class NextFareWaits(StreamJob):
             F.expr("try_divide(sum(seconds), sum(matched)) AS mean_wait_seconds"),
         )
 
-    def _event(self, end: str) -> str:
-        """SQL for one end of a trip as a struct; NULL unless it has a time and lies on the map."""
-        ts, lat, lon = f"{end}_ts", f"{end}_lat", f"{end}_lon"
-        return f"""if({ts} IS NOT NULL AND {self.grid.envelope.contains(lat, lon)}, struct(
-            {date_of(ts)} AS day, {slot_of(ts, 60)} AS hour_no, {micros_of(ts)} AS micros,
-            {self.grid.lat_index(lat)} AS lat_idx, {self.grid.lon_index(lon)} AS lon_idx), NULL) AS {end}"""
-
     def _by_hour_served(self, events: DataFrame) -> DataFrame:
         """Copy a pickup early in its hour into the hour before, whose last drop-offs it may serve."""
         is_early = f"is_pickup AND pmod(micros, {_SECONDS_PER_HOUR * MICROS_PER_SECOND}) < {self.max_wait}"

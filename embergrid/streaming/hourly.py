@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from embergrid.functions.clock import date_of, slot_of, slot_start
 from embergrid.grid import Grid
 from embergrid.operators.cube import SQUARE
-from embergrid.operators.points import locate, once_per_trip, pickups
-from embergrid.sources.batch_tables import UpsertTable, with_dates_filter
+from embergrid.operators.points import locate, pickups
+from embergrid.sources.batch_tables import UpsertTable, dates_filter
 from embergrid.streaming.job import StreamJob, write_batch
+from embergrid.streaming.repeats import first_arrivals
 
 _DAY = ["day", *SQUARE]
 _KEY = [*_DAY, "hour_no"]
@@ -31,7 +32,7 @@ class HourlyCounts(StreamJob):
         trips = locate(pickups(feed), self.grid).selectExpr(
             "trip_id", f"{date_of('ts')} AS day", *SQUARE, f"{slot_of('ts', 60)} AS hour_no"
         )
-        return once_per_trip(trips).groupBy(*_KEY).agg(F.expr("count(1) AS cnt"))
+        return first_arrivals(trips).groupBy(*_KEY).agg(F.expr("count(1) AS cnt"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         write_batch(self.counts, batch, rows)
@@ -58,11 +59,11 @@ class SurgeAlerts(HourlyCounts):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         super().store(rows, batch)
-        touched, near_dates = with_dates_filter(self.counts.read_batch(batch).select(*_DAY).distinct(), "day", margin=1)
+        touched = self.counts.read_batch(batch).select(*_DAY).distinct()
         is_surge, verdict = f"cnt >= {self.min_count} AND cnt > prior_cnt", "struct(cnt, prior_cnt, is_alert)"
         known = self.surges.read(lambda surges: surges.join(touched, SQUARE, "left_semi"))
         hours = (
-            self._retested(touched, near_dates)
+            self._retested(touched)
             .join(known.selectExpr(*_KEY, f"{verdict} AS old"), _KEY, "full")
             .where(f"{is_surge} OR old IS NOT NULL")
             .selectExpr(*_KEY, "old", *(f"coalesce({name}, old.{name}) AS {name}" for name in ("cnt", "prior_cnt")))
@@ -73,10 +74,11 @@ class SurgeAlerts(HourlyCounts):
     def result(self) -> DataFrame:
         return self.surges.read().where("is_alert").selectExpr(*SQUARE, _HOUR_START, "cnt", "prior_cnt")
 
-    def _retested(self, touched: DataFrame, near_dates: str) -> DataFrame:
+    def _retested(self, touched: DataFrame) -> DataFrame:
         """`cnt` and `prior_cnt` of the hours on a touched day of a square, or on the day after."""
         affected = touched.selectExpr("explode(array(day, day + 1)) AS day", *SQUARE)
         needed = touched.selectExpr("explode(array(day - 1, day, day + 1)) AS day", *SQUARE)
+        near_dates = dates_filter(touched, "day", margin=1)
         hours = self.counts.read(lambda counts: counts.where(near_dates).join(needed, _DAY, "left_semi"))
         prior = f"sum(cnt) OVER ({_IN_TIME_ORDER} RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING)"
         return hours.selectExpr("*", f"coalesce({prior}, 0) AS prior_cnt").join(affected, _DAY, "left_semi")

@@ -44,7 +44,7 @@ class StreamJob(ABC):
         writer = self.prepare(feed).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _stream_defaults(self.spark):
+        with _stream_settings(self.spark):
             return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
@@ -60,19 +60,26 @@ def write_batch(table: AppendTable, batch: int, rows: DataFrame) -> None:
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, just long enough for a starting query to copy them."""
-    defaults = {
-        "spark.sql.shuffle.partitions": task_count(spark),
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply settings just long enough for a starting query to copy them. The session's own choice of store wins.
+
+    Adaptive execution does not resize a stateful shuffle, so its partitions are matched to the cluster here.
+    """
+    store = {
         f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": True,
         f"{_STATE}.rocksdb.trackTotalNumberOfRows": False,
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    settings = {key: value for key, value in store.items() if spark.conf.get(key, None) is None}
+    settings["spark.sql.shuffle.partitions"] = task_count(spark)
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -119,12 +119,14 @@ def awkward_trips():
     positions += [(40.6, -74.0), (40.6, -73.97), (40.65, -73.97), (40.62, -73.95), (40.9, -73.75), (40.5, -74.22)]
     times = ["2015-03-08 01:58", "2015-03-08 02:01", "2015-03-08 02:05", "2015-03-08 02:30", "2015-03-08 03:01", None]
     times += ["2014-11-02 01:30", "1969-12-31 23:59:59.5", "1969-12-31 23:55", "1970-01-01", "2015-01-01"]
-    times += ["2014-12-31 23:59:59.999999", "2015-06-30 23:59:59.999999", "2015-07-01", "2015-06-28 23:59", "2099-01-31"]
+    times += ["2014-12-31 23:59:59.999999", "2015-06-30 23:59:59.999999", "2015-07-01"]
+    times += ["2015-06-28 23:59", "2099-01-31"]
     rows = [trip(noon, position) for position in positions]
     rows += [trip(time, centre(20, 20), uploaded_ts="2015-03-09") for time in times]
 
     # A burst over midnight whose middle arrives months late, with gaps of exactly and of just over ten minutes.
-    burst = ["2015-01-31 23:45", "2015-01-31 23:55", "2015-02-01 00:05", "2015-02-01 00:15", "2015-02-01 00:25:00.000001"]
+    burst = ["2015-01-31 23:45", "2015-01-31 23:55", "2015-02-01 00:05", "2015-02-01 00:15"]
+    burst += ["2015-02-01 00:25:00.000001"]
     uploads = ["2015-02-01 02:00", "2015-02-01 02:00:00.5", "2015-06-30", "2015-01-01", "2015-02-01"]
     rows += [trip(time, centre(2, 50), uploaded_ts=upload) for time, upload in zip(burst, uploads)]
 
@@ -138,12 +140,13 @@ def awkward_trips():
     lat, lon = centre(1, 45)
     ends = [(600, 0), (900, 600), (5000, 4000), (5000, 4999), (9000, 8000), (20000, 21000), (22800, 0), (23100, 0)]
     for start, end in ends:
-        stop = noon + timedelta(seconds=end)
-        rows.append(trip(noon + timedelta(seconds=start), (lat, lon), dropoff_ts=stop, dropoff_lat=lat, dropoff_lon=lon))
+        dropoff = {"dropoff_ts": noon + timedelta(seconds=end), "dropoff_lat": lat, "dropoff_lon": lon}
+        rows.append(trip(noon + timedelta(seconds=start), (lat, lon), **dropoff))
     rows[-2]["uploaded_ts"] = at("2015-05-05")
 
-    oddities = [{"payment_type": " CaRd "}, {"fare_cents": 2**31 - 1}, {"tip_cents": 2**31 - 1}, {"passenger_count": 10}]
-    oddities += [{"trip_distance": math.nan}, {"trip_distance": 200.0}, {"dropoff_ts": noon + 6 * hour}, {"fleet_id": -7}]
+    oddities = [{"payment_type": " CaRd "}, {"fare_cents": 2**31 - 1}, {"tip_cents": 2**31 - 1}]
+    oddities += [{"trip_distance": math.nan}, {"trip_distance": 200.0}, {"dropoff_ts": noon + 6 * hour}]
+    oddities += [{"passenger_count": 10}, {"fleet_id": -7}]
     rows += [trip(noon, centre(25, 26), **oddity) for oddity in oddities]
     rows += [trip("2015-04-04 04:04:04", (40.7011, -73.9011), meter_note="é" * n) for n in range(1000)]
     return rows + rows[:40] + [rows[-1]] * 100

@@ -14,7 +14,7 @@ from embergrid.sources.filesystem import Storage
 from embergrid.sources.trip_files import parse_lines, read_lines, valid_points
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import stopped_after
-from tests.support.tables import LINE_FAULTS, line
+from tests.support.tables import LINE_FAULTS, centre, line, trip, write_tables
 
 
 @pytest.fixture
@@ -126,3 +126,9 @@ def test_watch_adds_new_files_without_rereading_old_ones(spark, deliver, tmp_pat
     main(["watch", deliver("b.csv", line("2015-01-25")), str(job), "--once"])
     rows = [text.split(",")[:4] for text in (job / "hotspots.csv").read_text().splitlines()]
     assert (rows[0], rows[27]) == (["1", "4074", "-7400", "13"], ["28", "4074", "-7400", "23"])
+
+
+def test_run_writes_a_named_analysis(spark, tmp_path):
+    tables = write_tables(tmp_path, trips=[trip("2015-01-15", centre(25, 26))] * 2)
+    main(["run", "cell_counts", tables, str(tmp_path / "result")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(25, 26, 14, 4075, -7399, 2)]

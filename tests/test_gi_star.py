@@ -10,12 +10,14 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from embergrid import DateSteps, Envelope, Grid, HourOfWeek, find_hotspots
-from embergrid.operators.gi_star import score_all, top_cells
+from embergrid.operators import pruning
+from embergrid.operators.gi_star import moments, score_all, top_cells
+from embergrid.operators.grid_requests import check_requests, hotspots_per_request
 from embergrid.operators.points import tag
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import NAMES, counts_frame, lattice_of, points_frame
-from tests.support.tables import centre, trip
+from tests.support.tables import centre, frame, trip
 
 N = 68_200
 
@@ -108,3 +110,41 @@ def test_random_cubes_match_dense_arithmetic(spark, counts, k):
     assert_same_rows(score_all(sparse, lattice).select(*lattice.names, "z"), expected)
     best = top_cells(sparse, lattice, k).select("rank", *lattice.names, "z")
     assert_same_rows(best, [(rank, *row) for rank, row in enumerate(expected[:k], start=1)])
+
+
+@pytest.mark.parametrize("k", [1, 6, 40])
+def test_pruning_changes_no_list(spark, monkeypatch, k):
+    monkeypatch.setattr(pruning, "PRUNE_FROM_CELLS", 0)
+    counts = np.random.default_rng(k).poisson(0.4, (22, 20, 12))
+    counts[4:13, 5:11, 3:9] += 20
+    counts[-2:, -2:, -2:] += 45
+    counts[17, 2, 6] += 700
+    sparse, lattice, z = counts_frame(spark, counts), lattice_of(counts), brute_force.gi_star(counts)
+    expected = [(rank, *cell, z[cell]) for rank, cell in enumerate(brute_force.best_first(z)[:k], start=1)]
+    assert_same_rows(top_cells(sparse, lattice, k).select("rank", *NAMES, "z"), expected)
+    n_kept = pruning.near_the_top(sparse, moments(sparse, lattice), lattice, k).count()
+    assert (n_kept < np.count_nonzero(counts)) == (k < 40)
+
+
+def test_pruning_treats_each_request_on_its_own(spark, monkeypatch):
+    random = np.random.default_rng(10)
+    trips = [trip(f"2015-01-{random.integers(1, 10):02}", random.normal((40.7, -74.0), 0.02)) for _ in range(4000)]
+    specs = [(n, 40.5, 40.9, -74.25, -73.7, size, 3 + n) for n, size in enumerate((0.001, 0.01, 0.03, 0.3))]
+    inputs = points_frame(spark, trips), frame(spark, "grid_specs", [*specs, (9, 0.0, 1.0, 0.0, 1.0, 0.5, 2)])
+    unpruned = rows_of(hotspots_per_request(*inputs))
+    monkeypatch.setattr(pruning, "PRUNE_FROM_CELLS", 0)
+    assert_same_rows(hotspots_per_request(*inputs), unpruned, tolerance=0)
+
+
+def test_each_invalid_request_gets_its_reason(spark):
+    problems = {
+        (0, 1, 0, 1, 0.5, 1): None,
+        (0, 1, None, 1, 0.5, 1): "a bound, cell_size or top_k is missing or not finite",
+        (0, 1, 0, 1, math.nan, 1): "a bound, cell_size or top_k is missing or not finite",
+        (1, 1, 0, 1, 0.5, 1): "an upper bound is not above its lower bound",
+        (0, 1, 0, 1, 0, 1): "cell_size is not positive",
+        (0, 1, 0, 1, 0.5, -3): "top_k is not positive",
+        (0, 1, 0, 1, 1e-12, 1): "cell_size is too small for 32-bit indices",
+    }
+    specs = frame(spark, "grid_specs", [(n, *spec) for n, spec in enumerate(problems)])
+    assert_same_rows(check_requests(specs).select("spec_id", "problem"), enumerate(problems.values()))

@@ -17,7 +17,7 @@ from tests.support.frames import counts_frame, points_frame, unit_grid
 from tests.support.tables import centre, trip, write_tables
 
 JUNE = 151
-PLANS = [getattr(learning, name) for name in ("pickup_centres", "pickup_mixture_model", "rhythm_clusters", "demand_patterns")]
+PLANS = [learning.pickup_centres, learning.pickup_mixture_model, learning.rhythm_clusters, learning.demand_patterns]
 
 
 @pytest.fixture(scope="module")

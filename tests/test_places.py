@@ -33,7 +33,8 @@ def test_neighbors_in_a_crowd_with_stuck_receivers(spark, monkeypatch, rows_per_
     trips = [trip(at("2015-03-08 01:55") + timedelta(seconds=int(s)), tuple(p)) for s, p in zip(when, where)]
     gaps = distances(where, where)
     near = (gaps <= 100) & (abs(when[:, None] - when) <= 300) & ~np.eye(len(trips), dtype=bool)
-    expected = [(row["trip_id"], is_near.sum(), min(gap[is_near], default=None)) for row, is_near, gap in zip(trips, near, gaps)]
+    nearest = [min(gap[is_near], default=None) for gap, is_near in zip(gaps, near)]
+    expected = zip([row["trip_id"] for row in trips], near.sum(axis=1), nearest)
     assert_same_rows(crowding.count_neighbors(points_frame(spark, trips), "trip_id"), expected)
 
 
@@ -64,7 +65,8 @@ def greedy_cover(counts, taken, n_new=20):
 def test_stand_placement(spark, data_dir):
     stands = pd.read_parquet(f"{data_dir}/taxi_stands.parquet").add_prefix("pickup_")
     taken = brute_force.tally(brute_force.squares(stands[brute_force.on_map(stands)], 0.001), (400, 550))
-    assert_same_rows(places.stand_placement(spark, data_dir), greedy_cover(brute_force.count_array(data_dir, 0.001), taken))
+    expected = greedy_cover(brute_force.count_array(data_dir, 0.001), taken)
+    assert_same_rows(places.stand_placement(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(("shape", "n_new"), [((5, 6), 20), ((30, 30), 4)])

@@ -12,7 +12,7 @@ from embergrid.jobs.daily_counts import DailyCounts
 from embergrid.jobs.trip_store import TripStore
 from embergrid.runtime import small_table
 from embergrid.sources import batch_tables
-from embergrid.sources.batch_tables import AppendTable, UpsertTable, with_dates_filter
+from embergrid.sources.batch_tables import AppendTable, UpsertTable, dates_filter
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import stopped_after
 from tests.support.tables import amendment, at, centre, frame, trip
@@ -21,10 +21,10 @@ SCHEMA = "key INT, value STRING"
 
 
 @pytest.mark.parametrize("kind", [AppendTable, UpsertTable])
-def test_batches_replays_and_snapshots(spark, tmp_path, kind):
-    table = kind(spark, str(tmp_path), SCHEMA, ["key"], snapshot_after=2)
+def test_batches_replays_and_folding(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path), SCHEMA, ["key"], fold_every=2)
     assert rows_of(table.read()) == []
-    batches = {0: [(1, "a"), (2, "b")], 2: [(1, None)], 9: [(3, "c")], 10: [(2, "d")]}
+    batches = {0: [(1, "a"), (2, "b")], 2: [(1, None)], 9: [(3, "c")], 10: [(2, "d")], 11: [], 12: [(3, "e")], 13: []}
     for batch, rows in batches.items():
         assert table.write(batch, small_table(spark, rows, SCHEMA))
     assert not table.write(2, small_table(spark, [(1, "replayed")], SCHEMA))
@@ -35,14 +35,14 @@ def test_batches_replays_and_snapshots(spark, tmp_path, kind):
     assert_same_rows(table.read(), everything if kind is AppendTable else dict(everything).items())
     assert_same_rows(table.read_batch(9), batches[9])
     assert table.batches() == list(batches)
-    assert [Path(folder).name.split("_")[1] for folder in table.unused_folders()] == ["0", "2"]
+    assert {int(Path(folder).name.split("_")[1]) for folder in table.unused_folders()} == {0, 2, 9, 11}
 
 
 @pytest.mark.parametrize(("limit", "n_admitted"), [(1000, 6), (1, 31)])
 def test_dates_filter_admits_at_least_the_dates_needed(spark, monkeypatch, limit, n_admitted):
     monkeypatch.setattr(batch_tables, "MAX_LISTED_DATES", limit)
     january = spark.range(31).selectExpr("DATE '2015-01-01' + int(id) AS day")
-    _, near = with_dates_filter(january.where("day(day) IN (5, 20)"), "day", margin=1)
+    near = dates_filter(january.where("day(day) IN (5, 20)"), "day", margin=1)
     assert january.where(near).count() == n_admitted
 
 
