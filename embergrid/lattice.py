@@ -56,6 +56,10 @@ class Lattice:
     def n_cells(self) -> int:
         return math.prod(self.shape)
 
+    def longest_first(self) -> list[Axis]:
+        """The axes by falling size. One whose size varies by row may be of any length, and so comes first."""
+        return sorted(self.axes, key=lambda axis: -math.inf if isinstance(axis.size, str) else -axis.size)
+
     def volume(self) -> str:
         """SQL for the number of cells, as a double so that no grid is fine enough to overflow it."""
         return f"(1D * {' * '.join(str(axis.size) for axis in self.axes)})"

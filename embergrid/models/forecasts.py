@@ -4,12 +4,15 @@ Features are window aggregates over strictly earlier days, and coefficients are
 only, so no prediction can see its own day or a later one.
 """
 
+from pyspark.ml import Predictor
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.functions.literals import double
+from embergrid.functions.literals import array, double
+from embergrid.functions.statistics import middle
 from embergrid.grid import Grid
 from embergrid.operators.cube import SQUARE
 from embergrid.operators.gi_star import HOT_Z, score_layers
@@ -18,36 +21,44 @@ from embergrid.runtime import materialize, task_count
 WEEK = 7
 # Days without enough history to learn from.
 _WARM_UP = 2 * WEEK
+_DAY_BY_DAY = "PARTITION BY lat_idx, lon_idx ORDER BY t_idx"
+_WEEK_BY_WEEK = f"PARTITION BY lat_idx, lon_idx, t_idx % {WEEK} ORDER BY t_idx"
 
 
 def forecast_counts(counts: DataFrame, grid: Grid, first_test: int) -> DataFrame:
     """For each square seen before layer `first_test` and each day from it on: `cnt`, `predicted`, `week_ago`.
 
-    A linear blend of recent and long-run levels and the square's weekday profile, fitted with the weights that
-    suit counts, whose variance grows with their level.
+    A linear blend of long-run means, which average out the noise of quiet squares, and recent medians, which
+    follow a place that opens or closes but ignore a one-off event.
     """
     counts = materialize(counts)
     days = (
         counts.where(f"t_idx < {first_test}")
         .select(*SQUARE)
         .distinct()
+        .selectExpr("*", f"explode(sequence(0, {grid.layers.size - 1})) AS t_idx", "0L AS cnt")
+        .unionByName(counts)
         .repartition(task_count(counts.sparkSession), *SQUARE)
-        .selectExpr("*", f"explode(sequence(0, {grid.layers.size - 1})) AS t_idx")
-        .join(counts, grid.lattice.names, "left")
-        .fillna({"cnt": 0})
+        .groupBy(*grid.lattice.names)
+        .agg(F.expr("sum(cnt) AS cnt"), F.expr("min(cnt) = 0 AS was_seen"))
+        .where("was_seen")
     )
-    levels = {"yesterday": 1, "past_week": WEEK, "past_month": 4 * WEEK, "long_run": None}
-    history = days.selectExpr(
-        "*",
-        *(f"{_earlier_mean('cnt', n_days)} AS {name}" for name, n_days in levels.items()),
-        f"{_earlier_mean('cnt', same_weekday=True)} AS weekday_level",
-        f"{_earlier_mean('cnt', 1, same_weekday=True)} AS week_ago",
+    windows = days.selectExpr(
+        *grid.lattice.names,
+        "cnt",
+        f"lag(cnt, {WEEK}, 0) OVER ({_DAY_BY_DAY}) AS week_ago",
+        f"{_earlier_mean('cnt', _DAY_BY_DAY)} AS long_run",
+        f"{_earlier_mean('cnt', _WEEK_BY_WEEK)} AS weekday_long_run",
+        f"{_sorted_lags(range(1, WEEK + 1))} AS last_days",
+        f"{_sorted_lags(range(WEEK, 6 * WEEK, WEEK))} AS last_weekdays",
     )
-    growth = "(past_month + 0.1D) / (long_run + 0.1D)"
-    history = materialize(history).selectExpr("*", f"weekday_level * {growth} AS weekday_now")
-    features = [*levels, "weekday_level", "weekday_now"]
-    examples = _before(history, first_test).selectExpr(*features, "cnt AS label", "1 / (past_month + 1) AS weight")
-    predicted = f"greatest({_linear_predictor(examples, features, 'gaussian') or 'long_run'}, 0) AS predicted"
+    medians = (f"coalesce({middle(name)}, 0) AS {name}" for name in ("last_days", "last_weekdays"))
+    history = materialize(windows.selectExpr("* EXCEPT (last_days, last_weekdays)", *medians))
+
+    features = ["long_run", "weekday_long_run", "last_days", "last_weekdays"]
+    examples = _before(history, first_test).withColumnRenamed("cnt", "label")
+    blend = _linear_predictor(LinearRegression(solver="normal", regParam=1e-6), examples, features)
+    predicted = f"greatest({blend or 'long_run'}, 0) AS predicted"
     return history.where(f"t_idx >= {first_test}").selectExpr(*grid.lattice.names, "cnt", predicted, "week_ago")
 
 
@@ -64,45 +75,53 @@ def predict_hot(counts: DataFrame, grid: Grid, first_test: int, threshold: float
     """
     scores = score_layers(counts, grid).selectExpr(
         *grid.lattice.names,
-        f"int(coalesce(z >= {double(threshold)}, false)) AS hot",
+        f"int(coalesce(z >= {double(threshold)}, false)) AS label",
         f"least(coalesce(z, 0), {double(2 * threshold)}) AS level",
     )
-    spans = {"yesterday": (1, False), "past_week": (WEEK, False), "long_run": (None, False), "weekday": (None, True)}
+    spans = {
+        "yesterday": (_DAY_BY_DAY, 1),
+        "past_week": (_DAY_BY_DAY, WEEK),
+        "long_run": (_DAY_BY_DAY, None),
+        "weekday": (_WEEK_BY_WEEK, None),
+    }
     # In coarse steps the many quiet days look alike, and the fit iterates over few, weighted examples.
     means = {
-        f"{value}_{name}": f"rint({_earlier_mean(value, *span)} * {steps}) / {steps}"
-        for value, steps in (("hot", 100), ("level", 10))
+        f"{kind}_{name}": f"rint({_earlier_mean(value, *span)} * {steps}) / {steps}"
+        for kind, value, steps in (("hot", "label", 100), ("level", "level", 10))
         for name, span in spans.items()
     }
     history = scores.repartition(task_count(counts.sparkSession), *SQUARE).selectExpr(
-        *grid.lattice.names, "hot", *(f"{mean} AS {name}" for name, mean in means.items())
+        *grid.lattice.names, "label", *(f"{mean} AS {name}" for name, mean in means.items())
     )
     history = materialize(history).selectExpr("*", "ln((hot_long_run + 0.005D) / (1.005D - hot_long_run)) AS hot_odds")
+
     features = [*means, "hot_odds"]
-    examples = _before(history, first_test).groupBy(*features, F.expr("hot AS label")).agg(F.expr("count(1) AS weight"))
-    log_odds = _linear_predictor(materialize(examples), features, "binomial")
+    examples = materialize(_before(history, first_test).groupBy(*features, "label").agg(F.expr("count(1) AS weight")))
+    log_odds = _linear_predictor(LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5), examples, features)
     probability = f"1 / (1 + exp(-({log_odds})))" if log_odds else "hot_long_run"
     held_out = history.where(f"t_idx >= {first_test}")
-    return held_out.selectExpr(*grid.lattice.names, "hot = 1 AS is_hot", f"{probability} AS probability")
+    return held_out.selectExpr(*grid.lattice.names, "label = 1 AS is_hot", f"{probability} AS probability")
+
+
+def _earlier_mean(value: str, window: str, n_rows: int | None = None) -> str:
+    """SQL for the mean over the window's last `n_rows` rows, by default all; 0 where there are none."""
+    frame = f"ROWS BETWEEN {n_rows or 'UNBOUNDED'} PRECEDING AND 1 PRECEDING"
+    return f"coalesce(avg({value}) OVER ({window} {frame}), 0)"
 
 
-def _earlier_mean(value: str, n_days: int | None = None, same_weekday: bool = False) -> str:
-    """SQL for a square's mean over its last `n_days` rows, by default all; 0 where there are none."""
-    group = ", ".join([*SQUARE, f"t_idx % {WEEK}"] if same_weekday else SQUARE)
-    frame = f"ROWS BETWEEN {n_days or 'UNBOUNDED'} PRECEDING AND 1 PRECEDING"
-    return f"coalesce(avg({value}) OVER (PARTITION BY {group} ORDER BY t_idx {frame}), 0)"
+def _sorted_lags(days_back: range) -> str:
+    return f"sort_array(array_compact({array(f'lag(cnt, {back}) OVER ({_DAY_BY_DAY})' for back in days_back)}))"
 
 
 def _before(history: DataFrame, first_test: int) -> DataFrame:
     return history.where(f"t_idx >= {_WARM_UP} AND t_idx < {first_test}")
 
 
-def _linear_predictor(examples: DataFrame, features: list[str], family: str) -> str | None:
-    """Fit the weighted examples' `label` and return the model as SQL; None if the label never varies."""
+def _linear_predictor(estimator: Predictor, examples: DataFrame, features: list[str]) -> str | None:
+    """Fit the examples' `label` and return the model's linear part as SQL; None if the label never varies."""
     if not examples.selectExpr("max(label) > min(label)").first()[0]:
         return None
-    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-6, tol=1e-3)
-    model = regression.fit(VectorAssembler(inputCols=features, outputCol="features").transform(examples))
+    model = estimator.fit(VectorAssembler(inputCols=features, outputCol="features").transform(examples))
     # Rounding hides the order in which tasks added up their sums, so that reruns agree.
-    terms = (f"{double(round(factor, 6))} * {feature}" for factor, feature in zip(model.coefficients, features))
-    return " + ".join([double(round(model.intercept, 6)), *terms])
+    terms = (f"{double(round(factor, 4))} * {feature}" for factor, feature in zip(model.coefficients, features))
+    return " + ".join([double(round(model.intercept, 4)), *terms])

@@ -58,7 +58,7 @@ def hotspots_per_request(points: DataFrame, specs: DataFrame, layers: Layers = D
         counts = pruning.near_the_top(counts, summary, lattice, longest, _REQUEST).union(counts.where("cnt = 0"))
     ranked = standardize(block_sums(counts, lattice, _REQUEST), summary, _REQUEST)
 
-    # Cutting each layer first keeps a request with a very fine grid and a long list out of a single task.
-    for group in ([*_REQUEST, "t_idx"], _REQUEST):
+    # Cutting each row first keeps a request with a very fine grid and a long list out of a single task.
+    for group in ([*_REQUEST, "lat_idx"], _REQUEST):
         ranked = top(ranked, best_first(lattice), longest, group).where("rank <= top_k")
     return ranked.select("spec_id", "rank", *lattice.names, "cnt", "z")

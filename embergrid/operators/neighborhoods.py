@@ -52,10 +52,11 @@ def block_copies(
 ) -> DataFrame:
     """`scatter` counts over their 3-wide block, and add a zero for each cell listed in `include`.
 
-    Only the copies along the last axis are shuffled, three per occupied cell. That brings each slice of the
-    lattice together with all that reaches it, so grouping the result by cell needs no further shuffle.
+    Only the copies along the longest axis are shuffled, three per occupied cell. That brings each slice of the
+    lattice together with all that reaches it, so grouping the result by cell needs no further shuffle. A finer
+    grid has more slices, and so more parallel work.
     """
-    *across, along = lattice.axes
+    along, *across = lattice.longest_first()
     if include is not None:
         counts = counts.unionByName(include.selectExpr("*", "0L AS cnt"))
     sliced = scatter(counts, [along], block(1), stays="cnt = 0")
@@ -105,9 +106,9 @@ def sum_axis_by_axis(
     `sums` gets the name of the offset column and returns the aggregates for one axis. A cube of width 11
     then takes 33 copies of each cell instead of 1331.
     """
-    for axis in reversed(lattice.axes):
+    for place, axis in enumerate(lattice.longest_first()):
         cells = scatter(cells, [axis], block(1, reach))
-        if axis == lattice.axes[-1]:
+        if place == 0:
             cells = cells.repartition(task_count(cells.sparkSession), axis.name)
         cells = cells.groupBy(*by, *lattice.names).agg(*map(F.expr, sums(f"{axis.name}_step")))
     return cells

@@ -9,9 +9,9 @@ from embergrid.grid import NEW_YORK, Envelope, Grid
 from embergrid.operators.cube import SQUARE
 from embergrid.operators.joins import Lookup
 from embergrid.operators.neighborhoods import disc, scatter
-from embergrid.operators.points import locate
+from embergrid.operators.points import clip, locate
 from embergrid.operators.ranking import best_first, top
-from embergrid.runtime import small_table
+from embergrid.runtime import on_all_cores, small_table
 
 # A tile with more than `_FEW` possible winners is cut into `_SPLIT` by `_SPLIT` tiles, at most `_LEVELS` times.
 _FEW, _SPLIT, _LEVELS = 6, 5, 4
@@ -34,14 +34,15 @@ def nearest_stand(points: DataFrame, stands: DataFrame, envelope: Envelope = NEW
     tile = f"{_tile_id('lat_idx div span', 'lon_idx div span')} AS tile"
     asking = locate(points, tiles).selectExpr("*", spans).selectExpr(*points.columns, tile)
     distance = envelope.metres("lat - s.lat", "lon - s.lon")
-    best = f"array_min(transform(rivals, s -> struct({distance} AS distance, s.stand_id AS stand_id))) AS best"
+    best = f"array_min(transform(rivals, s -> struct({distance} AS distance, s.stand_id AS stand_id)))"
     joined = Lookup.of(rivals, "64 + 40 * size(rivals)").join_to(asking, ["tile"])
-    return joined.selectExpr(*points.columns, best).select(*points.columns, "best.*")
+    return joined.selectExpr(*points.columns, f"inline(array({best}))")
 
 
 def stand_demand(points: DataFrame, stands: DataFrame, envelope: Envelope = NEW_YORK) -> DataFrame:
     """Per stand with a position: the `cnt` points nearest to it, and their `mean_m` and `max_m` distance."""
-    served = nearest_stand(points.select("ts", "lat", "lon"), stands, envelope).groupBy("stand_id")
+    positions = on_all_cores(clip(points, envelope).select("ts", "lat", "lon"))
+    served = nearest_stand(positions, stands, envelope).groupBy("stand_id")
     demand = served.agg(F.expr("count(1) AS cnt"), F.expr("avg(distance) AS mean_m"), F.expr("max(distance) AS max_m"))
     return _with_position(stands).select("stand_id").join(demand, "stand_id", "left").fillna({"cnt": 0})
 

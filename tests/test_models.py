@@ -54,12 +54,13 @@ def test_forecast_beats_both_baselines(tables, fitted):
     assert squared_error(predicted, actual) < min(squared_error(0, actual), squared_error(week_ago, actual))
 
 
-def test_hot_spot_chances_beat_both_baselines(tables, fitted):
+def test_hot_spot_chances_beat_three_baselines(tables, fitted):
     counts = brute_force.count_array(tables, layer="date")
-    hot = np.dstack([brute_force.gi_star(counts[:, :, day]) >= 1.96 for day in range(JUNE - 1, 181)])
+    hot = np.dstack([brute_force.gi_star(counts[:, :, day]) >= 1.96 for day in range(181)])
     is_hot, chance = np.array([row[3:] for row in fitted(learning.hotspot_prediction)]).T
-    assert (is_hot == hot[:, :, 1:].ravel()).all() and ((chance >= 0) & (chance <= 1)).all()
-    assert squared_error(chance, is_hot) < min(squared_error(0, is_hot), squared_error(hot[:, :, :-1].ravel(), is_hot))
+    assert (is_hot == hot[:, :, JUNE:].ravel()).all() and ((chance > 0) & (chance < 1)).all()
+    baselines = 0, hot[:, :, JUNE - 1 : -1].ravel(), hot[:, :, :JUNE].mean(axis=2).repeat(30)
+    assert squared_error(chance, is_hot) < min(squared_error(baseline, is_hot) for baseline in baselines)
 
 
 @pytest.mark.parametrize(("model", "column"), [(forecast_counts, "predicted"), (predict_hot, "probability")])
