@@ -49,11 +49,10 @@ def count_neighbors(
         return SiteTree(pack[pack["weight"] > 0], within).search(pack[pack["weight"] == 0])
 
     # Most shards hold a handful of rows, so many are packed into each call of the Python function.
-    n_tasks = task_count(points.sparkSession)
-    n_packs = max(4 * n_tasks, math.ceil(2 * n_points / ROWS_PER_SHARD))
+    n_packs = max(2 * task_count(points.sparkSession), math.ceil(2 * n_points / ROWS_PER_SHARD))
     answers = (
         shards.selectExpr("*", f"pmod(xxhash64({', '.join(_SHARD)}), {n_packs}) AS pack")
-        .repartition(max(n_tasks, n_packs // 4), "pack")
+        .repartition(n_packs, "pack")
         .groupBy("pack")
         .applyInPandas(answer, "asker BIGINT, in_range BIGINT, nearest DOUBLE")
     )

@@ -1,83 +1,135 @@
 """Hot spots of free shape, grown from seeds (AMOEBA: Aldstadt and Getis, Geographical Analysis 38(4), 2006)."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from functools import partial, reduce
 from statistics import NormalDist
-from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from embergrid.functions.literals import double
+from embergrid.functions.literals import array, double
 from embergrid.lattice import Cell, Lattice
-from embergrid.operators.components import label_touching
 from embergrid.operators.gi_star import HOT_Z, moments, z_score
-from embergrid.operators.neighborhoods import disc
-from embergrid.runtime import materialize, task_count
+from embergrid.operators.joins import Lookup
+from embergrid.operators.neighborhoods import disc, scatter, unmoved
+from embergrid.runtime import materialize, materialize_measured, task_count
 
+# The joint score of a set of cells, from their total and their number.
+JointScore = Callable[[int, int], float]
 
-class _Region(NamedTuple):
-    seed: Cell
-    rings: dict[Cell, int]
-    total: int
-    z: float
+_TILE = 4
+_FIRST_MARGIN, _MARGIN_GROWTH = 8, 4
+_REGION_SCHEMA = """
+    seed BIGINT, low ARRAY<INT>, high ARRAY<INT>, is_whole BOOLEAN, region_cnt BIGINT, z DOUBLE,
+    members ARRAY<STRUCT<cell_id: BIGINT, cnt: BIGINT, ring: INT>>"""
 
 
 def grow_hotspots(counts: DataFrame, lattice: Lattice, seed_z: float = HOT_Z, alpha: float = 0.05) -> DataFrame:
     """The cells of significant regions that do not overlap, each with its region's seed, size, total and score.
 
     A seed is a cell that no side neighbour exceeds and that scores `seed_z` by itself. Ring by ring, a region
-    takes in the busiest neighbours for as long as each raises its joint Gi*. Regions are then kept from the
-    strongest down unless they overlap a kept one, or miss level `alpha` after a Bonferroni correction for all
-    cells. Columns: `seed_<axis>`, the cell, `cnt`, `ring` (0 at the seed), `region_cells`, `region_cnt`, `z`.
+    takes in its busiest neighbours above the mean for as long as each raises its joint Gi*. Regions are then
+    kept from the strongest down unless they overlap a kept one, or miss level `alpha` after a Bonferroni
+    correction for all cells. Shapes are chosen for their score, so that level is a screen, not an error rate.
 
-    Only cells above the mean can join, so growth and overlap stay inside a connected patch of such cells.
-    Spark finds the patches and grows them independently; a patch's size is bounded by the grid, not the data.
+    Columns: `seed_<axis>`, the cell, `cnt`, `ring` (0 at the seed), `region_cells`, `region_cnt`, `z`.
     """
+    if any(axis.wraps for axis in lattice.axes):
+        raise ValueError("regions cannot grow along a time axis that wraps")
     counts = materialize(counts)
-    n_cells, mean, stddev = moments(counts, lattice).select("n_cells", "mean", "stddev").first()
-    sides, names = disc(1, len(lattice.axes)), lattice.names
-    min_seed, min_z = mean + seed_z * stddev, -NormalDist().inv_cdf(alpha / n_cells)
-
-    def joint_z(total: int, size: int) -> float:
-        return z_score(total, size, n_cells, mean, stddev)
-
-    def grow_patch(patch: pd.DataFrame) -> pd.DataFrame:
-        cnt = dict(zip(map(tuple, patch[names].to_numpy().tolist()), patch["cnt"].tolist()))
-
-        def beside(cell: Cell) -> list[Cell]:
-            return [other for other in lattice.around(cell, sides) if other in cnt]
-
-        seeds = [cell for cell, n in cnt.items() if n >= min_seed and all(n >= cnt[other] for other in beside(cell))]
-        regions = [_grow(seed, cnt, beside, joint_z) for seed in seeds]
-        rows, taken = [], set()
-        for seed, rings, total, z in sorted(regions, key=lambda region: (-region.z, region.seed)):
-            if z >= min_z and taken.isdisjoint(rings):
-                taken.update(rings)
-                rows += [(*seed, *cell, cnt[cell], ring, len(rings), total, z) for cell, ring in rings.items()]
-        return pd.DataFrame(rows)
-
-    patches = materialize(label_touching(counts.where(f"cnt > {double(mean)}"), lattice, sides))
-    seeded = patches.join(patches.where(f"cnt >= {double(min_seed)}").select("component").distinct(), "component")
-    indices = ", ".join(f"{prefix}{name} INT" for prefix in ("seed_", "") for name in names)
-    schema = f"{indices}, cnt BIGINT, ring INT, region_cells BIGINT, region_cnt BIGINT, z DOUBLE"
-    by_patch = seeded.repartition(task_count(counts.sparkSession), "component").groupBy("component")
-    return by_patch.applyInPandas(grow_patch, schema)
-
-
-def _grow(
-    seed: Cell, cnt: dict[Cell, int], beside: Callable[[Cell], Iterable[Cell]], z: Callable[[int, int], float]
-) -> _Region:
-    """Grow one region. A neighbour that is turned down once is not considered again."""
+    summary = moments(counts, lattice).first()
+    joint_z = partial(z_score, n_cells=summary.n_cells, mean=summary.mean, stddev=summary.stddev)
+    busy = counts.where(f"cnt > {double(summary.mean)}")
+    seeds = _local_maxima(busy.where(f"cnt >= {double(summary.mean + seed_z * summary.stddev)}"), lattice)
+    min_z = -NormalDist().inv_cdf(alpha / summary.n_cells)
+    kept = _without_overlaps(_grow_all(seeds, busy, lattice, joint_z).where(f"z >= {double(min_z)}"))
+    cells = kept.selectExpr("*", "bigint(size(members)) AS region_cells").selectExpr("*", "inline(members)")
+    indices = *lattice.indices_of("seed", "seed_"), *lattice.indices_of("cell_id")
+    return cells.selectExpr(*indices, "cnt", "ring", "region_cells", "region_cnt", "z")
+
+
+def _local_maxima(counts: DataFrame, lattice: Lattice) -> DataFrame:
+    is_maximum = f"max(if({unmoved(lattice.axes)}, cnt, NULL)) = max(cnt) AS is_maximum"
+    compared = scatter(counts, lattice.axes, disc(1, len(lattice.axes))).groupBy(*lattice.names)
+    return compared.agg(F.expr(is_maximum)).where("is_maximum")
+
+
+def _grow_all(seeds: DataFrame, busy: DataFrame, lattice: Lattice, joint_z: JointScore) -> DataFrame:
+    """Grow every seed on its own, from just the cells in a window around it.
+
+    A region that reaches the edge of its window is grown again with a wider margin around its extent so far.
+    No size is ruled out, yet a task holds only the surroundings of one region, and few passes are needed.
+    """
+    names, tile = lattice.names, [f"{name}_tile" for name in lattice.names]
+    cells = Lookup.of(busy.selectExpr("*", *(f"{name} div {_TILE} AS {name}_tile" for name in names)))
+    pending = seeds.selectExpr(f"{lattice.cell_id()} AS seed", f"{array(names)} AS low", f"{array(names)} AS high")
+    finished, margin = [], _FIRST_MARGIN
+    while True:
+        for place, axis in enumerate(lattice.axes):
+            first, last = f"greatest(low[{place}] - {margin}, 0)", f"least(high[{place}] + {margin}, {axis.size} - 1)"
+            tiles = f"explode(sequence({first} div {_TILE}, {last} div {_TILE})) AS {axis.name}_tile"
+            pending = pending.selectExpr("*", f"{first} AS {axis.name}_first", f"{last} AS {axis.name}_last", tiles)
+        windows = cells.join_to(pending.drop("low", "high"), tile).drop(*tile)
+        windows = windows.where(" AND ".join(f"{name} BETWEEN {name}_first AND {name}_last" for name in names))
+        by_seed = windows.repartition(task_count(seeds.sparkSession), "seed").groupBy("seed")
+        grown = by_seed.applyInPandas(lambda window: _grow_in_window(window, lattice, joint_z), _REGION_SCHEMA)
+        grown, n_cut_short = materialize_measured(grown, "count_if(NOT is_whole)")
+        finished.append(grown.where("is_whole"))
+        if not n_cut_short:
+            return reduce(DataFrame.union, finished)
+        pending, margin = grown.where("NOT is_whole").select("seed", "low", "high"), margin * _MARGIN_GROWTH
+
+
+def _grow_in_window(window: pd.DataFrame, lattice: Lattice, joint_z: JointScore) -> pd.DataFrame:
+    names, shape, seed = lattice.names, lattice.shape, window["seed"].iloc[0]
+    cnt = dict(zip(map(tuple, window[names].to_numpy().tolist()), window["cnt"].tolist()))
+    rings = _rings(tuple(map(int, np.unravel_index(seed, shape))), cnt, lattice, joint_z)
+    cells, total = np.array(list(rings)), sum(map(cnt.get, rings))
+    low, high = cells.min(axis=0), cells.max(axis=0)
+    first, last = (window[[f"{name}_{end}" for name in names]].to_numpy()[0] for end in ("first", "last"))
+    is_whole = (((low > first) | (first == 0)) & ((high < last) | (last + 1 == shape))).all()
+    members = [
+        {"cell_id": cell_id, "cnt": cnt[cell], "ring": ring}
+        for cell_id, (cell, ring) in zip(np.ravel_multi_index(cells.T, shape).tolist(), rings.items())
+    ]
+    return pd.DataFrame([(seed, low.tolist(), high.tolist(), is_whole, total, joint_z(total, len(rings)), members)])
+
+
+def _rings(seed: Cell, cnt: dict[Cell, int], lattice: Lattice, joint_z: JointScore) -> dict[Cell, int]:
+    """A region's cells with the ring in which each joined. A neighbour turned down once is not asked again."""
+    sides = disc(1, len(seed))
     rings, total, seen, newest = {seed: 0}, cnt[seed], {seed}, [seed]
     while newest:
         ring = rings[newest[0]] + 1
-        frontier = {other for cell in newest for other in beside(cell)} - seen
+        frontier = {other for cell in newest for other in lattice.around(cell, sides) if other in cnt} - seen
         seen |= frontier
         newest = []
         for cell in sorted(frontier, key=lambda cell: (-cnt[cell], cell)):
-            if z(total + cnt[cell], len(rings) + 1) <= z(total, len(rings)):
+            if joint_z(total + cnt[cell], len(rings) + 1) <= joint_z(total, len(rings)):
                 break
             rings[cell] = ring
             total += cnt[cell]
             newest.append(cell)
-    return _Region(seed, rings, total, z(total, len(rings)))
+    return rings
+
+
+def _without_overlaps(regions: DataFrame) -> DataFrame:
+    """The regions that going through them from the strongest down would keep, settled many at a time.
+
+    A region that is the strongest claimant of all its cells is kept; those that it overlaps then drop out.
+    """
+    kept = []
+    while True:
+        claims = regions.selectExpr("seed", "z", "explode(members.cell_id) AS cell_id")
+        owners = claims.groupBy("cell_id").agg(F.expr("min(struct(-z, seed)).seed AS seed"))
+        contested = regions.join(owners.groupBy("seed").agg(F.expr("count(1) AS n_owned")), "seed", "left")
+        judged = materialize(contested.selectExpr(*regions.columns, "n_owned <=> size(members) AS wins"))
+        winners, others = judged.where("wins").drop("wins"), judged.where("NOT wins").drop("wins")
+        kept.append(winners)
+        taken = winners.selectExpr("explode(members.cell_id) AS cell_id")
+        overlapping = others.selectExpr("seed", "explode(members.cell_id) AS cell_id").join(taken, "cell_id")
+        regions, n_left = materialize_measured(others.join(overlapping.select("seed").distinct(), "seed", "left_anti"))
+        if not n_left:
+            return reduce(DataFrame.union, kept)

@@ -3,6 +3,7 @@
 import json
 from collections import Counter, defaultdict
 from itertools import pairwise
+from statistics import NormalDist
 
 import numpy as np
 import pytest
@@ -132,6 +133,37 @@ def test_growth_recovers_planted_shapes(spark):
     assert sorted(map(sorted, regions.values())) == [sorted(hook), sorted(cross)]
 
 
+def grown_from(seed, counts):
+    """The score and cells of the region that grows from one seed over the whole array."""
+
+    def score(cells):
+        excess, size = sum(counts[cell] - counts.mean() for cell in cells), len(cells)
+        return round(excess / counts.std() / np.sqrt(size * (counts.size - size) / (counts.size - 1)), 9)
+
+    region, untried = [seed], set(cells_where(counts > counts.mean())) - {seed}
+    while frontier := untried & {(i + a, j + b) for i, j in region for a, b in offsets(2, radius=1)}:
+        untried -= frontier
+        for cell in sorted(frontier, key=lambda cell: (-counts[cell], cell)):
+            if score([*region, cell]) <= score(region):
+                break
+            region.append(cell)
+    return score(region), region
+
+
+def test_growth_in_windows_equals_growth_on_the_whole_grid(spark):
+    counts = np.random.default_rng(11).poisson(0.4, (12, 90)) ** 2
+    counts[6, 5:80] += 6
+    highest_beside = np.max([brute_force.sum_around(counts, [step]) for step in offsets(2, radius=1)], axis=0)
+    seeds = cells_where((counts == highest_beside) & (counts >= counts.mean() + 1.96 * counts.std()))
+    regions, expected = {seed: grown_from(seed, counts) for seed in seeds}, {}
+    for seed in sorted(seeds, key=lambda seed: -regions[seed][0]):
+        z, cells = regions[seed]
+        if z >= -NormalDist().inv_cdf(0.05 / counts.size) and expected.keys().isdisjoint(cells):
+            expected |= {cell: (*seed, *cell, z) for cell in cells}
+    grown = grow_hotspots(counts_frame(spark, counts), lattice_of(counts))
+    assert_same_rows(grown.select(*grown.columns[:4], "z"), expected.values())
+
+
 def test_grown_hotspots_are_connected_disjoint_and_significant(spark, data_dir):
     counts = brute_force.count_array(data_dir, layer="day")
     rows, regions = rows_of(shapes.irregular_hotspot_growth(spark, data_dir)), defaultdict(list)
