@@ -41,7 +41,7 @@ class PickupLedger:
             return
         newest = f"max(struct(amended_ts, amendment_id, is_void, {', '.join(_PICKUP)})) AS new"
         latest = Lookup.of(amendments.groupBy("trip_id").agg(F.expr(newest)))
-        stored = self.table.read(lambda rows: latest.join_to(rows, ["trip_id"], "left_semi"))
+        stored = self.table.read(lambda rows: latest.join_to(rows, ["trip_id"], "left_semi", skewed=False))
         newer = latest.table.join(stored, "trip_id", "left").where(
             "amendment_id IS NULL OR (new.amended_ts, new.amendment_id) > (amended_ts, amendment_id)"
         )

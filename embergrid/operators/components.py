@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = links.repartitionByRange(n_parts, "src", "dst").mapInPandas(_label_part, "node BIGINT, component BIGINT")
     if n_parts == 1:
         return labels
-    labels = materialize(labels)
+    labels = materialize(labels, as_table=True)
     lowest = labels.groupBy("node").agg(F.expr("min(component) AS piece"))
     meeting = labels.join(lowest, "node").where("component != piece").selectExpr("component AS src", "piece AS dst")
     return _merge_pieces(lowest, meeting)

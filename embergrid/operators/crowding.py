@@ -19,7 +19,7 @@ from embergrid.functions.literals import double
 from embergrid.grid import NEW_YORK, Envelope
 from embergrid.operators.joins import Lookup
 from embergrid.operators.quadtree import Range, SiteTree
-from embergrid.runtime import materialize_large, materialize_measured, task_count
+from embergrid.runtime import materialize, materialize_measured, task_count
 
 ROWS_PER_SHARD = 250_000
 # Widths of a bucket in multiples of the range. Wider buckets copy fewer sites but fill up sooner.
@@ -39,9 +39,10 @@ def count_neighbors(
     if metres <= 0 or seconds <= 0:
         raise ValueError(f"the range must be positive, not {metres} metres and {seconds} seconds")
     within = Range(metres, round(seconds * MICROS_PER_SECOND), envelope.metres_per_lat, envelope.metres_per_lon)
-    askers = materialize_large(points.selectExpr(f"{key} AS asker", f"{micros_of('ts')} AS micros", "lat", "lon"))
+    askers = points.selectExpr(f"{key} AS asker", f"{micros_of('ts')} AS micros", "lat", "lon", "0L AS weight")
+    askers, n_points = materialize_measured(askers, as_table=True)
     sites = askers.groupBy("micros", "lat", "lon").agg(F.expr("0L AS asker"), F.expr("count(1) AS weight"))
-    rows, n_points = askers.selectExpr("*", "0L AS weight").unionByName(materialize_large(sites)), askers.count()
+    rows = askers.unionByName(materialize(sites, as_table=True))
     shards = _deal_into_shards(rows, n_points, within, envelope)
 
     def answer(pack: pd.DataFrame) -> pd.DataFrame:

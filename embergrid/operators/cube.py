@@ -19,7 +19,7 @@ def count_cells(points: DataFrame, grid: Grid, by: Sequence[str] = (), weight: s
     For most analyses this is the only step that sees every point. Tasks add up their own points before the
     shuffle, so a cell holding most of the data costs no more than any other.
     """
-    total = f"sum({weight})" if weight else "count(1)"
+    total = f"coalesce(sum({weight}), 0)" if weight else "count(1)"
     return locate(points, grid).groupBy(*by, *grid.lattice.names).agg(F.expr(f"{total} AS cnt"))
 
 

@@ -100,7 +100,7 @@ def climb_to_peaks(counts: DataFrame, lattice: Lattice) -> DataFrame:
         for _ in range(_JUMPS_PER_PASS - 1):
             extended = Lookup(by_start, n_paths * _ROW_BYTES).join_to(paths, ["reached"])
             paths = extended.selectExpr("cell_id", "cnt", "further AS reached", "moves + more AS moves")
-        paths, longest = materialize_measured(paths, "max(moves)")
+        paths, longest = materialize_measured(paths, "max(moves)", as_table=True)
         covered *= _JUMPS_PER_PASS
     return paths.where("cnt > 0").selectExpr(
         *lattice.indices_of("cell_id"), "cnt", *lattice.indices_of("reached", "peak_"), "moves"

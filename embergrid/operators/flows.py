@@ -20,6 +20,7 @@ from embergrid.operators.ranking import ordered_parts, running, top
 from embergrid.runtime import materialize, materialize_measured
 
 LINKS_PER_BLOCK = 500_000
+_SETTLED_SCHEMA = "node BIGINT, is_origin BOOLEAN, visits DOUBLE, change DOUBLE"
 
 
 def count_flows(trips: DataFrame, grid: Grid) -> DataFrame:
@@ -42,37 +43,43 @@ def top_destinations(flows: DataFrame, origins: DataFrame, grid: Grid, k: int =
 def centrality(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """PageRank: each `node`'s long-run `score` for a walker who follows a random trip with chance `damping`.
 
-    Solves `visits = 1 + damping * inflow(visits)` by block Jacobi iteration, and scales the result to sum to 1.
+    Solves `visits = 1 + damping * inflow(visits)` by block Jacobi iteration. Between passes the visits are
+    rescaled so that as many walks end as start, one per node, which removes the slowest part of the error.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie strictly between 0 and 1, not {damping}")
     max_steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
     flows = materialize(flows)
     shares = flows.selectExpr("src", "dst", f"{double(damping)} * cnt / sum(cnt) OVER (PARTITION BY src) AS share")
-    # A link of weight zero from each origin to itself makes every node the destination of some link.
+    # A link of share zero from each origin to itself makes every node the destination of some link.
     links, is_split = _in_blocks(shares.union(flows.selectExpr("src", "src AS dst", "0D").distinct()), "dst")
 
-    def settle(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["dst", "src"])
-        nodes, first, target = np.unique(block["dst"], return_index=True, return_inverse=True)
-        inner, share = block["src"].isin(nodes).to_numpy(), block["share"].to_numpy()
-        from_outside = 1 + np.bincount(target, np.where(inner, 0, share * block["src_visits"]))
-        source, target, share = np.searchsorted(nodes, block["src"][inner]), target[inner], share[inner]
-        visits = before = block["dst_visits"].to_numpy()[first]
-        for _ in range(max_steps):
-            visits = from_outside + np.bincount(target, share * visits[source], len(nodes))
-        return pd.DataFrame({"node": nodes, "visits": visits, "change": abs(visits - before)})
-
     known = links.selectExpr("*", "1D AS src_visits", "1D AS dst_visits")
-    for _ in range(max_steps):
-        settled = known.groupBy("block").applyInPandas(settle, "node BIGINT, visits DOUBLE, change DOUBLE")
-        nodes, (total, change) = materialize_measured(settled, "struct(coalesce(sum(visits), 1), sum(change))")
+    sums = f"struct(count(1), sum(visits), sum(if(is_origin, {double(1 - damping)}, 1) * visits), sum(change))"
+    for _ in range(10 * max_steps):
+        settled = known.groupBy("block").applyInPandas(lambda block: _settle(block, max_steps), _SETTLED_SCHEMA)
+        nodes, (n_nodes, total, n_ended, change) = materialize_measured(settled, sums, as_table=is_split)
         if not is_split or change <= tolerance * total:
-            break
-        known = links
+            return nodes.selectExpr("node", f"visits / {double(total or 1)} AS score")
+        known, rescaled = links, f"visits * {double(n_nodes / n_ended)}"
         for end in ("src", "dst"):
-            known = known.join(nodes.selectExpr(f"node AS {end}", f"visits AS {end}_visits"), end)
-    return nodes.selectExpr("node", f"visits / {double(total)} AS score")
+            visits = Lookup(nodes.selectExpr(f"node AS {end}", f"{rescaled} AS {end}_visits"), 48 * n_nodes)
+            known = visits.join_to(known, [end])
+    raise RuntimeError(f"centrality did not reach a tolerance of {tolerance}")
+
+
+def _settle(block: pd.DataFrame, steps: int) -> pd.DataFrame:
+    """Iterate the visits of a block's own nodes, holding those of all other nodes fixed."""
+    block = block.sort_values(["dst", "src"])
+    nodes, first, target = np.unique(block["dst"], return_index=True, return_inverse=True)
+    inner, share = block["src"].isin(nodes).to_numpy(), block["share"].to_numpy()
+    is_origin = np.bincount(target, share == 0) > 0
+    from_outside = 1 + np.bincount(target, np.where(inner, 0, share * block["src_visits"]))
+    source, target, share = np.searchsorted(nodes, block["src"][inner]), target[inner], share[inner]
+    visits = before = block["dst_visits"].to_numpy()[first]
+    for _ in range(steps):
+        visits = from_outside + np.bincount(target, share * visits[source], len(nodes))
+    return pd.DataFrame({"node": nodes, "is_origin": is_origin, "visits": visits, "change": abs(visits - before)})
 
 
 def communities(flows: DataFrame) -> DataFrame:
@@ -88,7 +95,7 @@ def communities(flows: DataFrame) -> DataFrame:
     members, n_ends = materialize_measured(degrees.selectExpr("*", "node AS community"), "coalesce(sum(degree), 1)")
     while True:
         regrouped = graph.groupBy("block").applyInPandas(lambda rows: _regroup(rows, n_ends), "old BIGINT, new BIGINT")
-        moves, n_merged = materialize_measured(regrouped, "count_if(old != new)")
+        moves, n_merged = materialize_measured(regrouped, "count_if(old != new)", as_table=True)
         if not n_merged:
             break
         members = _rename(members, "community", moves)

@@ -26,7 +26,11 @@ TOP_K = 50
 
 
 def find_hotspots(points: DataFrame, grid: Grid = Grid(), k: int = TOP_K, weight: str | None = None) -> DataFrame:
-    """The `k` most significant cells of `points` (`ts`, `lat`, `lon`), ranked and labelled."""
+    """The `k` most significant cells of `points` (`ts`, `lat`, `lon`), ranked and labelled.
+
+    `weight` is an expression, never negative, to sum instead of counting. Beside `rank`, the indices, the labels
+    and `z`, each row has the cell's own `cnt`, the terms of its score, and the cube's `total`, `mean` and `stddev`.
+    """
     return label(top_cells(count_cells(points, grid, weight=weight), grid.lattice, k), grid)
 
 

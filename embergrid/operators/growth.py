@@ -130,6 +130,7 @@ def _without_overlaps(regions: DataFrame) -> DataFrame:
         kept.append(winners)
         taken = winners.selectExpr("explode(members.cell_id) AS cell_id")
         overlapping = others.selectExpr("seed", "explode(members.cell_id) AS cell_id").join(taken, "cell_id")
-        regions, n_left = materialize_measured(others.join(overlapping.select("seed").distinct(), "seed", "left_anti"))
+        undecided = others.join(overlapping.select("seed").distinct(), "seed", "left_anti")
+        regions, n_left = materialize_measured(undecided, as_table=True)
         if not n_left:
             return reduce(DataFrame.union, kept)

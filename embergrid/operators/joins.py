@@ -35,10 +35,12 @@ class Lookup:
         """Materialize `table` and add up `row_bytes`, an expression for the size of one row."""
         return cls(*materialize_measured(table, f"coalesce(sum({row_bytes}), 0)"))
 
-    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Broadcast the table if it is small; otherwise shuffle, spreading each key's rows over `SALTS` tasks."""
+    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner", skewed: bool = True) -> DataFrame:
+        """Broadcast the table if it is small. Otherwise shuffle, spreading `skewed` keys over `SALTS` tasks each."""
         if self.n_bytes <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), list(on), how)
+        if not skewed:
+            return rows.join(self.table.hint("merge"), list(on), how)
         copies = self.table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
         salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {SALTS}) AS salt")
         return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")

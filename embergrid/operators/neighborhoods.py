@@ -131,4 +131,4 @@ def join_around(cells: DataFrame, others: Lookup, lattice: Lattice, offsets: Off
     spread = cells.repartition(task_count(cells.sparkSession), lattice.names[0])
     asking = scatter(spread, lattice.axes, offsets).selectExpr("*", f"{lattice.cell_id()} AS other_id")
     home = {axis.name: F.expr(axis.moved(f"-{axis.name}_step")) for axis in lattice.axes}
-    return others.join_to(asking, ["other_id"]).withColumns(home)
+    return others.join_to(asking, ["other_id"], skewed=False).withColumns(home)

@@ -11,7 +11,7 @@ from embergrid.operators.cube import SQUARE, all_cells
 from embergrid.operators.gi_star import row_moments, standardize
 from embergrid.operators.joins import Lookup
 from embergrid.operators.points import clip
-from embergrid.runtime import materialize
+from embergrid.runtime import materialize, task_count
 
 TILES_ACROSS = 200
 
@@ -98,7 +98,8 @@ def _edges_by_row(zones: DataFrame, tiles: Grid) -> DataFrame:
         f"{col('least(lon0, lon1)')} AS first_col",
         f"{col('greatest(lon0, lon1)')} AS last_col",
     )
-    return filed.groupBy("zone_id", "tile_row").agg(F.expr("collect_list(struct(ends, first_col, last_col)) AS edges"))
+    by_row = filed.repartition(task_count(zones.sparkSession), "tile_row").groupBy("zone_id", "tile_row")
+    return by_row.agg(F.expr("collect_list(struct(ends, first_col, last_col)) AS edges"))
 
 
 def cells_in_zones(counts: DataFrame, grid: Grid, index: ZoneIndex) -> DataFrame:

@@ -37,26 +37,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Storage(spark).make_temporary(f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them on shared storage, where losing an executor cannot take them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, as_table: bool = False) -> DataFrame:
+    """Compute `rows` now and keep them on shared storage, where losing an executor cannot take them.
+
+    A checkpoint is quickest for small results. Store them `as_table`, in Parquet, if they are trip-sized, or
+    once per pass of a loop: a checkpoint inherits its plan's size estimate, which every self-join squares.
+    """
+    spark = rows.sparkSession
+    if not as_table:
+        shared_folder(spark)
+        return rows.checkpoint()
+    folder = f"{scratch_folder(spark, 'staged')}/rows"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, measure: str = "count(1)") -> tuple[DataFrame, Any]:
+def materialize_measured(rows: DataFrame, measure: str = "count(1)", as_table: bool = False) -> tuple[DataFrame, Any]:
     """`materialize`, and evaluate one aggregate over the rows in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"{measure} AS measure")))
+    stored = materialize(rows.observe(observation, F.expr(f"{measure} AS measure")), as_table)
     return stored, observation.get["measure"]
 
 
-def materialize_large(rows: DataFrame) -> DataFrame:
-    """`materialize` as a Parquet table, which is smaller and quicker to read again for trip-sized data."""
-    folder = f"{scratch_folder(rows.sparkSession, 'staged')}/rows"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose work is far larger than its input.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from embergrid.runtime import materialize_large
+from embergrid.runtime import materialize
 from embergrid.sources.filesystem import Storage
 
 MAX_LISTED_DATES = 1000
@@ -65,7 +65,7 @@ class AppendTable:
         level, absorbed = self._due_for_folding(_live(folders))
         if absorbed:
             # Range partitioning reads its input twice, and a stream's batch should be evaluated only once.
-            rows = self._scan(absorbed).unionByName(materialize_large(rows), allowMissingColumns=True)
+            rows = self._scan(absorbed).unionByName(materialize(rows, as_table=True), allowMissingColumns=True)
             rows = self._current(rows).repartitionByRange(*self.order)
         writer = rows.sortWithinPartitions(*self.order).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -86,6 +86,12 @@ def test_no_points_give_the_first_cells_without_scores(spark):
     assert ranked == [(0, *divmod(n, 31), None) for n in range(50)]
 
 
+def test_weights_may_be_fractional_or_missing(spark):
+    trips = [trip("2015-01-15", centre(n, n), trip_distance=miles) for n, miles in ((0, None), (9, 0.25), (9, None))]
+    hotspots = find_hotspots(points_frame(spark, trips), Grid(layers=None), k=10, weight="trip_distance")
+    assert [row[1] for row in sorted(rows_of(hotspots.select("rank", "nbr_sum")))] == [0.25] * 9 + [0]
+
+
 def test_the_week_wraps(spark):
     sunday_night = points_frame(spark, [trip("2015-01-04 23:30", centre(5, 5))])
     ranked = ranking(find_hotspots(sunday_night, Grid(layers=HourOfWeek()), k=28))

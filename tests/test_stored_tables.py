@@ -10,6 +10,7 @@ from embergrid import Envelope
 from embergrid.jobs.amendments import AmendedCube, PickupLedger
 from embergrid.jobs.daily_counts import DailyCounts
 from embergrid.jobs.trip_store import TripStore
+from embergrid.operators import joins
 from embergrid.runtime import small_table
 from embergrid.sources import batch_tables
 from embergrid.sources.batch_tables import AppendTable, UpsertTable, dates_filter
@@ -63,8 +64,9 @@ def test_daily_counts_resume_within_a_batch(spark, tmp_path):
     assert_same_rows(counts.read(), expected)
 
 
-@pytest.mark.parametrize("newest_first", [False, True])
-def test_the_latest_amendment_wins_in_any_order_of_arrival(spark, tmp_path, newest_first):
+@pytest.mark.parametrize(("newest_first", "broadcast_limit"), [(False, joins.MAX_BROADCAST_BYTES), (True, 0)])
+def test_the_latest_amendment_wins_in_any_order_of_arrival(spark, monkeypatch, tmp_path, newest_first, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
     ledger, stated = PickupLedger(spark, str(tmp_path)), ("2015-05-05", (1.0, 2.0))
     ledger.load(frame(spark, "trips", [trip(None, (None, None), trip_id=n) for n in (1, 2, 3, 3)]))
     older = [amendment(1, 1, "2015-06-01", *stated), amendment(2, 2, "2015-06-01", is_void=True)]

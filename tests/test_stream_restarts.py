@@ -49,11 +49,15 @@ def deliveries(tmp_path_factory):
 
 
 @pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)
-def test_resume_after_a_stop(spark, deliveries, tmp_path, kind):
+def test_resume_after_a_stop_and_fold_the_tables(spark, deliveries, tmp_path, kind):
     def run():
         zones = [read_table(spark, str(deliveries), "zones")] if kind is ZoneDemand else []
         stream, feed = (stream_lines, "lines") if kind is LiveHotspots else (stream_uploads, "trips")
-        return kind(spark, str(tmp_path), *zones).catch_up(stream(spark, str(deliveries / feed), files_per_batch=1))
+        job = kind(spark, str(tmp_path), *zones)
+        for table in vars(job).values():
+            if isinstance(table, AppendTable):
+                table.fold_every = 2
+        return job.catch_up(stream(spark, str(deliveries / feed), files_per_batch=1))
 
     settings = spark.conf.getAll
     with stopped_after(AppendTable, "write", 1):
