@@ -100,7 +100,7 @@ def score_within(cells: DataFrame, lattice: Lattice, value: str = "cnt") -> Data
 
 
 def score_layers(counts: DataFrame, grid: Grid) -> DataFrame:
-    """Score every square in every time layer, each layer as a map of its own."""
+    """Score every square in every time layer, each layer as a map of its own; `z` is NULL in an empty layer."""
     return score(counts, grid.squares, ["t_idx"], all_cells(counts.sparkSession, grid.lattice))
 
 

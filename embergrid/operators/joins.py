@@ -16,9 +16,9 @@ _IN_BOX = "lat >= {} AND lat <= {} AND lon >= {} AND lon <= {}"
 
 
 def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the columns of a summary that has one row per `by` group, or a single row for all."""
+    """Add the columns of a summary that has at most one row per `by` group, or a single row for all."""
     if by:
-        return rows.join(summary, list(by))
+        return rows.join(summary, list(by), "left")
     packed = rows.withColumn("summary", summary.selectExpr("struct(*)").scalar())
     return packed.selectExpr("* EXCEPT (summary)", "summary.*")
 

@@ -14,9 +14,10 @@ from embergrid.operators.ranking import best_first, top
 from embergrid.runtime import on_all_cores, small_table
 
 # A tile with more than `_FEW` possible winners is cut into `_SPLIT` by `_SPLIT` tiles, at most `_LEVELS` times.
-_FEW, _SPLIT, _LEVELS = 6, 5, 4
-# Widens tiles and distance bounds a little, so that rounding cannot rule out the true nearest stand.
-_MARGIN = 1 + 1e-6
+_FEW, _SPLIT, _LEVELS = 4, 5, 4
+_ACROSS = _SPLIT**_LEVELS
+# Widens distance bounds a little, so that rounding cannot rule out the true nearest stand.
+_MARGIN = 1 + 1e-8
 
 
 def nearest_stand(points: DataFrame, stands: DataFrame, envelope: Envelope = NEW_YORK) -> DataFrame:
@@ -25,7 +26,7 @@ def nearest_stand(points: DataFrame, stands: DataFrame, envelope: Envelope = NEW
     Exact at any distance. Points are not shuffled: each looks up the few stands that can win in its tile.
     """
     extent = max(envelope.lat_max - envelope.lat_min, envelope.lon_max - envelope.lon_min)
-    tiles = Grid(envelope, extent / _SPLIT**_LEVELS, layers=None)
+    tiles = Grid(envelope, extent / _ACROSS, layers=None)
     rivals = _possible_winners(_with_position(stands), tiles).groupBy(F.expr(f"{_tile_id(*SQUARE)} AS tile"))
     rivals = rivals.agg(F.expr("collect_list(struct(stand_id, lat, lon)) AS rivals"))
 
@@ -52,24 +53,27 @@ def _with_position(stands: DataFrame) -> DataFrame:
 
 
 def _tile_id(row: str, col: str) -> str:
-    return f"(span * {_SPLIT**_LEVELS}L + {row}) * {_SPLIT**_LEVELS} + {col}"
+    return f"(span * {_ACROSS}L + {row}) * {_ACROSS} + {col}"
 
 
 def _possible_winners(stands: DataFrame, tiles: Grid) -> DataFrame:
     """Cover the envelope with tiles, `span` squares wide, each paired with the stands that may be nearest in it.
 
-    Tiles are refined from the whole envelope down. At each level a stand drops out of a tile if another is
-    nearer to the tile's farthest corner than it is to any part of the tile.
+    Tiles are refined from the whole envelope down. At each level a stand drops out of a tile if the `leader`,
+    the stand nearest to the tile's centre, beats it everywhere in the tile. The difference of two squared
+    distances is linear in the position, so from the centre it can shrink by a known `slack` at most.
     """
     box = tiles.envelope
-    rivals = stands.selectExpr("*", "0 AS lat_idx", "0 AS lon_idx", f"{_SPLIT**_LEVELS} AS span", f"{_SPLIT} AS cuts")
     size = f"({double(tiles.cell_size)} * span)"
-    half = f"{size} * {double(_MARGIN / 2)}"
-    d_lat = f"abs({double(box.lat_min)} + (lat_idx + 0.5D) * {size} - lat)"
-    d_lon = f"abs({double(box.lon_min)} + (lon_idx + 0.5D) * {size} - lon)"
-    nearest = box.metres(f"greatest({d_lat} - {half}, 0)", f"greatest({d_lon} - {half}, 0)")
-    farthest = box.metres(f"{d_lat} + {half}", f"{d_lon} + {half}")
+    from_centre = box.metres(
+        f"{double(box.lat_min)} + (lat_idx + 0.5D) * {size} - lat",
+        f"{double(box.lon_min)} + (lon_idx + 0.5D) * {size} - lon",
+    )
+    slack = f"""{size} * ({double(box.metres_per_lat**2)} * abs(lat - leader.lat)
+                        + {double(box.metres_per_lon**2)} * abs(lon - leader.lon))"""
     per_tile = "OVER (PARTITION BY span, lat_idx, lon_idx)"
+    positions = stands.groupBy("lat", "lon").agg(F.expr("min(stand_id) AS stand_id"))
+    rivals = positions.selectExpr("*", "0 AS lat_idx", "0 AS lon_idx", f"{_ACROSS} AS span", f"{_SPLIT} AS cuts")
     for _ in range(_LEVELS):
         rivals = (
             rivals.selectExpr("*", "explode(sequence(0, cuts * cuts - 1)) AS child")
@@ -80,8 +84,9 @@ def _possible_winners(stands: DataFrame, tiles: Grid) -> DataFrame:
                 "span div cuts AS span",
             )
             .where(f"lat_idx * span < {tiles.n_lat} AND lon_idx * span < {tiles.n_lon}")
-            .selectExpr("*", f"min({farthest}) {per_tile} AS bound")
-            .where(f"{nearest} <= {double(_MARGIN)} * bound")
+            .selectExpr("*", f"pow({from_centre}, 2) AS squared")
+            .selectExpr("*", f"min(struct(squared, lat, lon)) {per_tile} AS leader")
+            .where(f"squared <= {double(_MARGIN)} * (leader.squared + {slack})")
             .selectExpr("*", f"if(count(1) {per_tile} > {_FEW}, {_SPLIT}, 1) AS cuts")
         )
     return rivals

@@ -6,14 +6,14 @@ from pathlib import Path
 import pytest
 
 from tests.support.session import local_session
-from tests.support.tables import write_awkward_tables, write_tables
+from tests.support.tables import write_awkward_tables, write_sparse_tables, write_tables
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="awkward",
-        help="tables to check the plans on: awkward, empty, or a folder under TEST_DATA_DIR such as sf0.01",
+        help="tables to check the plans on: awkward, sparse, empty, or a folder under TEST_DATA_DIR such as sf0.01",
     )
 
 
@@ -33,6 +33,8 @@ def data_dir(request, data_root, tmp_path_factory):
     choice = request.config.getoption("--tables")
     if choice == "awkward":
         return write_awkward_tables(tmp_path_factory.mktemp(choice), data_root / "sf0.001")
+    if choice == "sparse":
+        return write_sparse_tables(tmp_path_factory.mktemp(choice))
     if choice == "empty":
         return write_tables(tmp_path_factory.mktemp(choice))
     return str(data_root / choice)

@@ -85,6 +85,20 @@ def write_tables(folder, base=None, **rows):
     return str(folder)
 
 
+def write_sparse_tables(folder):
+    """So few rows that most layers, periods, zones and requests hold nothing."""
+    trips = [trip("2015-05-20 08:00", centre(0, 54)), trip("2015-06-28 23:00", centre(27, 29), fleet_id=2)]
+    return write_tables(
+        folder,
+        trips=[*trips, trips[1]],
+        trip_lines=[(1, "only.csv", line())],
+        trip_amendments=[amendment(n, row["trip_id"], "2015-07-01", is_void=True) for n, row in enumerate(trips)],
+        zones=[zone(1, (40.76, -73.97), (40.76, -73.94), (40.79, -73.95))],
+        taxi_stands=[(1, 0.0, 0.0)],
+        grid_specs=[(1, 40.5, 40.9, -74.25, -73.7, 0.1, 90)],
+    )
+
+
 def write_awkward_tables(folder, base):
     trips = awkward_trips()
     return write_tables(

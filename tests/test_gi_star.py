@@ -11,12 +11,12 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from embergrid import DateSteps, Envelope, Grid, HourOfWeek, find_hotspots
 from embergrid.operators import pruning
-from embergrid.operators.gi_star import moments, score_all, top_cells
+from embergrid.operators.gi_star import moments, score_all, score_layers, top_cells
 from embergrid.operators.grid_requests import check_requests, hotspots_per_request
 from embergrid.operators.points import tag
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.frames import NAMES, counts_frame, lattice_of, points_frame
+from tests.support.frames import NAMES, counts_frame, lattice_of, points_frame, unit_grid
 from tests.support.tables import centre, frame, trip
 
 N = 68_200
@@ -86,6 +86,12 @@ def test_no_points_give_the_first_cells_without_scores(spark):
     assert ranked == [(0, *divmod(n, 31), None) for n in range(50)]
 
 
+def test_an_empty_layer_keeps_its_rows(spark):
+    grid = unit_grid(1, 4, DateSteps(date(2015, 1, 1), date(2015, 1, 2)))
+    scores = score_layers(counts_frame(spark, [[[3, 0], [0, 0], [0, 0], [0, 0]]]), grid)
+    assert_same_rows(scores.where("t_idx = 1").select("lon_idx", "cnt", "z"), [(j, 0, None) for j in range(4)])
+
+
 def test_weights_may_be_fractional_or_missing(spark):
     trips = [trip("2015-01-15", centre(n, n), trip_distance=miles) for n, miles in ((0, None), (9, 0.25), (9, None))]
     hotspots = find_hotspots(points_frame(spark, trips), Grid(layers=None), k=10, weight="trip_distance")

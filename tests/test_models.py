@@ -24,7 +24,7 @@ PLANS = [learning.pickup_centres, learning.pickup_mixture_model, learning.rhythm
 def tables(request, data_root):
     """Accuracy is judged on unaltered tables."""
     choice = request.config.getoption("--tables")
-    return str(data_root / ("sf0.001" if choice in ("awkward", "empty") else choice))
+    return str(data_root / ("sf0.001" if choice in ("awkward", "sparse", "empty") else choice))
 
 
 @pytest.fixture(scope="module")
@@ -173,3 +173,8 @@ def test_refitting_shuffled_trips_gives_the_same_model(spark, tables, fitted, tm
 @pytest.mark.parametrize("plan", [*PLANS, learning.demand_forecast], ids=lambda plan: plan.__name__)
 def test_no_trips_give_no_model(spark, tmp_path, plan):
     assert rows_of(plan(spark, write_tables(tmp_path))) == []
+
+
+def test_no_trips_give_no_chance_of_a_hot_spot(spark, tmp_path):
+    chances = learning.hotspot_prediction(spark, write_tables(tmp_path))
+    assert rows_of(chances.groupBy("is_hot", "probability").count()) == [(False, 0.0, 66_000)]
