@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from embergrid.functions.literals import double
 from embergrid.grid import Grid
 from embergrid.operators.components import lowest_linked
+from embergrid.operators.cube import SQUARE, count_cells
+from embergrid.operators.gi_star import HOT_Z, hot_cells
 from embergrid.operators.joins import Lookup, with_summary
 from embergrid.operators.ranking import ordered_parts, running, top
 from embergrid.runtime import materialize, materialize_measured
@@ -31,13 +33,19 @@ def count_flows(trips: DataFrame, grid: Grid) -> DataFrame:
     return on_map.selectExpr(*ids).groupBy(*ends).agg(F.expr("count(1) AS cnt"))
 
 
-def top_destinations(flows: DataFrame, origins: DataFrame, grid: Grid, k: int = 5) -> DataFrame:
-    """For each square in `origins`, its `k` commonest destinations with `rank`, `cnt` and `share`."""
-    squares = grid.squares
-    leaving = flows.join(origins.selectExpr(f"{squares.cell_id()} AS src"), "src")
-    shares = leaving.selectExpr("*", "cnt / sum(cnt) OVER (PARTITION BY src) AS share")
-    ranked = top(shares, [F.desc("cnt"), "dst"], k, ["src"])
-    return ranked.selectExpr(*squares.indices_of("src"), "rank", *squares.indices_of("dst", "to_"), "cnt", "share")
+def hot_destinations(pickups: DataFrame, grid: Grid, k: int = 5, threshold: float = HOT_Z) -> DataFrame:
+    """For each hot square, its `k` commonest destinations on the map with `rank`, `cnt` and `share`.
+
+    Trips that end off the map still make their square hot, so they are counted too, under a NULL destination.
+    """
+    end = ("dropoff_lat", "dropoff_lon")
+    trips = pickups.selectExpr("*", f"if({grid.envelope.contains(*end)}, {grid.square_id(*end)}, NULL) AS dst")
+    flows = materialize(count_cells(trips, grid.with_layers(None), by=["dst"]))
+    hot = hot_cells(flows.groupBy(*SQUARE).agg(F.expr("sum(cnt) AS cnt")), grid.squares, threshold=threshold)
+    leaving = flows.where("dst IS NOT NULL").join(hot, SQUARE, "left_semi")
+    shares = leaving.selectExpr("*", "cnt / sum(cnt) OVER (PARTITION BY lat_idx, lon_idx) AS share")
+    ranked = top(shares, [F.desc("cnt"), "dst"], k, SQUARE)
+    return ranked.selectExpr(*SQUARE, "rank", *grid.squares.indices_of("dst", "to_"), "cnt", "share")
 
 
 def centrality(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:

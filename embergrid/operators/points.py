@@ -5,10 +5,6 @@ from pyspark.sql import DataFrame
 from embergrid.grid import Envelope, Grid
 from embergrid.layers import Layers
 
-PLAUSIBLE_TRIP = """
-    dropoff_ts - pickup_ts BETWEEN INTERVAL '1' MINUTE AND INTERVAL '6' HOUR
-    AND trip_distance > 0 AND trip_distance <= 200 AND fare_cents > 0"""
-
 
 def pickups(trips: DataFrame) -> DataFrame:
     """Trips as points at their start. All trip columns stay; Spark reads only those that get used."""

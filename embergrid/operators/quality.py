@@ -1,4 +1,4 @@
-"""Checks on the input: what became of every raw line, and which positions are receiver faults."""
+"""Checks on the input: what became of every raw line, and which trips and positions are faulty."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,10 @@ from embergrid.operators.joins import Lookup
 from embergrid.operators.points import clip, locate, once_per_trip
 from embergrid.sources.trip_files import FAULTS, parse_lines
 
+PLAUSIBLE_TRIP = """
+    dropoff_ts - pickup_ts BETWEEN INTERVAL '1' MINUTE AND INTERVAL '6' HOUR
+    AND trip_distance > 0 AND trip_distance <= 200 AND fare_cents > 0"""
+
 
 def account_for_lines(lines: DataFrame, envelope: Envelope = NEW_YORK) -> DataFrame:
     """Per file: its lines by fate, and whether it is `accepted` by a strict run, which allows no fault."""
@@ -21,6 +25,14 @@ def account_for_lines(lines: DataFrame, envelope: Envelope = NEW_YORK) -> DataFr
     return files.selectExpr("*", "n_kept + n_clipped = n_lines AS accepted")
 
 
+def count_raw_and_clean(points: DataFrame, grid: Grid) -> DataFrame:
+    """Per occupied cell, from one scan: all its rows as `raw`, and its distinct, plausible trips as `clean`."""
+    cell = grid.lattice.names
+    trips = locate(points, grid).groupBy("trip_id", *cell, F.expr(f"({PLAUSIBLE_TRIP}) AS is_plausible"))
+    by_cell = trips.agg(F.expr("count(1) AS copies")).groupBy(*cell)
+    return by_cell.agg(F.expr("sum(copies) AS raw"), F.expr("count_if(is_plausible) AS clean"))
+
+
 def stuck_positions(points: DataFrame, grid: Grid, min_count: int = 5, min_share: float = 0.5) -> DataFrame:
     """Exact positions with `min_count` distinct trips (`cnt`) that make up `min_share` of their square's.
 

@@ -1,5 +1,5 @@
 """Ready-made analyses of the taxi study, each a function of `(spark, data_dir)`.
 
-Beside every module lies a `*_sql` module that states the same results in DuckDB SQL, in the most direct
-way. The tests compare the two.
+Where SQL can state a result, a `*_sql` module beside the analysis does so for DuckDB, in the most direct way.
+The tests compare the two.
 """

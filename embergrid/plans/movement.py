@@ -2,16 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from embergrid.operators.flows import centrality, communities, count_flows, top_destinations
-from embergrid.operators.gi_star import hot_cells
-from embergrid.plans.study import MAP, count_pickups
+from embergrid.operators.flows import centrality, communities, count_flows, hot_destinations
+from embergrid.plans.study import MAP, read_pickups
 from embergrid.sources.tables import read_table
 
 
 def hotspot_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest destinations of the riders from each hot square."""
-    flows = count_flows(read_table(spark, data_dir, "trips").where("pickup_ts IS NOT NULL"), MAP)
-    return top_destinations(flows, hot_cells(count_pickups(spark, data_dir, MAP), MAP.lattice), MAP)
+    return hot_destinations(read_pickups(spark, data_dir), MAP)
 
 
 def flow_centrality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,13 @@ from embergrid.operators.distance_weights import score_fading
 from embergrid.operators.gi_star import TOP_K, find_hotspots, score_all, score_within, top_cells
 from embergrid.operators.grid_requests import check_requests, hotspots_per_request
 from embergrid.operators.hexagons import HexGrid, count_hexagons, score_hexagons
-from embergrid.operators.points import PLAUSIBLE_TRIP, clip, dropoffs, once_per_trip, trip_ends
+from embergrid.operators.points import dropoffs, trip_ends
 from embergrid.operators.profiles import tip_rates
+from embergrid.operators.quality import count_raw_and_clean
 from embergrid.operators.ranking import best_first, rank_all, top
 from embergrid.operators.zones import ZoneIndex, cells_in_zones, score_zones
 from embergrid.plans.study import CELL, CUBE, FIRST_DAY, LAST_DAY, MAP, count_pickups, read_pickups
+from embergrid.runtime import materialize
 from embergrid.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -31,9 +33,10 @@ def hotspots_custom_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotspots_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 50 without repeated and implausible trips, beside each cell's rank and score before cleaning."""
-    points = read_pickups(spark, data_dir)
-    clean = find_hotspots(once_per_trip(clip(points.where(PLAUSIBLE_TRIP), CUBE.envelope)))
-    raw = rank_all(score_all(count_cells(points, CUBE), CUBE.lattice).select(*CELL, "z"), best_first(CUBE.lattice))
+    counts = materialize(count_raw_and_clean(read_pickups(spark, data_dir), CUBE))
+    clean = top_cells(counts.selectExpr(*CELL, "clean AS cnt"), CUBE.lattice)
+    raw = score_all(counts.selectExpr(*CELL, "raw AS cnt"), CUBE.lattice).select(*CELL, "z")
+    raw = rank_all(raw, best_first(CUBE.lattice))
     both = clean.join(raw.selectExpr(*CELL, "rank AS raw_rank", "z AS raw_z"), CELL)
     return both.select("rank", *CELL, "z", "raw_rank", "raw_z")
 
