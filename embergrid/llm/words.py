@@ -52,10 +52,14 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 def in_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into whole rows with about `n_bytes` of `text`, which bounds the working memory of a task."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES
-        firsts = np.unique(bounds_of(sizes)[:-1] // n_bytes, return_index=True)[1].tolist()
-        for first, end in zip(firsts, [*firsts[1:], len(batch)]):
-            yield batch.slice(first, end - first)
+        yield from slices_of(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), n_bytes)
+
+
+def slices_of(batch: pa.RecordBatch, sizes: np.ndarray, n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut one batch into whole rows whose `sizes` add up to about `n_bytes`."""
+    firsts = np.unique(bounds_of(sizes + ROW_BYTES)[:-1] // n_bytes, return_index=True)[1].tolist()
+    for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+        yield batch.slice(first, end - first)
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
