@@ -1,41 +1,45 @@
 """A convolutional text classifier in numpy (after Kim, EMNLP 2014).
 
-A word's embedding is the sum of two rows, found by hashing the word and its first bytes. Filters of several widths
-slide over the embeddings, each keeps its maximum over the whole text, and a logistic unit weighs the maxima.
+A word's embedding is the sum of a few rows, found by hashing the word and its stems. Filters of several widths slide
+over the embeddings, max pooling keeps each filter's highest responses in the whole text, and a logistic unit weighs
+them. Keeping the runner-up too (k-max pooling) lets the network tell a chance occurrence from a habit.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from embergrid.llm.words import Words, bounds_of, expand
+from embergrid.llm.words import Words, bounds_of, expand, mix
 
-STEM_BYTES = 5
+STEM_BYTES = (5, 7, 9)
 POSITIONS_PER_STEP = 2**15
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The size of the network and the length of its training."""
+    """The size of the network and the length of its training. A word that drops out is left with its stems."""
 
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    maxima_per_filter: int = 2
     epochs: int = 6
     min_steps: int = 300
     batch_size: int = 32
     learning_rate: float = 0.1
-    word_dropout: float = 0.1
+    word_dropout: float = 0.3
     seed: int = 0
 
 
 def word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The two 32-bit hash buckets of every word, and the number of words of each text."""
+    """The 32-bit hash buckets of every word and of its stems, and the number of words of each text."""
     words = Words.normalised(texts)
-    return (np.column_stack([words.hashes(), ~words.hashes(STEM_BYTES)]) >> np.uint64(32)).astype(np.uint32), words.counts
+    hashes = [mix(words.hashes(size) + np.uint64(size or 0)).astype(np.uint32) for size in (None, *STEM_BYTES)]
+    return np.column_stack(hashes), words.counts
 
 
 class TextCnn:
@@ -45,17 +49,17 @@ class TextCnn:
         """Start with each bucket's `evidence` in the first dimension, so that max pooling finds rare words at once."""
         random = np.random.default_rng(shape.seed)
         widths = np.repeat(shape.widths, shape.filters_per_width)
-        self.span = max(shape.widths)
+        self.span, self.n_maxima = max(shape.widths), shape.maxima_per_filter
         self.buckets = pd.Index(buckets)
         self.embeddings = np.zeros((len(buckets) + 1, shape.dimensions), np.float32)
-        self.embeddings[:-1] = random.normal(0, 0.05, self.embeddings[:-1].shape)
-        self.embeddings[:-1, 0] = evidence
+        self.embeddings[:-1] = random.normal(0, 0.03, self.embeddings[:-1].shape)
+        self.embeddings[:-1, 0] = 2 * evidence / (1 + len(STEM_BYTES))
         self.taps = np.repeat(np.arange(self.span), shape.dimensions) < widths[:, None]
         filters = random.normal(0, 0.3, self.taps.shape)
         filters[:, :: shape.dimensions] = 0.5 / widths[:, None]
         self.filters = (filters * self.taps).astype(np.float32)
         self.offsets = np.zeros(len(widths), np.float32)
-        self.weights = np.full(len(widths), 2 / len(widths), np.float32)
+        self.weights = np.full((self.n_maxima, len(widths)), 2 / len(widths) / self.n_maxima, np.float32)
         self.bias = np.full(1, -2, np.float32)
 
     @classmethod
@@ -78,7 +82,7 @@ class TextCnn:
         for _ in range(max(shape.min_steps, shape.epochs * len(texts) // shape.batch_size)):
             drawn = [texts[member] for members in classes for member in random.choice(members, len(wanted) // 2)]
             rows = np.concatenate(drawn)
-            rows[random.random(len(rows)) < shape.word_dropout] = -1
+            rows[random.random(len(rows)) < shape.word_dropout, 0] = -1
             model._learn(*model._spaced(rows, np.array(list(map(len, drawn)))), wanted, squares, shape.learning_rate)
         return model
 
@@ -86,13 +90,13 @@ class TextCnn:
         """The probability of label 1 for each whole text. A text of any length is read in steps of bounded size."""
         buckets, counts = word_buckets(texts)
         rows, bounds = self._spaced(self._rows(buckets), counts)
-        maxima = np.zeros((len(self.filters), len(counts)), np.float32)
+        maxima = np.full((self.n_maxima, len(self.filters), len(counts)), -np.inf, np.float32)
         for start in range(0, bounds[-1], POSITIONS_PER_STEP):
             end = min(start + POSITIONS_PER_STEP, bounds[-1])
             responses = self.filters @ self._windows(rows[start : end + self.span - 1]).T
             met = slice(np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, end))
-            best = np.maximum.reduceat(responses, np.maximum(bounds[met] - start, 0), axis=1)
-            maxima[:, met] = np.maximum(maxima[:, met], best)
+            found, _ = self._pool(responses, np.clip(bounds[met.start : met.stop + 1], start, end) - start)
+            maxima[:, :, met] = -np.sort(-np.concatenate([maxima[:, :, met], found]), axis=0)[: self.n_maxima]
         return self._head(maxima)[1]
 
     @property
@@ -105,33 +109,40 @@ class TextCnn:
     def _spaced(self, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Put blanks around the texts, so that no window sees two of them. Also returns where their windows start."""
         bounds = bounds_of(counts + self.span)
-        spaced = np.full((bounds[-1] + self.span - 1, 2), -1)
+        spaced = np.full((bounds[-1] + self.span - 1, rows.shape[1]), -1)
         text, place = expand(counts)
         spaced[bounds[text] + self.span + place] = rows
         return spaced, bounds
 
     def _windows(self, rows: np.ndarray) -> np.ndarray:
-        embedded = self.embeddings.take(rows[:, 0], axis=0) + self.embeddings.take(rows[:, 1], axis=0)
+        embedded = sum(self.embeddings.take(column, axis=0) for column in rows.T)
         return np.hstack([embedded[tap : len(rows) - self.span + 1 + tap] for tap in range(self.span)])
 
+    def _pool(self, responses: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The highest responses and their positions, by rank, filter and text. They are struck from `responses`."""
+        maxima, peaks = [], []
+        for _ in range(self.n_maxima):
+            peaks.append(np.column_stack([first + responses[:, first:end].argmax(1) for first, end in pairwise(bounds)]))
+            maxima.append(np.take_along_axis(responses, peaks[-1], axis=1))
+            np.put_along_axis(responses, peaks[-1], -np.inf, axis=1)
+        return np.stack(maxima), np.stack(peaks)
+
     def _head(self, maxima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         features = np.maximum(maxima + self.offsets[:, None], 0)
-        return features, 0.5 + 0.5 * np.tanh((self.weights.astype(float) @ features + self.bias) / 2)
+        return features, 0.5 + 0.5 * np.tanh((np.tensordot(self.weights.astype(float), features) + self.bias) / 2)
 
     def _learn(self, rows: np.ndarray, bounds: np.ndarray, wanted: np.ndarray, squares: list, rate: float) -> None:
-        """One step on the log loss. The gradient flows only through the window at which each maximum was found."""
+        """One step on the log loss. The gradient flows only through the windows at which the maxima were found."""
         windows = self._windows(rows)
-        responses = self.filters @ windows.T
-        peaks = np.column_stack([first + responses[:, first:end].argmax(1) for first, end in zip(bounds, bounds[1:])])
-        features, scores = self._head(np.take_along_axis(responses, peaks, axis=1))
+        maxima, peaks = self._pool(self.filters @ windows.T, bounds)
+        features, scores = self._head(maxima)
         errors = (scores - wanted) / np.sqrt(len(wanted))
-        at_peaks = (features > 0) * np.outer(self.weights, errors)
-        by_tap = at_peaks[:, :, None] * self.filters[:, None, :]
-        used, which = np.unique(rows[peaks[:, :, None] + np.arange(self.span)].ravel(), return_inverse=True)
-        of_rows = np.zeros((len(used), self.embeddings.shape[1]))
-        np.add.at(of_rows, which, np.repeat(by_tap.reshape(-1, of_rows.shape[1]), 2, axis=0))
-        of_filters = np.einsum("ft,ftw->fw", at_peaks, windows[peaks]) * self.taps
-        gradients = of_rows[used >= 0], of_filters, at_peaks.sum(axis=1), features @ errors, errors.sum()
+        at_peaks = (features > 0) * self.weights[..., None] * errors
+        by_tap = (at_peaks[..., None] * self.filters[:, None]).reshape(-1, self.embeddings.shape[1])
+        used, which = np.unique(rows[peaks[..., None] + np.arange(self.span)].ravel(), return_inverse=True)
+        of_rows = np.column_stack([np.bincount(which, np.repeat(column, rows.shape[1])) for column in by_tap.T])
+        of_filters = np.einsum("kft,kftw->fw", at_peaks, windows[peaks]) * self.taps
+        gradients = of_rows[used >= 0], of_filters, at_peaks.sum(axis=(0, 2)), features @ errors, errors.sum()
         places = used[used >= 0], *[slice(None)] * len(self._dense)
         for values, square, place, gradient in zip((self.embeddings, *self._dense), squares, places, gradients):
             square[place] += gradient**2

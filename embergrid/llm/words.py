@@ -133,8 +133,9 @@ class Words:
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_at = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         hashes = mix(eight_at[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)])
-        word, place = expand((sizes - 1) // 8)
-        skipped = 8 * (place + 1)
+        long = np.flatnonzero(sizes > 8)
+        run, place = expand((sizes[long] - 1) // 8)
+        word, skipped = long[run], 8 * (place + 1)
         later = eight_at[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(sizes[word] - skipped, 8)]
         np.add.at(hashes, word, mix(mix(later) + skipped.astype(np.uint64)))
         return hashes + sizes.astype(np.uint64) * GOLDEN
