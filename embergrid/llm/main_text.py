@@ -6,6 +6,7 @@ those of its siblings that score nearly as well or read as prose, and without th
 """
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,10 +20,12 @@ from embergrid.runtime import on_all_cores
 
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE = 0.2
+MIN_SIBLING_POINTS = 10
 MENU_LINK_DENSITY = 0.5
 SHORT_PARAGRAPH = 25
 PROSE_LENGTH = 80
-LANDMARK_POINTS = 25
+# Factors for being an <article>, for being named like one, and for holding the text that follows the title.
+ARTICLE_FACTOR, NAME_FACTOR, LEAD_FACTOR = 4, 1.5, 3
 
 # Elements, and words in ids, classes and roles, that mark what surrounds an article and what holds one.
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
@@ -89,24 +92,28 @@ class _ScoredTree:
         self.elements = page.elements
         self._words = [_name_words(element.names) for element in page.elements]
         self.paragraphs = list(self._read(page, self._furniture()))
-        self._chars, self._link_chars, self._points, self._titles = ([0] * len(page.elements) for _ in range(4))
+        self._chars, self._link_chars, self._titles = ([0] * len(page.elements) for _ in range(3))
+        self._points, self._own_points = ([0.0] * len(page.elements) for _ in range(2))
+        self._wrappers = self._paragraph_wrappers()
+        self._leads = set(self._lead_containers())
         for paragraph in self.paragraphs:
             self._chars[paragraph.owner] += len(paragraph.text)
             self._link_chars[paragraph.owner] += paragraph.link_chars
-            self._titles[paragraph.owner] += self.elements[paragraph.owner].tag == "h1" and not paragraph.link_chars
+            self._titles[paragraph.owner] += self._is_title(paragraph)
             points = paragraph.points * (1 - paragraph.link_chars / len(paragraph.text))
-            containers = (up for up in self._ancestry(paragraph.owner) if self.elements[up].tag not in _INSETS)
-            for share, container in zip(ANCESTOR_SHARES, containers):
+            self._own_points[next(self._containers(paragraph))] += points
+            for share, container in zip(ANCESTOR_SHARES, self._containers(paragraph)):
                 self._points[container] += share * points
         for number in range(len(self.elements) - 1, 0, -1):
             for totals in (self._chars, self._link_chars, self._titles):
                 totals[self.elements[number].parent] += totals[number]
 
     def score(self, number: int) -> float:
-        """Points after the link discount. Being named as the article, and holding the title, each add a bonus."""
-        is_named = self._is_landmark(number) or not self._words[number].isdisjoint(_ARTICLE_WORDS)
-        bonus = (is_named + bool(self._titles[number]) / 2) * min(self._points[number], LANDMARK_POINTS)
-        return (self._points[number] + 0.6 * bonus) * (1 - self._link_density(number))
+        """Points after the link discount and the factors."""
+        is_named = _is_main(self.elements[number]) or not self._words[number].isdisjoint(_ARTICLE_WORDS)
+        factor = ARTICLE_FACTOR if self.elements[number].tag == "article" else NAME_FACTOR if is_named else 1
+        factor *= LEAD_FACTOR if number in self._leads else 1
+        return factor * self._points[number] * (1 - self._link_density(number))
 
     def best_container(self) -> int:
         """The highest-scoring element, widened to the article that it is a section of, or to its plain wrappers."""
@@ -124,14 +131,15 @@ class _ScoredTree:
         if self._titles[sibling] and not self._titles[best]:
             return sibling < best and not self.is_menu(sibling)
         is_alike = (one.tag, one.names) == (other.tag, other.names)
-        scores_well = self.score(sibling) >= SIBLING_SHARE * self.score(best)
+        points = self._own_points if self._titles[best] else self._points
+        scores_well = points[sibling] >= max(MIN_SIBLING_POINTS, SIBLING_SHARE * self._points[best])
         if self._is_landmark(best):
             return is_alike and scores_well
         if self._link_density(sibling) >= MENU_LINK_DENSITY / 2 or (self._titles[best] and sibling < best):
             return False
         if one.tag in _INSETS:
             return self._chars[sibling] >= PROSE_LENGTH or (one.tag in HEADINGS and not self._titles[best])
-        return bool(is_alike and one.names) or (scores_well and self.score(sibling) >= 10)
+        return bool(is_alike and one.names) or scores_well
 
     def is_menu(self, number: int) -> bool:
         """Whether a block-level container is mostly links."""
@@ -150,7 +158,8 @@ class _ScoredTree:
             n_paragraphs[element.parent] += n_paragraphs[number] + (element.tag == "p")
         inside = [False]
         for number, element in enumerate(self.elements[1:], 1):
-            is_marked = element.tag in _FURNITURE_TAGS or not self._words[number].isdisjoint(_FURNITURE_WORDS)
+            is_named = element.tag not in HEADINGS and not self._words[number].isdisjoint(_FURNITURE_WORDS)
+            is_marked = is_named or element.tag in _FURNITURE_TAGS
             holds_most = element.tag != "header" and holds_title[number] and 2 * n_paragraphs[number] > n_paragraphs[0]
             inside.append(inside[element.parent] or (is_marked and not holds_main[number] and not holds_most))
         return inside
@@ -162,6 +171,32 @@ class _ScoredTree:
                 linked = " ".join(" ".join(piece for holder, piece in pieces if self.elements[holder].in_link).split())
                 yield _Paragraph(block.owner, text, min(len(linked), len(text)))
 
+    def _paragraph_wrappers(self) -> set[int]:
+        """The divisions that stand for paragraphs: each holds just one, and so does a sibling with the same names."""
+        held, alike = Counter(paragraph.owner for paragraph in self.paragraphs), defaultdict(list)
+        for number in range(len(self.elements) - 1, 0, -1):
+            element = self.elements[number]
+            held[element.parent] += held[number]
+            if element.tag == "div" and element.parent and held[number] == 1:
+                alike[element.parent, element.names].append(number)
+        return {number for numbers in alike.values() if len(numbers) > 1 for number in numbers}
+
+    def _lead_containers(self) -> Iterator[int]:
+        """The containers of what follows a title, up to its first paragraph of prose or the first menu item."""
+        after_title = False
+        for paragraph in self.paragraphs:
+            if after_title:
+                yield next(self._containers(paragraph))
+            goes_on = after_title and paragraph.link_chars < len(paragraph.text) < PROSE_LENGTH
+            after_title = goes_on or self._is_title(paragraph)
+
+    def _is_title(self, paragraph: _Paragraph) -> bool:
+        return self.elements[paragraph.owner].tag == "h1" and not paragraph.link_chars
+
+    def _containers(self, paragraph: _Paragraph) -> Iterator[int]:
+        outer = (number for number in self._ancestry(paragraph.owner) if number not in self._wrappers)
+        return (number for number in outer if self.elements[number].tag not in _INSETS)
+
     def _ancestry(self, number: int) -> Iterator[int]:
         while number:
             yield number
