@@ -22,7 +22,10 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status. Errors are not caught."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command is hotspots and args.step_days is not None and not args.period:
+        parser.error("--step-days needs --period")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     return args.command(SparkSession.builder.appName("embergrid").getOrCreate(), args) or 0
@@ -30,7 +33,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def hotspots(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the strongest hot spots of the input as one CSV file."""
-    layers = DateSteps(*args.period, args.step_days) if args.period else DayOfMonth()
+    step_days = 1 if args.step_days is None else args.step_days
+    layers = DateSteps(*args.period, step_days) if args.period else DayOfMonth()
     write_hotspots(spark, args.input, args.output, _grid(args).with_layers(layers), args.top, args.strict)
 
 
@@ -92,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument(
         "--period", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="use dates, not days of the month"
     )
-    options.add_argument("--step-days", type=int, default=1, help="width of a layer within --period")
+    options.add_argument("--step-days", type=int, help="width of a layer within --period; 1 by default")
     options = add(backfill, "the folder of monthly files", ranks=True)
     options.add_argument("--redo", nargs="+", default=(), metavar="YYYY-MM", help="months to compute again")
     options = add(watch, "the job's own folder", ranks=True)

@@ -56,12 +56,12 @@ class Envelope:
 NEW_YORK = Envelope(lat_min=40.5, lat_max=40.9, lon_min=-74.25, lon_max=-73.7)
 
 
-def bin_index(value: str, low: str, cell_size: str, n_bins: int | str) -> str:
+def bin_index(value: str, low: str, cell_size: str, n_bins: int | str, index_type: str = "int") -> str:
     """SQL for the bin of a value that lies within its bounds; the upper bound joins the last bin.
 
     Subtracting first and dividing second, in doubles, decides on which side a point on a grid line falls.
     """
-    return f"int(least(floor(({value} - {low}) / {cell_size}), {n_bins} - 1))"
+    return f"{index_type}(least(floor(({value} - {low}) / {cell_size}), {n_bins} - 1))"
 
 
 @dataclass(frozen=True)

@@ -37,11 +37,14 @@ class PickupLedger:
 
     def amend(self, batch: int, amendments: DataFrame) -> None:
         """Merge a batch of amendments, numbered upward from 1. Only the rows of amended trips are written."""
-        if batch in self.table.batches():
+        if self.table.has(batch):
             return
         newest = f"max(struct(amended_ts, amendment_id, is_void, {', '.join(_PICKUP)})) AS new"
-        latest = Lookup.of(amendments.groupBy("trip_id").agg(F.expr(newest)))
-        stored = self.table.read(lambda rows: latest.join_to(rows, ["trip_id"], "left_semi", skewed=False))
+        by_trip = amendments.groupBy("trip_id").agg(F.expr(newest))
+        by_trip, (n_trips, first, last) = materialize_measured(by_trip, "struct(count(1), min(trip_id), max(trip_id))")
+        # Files are sorted by trip, so their statistics skip all that lies outside the batch's range of ids.
+        latest, in_range = Lookup(by_trip, 128 * n_trips), F.col("trip_id").between(first, last)
+        stored = self.table.read(lambda rows: latest.join_to(rows.where(in_range), ["trip_id"], "semi", skewed=False))
         newer = latest.table.join(stored, "trip_id", "left").where(
             "amendment_id IS NULL OR (new.amended_ts, new.amendment_id) > (amended_ts, amendment_id)"
         )
@@ -55,9 +58,15 @@ class PickupLedger:
         self.table.write(batch, changes)
 
     def read(self) -> DataFrame:
-        """The trips that are not void, with their `status`: original, amended or added."""
+        """The trips that are not void, with their `status`: original, amended or added.
+
+        Only amended trips have several versions to merge; all others are passed on as they were loaded.
+        """
+        stored, is_amended = self.table.stored_rows(), F.col("amendment_id").isNotNull()
+        untouched = stored.where(~is_amended).join(stored.where(is_amended).select("trip_id"), "trip_id", "left_anti")
+        trips = self.table.read(lambda rows: rows.where(is_amended)).unionByName(untouched.drop("batch_no"))
         status = "CASE WHEN amendment_id IS NULL THEN 'original' WHEN is_known THEN 'amended' ELSE 'added' END"
-        return self.table.read().where("NOT is_void").selectExpr("trip_id", *_PICKUP, f"{status} AS status")
+        return trips.where("NOT is_void").selectExpr("trip_id", *_PICKUP, f"{status} AS status")
 
     def movements(self, batch: int) -> DataFrame:
         """What a batch did, as points with a `change` of -1 for a pickup withdrawn and +1 for one stated."""

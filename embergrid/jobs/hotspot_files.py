@@ -4,9 +4,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from embergrid.functions.clock import month_of
 from embergrid.grid import Grid
-from embergrid.operators.cube import count_cells, label
+from embergrid.jobs.file_counts import FileCounts
+from embergrid.operators.cube import label
 from embergrid.operators.gi_star import TOP_K, find_hotspots, top_cells
 from embergrid.sources.filesystem import Storage
 from embergrid.sources.result_files import publish_ranking, publish_rankings
@@ -43,15 +43,15 @@ def backfill_months(
 ) -> None:
     """Write `<yyyy-MM>.csv` for every calendar month in the trip files, each scored on its own.
 
-    A month's file appears whole or not at all, so after a stop the job keeps the files that are there and
-    completes the rest. Months listed in `redo` as `yyyy-MM` are replaced. All months share one pass over the
-    input, because a line's month need not be its file's.
+    Files are counted in batches that are kept under `_counts`, and a month's list appears whole or not at all. After
+    a stop the job so parses only the files not yet counted, and writes only the months still missing. Months listed
+    in `redo` as `yyyy-MM` are replaced, from counts in which every changed file has been read again.
     """
     files = Storage(spark).glob(f"{output_folder}/{_MONTH_FILES}")
     finished = {file.rpartition("/")[2].removesuffix(".csv") for file in files} - set(redo)
-    points = valid_points(read_lines(spark, input_path)).selectExpr("*", f"{month_of('ts')} AS month")
-    points = points.where(~points.month.isin([f"{month}-01" for month in sorted(finished)]))
-    rankings = label(top_cells(count_cells(points, grid, ["month"]), grid.lattice, k, ["month"]), grid)
+    counts = FileCounts(spark, f"{output_folder}/_counts", grid).by_month(input_path)
+    counts = counts.where(~counts.month.isin([f"{month}-01" for month in sorted(finished)]))
+    rankings = label(top_cells(counts, grid.lattice, k, ["month"]), grid)
     publish_rankings(rankings.selectExpr("*", "left(string(month), 7) AS name"), "name", RESULT_COLUMNS, output_folder)
 
 

@@ -10,7 +10,7 @@ from embergrid.functions.fields import is_finite
 from embergrid.functions.literals import array, day, double
 from embergrid.grid import NEW_YORK, Envelope, Grid
 from embergrid.operators.joins import BOUNDS, join_boxes
-from embergrid.operators.points import once_per_trip, pickups
+from embergrid.operators.points import pickups
 from embergrid.runtime import small_table, task_count
 from embergrid.sources.tables import SCHEMAS
 
@@ -33,18 +33,20 @@ class TripStore:
     def write(self, trips: DataFrame) -> None:
         """Store each trip once with all its columns, in a folder that must not exist yet.
 
-        Range partitioning down to `trip_id` splits even a single busy street corner over many tasks.
+        Range partitioning down to `trip_id` splits even a single busy street corner over many tasks. It also
+        brings the copies of a trip together, so whole rows are shuffled once, to a writer per split of the input.
         """
         tile = self.tiles.square_id("pickup_lat", "pickup_lon")
         on_map = self.tiles.envelope.contains("pickup_lat", "pickup_lon")
-        filed = once_per_trip(trips).selectExpr(
+        filed = trips.selectExpr(
             "*",
             f"{month_of('pickup_ts')} AS pickup_month",
             f"if({on_map}, {tile}, {ELSEWHERE}) AS tile",
             f"if({on_map}, {self._curve()}, 0) AS curve",
         )
         order = ["pickup_month", "tile", "curve", "trip_id"]
-        arranged = filed.repartitionByRange(task_count(self.spark), *order).sortWithinPartitions(*order)
+        n_writers = max(task_count(self.spark), trips.rdd.getNumPartitions())
+        arranged = filed.repartitionByRange(n_writers, *order).dropDuplicates(order).sortWithinPartitions(*order)
         arranged.drop("curve").write.partitionBy("pickup_month", "tile").parquet(self.folder)
 
     def verify(self, trips: DataFrame) -> None:

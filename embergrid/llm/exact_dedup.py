@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.llm.frames import bucketed_table, join_summary, kept_once, keyed_texts, summarise
-from embergrid.runtime import materialize_measured, on_all_cores, scratch_folder, task_count
+from embergrid.runtime import materialize, materialize_measured, on_all_cores, scratch_folder, task_count
 from embergrid.sources.filesystem import Storage
 
 _ENTRY = "digest BINARY, keep_id BIGINT"
@@ -77,9 +77,12 @@ def find_copies(docs: DataFrame, index: DigestIndex, loads: int = 1) -> DataFram
     """
     digested = on_all_cores(keyed_texts(docs)).select("doc_key", "doc_key.doc_id", text_digest("text").alias("digest"))
     digests, (lowest, highest) = materialize_measured(digested, "struct(min(doc_id), max(doc_id))", as_table=True)
-    for load in _descending_ranges(lowest or 0, highest or 0, loads):
-        index.add(digests.where(load).groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
-    groups = summarise(digests, ["digest"]).join(index.entries().hint("merge"), "digest")
+    numbered = digests.withColumn("load", _load_number(lowest or 0, highest or 0, loads))
+    entries = materialize(summarise(numbered, ["digest", "load"], "max(doc_id) AS keep_id"), as_table=True)
+    for load in range(loads):
+        index.add(entries.where(f"load = {load}"))
+    sizes = entries.groupBy("digest").agg(F.sum("n_rows").alias("n_rows"))
+    groups = sizes.join(index.entries().hint("merge"), "digest")
     return join_summary(digests, groups, ["digest"], spread_by="doc_key").selectExpr(
         "doc_id",
         "keep_id",
@@ -95,10 +98,9 @@ def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     return kept_once(docs, find_copies(docs, index))
 
 
-def _descending_ranges(lowest: int, highest: int, n_ranges: int) -> list[Column]:
-    """Conditions that each `doc_id` meets exactly one of. Null ids meet the last."""
-    if n_ranges < 1:
+def _load_number(lowest: int, highest: int, loads: int) -> Column:
+    """Which of `loads` equal ranges a `doc_id` lies in, counted from the highest. Null ids belong to the last."""
+    if loads < 1:
         raise ValueError("there must be at least one load")
-    cuts = [highest - (highest - lowest) * step // n_ranges for step in range(1, n_ranges)]
-    reached = [F.lit(False), *(F.col("doc_id").isNotNull() & (F.col("doc_id") > cut) for cut in cuts), F.lit(True)]
-    return [now & ~before for before, now in zip(reached, reached[1:])]
+    cuts = [highest - (highest - lowest) * step // loads for step in range(1, loads)]
+    return sum((F.when(F.col("doc_id") > cut, 0).otherwise(1) for cut in cuts), F.lit(0))

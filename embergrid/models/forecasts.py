@@ -19,17 +19,16 @@ from embergrid.operators.gi_star import HOT_Z, score_layers
 from embergrid.runtime import materialize, task_count
 
 WEEK = 7
-# Days without enough history to learn from.
-_WARM_UP = 2 * WEEK
 _DAY_BY_DAY = "PARTITION BY lat_idx, lon_idx ORDER BY t_idx"
 _WEEK_BY_WEEK = f"PARTITION BY lat_idx, lon_idx, t_idx % {WEEK} ORDER BY t_idx"
 
 
-def forecast_counts(counts: DataFrame, grid: Grid, first_test: int) -> DataFrame:
+def forecast_counts(counts: DataFrame, grid: Grid, first_test: int, warm_up: int = 2 * WEEK) -> DataFrame:
     """For each square seen before layer `first_test` and each day from it on: `cnt`, `predicted`, `week_ago`.
 
     A linear blend of long-run means, which average out the noise of quiet squares, and recent medians, which
-    follow a place that opens or closes but ignore a one-off event.
+    follow a place that opens or closes but ignore a one-off event. The first `warm_up` days have too little history
+    to be examples, but feed the features of later ones.
     """
     counts = materialize(counts)
     days = (
@@ -56,7 +55,7 @@ def forecast_counts(counts: DataFrame, grid: Grid, first_test: int) -> DataFrame
     history = materialize(windows.selectExpr("* EXCEPT (last_days, last_weekdays)", *medians))
 
     features = ["long_run", "weekday_long_run", "last_days", "last_weekdays"]
-    examples = _before(history, first_test).withColumnRenamed("cnt", "label")
+    examples = _between(history, warm_up, first_test).withColumnRenamed("cnt", "label")
     blend = _linear_predictor(LinearRegression(solver="normal", regParam=1e-6), examples, features)
     predicted = f"greatest({blend or 'long_run'}, 0) AS predicted"
     return history.where(f"t_idx >= {first_test}").selectExpr(*grid.lattice.names, "cnt", predicted, "week_ago")
@@ -68,10 +67,14 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     return forecasts.selectExpr(*(f"avg(pow(cnt - {guess}, 2)) AS {name}" for name, guess in guesses.items()))
 
 
-def predict_hot(counts: DataFrame, grid: Grid, first_test: int, threshold: float = HOT_Z) -> DataFrame:
+def predict_hot(
+    counts: DataFrame, grid: Grid, first_test: int, threshold: float = HOT_Z, warm_up: int = 2 * WEEK, steps: int = 100
+) -> DataFrame:
     """For every square and each day from layer `first_test` on: `is_hot`, and its `probability` the day before.
 
     A logistic regression on how high the square has scored and how often it was hot, lately and on that weekday.
+    The first `warm_up` days feed features but are no examples. Shares are rounded to `1 / steps`, and scores to ten
+    times that, so that the many quiet days look alike and the fit iterates over few, weighted examples.
     """
     scores = score_layers(counts, grid).selectExpr(
         *grid.lattice.names,
@@ -84,10 +87,9 @@ def predict_hot(counts: DataFrame, grid: Grid, first_test: int, threshold: float
         "long_run": (_DAY_BY_DAY, None),
         "weekday": (_WEEK_BY_WEEK, None),
     }
-    # In coarse steps the many quiet days look alike, and the fit iterates over few, weighted examples.
     means = {
-        f"{kind}_{name}": f"rint({_earlier_mean(value, *span)} * {steps}) / {steps}"
-        for kind, value, steps in (("hot", "label", 100), ("level", "level", 10))
+        f"{kind}_{name}": f"rint({_earlier_mean(value, *span)} * {double(scale)}) / {double(scale)}"
+        for kind, value, scale in (("hot", "label", steps), ("level", "level", steps / 10))
         for name, span in spans.items()
     }
     history = scores.repartition(task_count(counts.sparkSession), *SQUARE).selectExpr(
@@ -96,7 +98,8 @@ def predict_hot(counts: DataFrame, grid: Grid, first_test: int, threshold: float
     history = materialize(history).selectExpr("*", "ln((hot_long_run + 0.005D) / (1.005D - hot_long_run)) AS hot_odds")
 
     features = [*means, "hot_odds"]
-    examples = materialize(_before(history, first_test).groupBy(*features, "label").agg(F.expr("count(1) AS weight")))
+    alike = _between(history, warm_up, first_test).groupBy(*features, "label")
+    examples = materialize(alike.agg(F.expr("count(1) AS weight")))
     log_odds = _linear_predictor(LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5), examples, features)
     probability = f"1 / (1 + exp(-({log_odds})))" if log_odds else "hot_long_run"
     held_out = history.where(f"t_idx >= {first_test}")
@@ -113,8 +116,8 @@ def _sorted_lags(days_back: range) -> str:
     return f"sort_array(array_compact({array(f'lag(cnt, {back}) OVER ({_DAY_BY_DAY})' for back in days_back)}))"
 
 
-def _before(history: DataFrame, first_test: int) -> DataFrame:
-    return history.where(f"t_idx >= {_WARM_UP} AND t_idx < {first_test}")
+def _between(history: DataFrame, first: int, end: int) -> DataFrame:
+    return history.where(f"t_idx >= {first} AND t_idx < {end}")
 
 
 def _linear_predictor(estimator: Predictor, examples: DataFrame, features: list[str]) -> str | None:

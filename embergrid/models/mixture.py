@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from embergrid.grid import NEW_YORK, Envelope
 from embergrid.models.centres import seed_centres
 from embergrid.models.fitting import condense, positions, steady, sum_over_rows
-from embergrid.runtime import materialize_measured, small_table
+from embergrid.runtime import materialize, materialize_measured, on_all_cores, small_table
 
 _SCHEMA = """
     component INT, weight DOUBLE, x DOUBLE, y DOUBLE, var_x DOUBLE, var_y DOUBLE, cov_xy DOUBLE, mean_loglik DOUBLE"""
@@ -68,28 +68,31 @@ def fit_mixture(
     envelope: Envelope = NEW_YORK,
     min_variance: float = 100.0,
     tolerance: float = 0.002,
-    max_passes: int = 50,
 ) -> DataFrame:
     """One row per `component`, heaviest first: `weight`, mean and covariance in metres, and `mean_loglik`.
 
-    The fit iterates over 100-metre patches until a pass gains less than `tolerance` per point; `mean_loglik`
-    is then measured on the exact positions. The points are thus read twice, however many passes it takes.
+    Cheap passes over 100-metre patches find a start. The fit then goes on over all the points themselves, until
+    a pass gains less than `tolerance` per point. The variance floor bounds the likelihood, so it always gets there.
     """
-    placed = positions(points, envelope)
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, not {tolerance}")
+    placed = materialize(on_all_cores(positions(points, envelope)), as_table=True)
     patches, n_points = materialize_measured(condense(placed, _PATCH_METRES), "sum(weight)")
     if not n_points:
         return small_table(points.sparkSession, [], _SCHEMA)
     means = np.resize(seed_centres(patches, ["x", "y"], k, _START_METRES), (k, 2))
     mixture = Mixture(np.full(k, 1 / k), means, np.tile(_START_METRES**2 * np.eye(2), (k, 1, 1)))
-    previous = -np.inf
-    for _ in range(max_passes):
-        sums = sum_over_rows(patches, mixture.expect)
-        mixture = mixture.maximise(sums[1:], min_variance)
-        if sums[0] - previous < tolerance * n_points:
-            break
-        previous = sums[0]
-    (loglik,) = sum_over_rows(placed, lambda at: mixture.explain(at)[0].sum(keepdims=True))
+    for rows in (patches, placed.selectExpr("1 AS weight", "x", "y", "0 AS var_x", "0 AS var_y", "0 AS cov_xy")):
+        mixture, loglik = _converge(mixture, rows, min_variance, tolerance * n_points)
     components = np.column_stack([mixture.weights, mixture.means, mixture.covariances.reshape(k, 4)[:, [0, 3, 1]]])
     heaviest_first = components[np.argsort(-mixture.weights, kind="stable")]
     rows = [(rank, *values, round(loglik / n_points, 10)) for rank, values in enumerate(heaviest_first, start=1)]
     return small_table(points.sparkSession, rows, _SCHEMA)
+
+
+def _converge(mixture: Mixture, patches: DataFrame, min_variance: float, min_gain: float) -> tuple[Mixture, float]:
+    """The mixture after the first pass that gains less than `min_gain`, and its log-likelihood."""
+    previous = -np.inf
+    while (sums := sum_over_rows(patches, mixture.expect))[0] - previous >= min_gain:
+        mixture, previous = mixture.maximise(sums[1:], min_variance), sums[0]
+    return mixture, sums[0]

@@ -10,27 +10,31 @@ from pyspark.sql import functions as F
 from embergrid.grid import Grid
 from embergrid.models.fitting import steady, sum_over_rows
 from embergrid.operators.cube import series
-from embergrid.runtime import materialize, small_table
+from embergrid.runtime import materialize_measured, small_table
 
 _SCHEMA = "pattern INT, axis STRING, position INT, weight DOUBLE"
-_STARTING_SQUARES = 64
 
 
-def factorise(counts: DataFrame, grid: Grid, k: int = 4, tolerance: float = 1e-4, max_passes: int = 50) -> DataFrame:
+def factorise(counts: DataFrame, grid: Grid, k: int = 4, tolerance: float = 1e-4) -> DataFrame:
     """The `weight` of every occupied square and every layer in each of `k` patterns, the strongest first.
 
     `axis` is 'square' (`position` is its id) or 'layer'; a pattern's layer weights sum to 1. Alternating least
     squares: executors fit their squares to the current rhythms and return k-by-layers sums, from which the
-    rhythms are refitted, until the explained sum of squares grows by less than `tolerance` of itself.
+    rhythms are refitted, until the explained sum of squares grows by less than `tolerance` of itself. That sum is
+    bounded, so the fit always gets there.
     """
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, not {tolerance}")
     spark, n_layers = counts.sparkSession, grid.layers.size
-    squares = materialize(series(counts, n_layers).selectExpr("*", f"int({grid.squares.cell_id()}) AS position"))
-    busiest = [row.series for row in squares.orderBy(F.desc("cnt"), "position").limit(_STARTING_SQUARES).collect()]
-    if not busiest:
+    squares = series(counts, n_layers).selectExpr("*", f"int({grid.squares.cell_id()}) AS position")
+    squares, n_squares = materialize_measured(squares)
+    if not n_squares:
         return small_table(spark, [], _SCHEMA)
 
-    rhythms, explained = _starting_rhythms(np.array(busiest, float), k), 0.0
-    for _ in range(max_passes):
+    pools = sum_over_rows(squares.select("series"), _pool_by_peak).reshape(n_layers, n_layers)
+    pools = steady(pools[pools.any(axis=1)])
+    rhythms, explained = _starting_rhythms(pools / np.sqrt(pools.sum(axis=1, keepdims=True)), k), 0.0
+    while True:
         sums = steady(sum_over_rows(squares.select("series"), partial(_normal_equations, rhythms=rhythms)))
         gram, cross = np.split(sums.reshape(k, k + n_layers), [k], axis=1)
         previous, explained = explained, 2 * np.sum(cross * rhythms) - np.sum(gram * (rhythms @ rhythms.T))
@@ -47,8 +51,18 @@ def factorise(counts: DataFrame, grid: Grid, k: int = 4, tolerance: float = 1e-4
     return small_table(spark, layers, _SCHEMA).union(maps.selectExpr("place + 1", "'square'", "position", "weight"))
 
 
+def _pool_by_peak(rows: np.ndarray) -> np.ndarray:
+    """For each layer, the sum of the squares that peak in it, each weighted by its total.
+
+    Divided by the root of its own total, such a pool weighs in a least-squares fit as its squares together would.
+    """
+    pools = np.zeros((rows.shape[1], rows.shape[1]))
+    np.add.at(pools, rows.argmax(axis=1), rows * rows.sum(axis=1, keepdims=True))
+    return pools.ravel()
+
+
 def _starting_rhythms(rows: np.ndarray, k: int, steps: int = 100) -> np.ndarray:
-    """A first guess from a few busy squares: those least explained by the ones before, then refined on them."""
+    """A first guess from pools of all squares: those least explained by the ones before, then refined on all pools."""
     rest, chosen = rows, []
     for _ in range(k):
         best = (rest * rest).sum(axis=1).argmax()

@@ -16,7 +16,7 @@ from embergrid.operators.neighborhoods import Offsets
 from embergrid.runtime import materialize, materialize_measured, task_count
 
 LINKS_PER_TASK = 1_000_000
-CELLS_PER_TILE = 65_536
+CELLS_PER_TILE = 4096
 
 
 def lowest_linked(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

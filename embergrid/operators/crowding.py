@@ -4,7 +4,7 @@ Pairs grow with the square of the density, and a rail terminal or a stuck receiv
 
 1. Points at the same place and instant collapse into one weighted *site*. Each point is also an *asker*.
 2. Spark deals askers into buckets of space and time, and copies each site to every bucket that it can reach.
-   Dense data gets narrower buckets, and a bucket still too full is cut into shards whose answers add up.
+   Crowded places alone get narrow buckets, and one with too much work is cut into shards whose answers add up.
 3. In a task, a quadtree counts whole boxes of sites at once, and opens only those on the rim of a circle.
 """
 
@@ -22,9 +22,12 @@ from embergrid.operators.quadtree import Range, SiteTree
 from embergrid.runtime import materialize, materialize_measured, task_count
 
 ROWS_PER_SHARD = 250_000
-# Widths of a bucket in multiples of the range. Wider buckets copy fewer sites but fill up sooner.
-_BUCKET_WIDTHS = (16, 8, 4, 2, 1)
-_BUCKET = ["north", "east", "time"]
+# The work of a search is about its askers times the square root of its sites.
+WORK_PER_SHARD = 1_000_000
+# Widths of buckets in tiles, a tile being as large as the range. Wider buckets copy fewer sites but fill up sooner.
+_WIDE, _NARROW = 16, 2
+_TILE = ["north", "east", "time"]
+_WIDE_BUCKET, _BUCKET = ([f"{axis}_{width}" for axis in _TILE] for width in (_WIDE, _NARROW))
 _SHARD = [*_BUCKET, "asker_shard", "site_shard"]
 _IS_ROLE = {"asker": "weight = 0", "site": "weight > 0"}
 
@@ -43,14 +46,14 @@ def count_neighbors(
     askers, n_points = materialize_measured(askers, as_table=True)
     sites = askers.groupBy("micros", "lat", "lon").agg(F.expr("0L AS asker"), F.expr("count(1) AS weight"))
     rows = askers.unionByName(materialize(sites, as_table=True))
-    shards = _deal_into_shards(rows, n_points, within, envelope)
+    shards, n_heavy = _deal_into_shards(_in_tiles(rows, within, envelope), _in_tiles(askers, within, envelope))
 
     def answer(pack: pd.DataFrame) -> pd.DataFrame:
         pack = pack.assign(root=pack.groupby(_SHARD).ngroup())
         return SiteTree(pack[pack["weight"] > 0], within).search(pack[pack["weight"] == 0])
 
     # Most shards hold a handful of rows, so many are packed into each call of the Python function.
-    n_packs = max(2 * task_count(points.sparkSession), math.ceil(2 * n_points / ROWS_PER_SHARD))
+    n_packs = max(2 * task_count(points.sparkSession), math.ceil(2 * n_points / ROWS_PER_SHARD)) + n_heavy
     answers = (
         shards.selectExpr("*", f"pmod(xxhash64({', '.join(_SHARD)}), {n_packs}) AS pack")
         .repartition(n_packs, "pack")
@@ -63,39 +66,61 @@ def count_neighbors(
     )
 
 
-def _deal_into_shards(rows: DataFrame, n_points: int, within: Range, envelope: Envelope) -> DataFrame:
-    """Copy rows such that each asker meets each site in its range in exactly one shard of bounded size."""
-    for width in _BUCKET_WIDTHS:
-        bucketed = _in_buckets(rows, width, within, envelope)
-        full, n_extra_copies = _full_buckets(bucketed)
-        cost_of_halving = n_points * ((1 + 4 / width) ** 3 - (1 + 2 / width) ** 3)
-        if n_extra_copies <= cost_of_halving:
-            break
-    sharded = full.join_to(bucketed, _BUCKET, "left").fillna({"asker_shards": 1, "site_shards": 1})
+def _in_tiles(rows: DataFrame, within: Range, envelope: Envelope) -> DataFrame:
+    # The slack of one percent keeps rounding from putting a site at the limit of the range two tiles away.
+    values, limits = (envelope.north(), envelope.east(), "micros"), (within.metres, within.metres, within.micros)
+    tiles = (f"floor({value} / {double(1.01 * limit)}) AS {axis}" for axis, value, limit in zip(_TILE, values, limits))
+    return rows.selectExpr("*", *tiles)
+
+
+def _deal_into_shards(rows: DataFrame, askers: DataFrame) -> tuple[DataFrame, int]:
+    """Copy rows such that each asker meets each site in its range in exactly one shard of bounded work.
+
+    Also returns the number of shards in cut buckets. Points are counted once, per tile; the counts are then dealt
+    in the points' stead to size all buckets.
+    """
+    counts = askers.groupBy(*_TILE).agg(F.expr("count(1) AS cnt")).selectExpr("*", "explode(array(0, 1)) AS weight")
+    counts = _in_wide_buckets(counts).selectExpr("*", f"sum(cnt) OVER (PARTITION BY {', '.join(_WIDE_BUCKET)}) AS n")
+    crowds, n_crowds = materialize_measured(counts.where(f"pow(n / 2, 1.5) > {WORK_PER_SHARD} OR n > {ROWS_PER_SHARD}"))
+    rows = _in_wide_buckets(rows)
+    if not n_crowds:
+        whole = rows.drop(*_TILE).withColumnsRenamed(dict(zip(_WIDE_BUCKET, _BUCKET)))
+        return whole.selectExpr("*", "0L AS asker_shard", "0L AS site_shard"), 0
+    cut, (n_cut, n_heavy) = materialize_measured(
+        _in_narrow_buckets(crowds.selectExpr("*", "true AS is_crowded"))
+        .groupBy(*_BUCKET)
+        .agg(*(F.expr(f"sum(if({has_role}, cnt, 0)) AS {role}s") for role, has_role in _IS_ROLE.items()))
+        .selectExpr("*", f"sites div {ROWS_PER_SHARD} + 1 AS site_shards")
+        .selectExpr("*", f"greatest(sqrt(sites / site_shards) / {WORK_PER_SHARD}, 1 / {ROWS_PER_SHARD}) AS load")
+        .selectExpr(*_BUCKET, "site_shards", "floor(askers * load) + 1 AS asker_shards")
+        .where("asker_shards * site_shards > 1"),
+        "struct(count(1), coalesce(sum(asker_shards * site_shards), 0))",
+    )
+    crowded = Lookup(crowds.selectExpr(*_WIDE_BUCKET, "true AS is_crowded").distinct(), 64 * n_crowds)
+    rows = _in_narrow_buckets(crowded.join_to(rows, _WIDE_BUCKET, "left"))
+    rows = Lookup(cut, 128 * n_cut).join_to(rows, _BUCKET, "left").fillna({"asker_shards": 1, "site_shards": 1})
     for role, has_role in _IS_ROLE.items():
         own = f"array(pmod(xxhash64(asker, micros, lat, lon), {role}_shards))"
-        every = f"sequence(0L, {role}_shards - 1)"
-        sharded = sharded.selectExpr("*", f"explode(if({has_role}, {own}, {every})) AS {role}_shard")
-    return sharded.drop("asker_shards", "site_shards")
+        rows = rows.selectExpr("*", f"explode(if({has_role}, {own}, sequence(0L, {role}_shards - 1))) AS {role}_shard")
+    return rows.drop("asker_shards", "site_shards", "is_crowded", *_TILE, *_WIDE_BUCKET), n_heavy
 
 
-def _in_buckets(rows: DataFrame, width: int, within: Range, envelope: Envelope) -> DataFrame:
-    # The slack of one percent keeps rounding from hiding a site that is exactly at the limit of the range.
-    reach = f"if({_IS_ROLE['site']}, {double(1.01 / width)}, 0)"
-    values, limits = (envelope.north(), envelope.east(), "micros"), (within.metres, within.metres, within.micros)
-    for name, value, limit in zip(_BUCKET, values, limits):
-        place = f"{value} / {double(limit * width)}"
-        rows = rows.selectExpr("*", f"explode(sequence(floor({place} - {reach}), floor({place} + {reach}))) AS {name}")
+def _in_wide_buckets(rows: DataFrame) -> DataFrame:
+    for axis, wide in zip(_TILE, _WIDE_BUCKET):
+        rows = rows.selectExpr("*", f"explode({_reached(axis, _WIDE)}) AS {wide}")
     return rows
 
 
-def _full_buckets(bucketed: DataFrame) -> tuple[Lookup, int]:
-    """The shard counts of the buckets that need several, and how many more rows cutting them would make."""
-    full, (n_full, n_extra_copies) = materialize_measured(
-        bucketed.groupBy(*_BUCKET)
-        .agg(*(F.expr(f"count_if({has_role}) AS {role}s") for role, has_role in _IS_ROLE.items()))
-        .where(f"greatest(askers, sites) > {ROWS_PER_SHARD}")
-        .selectExpr("*", *(f"{role}s div {ROWS_PER_SHARD} + 1 AS {role}_shards" for role in _IS_ROLE)),
-        "struct(count(1), coalesce(sum(askers * (site_shards - 1) + sites * (asker_shards - 1)), 0))",
-    )
-    return Lookup(full.drop("askers", "sites"), 128 * n_full), n_extra_copies
+def _in_narrow_buckets(rows: DataFrame) -> DataFrame:
+    """Divide the wide buckets that are crowded. Any other stays whole, under the name of its first narrow one."""
+    for axis, wide, narrow in zip(_TILE, _WIDE_BUCKET, _BUCKET):
+        buckets = f"if(is_crowded, {_reached(axis, _NARROW)}, array({wide} * {_WIDE // _NARROW}))"
+        rows = rows.selectExpr("*", f"explode({buckets}) AS {narrow}")
+        rows = rows.where(f"floor({narrow} / {_WIDE // _NARROW}) = {wide}")
+    return rows
+
+
+def _reached(axis: str, width: int) -> str:
+    """SQL for an asker's own bucket along one axis, or for all buckets within a tile of a site."""
+    reach = f"int({_IS_ROLE['site']})"
+    return f"sequence(floor(({axis} - {reach}) / {width}), floor(({axis} + {reach}) / {width}))"

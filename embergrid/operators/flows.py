@@ -1,14 +1,13 @@
 """The graph of trips between squares: destinations, centrality and service areas.
 
-Trips are first reduced to one weighted link per pair of squares. The iterative algorithms then work on blocks
-of a measured, bounded number of links: a task settles its own block, and Spark exchanges what crosses between
-blocks. That takes far fewer passes than one pass per step.
+Trips are first reduced to one weighted link per pair of squares. The iterative algorithms leave those links spread
+over the executors at every size: each pass sends out, and gets back, only a few numbers per square.
 """
 
 import math
+from functools import partial
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +16,10 @@ from embergrid.grid import Grid
 from embergrid.operators.components import lowest_linked
 from embergrid.operators.cube import SQUARE, count_cells
 from embergrid.operators.gi_star import HOT_Z, hot_cells
-from embergrid.operators.joins import Lookup, with_summary
-from embergrid.operators.ranking import ordered_parts, running, top
-from embergrid.runtime import materialize, materialize_measured
-
-LINKS_PER_BLOCK = 500_000
-_SETTLED_SCHEMA = "node BIGINT, is_origin BOOLEAN, visits DOUBLE, change DOUBLE"
+from embergrid.operators.graphs import Links, SpreadGraph
+from embergrid.operators.joins import Lookup
+from embergrid.operators.ranking import top
+from embergrid.runtime import materialize, small_table
 
 
 def count_flows(trips: DataFrame, grid: Grid) -> DataFrame:
@@ -51,109 +48,120 @@ def hot_destinations(pickups: DataFrame, grid: Grid, k: int = 5, threshold: floa
 def centrality(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """PageRank: each `node`'s long-run `score` for a walker who follows a random trip with chance `damping`.
 
-    Solves `visits = 1 + damping * inflow(visits)` by block Jacobi iteration. Between passes the visits are
-    rescaled so that as many walks end as start, one per node, which removes the slowest part of the error.
+    Solves `visits = 1 + damping * inflow(visits)` by generalised conjugate residuals. That takes one distributed
+    matrix-vector product per step, and a fraction of the steps of power iteration.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie strictly between 0 and 1, not {damping}")
-    max_steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
-    flows = materialize(flows)
     shares = flows.selectExpr("src", "dst", f"{double(damping)} * cnt / sum(cnt) OVER (PARTITION BY src) AS share")
-    # A link of share zero from each origin to itself makes every node the destination of some link.
-    links, is_split = _in_blocks(shares.union(flows.selectExpr("src", "src AS dst", "0D").distinct()), "dst")
-
-    known = links.selectExpr("*", "1D AS src_visits", "1D AS dst_visits")
-    sums = f"struct(count(1), sum(visits), sum(if(is_origin, {double(1 - damping)}, 1) * visits), sum(change))"
-    for _ in range(10 * max_steps):
-        settled = known.groupBy("block").applyInPandas(lambda block: _settle(block, max_steps), _SETTLED_SCHEMA)
-        nodes, (n_nodes, total, n_ended, change) = materialize_measured(settled, sums, as_table=is_split)
-        if not is_split or change <= tolerance * total:
-            return nodes.selectExpr("node", f"visits / {double(total or 1)} AS score")
-        known, rescaled = links, f"visits * {double(n_nodes / n_ended)}"
-        for end in ("src", "dst"):
-            visits = Lookup(nodes.selectExpr(f"node AS {end}", f"{rescaled} AS {end}_visits"), 48 * n_nodes)
-            known = visits.join_to(known, [end])
-    raise RuntimeError(f"centrality did not reach a tolerance of {tolerance}")
-
-
-def _settle(block: pd.DataFrame, steps: int) -> pd.DataFrame:
-    """Iterate the visits of a block's own nodes, holding those of all other nodes fixed."""
-    block = block.sort_values(["dst", "src"])
-    nodes, first, target = np.unique(block["dst"], return_index=True, return_inverse=True)
-    inner, share = block["src"].isin(nodes).to_numpy(), block["share"].to_numpy()
-    is_origin = np.bincount(target, share == 0) > 0
-    from_outside = 1 + np.bincount(target, np.where(inner, 0, share * block["src_visits"]))
-    source, target, share = np.searchsorted(nodes, block["src"][inner]), target[inner], share[inner]
-    visits = before = block["dst_visits"].to_numpy()[first]
-    for _ in range(steps):
-        visits = from_outside + np.bincount(target, share * visits[source], len(nodes))
-    return pd.DataFrame({"node": nodes, "is_origin": is_origin, "visits": visits, "change": abs(visits - before)})
-
-
-def communities(flows: DataFrame) -> DataFrame:
-    """Connected groups of nodes within which most trips stay, by the Louvain method (Blondel et al. 2008).
-
-    Gives each `node` its `degree` and `community`, named by the lowest node, and the `modularity` reached.
-    Nodes regroup inside their block; Spark then shrinks each group to one node and blocks the smaller graph
-    anew, until nothing merges. Direction and trips within one square are ignored.
+    # A link of weight zero from each origin to itself makes it a node even if no trip ends there.
+    graph = SpreadGraph(shares.selectExpr("stack(2, dst, src, share, src, src, 0D) AS (node, other, weight)"))
+    visits, residual, searched, stalled = np.zeros(len(graph.ids)), np.ones(len(graph.ids)), [], False
+    while np.abs(residual).sum() > tolerance * (1 - damping) * visits.sum():
+        if len(searched) > 2 * math.log(tolerance * (1 - damping)) / math.log(damping):
+            raise RuntimeError(f"centrality did not reach a tolerance of {tolerance}")
+        direction = searched[-1][1] if stalled else residual
+        effect = direction - graph.per_node(partial(_inflow, direction))[0]
+        for earlier_direction, earlier_effect in searched:
+            overlap = earlier_effect @ effect
+            direction, effect = direction - overlap * earlier_direction, effect - overlap * earlier_effect
+        direction, effect = np.array([direction, effect]) / np.linalg.norm(effect)
+        searched.append((direction, effect))
+        # A residual that hardly shrinks would only lead in the same direction again.
+        stalled = abs(effect @ residual) < 0.1 * np.linalg.norm(residual)
+        visits, residual = visits + (effect @ residual) * direction, residual - (effect @ residual) * effect
+    scores = zip(graph.ids.tolist(), visits / (visits.sum() or 1))
+    return small_table(flows.sparkSession, list(scores), "node BIGINT, score DOUBLE")
+
+
+def _inflow(visits: np.ndarray, links: Links) -> tuple[np.ndarray]:
+    return (np.bincount(links.row, links.weight * visits[links.other]),)
+
+
+def communities(flows: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+    """Connected groups of nodes within which most trips stay, by a parallel Louvain method (Blondel et al. 2008).
+
+    Gives each `node` its `degree` and `community`, named by the lowest node, and the `modularity` reached. Nodes
+    regroup until their moves promise less than `tolerance` of modularity; Spark then shrinks each group to one
+    node, and so on until nothing merges. Direction and trips within one square are ignored.
     """
-    both_ways = flows.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "cnt")
-    graph, _ = _in_blocks(_sum_links(both_ways), "src")
-    degrees = graph.groupBy(F.expr("src AS node")).agg(F.expr("sum(cnt) AS degree"))
-    members, n_ends = materialize_measured(degrees.selectExpr("*", "node AS community"), "coalesce(sum(degree), 1)")
+    spark, schema = flows.sparkSession, "node BIGINT, degree BIGINT, community BIGINT, modularity DOUBLE"
+    both_ways = "stack(2, src, dst, cnt, dst, src, cnt) AS (node, other, weight)"
+    graph = SpreadGraph(flows.where("src != dst").selectExpr(both_ways))
+    if not len(graph.ids):
+        return small_table(spark, [], schema)
+    nodes = community = graph.ids
+    (degrees,) = graph.per_node(partial(_inflow, np.ones(len(nodes))))
     while True:
-        regrouped = graph.groupBy("block").applyInPandas(lambda rows: _regroup(rows, n_ends), "old BIGINT, new BIGINT")
-        moves, n_merged = materialize_measured(regrouped, "count_if(old != new)", as_table=True)
-        if not n_merged:
+        shrunk_to = np.searchsorted(graph.ids, community)
+        groups, modularity_before = _regroup(graph, np.bincount(shrunk_to, degrees), tolerance)
+        names = graph.ids[_connected_parts(graph, groups)]
+        if np.array_equal(names, graph.ids):
+            rows = np.column_stack([nodes, degrees.astype(np.int64), community]).tolist()
+            return small_table(spark, [(*row, modularity_before) for row in rows], schema)
+        community, links = names[shrunk_to], graph.links()
+        for end in ("node", "other"):
+            moves = small_table(spark, list(zip(graph.ids, names)), f"{end} BIGINT, name BIGINT")
+            links = Lookup(moves, 48 * len(names)).join_to(links, [end]).drop(end).withColumnRenamed("name", end)
+        graph = SpreadGraph(links)
+
+
+def _regroup(graph: SpreadGraph, degrees: np.ndarray, tolerance: float) -> tuple[np.ndarray, float]:
+    """Groups that beat leaving every node alone, and the modularity of doing that.
+
+    In each round every node rates all its neighbours' groups. Simultaneous moves can cancel out, so they are taken
+    best first, with no group both gaining and losing; if modularity falls even so, only the better half is kept.
+    """
+
+    def rate(groups: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        totals = np.bincount(groups, degrees, len(groups)) / degrees.sum()
+        inside, best, gain = graph.per_node(partial(_best_moves, groups, totals, degrees))
+        return float(inside.sum() / degrees.sum() - totals @ totals), best.astype(int), gain / degrees.sum()
+
+    groups = np.arange(len(degrees))
+    modularity, best, gain = rate(groups)
+    modularity_before = modularity
+    while gain.sum() > tolerance:
+        movers, gaining, losing = [], set(), set()
+        for node in np.argsort(-gain, kind="stable")[: np.count_nonzero(gain > 0)]:
+            if groups[node] not in gaining and best[node] not in losing:
+                movers.append(node)
+                gaining.add(best[node])
+                losing.add(groups[node])
+        while True:
+            trial = groups.copy()
+            trial[movers] = best[movers]
+            if (rated := rate(trial))[0] > modularity or len(movers) == 1:
+                break
+            movers = movers[: len(movers) // 2]
+        groups, (modularity, best, gain) = trial, rated
+    return groups, modularity_before
+
+
+def _best_moves(groups: np.ndarray, totals: np.ndarray, degrees: np.ndarray, links: Links) -> tuple[np.ndarray, ...]:
+    """For each node its weight of links inside its group, its best neighbouring group, and the gain of moving there."""
+    own, degree, is_loop = groups[links.nodes], degrees[links.nodes], links.nodes[links.row] == links.other
+    inside = np.bincount(links.row, links.weight * (groups[links.other] == own[links.row]))
+    staying = inside - np.bincount(links.row, links.weight * is_loop) - degree * (totals[own] - degree / degrees.sum())
+    options, option = np.unique(links.row * len(groups) + groups[links.other], return_inverse=True)
+    row, group = np.divmod(options, len(groups))
+    gain = (np.bincount(option, links.weight) - degree[row] * totals[group] - staying[row]) * (group != own[row])
+    best = np.lexsort((-gain, row))[np.searchsorted(row, np.arange(len(own)))]
+    return inside, group[best], np.maximum(gain[best], 0)
+
+
+def _connected_parts(graph: SpreadGraph, groups: np.ndarray) -> np.ndarray:
+    """For each node, the lowest node that it reaches by links inside its group."""
+    parts = np.arange(len(groups))
+    while len(np.unique(parts)) > len(np.unique(groups)):
+        lowest = graph.per_node(partial(_lowest_part_nearby, groups, parts))[0].astype(int)
+        if np.array_equal(lowest, parts):
             break
-        members = _rename(members, "community", moves)
-        graph, _ = _in_blocks(_sum_links(_rename(_rename(graph, "src", moves), "dst", moves)), "src")
-    groups = graph.groupBy("src").agg(
-        F.expr("sum(if(src = dst, cnt, 0)) AS inside"), F.expr("CAST(sum(cnt) AS DECIMAL(19)) AS degree")
-    )
-    modularity = f"sum(inside) / {double(n_ends)} - double(sum(degree * degree)) / {double(n_ends**2)} AS modularity"
-    return with_summary(members, groups.selectExpr(modularity))
-
-
-def _in_blocks(links: DataFrame, owner: str) -> tuple[DataFrame, bool]:
-    """Materialize links with a `block` shared by consecutive `owner` nodes, and tell if there are several."""
-    links, n_links = materialize_measured(links)
-    if n_links <= LINKS_PER_BLOCK:
-        return links.selectExpr("*", "0L AS block"), False
-    sizes = ordered_parts(links.groupBy(owner).agg(F.expr("count(1) AS n_links")), [owner])
-    so_far = running(sizes, [owner], "sum", "n_links", "so_far")
-    blocks = so_far.selectExpr(owner, f"so_far div {LINKS_PER_BLOCK} AS block")
-    return materialize(Lookup.of(blocks).join_to(links, [owner])), True
-
-
-def _sum_links(links: DataFrame) -> DataFrame:
-    return links.groupBy("src", "dst").agg(F.expr("sum(cnt) AS cnt"))
-
-
-def _rename(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    return rows.join(moves.withColumnRenamed("old", column), column).drop(column).withColumnRenamed("new", column)
-
-
-def _regroup(block: pd.DataFrame, n_ends: int) -> pd.DataFrame:
-    """Move a block's nodes one at a time to the neighbouring group that raises modularity most."""
-    block = block.sort_values(["src", "dst"])
-    nodes, source = np.unique(block["src"], return_inverse=True)
-    degree = np.bincount(source, block["cnt"])
-    inner = (block["dst"].isin(nodes) & (block["src"] != block["dst"])).to_numpy()
-    source, target, weight = source[inner], np.searchsorted(nodes, block["dst"][inner]), block["cnt"].to_numpy()[inner]
-    bounds = np.searchsorted(source, np.arange(len(nodes) + 1))
-    group, group_degree = np.arange(len(nodes)), degree.copy()
-    moved = True
-    while moved:
-        moved = False
-        for node in np.argsort(-degree, kind="stable"):
-            own, links = group[node], slice(bounds[node], bounds[node + 1])
-            group_degree[own] -= degree[node]
-            options = np.append(own, group[target[links]])
-            tied = np.bincount(options, np.append(0, weight[links]))[options]
-            gain = tied - degree[node] * group_degree[options] / n_ends
-            if gain.max() > gain[0] + 1e-9 * degree[node]:
-                group[node], moved = options[gain.argmax()], True
-            group_degree[group[node]] += degree[node]
-    together = group[source] == group[target]
-    return pd.DataFrame({"old": nodes, "new": nodes[lowest_linked(len(nodes), source[together], target[together])]})
+        parts = lowest_linked(len(parts), parts, lowest)[parts]
+    return parts
+
+
+def _lowest_part_nearby(groups: np.ndarray, parts: np.ndarray, links: Links) -> tuple[np.ndarray]:
+    lowest, together = parts[links.nodes], groups[links.nodes[links.row]] == groups[links.other]
+    np.minimum.at(lowest, links.row[together], parts[links.other[together]])
+    return (lowest,)

@@ -15,7 +15,7 @@ from embergrid.grid import Grid
 from embergrid.lattice import Lattice
 from embergrid.operators import pruning
 from embergrid.operators.cube import all_cells, count_cells, label
-from embergrid.operators.joins import with_summary
+from embergrid.operators.joins import Lookup, with_summary
 from embergrid.operators.neighborhoods import block_sums, block_sums_within
 from embergrid.operators.ranking import best_first, top
 from embergrid.runtime import materialize, materialize_measured
@@ -59,7 +59,7 @@ def row_moments(rows: DataFrame, value: str) -> DataFrame:
 
 
 def standardize(
-    sums: DataFrame, summary: DataFrame, by: Sequence[str] = (), squared_weights: str = "nbr_cells"
+    sums: DataFrame, summary: DataFrame | Lookup, by: Sequence[str] = (), squared_weights: str = "nbr_cells"
 ) -> DataFrame:
     """Add the moments in `summary`, `numerator`, `denominator` and `z` to neighbourhood sums.
 

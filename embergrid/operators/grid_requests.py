@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from embergrid.functions.fields import is_finite
 from embergrid.functions.literals import double
-from embergrid.grid import AXIS_SLACK, MAX_AXIS_SIZE, bin_index
+from embergrid.grid import AXIS_SLACK, bin_index
 from embergrid.lattice import Axis, Lattice
 from embergrid.layers import DayOfMonth, Layers
 from embergrid.operators import pruning
 from embergrid.operators.gi_star import moments, standardize
-from embergrid.operators.joins import BOUNDS, join_boxes
+from embergrid.operators.joins import BOUNDS, Lookup, join_boxes
 from embergrid.operators.neighborhoods import block_sums
 from embergrid.operators.points import in_layers
 from embergrid.operators.ranking import best_first, top
-from embergrid.runtime import materialize_measured
+from embergrid.runtime import materialize_measured, task_count
+
+# The longest list that Spark by default cuts inside each task, before the shuffle.
+EARLY_CUT_LIMIT = 1000
 
 _AXES = ("lat", "lon")
 _REQUEST = ("spec_id", "top_k", "n_lat", "n_lon")
@@ -29,36 +32,53 @@ def check_requests(specs: DataFrame) -> DataFrame:
                  WHEN lat_max <= lat_min OR lon_max <= lon_min THEN 'an upper bound is not above its lower bound'
                  WHEN cell_size <= 0 THEN 'cell_size is not positive'
                  WHEN top_k <= 0 THEN 'top_k is not positive'
-                 WHEN greatest(lat_max - lat_min, lon_max - lon_min) > cell_size * {MAX_AXIS_SIZE}
-                     THEN 'cell_size is too small for 32-bit indices' END AS problem""",
+                 WHEN greatest(lat_max - lat_min, lon_max - lon_min) / cell_size >= {double(2**63)}
+                     THEN 'cell_size is too small for 64-bit indices' END AS problem""",
     )
 
 
 def hotspots_per_request(points: DataFrame, specs: DataFrame, layers: Layers = DayOfMonth()) -> DataFrame:
-    """The `top_k` best cells of each valid request, by `spec_id` and `rank`."""
+    """The `top_k` best cells of each valid request, by `spec_id` and `rank`. Rows and columns are BIGINT."""
     sizes = (
-        f"int(greatest(ceil(({axis}_max - {axis}_min) / cell_size - {double(AXIS_SLACK)}), 1)) AS n_{axis}"
+        f"greatest(ceil(({axis}_max - {axis}_min) / cell_size - {double(AXIS_SLACK)}), 1) AS n_{axis}"
         for axis in _AXES
     )
     valid = check_requests(specs).where("problem IS NULL")
     requests = valid.selectExpr("spec_id", "top_k", "cell_size", *BOUNDS, *sizes)
     lattice = Lattice((Axis("lat_idx", "n_lat"), Axis("lon_idx", "n_lon"), Axis("t_idx", layers.size, layers.wraps)))
 
-    indices = (f"{bin_index(axis, f'{axis}_min', 'cell_size', f'n_{axis}')} AS {axis}_idx" for axis in _AXES)
-    counts, (n_occupied, longest) = materialize_measured(
+    indices = (f"{bin_index(axis, f'{axis}_min', 'cell_size', f'n_{axis}', 'bigint')} AS {axis}_idx" for axis in _AXES)
+    counts, (n_occupied, n_requests, longest_short, longest) = materialize_measured(
         join_boxes(in_layers(points, layers).select(*_AXES, "t_idx"), requests)
         .selectExpr(*_REQUEST, *indices, "t_idx")
         .groupBy(*_REQUEST, *lattice.names)
         .agg(F.expr("count(1) AS cnt"))
         .unionByName(pruning.contenders(requests.selectExpr(*_REQUEST, "0L AS cnt"), lattice, "top_k")),
-        "struct(count(1), coalesce(max(top_k), 1))",
+        f"""struct(count(1), count_if(cnt = 0 AND greatest(lat_idx, lon_idx, t_idx) = 0),
+                   coalesce(max(if(top_k <= {EARLY_CUT_LIMIT}, top_k, 1)), 1), coalesce(max(top_k), 1))""",
     )
-    summary = moments(counts, lattice, _REQUEST)
-    if n_occupied > pruning.PRUNE_FROM_CELLS:
-        counts = pruning.near_the_top(counts, summary, lattice, longest, _REQUEST).union(counts.where("cnt = 0"))
-    ranked = standardize(block_sums(counts, lattice, _REQUEST), summary, _REQUEST)
 
-    # Cutting each row first keeps a request with a very fine grid and a long list out of a single task.
-    for group in ([*_REQUEST, "lat_idx"], _REQUEST):
-        ranked = top(ranked, best_first(lattice), longest, group).where("rank <= top_k")
-    return ranked.select("spec_id", "rank", *lattice.names, "cnt", "z")
+    def best_cells(some: DataFrame, k: int) -> DataFrame:
+        summary = moments(some, lattice, _REQUEST)
+        if n_occupied > pruning.PRUNE_FROM_CELLS:
+            some = pruning.near_the_top(some, summary, lattice, k, _REQUEST, "top_k").union(some.where("cnt = 0"))
+        ranked = standardize(_sums_by_slice(some, lattice), Lookup(summary, 128 * n_requests), _REQUEST)
+        if k > EARLY_CUT_LIMIT:
+            banded = ranked.selectExpr("*", f"pmod(xxhash64(lat_idx, lon_idx), {task_count(some.sparkSession)}) AS band")
+            ranked = top(banded, best_first(lattice), k, [*_REQUEST, "band"]).where("rank <= top_k")
+        ranked = top(ranked, best_first(lattice), k, _REQUEST).where("rank <= top_k")
+        return ranked.select("spec_id", "rank", *lattice.names, "cnt", "z")
+
+    # Long lists need a shuffle more to stay out of a single task, so they get a plan of their own.
+    short = best_cells(counts.where(f"top_k <= {longest_short}"), longest_short)
+    return short.union(best_cells(counts.where(f"top_k > {longest_short}"), longest)) if longest > longest_short else short
+
+
+def _sums_by_slice(counts: DataFrame, lattice: Lattice) -> DataFrame:
+    """`block_sums` with each request turned so that its longer side is the one that is spread over tasks."""
+    sides = Axis("lat_idx", "greatest(n_lat, n_lon)"), Axis("lon_idx", "least(n_lat, n_lon)")
+    turn = {
+        "lat_idx": F.expr("if(n_lon > n_lat, lon_idx, lat_idx)"),
+        "lon_idx": F.expr("if(n_lon > n_lat, lat_idx, lon_idx)"),
+    }
+    return block_sums(counts.withColumns(turn), Lattice((*sides, lattice.axes[-1])), _REQUEST).withColumns(turn)

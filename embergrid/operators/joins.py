@@ -15,8 +15,10 @@ BOUNDS = ("lat_min", "lat_max", "lon_min", "lon_max")
 _IN_BOX = "lat >= {} AND lat <= {} AND lon >= {} AND lon <= {}"
 
 
-def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def with_summary(rows: DataFrame, summary: "DataFrame | Lookup", by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of a summary that has at most one row per `by` group, or a single row for all."""
+    if isinstance(summary, Lookup):
+        return summary.join_to(rows, by, "left")
     if by:
         return rows.join(summary, list(by), "left")
     packed = rows.withColumn("summary", summary.selectExpr("struct(*)").scalar())

@@ -30,21 +30,27 @@ def contenders(groups: DataFrame, lattice: Lattice, k: int | str) -> DataFrame:
     return groups
 
 
-def near_the_top(counts: DataFrame, summary: DataFrame, lattice: Lattice, k: int, by: Sequence[str] = ()) -> DataFrame:
+def near_the_top(
+    counts: DataFrame, summary: DataFrame, lattice: Lattice, k: int, by: Sequence[str] = (), own_k: str | None = None
+) -> DataFrame:
     """Those of the materialized `counts` that may lie in the block of one of their group's `k` best cells.
 
     Cut into boxes of 3 cells a side, the cube yields some block sums for the price of one grouping. If the
     `k`-th of them is above the `mean` in `summary`, a block can only match its score with at least the same
     average, and so with a cell that is at least that *heavy*. Counts far from every heavy cell do not matter:
-    leaving them out lowers only scores that miss the list anyway.
+    leaving them out lowers only scores that miss the list anyway. `own_k` may name one of the `by` columns that
+    gives each group a smaller `k` of its own.
     """
     if any(axis.wraps and axis.size % 3 for axis in lattice.axes):
         return counts
-    boxes = [Axis(f"{axis.name}_box", f"int(({axis.size} + 2L) div 3)", axis.wraps) for axis in lattice.axes]
+    boxes = [
+        Axis(f"{axis.name}_box", axis.size // 3 if axis.wraps else f"(({axis.size} + 2L) div 3)", axis.wraps)
+        for axis in lattice.axes
+    ]
     box = [*by, *(axis.name for axis in boxes)]
-    boxed = counts.selectExpr("*", *(f"int({name} div 3) AS {name}_box" for name in lattice.names))
+    boxed = counts.selectExpr("*", *(f"{name} div 3 AS {name}_box" for name in lattice.names))
     fullest = top(boxed.groupBy(*box).agg(F.expr("sum(cnt) AS cnt")), [F.desc("cnt")], k, by)
-    bars = fullest.groupBy(*by).agg(F.expr(f"if(count(1) = {k}, min(cnt) / {3 ** len(boxes)}, 0) AS bar"))
+    bars = fullest.groupBy(*by).agg(F.expr(f"max(if(rank = {own_k or k}, cnt, 0)) / {3 ** len(boxes)} AS bar"))
     bars = materialize(with_summary(bars, summary, by).selectExpr(*by, "if(bar >= mean, bar, 0) AS heavy_from"))
 
     rated = with_summary(boxed, bars, by)

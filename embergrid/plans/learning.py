@@ -12,6 +12,8 @@ from embergrid.models.mixture import fit_mixture
 from embergrid.models.patterns import factorise
 from embergrid.operators.cube import SQUARE
 from embergrid.plans.study import CUBE, DAILY, FIRST_DAY, count_pickups, read_pickups
+from embergrid.runtime import scratch_folder
+from embergrid.sources.result_files import publish_table
 
 log = logging.getLogger(__name__)
 
@@ -20,10 +22,13 @@ FIRST_TEST_LAYER = (date(2015, 6, 1) - FIRST_DAY).days
 _PICKUP_DATE = f"{DAILY.layers.start('t_idx')} AS pickup_date"
 
 
-def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each square's pickups in June, forecast one day ahead. The model's and two baselines' errors are logged."""
+def demand_forecast(spark: SparkSession, data_dir: str, errors_folder: str | None = None) -> DataFrame:
+    """Each square's pickups in June, forecast one day ahead.
+
+    The mean squared errors of the model and of two baselines are shown, and stored as a table in `errors_folder`.
+    """
     forecasts = forecast_counts(count_pickups(spark, data_dir, DAILY), DAILY, FIRST_TEST_LAYER)
-    log.info("mean squared errors on the held-out month: %s", forecast_errors(forecasts).first())
+    _report(forecast_errors(forecasts), "mean squared errors", errors_folder)
     return forecasts.selectExpr(*SQUARE, _PICKUP_DATE, "cnt AS actual", "predicted")
 
 
@@ -53,3 +58,9 @@ def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand as the sum of four patterns, each a map paired with a rhythm over the week's hours."""
     grid = CUBE.with_layers(HourOfWeek())
     return factorise(count_pickups(spark, data_dir, grid), grid).replace("layer", "hour", "axis")
+
+
+def _report(errors: DataFrame, title: str, folder: str | None) -> None:
+    """Store one row of errors, by default in a scratch folder, and log it at a level that shows without any set-up."""
+    folder = folder or scratch_folder(errors.sparkSession, "errors")
+    log.warning("%s on the held-out month: %s (in %s)", title, publish_table(errors, folder).first().asDict(), folder)

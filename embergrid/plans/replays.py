@@ -20,8 +20,8 @@ REPLAY_BATCHES = 3
 
 def stream_file_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 50 as last published while the archive's files land batch by batch."""
-    folder = archive_files(spark, data_dir)
-    feed = stream_lines(spark, folder, batch_size(spark, f"{folder}/part-*", REPLAY_BATCHES))
+    folder = archive_files(spark, data_dir, named=True)
+    feed = stream_lines(spark, folder, batch_size(spark, f"{folder}/*/part-*", REPLAY_BATCHES))
     return LiveHotspots(spark, scratch_folder(spark, "live-hotspots")).catch_up(feed)
 
 

@@ -25,8 +25,8 @@ def _moments(table: str, value: str = "cnt") -> str:
 
 HOTSPOTS_CUSTOM_GRID = f"""
 WITH specs AS MATERIALIZED (
-  SELECT *, spec_id AS g, greatest(1, ceil((lat_max - lat_min) / cell_size - 1e-9))::INT AS n_lat,
-         greatest(1, ceil((lon_max - lon_min) / cell_size - 1e-9))::INT AS n_lon
+  SELECT *, spec_id AS g, greatest(1, ceil((lat_max - lat_min) / cell_size - 1e-9))::BIGINT AS n_lat,
+         greatest(1, ceil((lon_max - lon_min) / cell_size - 1e-9))::BIGINT AS n_lon
   FROM grid_specs WHERE isfinite(lat_min + lat_max + lon_min + lon_max + cell_size)
                     AND lat_max > lat_min AND lon_max > lon_min AND cell_size > 0 AND top_k > 0),
 counts AS (
@@ -35,8 +35,9 @@ counts AS (
          {DAY_OF_MONTH} AS t_idx, count(*) AS cnt
   FROM trips JOIN specs ON pickup_lat BETWEEN lat_min AND lat_max AND pickup_lon BETWEEN lon_min AND lon_max
   GROUP BY ALL),
-{dense(groups="SELECT g, n_lat, n_lon FROM specs")}, {scored()}
-{ranked(f"spec_id, rank, {CELL}, cnt, z", "top_k", "scored JOIN specs USING (g)")}"""
+{dense(groups="SELECT g, n_lat, n_lon FROM specs")}, {scored()},
+best AS ({ranked(f"spec_id, rank, {CELL}, cnt, z", "top_k", "scored JOIN specs USING (g)")})
+SELECT * REPLACE (lat_idx::BIGINT AS lat_idx, lon_idx::BIGINT AS lon_idx) FROM best"""
 
 HOTSPOTS_CLEANED = f"""
 WITH versions AS (

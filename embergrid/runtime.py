@@ -19,14 +19,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
 
-    Only a single-machine session that names none falls back to a temporary folder.
+    Only a single-machine session that names none falls back to a temporary folder, which goes with the application.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="embergrid-")
+        folder = Storage(spark).make_temporary(f"{tempfile.gettempdir()}/embergrid-{uuid.uuid4().hex}")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -1,8 +1,8 @@
 """Parquet tables that grow by numbered batches and take each batch exactly once.
 
 Every attempt at a batch goes to a new folder, which counts only once Spark has put its `_SUCCESS` marker in
-it. A stop at any moment therefore loses nothing, a replay adds nothing, and no file is ever overwritten.
-A table has one writer at a time.
+it. A stop at any moment therefore loses nothing, a replay adds nothing, and no data is ever overwritten.
+A note names the few folders in use, so that the table's history need not be listed. It has one writer at a time.
 """
 
 import uuid
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from embergrid.runtime import materialize
 from embergrid.sources.filesystem import Storage
 
 MAX_LISTED_DATES = 1000
@@ -23,7 +22,7 @@ MAX_LISTED_DATES = 1000
 class _Folder(NamedTuple):
     batch: int
     level: int
-    path: str
+    name: str
 
 
 class AppendTable:
@@ -49,57 +48,81 @@ class AppendTable:
 
     def batches(self) -> list[int]:
         """The numbers of the batches applied so far, ascending."""
-        return [folder.batch for folder in self._folders()]
+        return [folder.batch for folder in self._finished("batch_*")]
+
+    def has(self, batch: int) -> bool:
+        """Whether a batch has been applied."""
+        return bool(self._folders_of(batch))
 
     def write(self, batch: int, rows: DataFrame) -> bool:
         """Apply a batch unless it is applied already, and tell whether it was new.
 
         Batch numbers must rise. Columns that `rows` lacks read as NULL.
         """
-        folders = self._folders()
-        if any(folder.batch == batch for folder in folders):
-            return False
-        if folders and batch < folders[-1].batch:
-            raise ValueError(f"batch {batch} comes after batch {folders[-1].batch} in {self.path}")
-        rows = rows.selectExpr(*(name for name in rows.columns if name in self.columns), f"{batch}L AS batch_no")
-        level, absorbed = self._due_for_folding(_live(folders))
-        if absorbed:
-            # Range partitioning reads its input twice, and a stream's batch should be evaluated only once.
-            rows = self._scan(absorbed).unionByName(materialize(rows, as_table=True), allowMissingColumns=True)
-            rows = self._current(rows).repartitionByRange(*self.order)
-        writer = rows.sortWithinPartitions(*self.order).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/batch_{batch}_{level}_{uuid.uuid4().hex}")
+        live = self._live()
+        if live and batch <= live[-1].batch:
+            if self.has(batch):
+                return False
+            raise ValueError(f"batch {batch} comes after batch {live[-1].batch} in {self.path}")
+        rows = new = rows.selectExpr(*(name for name in rows.columns if name in self.columns), f"{batch}L AS batch_no")
+        level, absorbed = self._due_for_folding(live)
+        name = f"batch_{batch}_{level}_{uuid.uuid4().hex}"
+        self._storage.write_note(f"{self.path}/_in_use", " ".join([*(folder.name for folder in live), name]))
+        try:
+            if absorbed:
+                # Range partitioning reads its input twice, and a stream's batch should be evaluated only once.
+                rows = self._scan(absorbed).unionByName(new.persist(), allowMissingColumns=True)
+                rows = self._current(rows).repartitionByRange(*self.order)
+            writer = rows.sortWithinPartitions(*self.order).write
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")
+        finally:
+            if absorbed:
+                new.unpersist()
         return True
 
     def read(self, select_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table as it stands. `select_keys` may narrow the stored rows by key before any are merged."""
-        return self._current(select_keys(self._scan(_live(self._folders())))).select(*self.columns)
+        return self._current(select_keys(self.stored_rows())).select(*self.columns)
+
+    def stored_rows(self) -> DataFrame:
+        """The rows in use, unmerged, each with the `batch_no` that wrote it."""
+        return self._scan(self._live())
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        folders = [folder for folder in self._folders() if folder.batch == batch]
-        return self._scan(folders).where(f"batch_no = {batch}").drop("batch_no")
+        return self._scan(self._folders_of(batch)).where(f"batch_no = {batch}").drop("batch_no")
 
     def unused_folders(self) -> list[str]:
         """Abandoned attempts and folders since folded into others, for a retention policy to act on."""
-        live = {folder.path for folder in _live(self._folders())}
-        return [path for path in self._storage.glob(f"{self.path}/batch_*") if path not in live]
+        live = {folder.name for folder in self._live()}
+        return [path for path in self._storage.glob(f"{self.path}/batch_*") if path.rpartition("/")[2] not in live]
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
+        return self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{folder.name}" for folder in folders))
 
-    def _folders(self) -> list[_Folder]:
+    def _finished(self, patterns: str) -> list[_Folder]:
         finished = {}
-        for marker in self._storage.glob(f"{self.path}/batch_*/_SUCCESS"):
-            path = marker.rpartition("/")[0]
-            _, batch, level, _ = path.rpartition("/")[2].split("_")
-            finished.setdefault(batch, _Folder(int(batch), int(level), path))
+        for pattern in patterns.split():
+            for marker in self._storage.glob(f"{self.path}/{pattern}/_SUCCESS"):
+                name = marker.split("/")[-2]
+                _, batch, level, _ = name.split("_")
+                finished.setdefault(batch, _Folder(int(batch), int(level), name))
         return sorted(finished.values())
 
+    def _live(self) -> list[_Folder]:
+        """A folder holds the rows of all earlier folders of a lower level, and so replaces them."""
+        live: list[_Folder] = []
+        for folder in self._finished(self._storage.read_note(f"{self.path}/_in_use") or "batch_*"):
+            live = [earlier for earlier in live if earlier.level >= folder.level] + [folder]
+        return live
+
+    def _folders_of(self, batch: int) -> list[_Folder]:
+        since = [folder for folder in self._live() if folder.batch >= batch]
+        return since[:1] if not since or since[0].batch == batch else self._finished(f"batch_{batch}_*")
+
     def _due_for_folding(self, live: list[_Folder]) -> tuple[int, list[_Folder]]:
         """The level of the next folder, and the folders that it takes in."""
         level = 0
@@ -108,14 +131,6 @@ class AppendTable:
         return level, [folder for folder in live if folder.level < level]
 
 
-def _live(folders: list[_Folder]) -> list[_Folder]:
-    """A folder holds the rows of all earlier folders of a lower level, and so replaces them."""
-    live: list[_Folder] = []
-    for folder in folders:
-        live = [earlier for earlier in live if earlier.level >= folder.level] + [folder]
-    return live
-
-
 class UpsertTable(AppendTable):
     """A table keyed by its `order` columns, in which a batch's rows replace earlier rows of the same key."""
 

@@ -2,8 +2,9 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -33,6 +34,24 @@ class Storage:
         system, path = self._open(pattern)
         return len(system.globStatus(path) or ())
 
+    def write_note(self, file: str, text: str) -> None:
+        """Put one line in a small file, in place of what it held."""
+        system, path = self._open(file)
+        with closing(system.create(path, True)) as stream:
+            stream.write(f"{text}\n".encode())
+
+    def read_note(self, file: str) -> str | None:
+        """The line that `write_note` left, or None if it is missing or was not written to its end."""
+        system, path = self._open(file)
+        if not system.exists(path):
+            return None
+        try:
+            with closing(system.open(path)) as stream:
+                text = bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError:
+            return None
+        return text[:-1] if text.endswith("\n") else None
+
     def make_temporary(self, folder: str) -> str:
         """Make a folder that does not exist yet, to be removed when the application ends."""
         system, path = self._make_new(folder)

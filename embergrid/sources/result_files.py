@@ -1,10 +1,10 @@
-"""Results for other tools: short ranked lists as single headerless CSV files, and shapes as GeoJSON.
+"""Results for other tools: short ranked lists as single headerless CSV files, tables, and shapes as GeoJSON.
 
 A list is written into a hidden staging folder and then renamed into place, so a failed run leaves the previous
 result as it was.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from embergrid.runtime import task_count
 from embergrid.sources.filesystem import Storage
@@ -31,6 +31,24 @@ def publish_rankings(rankings: DataFrame, name: str, columns: list[str], folder:
             storage.publish(part, f"{folder}/{value}.csv")
 
 
+def publish_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Store `rows` as the new version of the table in `folder`, in place of the last, and return it as stored.
+
+    Each version has a numbered subfolder and counts once it is complete. Earlier ones are left to a retention policy.
+    """
+    versions = Storage(rows.sparkSession).glob(f"{folder}/version-*")
+    path = f"{folder}/version-{int(versions[-1].rpartition('-')[2]) + 1 if versions else 1:09}"
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest complete version of a table written by `publish_table`."""
+    if not (markers := Storage(spark).glob(f"{folder}/version-*/_SUCCESS")):
+        raise FileNotFoundError(f"no table has been published in {folder}")
+    return spark.read.parquet(markers[-1].rpartition("/")[0])
+
+
 def write_features(shapes: DataFrame, geometry: str, folder: str) -> None:
     """Write one GeoJSON feature per line; `geometry` holds GeoJSON text and the other columns are properties."""
     properties = f"to_json(struct(* EXCEPT ({geometry})))"

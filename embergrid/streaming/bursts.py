@@ -13,7 +13,6 @@ from embergrid.functions.clock import date_of, slot_of
 from embergrid.grid import Grid
 from embergrid.operators.cube import SQUARE
 from embergrid.operators.points import locate, pickups
-from embergrid.runtime import materialize
 from embergrid.sources.batch_tables import UpsertTable, dates_filter
 from embergrid.streaming.job import StreamJob
 
@@ -53,12 +52,17 @@ class PickupBursts(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         # Pickups in one slot are less than a gap apart, so they belong to the same run whatever else comes.
-        arrived = materialize(rows.groupBy(*_KEY, "slot").agg(*map(F.expr, _COMBINED)).drop("slot"))
+        arrived = rows.groupBy(*_KEY, "slot").agg(*map(F.expr, _COMBINED)).drop("slot").persist()
+        try:
+            self.runs.write(batch, self._merged_days(arrived))
+        finally:
+            arrived.unpersist()
+
+    def _merged_days(self, arrived: DataFrame) -> DataFrame:
         its_dates = dates_filter(arrived, "day")
         stored = self.runs.read(lambda runs: runs.where(its_dates).join(arrived, _KEY, "left_semi"))
         merged = merge_spans(stored.selectExpr(*_KEY, "inline(spans)").unionByName(arrived), _KEY, self.gap_minutes)
-        days = merged.groupBy(*_KEY).agg(F.expr("collect_list(struct(first_ts, last_ts, cnt)) AS spans"))
-        self.runs.write(batch, days)
+        return merged.groupBy(*_KEY).agg(F.expr("collect_list(struct(first_ts, last_ts, cnt)) AS spans"))
 
     def result(self) -> DataFrame:
         spans = self.runs.read().selectExpr(*SQUARE, "inline(spans)")

@@ -1,8 +1,7 @@
 """What every streaming job shares: a folder of its own, exactly-once storing and restarts."""
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -40,12 +39,14 @@ class StreamJob(ABC):
         """The result over everything stored so far."""
 
     def start(self, feed: DataFrame, **trigger: object) -> StreamingQuery:
-        """Follow `feed` in the background; `trigger` is passed on to `DataStreamWriter.trigger`."""
-        writer = self.prepare(feed).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+        """Follow `feed` in the background; `trigger` is passed on to `DataStreamWriter.trigger`.
+
+        The query runs in a session of its own, so keep the returned handle: `spark.streams` does not list it.
+        """
+        writer = _in_own_session(self.prepare(feed)).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _stream_settings(self.spark):
-            return writer.start(checkpointLocation=f"{self.folder}/progress")
+        return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Work off all that has arrived, then stop and return the result."""
@@ -59,9 +60,8 @@ def write_batch(table: AppendTable, batch: int, rows: DataFrame) -> None:
         rows.write.format("noop").mode("append").save()
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply settings just long enough for a starting query to copy them. The session's own choice of store wins.
+def _in_own_session(stream: DataFrame) -> DataFrame:
+    """Move a stream to a copy of its session, whose settings no other query sees. The user's choice of store wins.
 
     Adaptive execution does not resize a stateful shuffle, so its partitions are matched to the cluster here.
     """
@@ -70,16 +70,13 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": True,
         f"{_STATE}.rocksdb.trackTotalNumberOfRows": False,
     }
-    settings = {key: value for key, value in store.items() if spark.conf.get(key, None) is None}
-    settings["spark.sql.shuffle.partitions"] = task_count(spark)
-    before = {key: spark.conf.get(key, None) for key in settings}
+    shared, own, view = stream.sparkSession, stream.sparkSession.newSession(), f"stream_{uuid.uuid4().hex}"
+    inherited = own.conf.getAll
+    for key, value in (store | shared.conf.getAll | {"spark.sql.shuffle.partitions": task_count(shared)}).items():
+        if inherited.get(key) != value:
+            own.conf.set(key, value)
+    stream.createGlobalTempView(view)
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
+        return own.readStream.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        shared.catalog.dropGlobalTempView(view)

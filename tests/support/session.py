@@ -16,5 +16,6 @@ SETTINGS = {
 }
 
 
-def local_session():
-    return SparkSession.builder.master("local[3]").config(map=SETTINGS).getOrCreate()
+def local_session(folder):
+    shared = {"spark.checkpoint.dir": f"{folder}/checkpoints", "spark.sql.warehouse.dir": f"{folder}/warehouse"}
+    return SparkSession.builder.master("local[3]").config(map=SETTINGS | shared).getOrCreate()

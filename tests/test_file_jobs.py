@@ -8,8 +8,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from embergrid.cli import main
+from embergrid.jobs import file_counts
 from embergrid.jobs.hotspot_files import backfill_months, write_hotspots
 from embergrid.jobs.ingest import PickupIngest
+from embergrid.sources.batch_tables import AppendTable
 from embergrid.sources.filesystem import Storage
 from embergrid.sources.trip_files import parse_lines, read_lines, valid_points
 from tests.support.compare import assert_same_rows, rows_of
@@ -31,7 +33,7 @@ def deliver(tmp_path):
 
 
 def visible(folder):
-    return sorted(path.name for path in folder.iterdir() if not path.name.endswith(".crc"))
+    return sorted(path.name for path in folder.iterdir() if not path.name.endswith((".crc", "_counts")))
 
 
 def test_every_line_gets_its_fault(spark, deliver):
@@ -92,6 +94,29 @@ def test_backfill_keeps_finished_months_and_redoes_only_those_named(spark, deliv
     assert best_days() == ["18", "8", "18"] and visible(output) == [f"{month}.csv" for month in months]
 
 
+def test_backfill_does_not_parse_a_counted_file_again(spark, deliver, monkeypatch, tmp_path):
+    monkeypatch.setattr(file_counts, "BYTES_PER_BATCH", 1)
+    output, names = tmp_path / "months", ["a [1]+%20.csv", "b.csv", "c.csv"]
+    for month, name in enumerate(names, start=1):
+        folder = deliver(name, line(f"2015-0{month}-10"))
+    with stopped_after(AppendTable, "write", 2):
+        backfill_months(spark, folder, str(output))
+
+    # Swap the content of every file but keep its size and time: only a file that is parsed again can show it.
+    for month, name in enumerate(names, start=1):
+        before = os.stat(f"{folder}/{name}")
+        deliver(name, line(f"2015-0{month}-20"))
+        os.utime(f"{folder}/{name}", ns=(before.st_atime_ns, before.st_mtime_ns))
+    backfill_months(spark, folder, str(output))
+    assert [(output / name).read_text().split(",")[2] for name in visible(output)] == ["8", "8", "18"]
+
+
+def test_a_step_width_without_a_period_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["hotspots", "in", "out", "--step-days", "7"])
+    assert "--step-days needs --period" in capsys.readouterr().err
+
+
 def test_ingest_stores_each_file_once_across_stops_and_reruns(spark, deliver, tmp_path):
     store = PickupIngest(spark, str(tmp_path / "store"))
     folder = deliver("a.csv", line(), line(), "header")

@@ -148,6 +148,16 @@ def test_pruning_treats_each_request_on_its_own(spark, monkeypatch):
     assert_same_rows(hotspots_per_request(*inputs), unpruned, tolerance=0)
 
 
+@pytest.mark.parametrize("prune_from", [0, pruning.PRUNE_FROM_CELLS])
+def test_a_request_with_more_cells_than_64_bits_can_count(spark, monkeypatch, prune_from):
+    monkeypatch.setattr(pruning, "PRUNE_FROM_CELLS", prune_from)
+    specs = frame(spark, "grid_specs", [(1, 0.0, 1.0, 0.0, 4.0, 2.0**-60, 2)])
+    found = hotspots_per_request(points_frame(spark, [trip("2015-01-01", (1.0, 4.0))]), specs)
+    last_row, last_column, n_cells = 2**60 - 1, 2**62 - 1, 2**122 * 31
+    corner, edge = (math.sqrt(n_cells / block_size) for block_size in (8, 12))
+    assert_same_rows(found, [(1, 1, last_row, last_column, 0, 1, corner), (1, 2, last_row - 1, last_column, 0, 0, edge)])
+
+
 def test_each_invalid_request_gets_its_reason(spark):
     problems = {
         (0, 1, 0, 1, 0.5, 1): None,
@@ -156,7 +166,8 @@ def test_each_invalid_request_gets_its_reason(spark):
         (1, 1, 0, 1, 0.5, 1): "an upper bound is not above its lower bound",
         (0, 1, 0, 1, 0, 1): "cell_size is not positive",
         (0, 1, 0, 1, 0.5, -3): "top_k is not positive",
-        (0, 1, 0, 1, 1e-12, 1): "cell_size is too small for 32-bit indices",
+        (0, 1, 0, 1, 1e-12, 1): None,
+        (0, 1, 0, 1, 2.0**-63, 1): "cell_size is too small for 64-bit indices",
     }
     specs = frame(spark, "grid_specs", [(n, *spec) for n, spec in enumerate(problems)])
     assert_same_rows(check_requests(specs).select("spec_id", "problem"), enumerate(problems.values()))

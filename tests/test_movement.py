@@ -1,9 +1,9 @@
-"""Centrality and communities against dense matrices, in one block and in many."""
+"""Centrality and communities against dense matrices, and under different partitionings."""
 
 import numpy as np
 import pytest
 
-from embergrid.operators import flows
+from embergrid.operators import flows, graphs
 from embergrid.plans import movement
 from embergrid.runtime import small_table
 from tests.support import brute_force
@@ -20,12 +20,10 @@ def test_centrality(spark, data_dir):
     assert_same_rows(movement.flow_centrality(spark, data_dir), expected, tolerance=1e-12)
 
 
-def test_centrality_in_several_blocks_with_dead_ends_and_loops(spark, monkeypatch):
-    monkeypatch.setattr(flows, "LINKS_PER_BLOCK", 40)
+def test_centrality_with_dead_ends_and_loops(spark):
     matrix = np.random.default_rng(7).poisson(0.3, (20, 20))
     matrix[3], matrix[:, 4], matrix[5] = 0, 0, np.eye(20)[5]
-    scores = flows.centrality(links_frame(spark, matrix), damping=0.3, tolerance=1e-6)
-    assert_same_rows(scores, brute_force.stationary(matrix, 0.3), tolerance=1e-6)
+    assert_same_rows(flows.centrality(links_frame(spark, matrix)), brute_force.stationary(matrix), tolerance=1e-12)
 
 
 def test_communities_are_connected_and_beat_plain_tiles(spark, data_dir):
@@ -44,8 +42,16 @@ def test_communities_are_connected_and_beat_plain_tiles(spark, data_dir):
         assert reached >= brute_force.modularity(matrix, tiles) + 0.02
 
 
-def test_planted_communities_are_found_across_blocks(spark, monkeypatch):
-    monkeypatch.setattr(flows, "LINKS_PER_BLOCK", 70)
+@pytest.mark.parametrize("analysis", [flows.centrality, flows.communities])
+def test_the_partitioning_does_not_change_a_digit(spark, monkeypatch, analysis):
+    links, results = links_frame(spark, np.random.default_rng(8).poisson(0.2, (24, 24))), []
+    for n_tasks in (1, 3):
+        monkeypatch.setattr(graphs, "task_count", lambda _, n_tasks=n_tasks: n_tasks)
+        results.append(rows_of(analysis(links)))
+    assert_same_rows(*results, tolerance=0)
+
+
+def test_planted_communities_are_found(spark):
     matrix = np.kron(np.eye(4, dtype=int), np.full((7, 7), 5))
     matrix[[0, 7, 14, 21], [8, 15, 22, 1]] = 1
     groups = flows.communities(links_frame(spark, matrix)).select("node", "community")

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
-from embergrid.plans import cube, inference, timeline, variants
+from embergrid.lattice import Axis, Lattice
+from embergrid.operators import grid_requests
+from embergrid.plans import cube, inference, timeline, upkeep, variants
+from tests.support.frames import points_frame
+from tests.support.tables import centre, frame, trip
 
 SINGLE_PASS_PLANS = [
     cube.hotspot_report,
@@ -40,6 +44,26 @@ def test_trips_are_scanned_once_and_counted_before_any_shuffle(spark, data_root,
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", text)
 
 
+def test_a_long_list_leaves_the_early_cut_of_other_requests_in_place(spark, capsys):
+    specs = frame(spark, "grid_specs", [(k, 40.5, 40.9, -74.25, -73.7, 0.01, k) for k in (50, 1500)])
+    found = grid_requests.hotspots_per_request(points_frame(spark, [trip("2015-01-05", centre(1, 1))]), specs)
+    assert re.search(r"WindowGroupLimit .*, 50, Partial", executed_plan(found, capsys))
+    assert dict(found.groupBy("spec_id").count().collect()) == {50: 50, 1500: 1500}
+
+
+def test_a_request_that_is_one_row_high_is_spread_over_tasks(spark):
+    constants = {"spec_id": 1, "top_k": 5, "n_lat": 1, "n_lon": 100, "lat_idx": 0, "t_idx": 0, "cnt": 1}
+    counts = spark.range(100).selectExpr("id AS lon_idx", *(f"{value}L AS {name}" for name, value in constants.items()))
+    lattice = Lattice((Axis("lat_idx", "n_lat"), Axis("lon_idx", "n_lon"), Axis("t_idx", 31)))
+    assert grid_requests._sums_by_slice(counts, lattice).selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+def test_reading_the_ledger_aggregates_only_amended_trips(spark, data_root, capsys):
+    text = executed_plan(upkeep.trips_apply_amendments(spark, str(data_root / "sf0.001")), capsys)
+    (merged,) = re.findall(r"partial_max_by.*?FileScan[^\n]*", text, re.DOTALL)
+    assert "IsNotNull(amendment_id)" in merged and "LeftAnti" in text
+
+
 def test_the_top_list_needs_no_full_sort(spark, data_root, capsys):
     text = executed_plan(cube.hotspot_report(spark, str(data_root / "sf0.001")), capsys)
     assert "TakeOrderedAndProject(limit=50" in text and "rangepartitioning" not in text

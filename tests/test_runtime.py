@@ -29,7 +29,8 @@ def test_a_cluster_must_name_a_folder(master):
         shared_folder(session(master))
 
 
-def test_a_single_machine_gets_a_temporary_folder(monkeypatch, tmp_path):
+def test_a_single_machine_gets_a_temporary_folder(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("embergrid.runtime.Storage", lambda _: Storage(spark))
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     assert Path(shared_folder(session("local[4]"))).parent == tmp_path
 

@@ -1,12 +1,14 @@
 """Each streaming job, fed in a random order and stopped after storing a batch, ends with the exact result."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from embergrid.plans import replays_sql
 from embergrid.sources.batch_tables import AppendTable
+from embergrid.sources.filesystem import Storage
 from embergrid.sources.tables import read_table
 from embergrid.sources.trip_files import stream_lines
 from embergrid.sources.uploads import stream_uploads
@@ -19,7 +21,7 @@ from embergrid.streaming.hourly import HourlyCounts, SurgeAlerts
 from embergrid.streaming.zone_demand import ZoneDemand
 from tests.support.compare import assert_same_rows, query, rows_of
 from tests.support.faults import stopped_after
-from tests.support.tables import AWKWARD_LINES, arrow_table, awkward_trips, centre, trip, write_tables, zone
+from tests.support.tables import AWKWARD_LINES, arrow_table, awkward_trips, centre, frame, trip, write_tables, zone
 
 JOBS = {
     HourlyCounts: replays_sql.STREAM_HOURLY_COUNTS,
@@ -66,6 +68,16 @@ def test_resume_after_a_stop_and_fold_the_tables(spark, deliveries, tmp_path, ki
     assert spark.conf.getAll == settings
 
 
+def test_batches_leave_no_scratch_data_and_list_no_history(spark, monkeypatch, tmp_path):
+    job, shared, patterns = PickupBursts(spark, str(tmp_path)), Path(spark.conf.get("spark.checkpoint.dir")), []
+    job.runs.fold_every, glob, before = 2, Storage.glob, set(shared.glob("*/*"))
+    for batch in range(5):
+        job.store(job.prepare(frame(spark, "trips", [trip(f"2015-01-05 08:0{batch}", centre(1, 1))])), batch)
+        monkeypatch.setattr(Storage, "glob", lambda self, pattern: patterns.append(pattern) or glob(self, pattern))
+    assert [row.cnt for row in job.result().collect()] == [5]
+    assert set(shared.glob("*/*")) == before and not any("*" in pattern for pattern in patterns)
+
+
 def test_late_trips_withdraw_an_alert_and_free_the_one_it_silenced(spark, tmp_path):
     job, feed = SurgeAlerts(spark, str(tmp_path / "job")), tmp_path / "feed"
     feed.mkdir()
