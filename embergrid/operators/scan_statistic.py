@@ -48,15 +48,20 @@ def strongest_outbreaks(counts: DataFrame, grid: Grid, max_radius: int = 2, max_
     return top(finalists, [F.desc("llr"), "radius", "n_layers", *SQUARE], 1, ["first_t"]).drop("rank")
 
 
+def log_likelihood_ratio(observed: np.ndarray, expected: np.ndarray, total: float) -> np.ndarray:
+    """How much likelier the `observed` counts are under rates of their own than under the `expected` ones."""
+    rest = np.log1p((expected - observed) / (total - expected))
+    return observed * np.log(observed / expected) + (total - observed) * rest
+
+
 def _best_per_start(series: np.ndarray, layer_totals: np.ndarray, n_layers: int) -> tuple[np.ndarray, ...]:
     """The starts at which some row has an excess, that row, and its observed and expected count and ratio."""
     total = layer_totals.sum()
     observed = _sliding_sums(series, n_layers)
     margins = np.outer(series.sum(axis=1), _sliding_sums(layer_totals, n_layers))
     expected, excess = margins / total, observed * total > margins
-    c, e = observed[excess], expected[excess]
     llr = np.full(observed.shape, -np.inf)
-    llr[excess] = c * np.log(c / e) + (total - c) * np.log1p((e - c) / (total - e))
+    llr[excess] = log_likelihood_ratio(observed[excess], expected[excess], total)
     starts = np.flatnonzero(excess.any(axis=0))
     best = llr.argmax(axis=0)[starts]
     return starts, best, observed[best, starts], expected[best, starts], llr[best, starts]

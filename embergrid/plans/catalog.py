@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = "files cube variants inference timeline shapes places movement estimates learning upkeep replays".split()
+TOPICS = """
+    files cube variants inference timeline shapes places movement journeys estimates learning upkeep replays
+""".split()
 
 
 def all_plans() -> dict[str, Plan]:

@@ -8,9 +8,14 @@ from embergrid.operators.gi_star import score_all
 from embergrid.operators.peaks import find_peaks, peel_hotspots
 from embergrid.operators.robustness import alignment_sensitivity, critical_distances, hit_rates
 from embergrid.operators.scan_statistic import strongest_outbreaks
+from embergrid.operators.scan_trials import significant_outbreaks
 from embergrid.operators.significance import control_false_discoveries, permutation_test
 from embergrid.plans.study import CELL, CUBE, DAILY, MAP, WEEKLY, count_pickups, map_of, read_pickups
 
+ALARM_LEVEL = 0.05
+_DAYS = f"{DAILY.layers.start('first_t')} AS first_day", "n_layers AS n_days"
+_OUTBREAK = [*_DAYS, *SQUARE, "radius", "observed", "expected", "llr"]
+
 
 def hotspot_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell's confidence class, corrected for testing all cells at once."""
@@ -45,9 +50,13 @@ def global_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def space_time_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each first day, the local outbreak least explained by its place's and its dates' usual levels."""
-    outbreaks = strongest_outbreaks(count_pickups(spark, data_dir, DAILY), DAILY)
-    first_day = f"{DAILY.layers.start('first_t')} AS first_day"
-    return outbreaks.selectExpr(first_day, "n_layers AS n_days", *SQUARE, "radius", "observed", "expected", "llr")
+    return strongest_outbreaks(count_pickups(spark, data_dir, DAILY), DAILY).selectExpr(*_OUTBREAK)
+
+
+def space_time_scan_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outbreak's p-value from 999 permutations of the dates, so that only real ones raise an alarm."""
+    outbreaks = significant_outbreaks(count_pickups(spark, data_dir, DAILY), DAILY)
+    return outbreaks.selectExpr(*_OUTBREAK, "p_value", f"p_value <= {ALARM_LEVEL}D AS is_alarm")
 
 
 def hotspot_grid_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,26 @@
 """Models of demand: forecasts tested on a held-out month, and compact descriptions of the whole."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from embergrid.layers import HourOfDay, HourOfWeek
 from embergrid.models.centres import group_by_rhythm, waiting_points
+from embergrid.models.durations import DurationModel, duration_errors
 from embergrid.models.forecasts import forecast_counts, forecast_errors, predict_hot
 from embergrid.models.mixture import fit_mixture
 from embergrid.models.patterns import factorise
 from embergrid.operators.cube import SQUARE
-from embergrid.plans.study import CUBE, DAILY, FIRST_DAY, count_pickups, read_pickups
-from embergrid.runtime import scratch_folder
+from embergrid.plans.study import CUBE, DAILY, FIRST_DAY, LAST_DAY, count_pickups, read_pickups, read_timed_rides
+from embergrid.runtime import materialize, scratch_folder
 from embergrid.sources.result_files import publish_table
 
 log = logging.getLogger(__name__)
 
 # June is held out from learning.
-FIRST_TEST_LAYER = (date(2015, 6, 1) - FIRST_DAY).days
+FIRST_TEST_DAY = date(2015, 6, 1)
+FIRST_TEST_LAYER = (FIRST_TEST_DAY - FIRST_DAY).days
 _PICKUP_DATE = f"{DAILY.layers.start('t_idx')} AS pickup_date"
 
 
@@ -38,6 +40,22 @@ def hotspot_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return chances.selectExpr(*SQUARE, _PICKUP_DATE, "is_hot", "probability")
 
 
+def trip_duration_model(spark: SparkSession, data_dir: str, errors_folder: str | None = None) -> DataFrame:
+    """How long each ride of June took, and how long the rides of the months before say that it should.
+
+    The mean absolute errors of the model and of a straight line are shown, and stored as a table in `errors_folder`.
+    """
+
+    def rides(first: date, end: date) -> DataFrame:
+        period = f"pickup_ts >= TIMESTAMP_NTZ '{first}' AND pickup_ts < TIMESTAMP_NTZ '{end}'"
+        return read_timed_rides(spark, data_dir, period)
+
+    model = DurationModel.fit(rides(FIRST_DAY, FIRST_TEST_DAY), CUBE.envelope)
+    predictions = materialize(model.predict(rides(FIRST_TEST_DAY, LAST_DAY + timedelta(1))), as_table=True)
+    _report(duration_errors(predictions), "mean absolute errors", errors_folder)
+    return predictions.drop("baseline_seconds")
+
+
 def pickup_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """50 waiting points for cabs, close to where pickups happen."""
     return waiting_points(read_pickups(spark, data_dir)).withColumnRenamed("cnt", "pickups")

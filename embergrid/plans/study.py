@@ -8,6 +8,7 @@ from embergrid.grid import Grid
 from embergrid.layers import DateSteps
 from embergrid.operators.cube import count_cells
 from embergrid.operators.points import pickups
+from embergrid.operators.rides import rides_within, timed_rides
 from embergrid.runtime import scratch_folder
 from embergrid.sources.tables import read_table
 from embergrid.sources.trip_files import unpack_archive
@@ -34,6 +35,16 @@ def read_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return pickups(read_table(spark, data_dir, "trips"))
 
 
+def read_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed trips that start and end in the study area, each once."""
+    return rides_within(read_table(spark, data_dir, "trips"), MAP.envelope)
+
+
+def read_timed_rides(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
+    """The rides of plausible duration that meet a SQL `condition`, which is applied before copies are dropped."""
+    return timed_rides(read_table(spark, data_dir, "trips").where(condition), MAP.envelope)
+
+
 def count_pickups(spark: SparkSession, data_dir: str, grid: Grid = CUBE) -> DataFrame:
     """Pickups per occupied cell, repeated uploads included."""
     return count_cells(read_pickups(spark, data_dir), grid)
