@@ -7,6 +7,7 @@ import pytest
 from embergrid.lattice import Axis, Lattice
 from embergrid.operators import grid_requests
 from embergrid.plans import cube, inference, timeline, upkeep, variants
+from embergrid.runtime import materialize
 from tests.support.frames import points_frame
 from tests.support.tables import centre, frame, trip
 
@@ -55,7 +56,9 @@ def test_a_request_that_is_one_row_high_is_spread_over_tasks(spark):
     constants = {"spec_id": 1, "top_k": 5, "n_lat": 1, "n_lon": 100, "lat_idx": 0, "t_idx": 0, "cnt": 1}
     counts = spark.range(100).selectExpr("id AS lon_idx", *(f"{value}L AS {name}" for name, value in constants.items()))
     lattice = Lattice((Axis("lat_idx", "n_lat"), Axis("lon_idx", "n_lon"), Axis("t_idx", 31)))
-    assert grid_requests._sums_by_slice(counts, lattice).selectExpr("spark_partition_id()").distinct().count() > 1
+    # Stored like real counts: literal keys would be folded away, and Spark would plan another shuffle.
+    sums = grid_requests._sums_by_slice(materialize(counts), lattice)
+    assert sums.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
 def test_reading_the_ledger_aggregates_only_amended_trips(spark, data_root, capsys):
