@@ -19,6 +19,8 @@ CHUNKS_PER_CALL = 4096
 
 # The bytes that come second to last in the UTF-8 forms of the white space characters beyond ASCII.
 _WIDE_SPACE_MARKS = b"\x80\x81\x9a\xa0\xc2"
+# A byte-level vocabulary writes a byte as its Latin-1 character, and the invisible ones as characters from 256 up.
+_HIDDEN_BYTES = dict(enumerate((byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()), 256))
 
 
 class Encoder:
@@ -69,8 +71,21 @@ class Encoder:
         return ids.view("<u4"), byte_bounds[np.searchsorted(cuts, offsets)] // 4
 
     def decode(self, ids: np.ndarray) -> str:
-        """The text of some ids."""
-        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        """The text of some ids. That of byte-level tokens is just their bytes end to end."""
+        if not self.is_lossless:
+            return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return b"".join(self._spellings()[ids].tolist()).decode(errors="replace")
+
+    def _spellings(self) -> np.ndarray:
+        """The bytes of every token, worked out once per worker."""
+        state = self._shared.value
+        if "spellings" not in state:
+            spellings = np.full(self.n_ids, b"", object)
+            for token, number in self.tokenizer.get_vocab().items():
+                is_added = token in self.special_strings
+                spellings[number] = token.encode() if is_added else token.translate(_HIDDEN_BYTES).encode("latin-1")
+            state["spellings"] = spellings
+        return state["spellings"]
 
     def _word_ends(self, data: np.ndarray) -> np.ndarray:
         """The places before white space that follows other text, and before punctuation that follows a letter."""

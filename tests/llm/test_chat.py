@@ -27,6 +27,11 @@ def test_no_text_can_forge_a_turn_or_be_lost(encoder, turns):
     assert template.learned_text(ids, mask) == "".join(text for role, text in turns if role == "assistant")
 
 
+def test_decoding_agrees_with_the_tokenizer_on_every_token(encoder):
+    for ids in np.array_split(np.random.default_rng(0).permutation(encoder.n_ids), 5000):
+        assert encoder.decode(ids) == encoder.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
+
 def test_the_mask_covers_the_answer_and_its_end_marker(spark, encoder):
     turns = docs_frame(spark, [(7, 1, "assistant", "Yes"), (7, 0, "user", "Hi")], TURNS)
     for learn_end, learned in ((True, [5297, 50258]), (False, [5297])):
