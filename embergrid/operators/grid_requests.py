@@ -64,14 +64,17 @@ def hotspots_per_request(points: DataFrame, specs: DataFrame, layers: Layers = D
             some = pruning.near_the_top(some, summary, lattice, k, _REQUEST, "top_k").union(some.where("cnt = 0"))
         ranked = standardize(_sums_by_slice(some, lattice), Lookup(summary, 128 * n_requests), _REQUEST)
         if k > EARLY_CUT_LIMIT:
-            banded = ranked.selectExpr("*", f"pmod(xxhash64(lat_idx, lon_idx), {task_count(some.sparkSession)}) AS band")
+            band = f"pmod(xxhash64(lat_idx, lon_idx), {task_count(some.sparkSession)}) AS band"
+            banded = ranked.selectExpr("*", band)
             ranked = top(banded, best_first(lattice), k, [*_REQUEST, "band"]).where("rank <= top_k")
         ranked = top(ranked, best_first(lattice), k, _REQUEST).where("rank <= top_k")
         return ranked.select("spec_id", "rank", *lattice.names, "cnt", "z")
 
     # Long lists need a shuffle more to stay out of a single task, so they get a plan of their own.
     short = best_cells(counts.where(f"top_k <= {longest_short}"), longest_short)
-    return short.union(best_cells(counts.where(f"top_k > {longest_short}"), longest)) if longest > longest_short else short
+    if longest <= longest_short:
+        return short
+    return short.union(best_cells(counts.where(f"top_k > {longest_short}"), longest))
 
 
 def _sums_by_slice(counts: DataFrame, lattice: Lattice) -> DataFrame:

@@ -47,9 +47,9 @@ class Sharing:
 
     def tiles(self, metres_aside: float = 0) -> dict[str, str]:
         """SQL for the four tile numbers of a ride's ends, after moving them north and east by `metres_aside`."""
-        box, width = self.envelope, double(REACHES_PER_TILE * self.metres)
+        box, width, aside = self.envelope, double(REACHES_PER_TILE * self.metres), double(metres_aside)
         places = {name: box.north(name) if name.endswith("lat") else box.east(name) for name in _POSITIONS}
-        return {f"{name}_tile": f"floor(({place} + {double(metres_aside)}) / {width})" for name, place in places.items()}
+        return {f"{name}_tile": f"floor(({place} + {aside}) / {width})" for name, place in places.items()}
 
 
 def pool_rides(rides: DataFrame, sharing: Sharing = Sharing()) -> DataFrame:
@@ -67,8 +67,8 @@ def pool_rides(rides: DataFrame, sharing: Sharing = Sharing()) -> DataFrame:
     for above, up_to in _bands(free, sharing):
         free = materialize(_unpaired(free, bands[-1], "trip_id"), as_table=True)
         bands.append(_choose(_possible_pairs(free, above, up_to, sharing), GAPS_PER_SLICE * up_to))
-    pairs = reduce(DataFrame.unionAll, bands)
-    return pairs.selectExpr("trip_id", "partner_id", f"gap / {MICROS_PER_SECOND} AS gap_seconds", "pickup_m", "dropoff_m")
+    gap = f"gap / {MICROS_PER_SECOND} AS gap_seconds"
+    return reduce(DataFrame.unionAll, bands).selectExpr("trip_id", "partner_id", gap, "pickup_m", "dropoff_m")
 
 
 def _bands(rides: DataFrame, sharing: Sharing) -> Iterator[tuple[int, int]]:
@@ -120,7 +120,7 @@ def _choose(pairs: DataFrame, slice_micros: int) -> DataFrame:
 
 
 def _settle_slice(pairs: pd.DataFrame) -> pd.DataFrame:
-    """The pairs that are chosen whatever happens outside the slice. Doubt spreads from the pairs that cross its edge."""
+    """The pairs that are chosen whatever happens outside the slice. Doubt spreads from those that cross its edge."""
     pairs = pairs.sort_values(["gap", "trip_id", "partner_id"])
     taken, doubtful, chosen = set(), set(), []
     for number, (crosses, *both) in enumerate(zip(pairs["crosses"], pairs["trip_id"], pairs["partner_id"])):
@@ -135,7 +135,7 @@ def _settle_slice(pairs: pd.DataFrame) -> pd.DataFrame:
 
 
 def _pair_instants(rides: pd.DataFrame, sharing: Sharing) -> pd.DataFrame:
-    """Pairs without a gap: by rising id, each free ride takes the first free one that suits it, looking ever further."""
+    """Pairs without a gap: by rising id, each free ride takes the first free one that suits it."""
     rides = rides[rides.duplicated("micros", keep=False)].sort_values(["micros", "trip_id"])
     ids, micros, party = (rides[name].to_numpy() for name in ("trip_id", "micros", "passenger_count"))
     places = rides[_POSITIONS].to_numpy().reshape(-1, 2, 2)
@@ -146,7 +146,8 @@ def _pair_instants(rides: pd.DataFrame, sharing: Sharing) -> pd.DataFrame:
         while free[ride] and start < end:
             others = slice(start, min(end, 2 * start - ride + 64))
             metres = np.sqrt(np.square((places[others] - places[ride]) * scale).sum(axis=2))
-            suits = free[others] & (party[others] + party[ride] <= sharing.seats) & (metres <= sharing.metres).all(axis=1)
+            is_near = (metres <= sharing.metres).all(axis=1)
+            suits = free[others] & is_near & (party[others] + party[ride] <= sharing.seats)
             if suits.any():
                 found = suits.argmax()
                 free[[ride, start + found]] = False

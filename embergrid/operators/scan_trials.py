@@ -99,11 +99,12 @@ class CubeScanner:
                 observed = observed[:-1] + blocks[extra:] if extra else blocks
                 start, centre = np.divmod(np.flatnonzero(observed >= least), len(places))
                 expected = times[start] * places[centre] / self._total
-                best = log_likelihood_ratio(observed[start, centre].astype(float), expected, self._total).max(initial=best)
+                ratios = log_likelihood_ratio(observed[start, centre].astype(float), expected, self._total)
+                best = ratios.max(initial=best)
         return float(best)
 
     def _least_counts(self, expected: np.ndarray, floor: float) -> np.ndarray:
-        """An excess x over e has a ratio of at most x * x * (1 / 2e + 1 / (total - e)), which is loose for a small e."""
+        """An excess x over e has a ratio of at most x * x * (1 / 2e + 1 / (total - e)); single steps tighten that."""
         with np.errstate(divide="ignore", invalid="ignore"):
             excess = np.sqrt(floor / (0.5 / expected + 1 / np.maximum(self._total - expected, 0)))
             least = np.maximum(np.floor(expected + excess), np.floor(expected) + 1)

@@ -107,9 +107,9 @@ def zscore_slice(spark: SparkSession, data_dir: str, layer: int = 14) -> DataFra
     return as_table(gi_star(spark, data_dir).where(f"t_idx = {layer}"), CUBE, "round(z, 2)")
 
 
-def count_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_pyramid(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish counts at ten zoom levels from 0.001 degrees up, a folder per level, for a tiled heat map."""
-    folder = f"{scratch_folder(spark, 'pyramid')}/levels"
+    folder = folder or f"{scratch_folder(spark, 'pyramid')}/levels"
     levels = pyramid(count_pickups(spark, data_dir, map_of(0.001)), n_levels=10)
     levels.write.partitionBy("zoom_level").parquet(folder)
     return spark.read.schema(levels.schema).parquet(folder).select(*levels.columns)

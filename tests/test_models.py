@@ -11,6 +11,7 @@ from embergrid.models.forecasts import forecast_counts, predict_hot
 from embergrid.models.mixture import fit_mixture
 from embergrid.models.patterns import factorise
 from embergrid.plans import learning
+from embergrid.sources.result_files import read_published
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import counts_frame, points_frame, unit_grid
@@ -43,15 +44,18 @@ def squared_error(guess, truth):
     return np.mean(np.square(guess - truth.astype(float)))
 
 
-def test_forecast_beats_both_baselines(tables, fitted):
-    counts = brute_force.count_array(tables, layer="date")
-    seen, rows = counts[:, :, :JUNE].any(axis=2), fitted(learning.demand_forecast)
+def test_forecast_beats_both_baselines_and_reports_all_errors(spark, tables, tmp_path, caplog):
+    counts, folder = brute_force.count_array(tables, layer="date"), str(tmp_path)
+    seen, rows = counts[:, :, :JUNE].any(axis=2), sorted(rows_of(learning.demand_forecast(spark, tables, folder)))
     days = [date(2015, 6, day) for day in range(1, 31)]
     assert [row[:3] for row in rows] == [(*square, day) for square in brute_force.cells_where(seen) for day in days]
     actual, predicted = np.array([row[3:] for row in rows]).T
     assert (actual == counts[seen][:, JUNE:].ravel()).all() and (predicted >= 0).all()
     week_ago = counts[seen][:, JUNE - 7 : -7].ravel()
     assert squared_error(predicted, actual) < min(squared_error(0, actual), squared_error(week_ago, actual))
+    errors = [squared_error(guess, actual) for guess in (predicted, 0, week_ago)]
+    assert_same_rows(read_published(spark, folder), [errors])
+    assert "mean squared errors" in caplog.text
 
 
 def test_hot_spot_chances_beat_three_baselines(tables, fitted):

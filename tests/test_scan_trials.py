@@ -61,9 +61,10 @@ def test_the_floor_hides_no_window_that_reaches_it(rate):
 def test_p_values_match_all_permutations_on_any_number_of_tasks(spark, monkeypatch):
     cube = np.array([[[3, 0, 0]], [[0, 2, 1]], [[0, 1, 1]]])
     grid, results = unit_grid(1, 3, DateSteps(date(2015, 1, 1), date(2015, 1, 3))), []
+    counts = counts_frame(spark, cube.transpose(1, 2, 0))
     for n_tasks in (1, 3):
         monkeypatch.setattr(scan_trials, "task_count", lambda _, n_tasks=n_tasks: n_tasks)
-        outbreaks = significant_outbreaks(counts_frame(spark, cube.transpose(1, 2, 0)), grid, max_radius=1, max_layers=2)
+        outbreaks = significant_outbreaks(counts, grid, max_radius=1, max_layers=2)
         results.append(rows_of(outbreaks.select("llr", "p_value")))
     assert_same_rows(*results, tolerance=0)
     maxima = np.array([highest_ratio(permuted, 1, 2) for permuted in all_permuted_cubes(cube)])
