@@ -18,6 +18,8 @@ from embergrid.runtime import materialize, materialize_measured, task_count
 LINKS_PER_TASK = 1_000_000
 CELLS_PER_TILE = 4096
 
+_LABELS = "node BIGINT, component BIGINT"
+
 
 def lowest_linked(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For the nodes 0 to `n_nodes - 1` of one task, the lowest node that each is linked to by any chain."""
@@ -33,15 +35,8 @@ def lowest_linked(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each `node` at an end of the undirected links (`src`, `dst`), the lowest node in its `component`."""
-    links, n_links = materialize_measured(links.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst"))
-    n_parts = max(1, math.ceil(n_links / LINKS_PER_TASK))
-    labels = links.repartitionByRange(n_parts, "src", "dst").mapInPandas(_label_part, "node BIGINT, component BIGINT")
-    if n_parts == 1:
-        return labels
-    labels = materialize(labels, as_table=True)
-    lowest = labels.groupBy("node").agg(F.expr("min(component) AS piece"))
-    meeting = labels.join(lowest, "node").where("component != piece").selectExpr("component AS src", "piece AS dst")
-    return _merge_pieces(lowest, meeting)
+    links, n_parts = _store(links)
+    return _label_in_parts(links, max(n_parts, task_count(links.sparkSession)))
 
 
 def label_touching(cells: DataFrame, lattice: Lattice, offsets: Offsets) -> DataFrame:
@@ -90,6 +85,21 @@ def touching_pairs(indices: np.ndarray, shape: tuple[int, ...], offsets: Offsets
     return np.concatenate(left), np.concatenate(right)
 
 
+def _store(links: DataFrame) -> tuple[DataFrame, int]:
+    """The links, each directed to its lower end, and the number of tasks that it takes to hold them."""
+    links, n_links = materialize_measured(links.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst"))
+    return links, math.ceil(n_links / LINKS_PER_TASK)
+
+
+def _label_in_parts(links: DataFrame, n_parts: int) -> DataFrame:
+    """Label ranges of the links on their own and merge the pieces. The result is the same for any number of parts."""
+    parts = links.repartitionByRange(n_parts, "src", "dst")
+    labels = materialize(parts.mapInPandas(_label_part, _LABELS), as_table=True)
+    lowest = labels.groupBy("node").agg(F.expr("min(component) AS piece"))
+    meeting = labels.join(lowest, "node").where("component != piece").selectExpr("component AS src", "piece AS dst")
+    return _merge_pieces(lowest, meeting)
+
+
 def _label_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     links = np.concatenate([np.empty((0, 2), np.int64), *(batch.to_numpy() for batch in batches)])
     nodes, ends = np.unique(links.ravel(), return_inverse=True)
@@ -98,6 +108,7 @@ def _label_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _merge_pieces(rows: DataFrame, meeting: DataFrame) -> DataFrame:
     """Replace each row's `piece` by its `component`, given the pairs of pieces that share a node."""
-    merged = connected_components(meeting.select("src", "dst").distinct()).withColumnRenamed("node", "piece")
-    joined = rows.join(merged, "piece", "left")
+    links, n_parts = _store(meeting.select("src", "dst").distinct())
+    merged = _label_in_parts(links, n_parts) if n_parts > 1 else links.coalesce(1).mapInPandas(_label_part, _LABELS)
+    joined = rows.join(merged.withColumnRenamed("node", "piece"), "piece", "left")
     return joined.selectExpr("* EXCEPT (piece, component)", "coalesce(component, piece) AS component")

@@ -100,6 +100,13 @@ def test_components_of_long_shuffled_chains_in_many_parts(spark, monkeypatch):
     assert_same_rows(labels, [(node, chain.min()) for chain in chains for node in chain] + [(-5, -5)])
 
 
+def test_every_node_gets_one_label_however_the_links_are_partitioned(spark, monkeypatch):
+    links = small_table(spark, [(leaf, 0) for leaf in range(1, 40)], "src BIGINT, dst BIGINT")
+    by_range = type(links).repartitionByRange
+    monkeypatch.setattr(type(links), "repartitionByRange", lambda rows, _, *keys: by_range(rows, 7, *keys))
+    assert_same_rows(components.connected_components(links), [(node, 0) for node in range(40)])
+
+
 def test_density_clusters(spark, data_dir):
     pickups = brute_force.read_pickups(data_dir, 0.0002)
     spots, steps = Counter(zip(pickups.i.tolist(), pickups.j.tolist())), offsets(2, 5, 5)
