@@ -5,33 +5,34 @@ are extended to twice their length and counted again, and so on until no candida
 
 The texts are stored once, in blocks of a bucketed table, and never shuffled. At each level a block sends the distinct
 hashes of its candidates to the tasks that own their hash ranges, and gets one bit back for each. A passage therefore
-costs one entry per block however often it occurs, and positions never leave their block.
+costs one entry per block however often it occurs. One reading of a block takes in the answers of a level and asks the
+questions of the next, and only the words under surviving candidates are hashed again.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from embergrid.llm.frames import bucketed_table
 from embergrid.llm.words import Words, bounds_of, in_slices, window_hashes
-from embergrid.runtime import materialize_measured, on_all_cores, scratch_folder, small_table, task_count
+from embergrid.runtime import materialize_measured, on_all_cores, scratch_folder, task_count
 
 BLOCK_BYTES = 4 * 2**20
 HASHES_PER_RANGE = 2**20
 
 _BLOCKS = "block BIGINT, row INT, doc_id BIGINT, text STRING"
-_MESSAGES = "block BIGINT, hash_range INT, payload BINARY"
-_SURVIVORS = "block BIGINT, length BIGINT, n_windows BIGINT, payload BINARY"
+# A message to a negative `hash_range` is a block's note to itself: the bit mask of its candidates.
+_MESSAGES = "block BIGINT, hash_range BIGINT, n_repeated BIGINT, payload BINARY"
 _CLEANED = """
     doc_id BIGINT, text STRING, n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"""
-_EARLIER_LEVEL = -1
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, first_length: int = 9) -> DataFrame:
@@ -46,8 +47,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, first_length: int = 9) ->
     copies of each other. A null text has no words, a long one is taken whole, and no documents give no rows.
     """
     blocks, n_bytes = _store_blocks(docs)
-    *_, survivors = _levels(blocks, n_bytes, min(first_length, window), window)
-    return _per_block(blocks, survivors, partial(_cut_out, window), _CLEANED)
+    *_, (level, answers) = _levels(blocks, n_bytes, min(first_length, window), window)
+    return _per_block(blocks, answers, partial(_cut_out, level), _CLEANED)
 
 
 def longest_repeats(docs: DataFrame, first_length: int = 8) -> DataFrame:
@@ -56,11 +57,9 @@ def longest_repeats(docs: DataFrame, first_length: int = 8) -> DataFrame:
     Its longest repeated passage is at least that long and less than twice that. Rows are read as by `remove_repeats`.
     """
     blocks, n_bytes = _store_blocks(docs)
-    levels = _levels(blocks, n_bytes, first_length)
-    survivors = next(levels)
-    for level in levels:
-        survivors = survivors.unionAll(level)
-    return _per_block(blocks, survivors, _last_level, "doc_id BIGINT, repeat_length BIGINT")
+    levels = dict(_levels(blocks, n_bytes, first_length))
+    answers = reduce(DataFrame.unionAll, (own.withColumn("length", F.lit(level.length)) for level, own in levels.items()))
+    return _per_block(blocks, answers, partial(_last_level, list(levels)), "doc_id BIGINT, repeat_length BIGINT")
 
 
 def _store_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -79,24 +78,26 @@ def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([*numbers, *rows.columns], ["block", "row", *rows.column_names])
 
 
-def _levels(blocks: DataFrame, n_bytes: int, length: int, last: int | None = None) -> Iterator[DataFrame]:
-    """For each length in turn, the bit masks of the blocks' repeated windows. Blocks without any have no row."""
+def _levels(
+    blocks: DataFrame, n_bytes: int, length: int, last: int | None = None
+) -> Iterator[tuple["_Level", DataFrame]]:
+    """Each level in turn, with the stored answers from which a block can tell its repeated windows of that length."""
     if length < 1:
         raise ValueError("a window has at least one word")
-    spark = blocks.sparkSession
-    survivors, half, n_candidates = small_table(spark, [], _SURVIVORS), 0, n_bytes // 4
+    shorter, answers, n_candidates = None, None, n_bytes // 4
     while True:
-        n_ranges = max(4 * task_count(spark), math.ceil(n_candidates / HASHES_PER_RANGE))
-        level = _Level(length, half, n_ranges, hash_type="<u4" if last and length < last else "<u8")
-        earlier = survivors.selectExpr("block", f"{_EARLIER_LEVEL} AS hash_range", "payload")
-        questions = _per_block(blocks, earlier, level.ask, _MESSAGES)
+        n_ranges = max(4 * task_count(blocks.sparkSession), math.ceil(n_candidates / HASHES_PER_RANGE))
+        level = _Level(length, shorter, n_ranges, hash_type="<u4" if last and length < last else "<u8")
+        if shorter:
+            questions = _per_block(blocks, answers, level.ask, _MESSAGES)
+        else:
+            questions = blocks.groupBy("block").applyInArrow(lambda texts: level.ask(texts, None), _MESSAGES)
         answers = questions.groupBy("hash_range").applyInArrow(lambda asked: level.answer(asked), _MESSAGES)
-        settled = _per_block(blocks, answers.unionAll(earlier), level.settle, _SURVIVORS).where("n_windows > 0")
-        survivors, n_candidates = materialize_measured(settled, "coalesce(sum(n_windows), 0)", as_table=True)
-        yield survivors
+        answers, n_candidates = materialize_measured(answers, "coalesce(sum(n_repeated), 0)", as_table=True)
+        yield level, answers
         if not n_candidates or length == last:
             return
-        half, length = length, min(2 * length, last or 2 * length)
+        shorter, length = level, min(2 * length, last or 2 * length)
 
 
 def _per_block(blocks: DataFrame, messages: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
@@ -106,62 +107,66 @@ def _per_block(blocks: DataFrame, messages: DataFrame, work: Callable[..., pa.Ta
 
 @dataclass(frozen=True)
 class _Level:
-    """Finds the repeated windows of one `length` among those whose first and last `half` words both repeat.
+    """Finds the repeated windows of one `length` among those that begin and end with a repeated `shorter` window.
 
     A level that only passes candidates on sends 32 bits of each hash: the next one removes chance matches.
     """
 
     length: int
-    half: int
+    shorter: "_Level | None"
     n_ranges: int
     hash_type: str
 
-    def ask(self, texts: pa.Table, received: pa.Table) -> pa.Table:
-        """A block's distinct candidates, as one sorted message per hash range."""
-        hashes = np.sort(self._candidates(_words(texts), received)[1])
-        hashes = hashes[_run_starts(hashes)]
-        ranges = self._ranges(hashes)
+    def ask(self, texts: pa.Table, shorter_answers: pa.Table | None) -> pa.Table:
+        """A block's distinct candidates, as one sorted message per hash range, and its note of where they start."""
+        words, block = _words(texts), texts["block"][0].as_py()
+        candidates = words.remaining() >= self.length
+        if self.shorter:
+            halves = self.shorter.repeated(words, shorter_answers)
+            candidates &= halves & np.roll(halves, self.shorter.length - self.length)
+        hashes = np.sort(self._hashes(words, candidates))
+        distinct = hashes[_run_starts(hashes)]
+        ranges = self._ranges(distinct)
         firsts = _run_starts(ranges)
-        payloads = [part.tobytes() for part in np.split(hashes.astype(self.hash_type), firsts)[1:]]
-        return _messages(np.full(len(firsts), texts["block"][0].as_py()), ranges[firsts], payloads)
+        payloads = [part.tobytes() for part in np.split(distinct.astype(self.hash_type), firsts)[1:]]
+        questions = _messages([block] * len(firsts), ranges[firsts], [0] * len(firsts), payloads)
+        note = _messages([block], [-1 - block], [len(hashes) - len(distinct)], [np.packbits(candidates).tobytes()])
+        return pa.concat_tables([questions, note])
 
     def answer(self, asked: pa.Table) -> pa.Table:
         """For each message to one hash range, a bit per hash that says whether another block has it too."""
+        if asked["hash_range"][0].as_py() < 0:
+            return asked
         parts = [np.frombuffer(payload, self.hash_type) for payload in asked["payload"].to_pylist()]
         _, which, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
         shared = np.split((counts > 1)[which], bounds_of([len(part) for part in parts])[1:-1])
-        payloads = [np.packbits(bits).tobytes() for bits in shared]
-        return _messages(asked["block"].to_numpy(), asked["hash_range"].to_numpy(), payloads)
+        payloads, n_shared = [np.packbits(bits).tobytes() for bits in shared], list(map(np.count_nonzero, shared))
+        return _messages(asked["block"].to_numpy(), asked["hash_range"].to_numpy(), n_shared, payloads)
 
-    def settle(self, texts: pa.Table, received: pa.Table) -> pa.Table:
+    def repeated(self, words: Words, answers: pa.Table) -> np.ndarray:
         """Mark the start of each candidate that repeats inside the block or, by the answers, outside it."""
-        words = _words(texts)
-        positions, hashes = self._candidates(words, received)
-        hashes, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        repeated, ranges, answers = counts > 1, self._ranges(hashes), _payloads(received)
+        payloads = dict(zip(answers["hash_range"].to_pylist(), answers["payload"].to_pylist()))
+        marks = _bits(payloads[min(payloads)], len(words))
+        hashes, which, counts = np.unique(self._hashes(words, marks), return_inverse=True, return_counts=True)
+        repeats, ranges = counts > 1, self._ranges(hashes)
         firsts = _run_starts(ranges).tolist()
         for first, end in zip(firsts, [*firsts[1:], len(ranges)]):
-            repeated[first:end] |= _bits(answers[ranges[first]], end - first)
-        mask = np.zeros(len(words), bool)
-        mask[positions[repeated[which]]] = True
-        found = {"length": [self.length], "n_windows": [int(mask.sum())], "payload": [np.packbits(mask).tobytes()]}
-        return pa.table({"block": texts["block"][:1], **found})
-
-    def _candidates(self, words: Words, received: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        positions = np.flatnonzero(words.remaining() >= self.length)
-        if self.half:
-            halves = _bits(_payloads(received).get(_EARLIER_LEVEL), len(words))
-            positions = positions[halves[positions] & halves[positions + self.length - self.half]]
-        return positions, window_hashes(words.hashes(), self.length)[positions]
+            repeats[first:end] |= _bits(payloads[ranges[first]], end - first)
+        marks[np.flatnonzero(marks)] = repeats[which]
+        return marks
+
+    def _hashes(self, words: Words, candidates: np.ndarray) -> np.ndarray:
+        needed = _covered(candidates, self.length) if self.shorter else slice(None)
+        some = replace(words, starts=words.starts[needed], ends=words.ends[needed])
+        return window_hashes(some.hashes(), self.length)[np.flatnonzero(candidates[needed])]
 
     def _ranges(self, hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> np.uint64(32)) * np.uint64(self.n_ranges) >> np.uint64(32)).astype(np.int32)
+        return ((hashes >> np.uint64(32)) * np.uint64(self.n_ranges) >> np.uint64(32)).view(np.int64)
 
 
-def _cut_out(window: int, texts: pa.Table, survivors: pa.Table) -> pa.Table:
+def _cut_out(level: _Level, texts: pa.Table, answers: pa.Table) -> pa.Table:
     words = _words(texts)
-    opened = np.cumsum(_bits(survivors["payload"][0].as_py() if len(survivors) else None, len(words)))
-    covered = opened > np.concatenate([np.zeros(window, np.int64), opened])[: len(words)]
+    covered = _covered(level.repeated(words, answers), level.length)
     texts, kept_texts, all_spans = texts.sort_by("row"), [], []
     for text, first, end in zip(texts["text"].cast(pa.large_binary()), words.bounds, words.bounds[1:]):
         edges = np.flatnonzero(np.diff(covered[first:end], prepend=False, append=False)).tolist()
@@ -181,11 +186,11 @@ def _cut_out(window: int, texts: pa.Table, survivors: pa.Table) -> pa.Table:
     )
 
 
-def _last_level(texts: pa.Table, survivors: pa.Table) -> pa.Table:
+def _last_level(levels: list[_Level], texts: pa.Table, answers: pa.Table) -> pa.Table:
     words, longest = _words(texts), np.zeros(len(texts), np.int64)
-    for level in survivors.to_pylist():
-        n_windows = np.diff(bounds_of(_bits(level["payload"], len(words)))[words.bounds])
-        longest = np.maximum(longest, level["length"] * (n_windows > 0))
+    for level in levels:
+        repeated = level.repeated(words, answers.filter(pc.equal(answers["length"], level.length)))
+        longest[np.diff(bounds_of(repeated)[words.bounds]) > 0] = level.length
     return pa.table({"doc_id": texts.sort_by("row")["doc_id"], "repeat_length": longest})
 
 
@@ -197,13 +202,20 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
 
 
-def _bits(payload: bytes | None, count: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(payload, np.uint8), count=count).view(bool) if payload else np.zeros(count, bool)
+def _covered(starts: np.ndarray, length: int) -> np.ndarray:
+    """Which words lie in a window of `length` words that has one of the marked `starts`."""
+    covered, span = starts.copy(), 1
+    while span < length:
+        step = min(span, length - span)
+        covered[step:] = covered[step:] | covered[:-step]
+        span += step
+    return covered
 
 
-def _payloads(messages: pa.Table) -> dict[int, bytes]:
-    return dict(zip(messages["hash_range"].to_pylist(), messages["payload"].to_pylist()))
+def _bits(payload: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(payload, np.uint8), count=count).view(bool)
 
 
-def _messages(blocks: np.ndarray, ranges: np.ndarray, payloads: list[bytes]) -> pa.Table:
-    return pa.table({"block": blocks, "hash_range": ranges, "payload": pa.array(payloads, pa.binary())})
+def _messages(blocks: Sequence[int], ranges: Sequence[int], n_repeated: Sequence[int], payloads: list[bytes]) -> pa.Table:
+    numbers = [pa.array(column, pa.int64()) for column in (blocks, ranges, n_repeated)]
+    return pa.table([*numbers, pa.array(payloads, pa.binary())], ["block", "hash_range", "n_repeated", "payload"])
