@@ -61,8 +61,9 @@ class DigestIndex:
 
 
 def text_digest(text: str) -> Column:
-    """The 32 bytes of the SHA-256 of a column's text, with A to Z in lower case."""
-    return F.unhex(F.sha2(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), 256))
+    """The 32 bytes of the SHA-256 of a column's text, with A to Z in lower case. For ASCII, `lower` is the quick way."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.unhex(F.sha2(F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated), 256))
 
 
 def find_copies(docs: DataFrame, index: DigestIndex, loads: int = 1) -> DataFrame:
