@@ -30,9 +30,9 @@ def fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantiles(paid, MAP, "fare_cents", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
-def distinct_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many street blocks each square sends riders to, per month and overall, from stored monthly sketches."""
-    folder = f"{scratch_folder(spark, 'destinations')}/sketches"
+def distinct_destinations(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """How many street blocks each square sends riders to, per month and overall, from monthly sketches in `folder`."""
+    folder = folder or f"{scratch_folder(spark, 'destinations')}/sketches"
     sketches = sketch_destinations(read_pickups(spark, data_dir), MAP, map_of(0.001))
     sketches.write.partitionBy("month").parquet(folder)
     stored = spark.read.schema(sketches.schema).parquet(folder)
