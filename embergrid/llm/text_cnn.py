@@ -21,7 +21,10 @@ POSITIONS_PER_STEP = 2**15
 
 @dataclass(frozen=True)
 class Architecture:
-    """The size of the network and the length of its training. A word that drops out is left with its stems."""
+    """The size of the network and the length of its training. A word that drops out is left with its stems.
+
+    Smoothed labels pull overconfident scores back, which keeps the boundary midway between the two classes.
+    """
 
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
@@ -32,6 +35,7 @@ class Architecture:
     batch_size: int = 32
     learning_rate: float = 0.1
     word_dropout: float = 0.3
+    label_smoothing: float = 0.01
     seed: int = 0
 
 
@@ -78,7 +82,7 @@ class TextCnn:
             texts[number] = model._rows(buckets)
         random = np.random.default_rng(shape.seed)
         squares = [np.full_like(values, 0.1) for values in (model.embeddings, *model._dense)]
-        wanted = np.repeat([0, 1], shape.batch_size // 2)
+        wanted = np.repeat([shape.label_smoothing, 1 - shape.label_smoothing], shape.batch_size // 2)
         for _ in range(max(shape.min_steps, shape.epochs * len(texts) // shape.batch_size)):
             drawn = [texts[member] for members in classes for member in random.choice(members, len(wanted) // 2)]
             rows = np.concatenate(drawn)

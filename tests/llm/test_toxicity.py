@@ -35,6 +35,13 @@ def test_wide_filters_learn_the_order_of_words(monkeypatch):
     assert model.scores(texts[550:]) == pytest.approx(scores[50:], abs=1e-5)
 
 
+def test_few_examples_do_not_make_chance_words_toxic():
+    texts = pa.array([around(n, ("fine", "zorp")[n % 2]) for n in range(2140)])
+    model = TextCnn.fit([pa.record_batch({"text": texts[:140], "label": np.arange(140) % 2})])
+    flagged = model.scores(texts[140:]) >= 0.5
+    assert flagged[1::2].all() and flagged[::2].mean() < 0.01
+
+
 def test_each_language_gets_its_own_threshold(spark):
     rows = [("harsh", 0.71, 0), ("harsh", 0.9, 1), ("mild", 0.1, 0), ("mild", 0.31, 1)] * 10
     rows += [("rare", 0.95, 0), (None, 0.2, None)]
