@@ -2,7 +2,10 @@
 
 import json
 import os
+import re
 import string
+from codecs import charmap_decode
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +24,9 @@ CHUNKS_PER_CALL = 4096
 _WIDE_SPACE_MARKS = b"\x80\x81\x9a\xa0\xc2"
 # A byte-level vocabulary writes a byte as its Latin-1 character, and the invisible ones as characters from 256 up.
 _HIDDEN_BYTES = dict(enumerate((byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()), 256))
+_BYTE_ALPHABET = "".join(map(chr, range(256))).translate({byte: shown for shown, byte in _HIDDEN_BYTES.items()})
+# Latin and Cyrillic letters after at most one space, which the byte-level pattern never splits.
+_PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
 
 
 class Encoder:
@@ -46,6 +52,7 @@ class Encoder:
             and splitter.get("use_regex", True)
             and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
             and not any(map(str.isspace, "".join(self.special_strings)))
+            and not any(map(str.isalpha, self.special_strings))
         )
         self._shared = spark.sparkContext.broadcast({"definition": definition, "cache": {}})
 
@@ -104,15 +111,26 @@ class Encoder:
     def _look_up(self, chunks: np.ndarray) -> list[bytes]:
         cache = self._shared.value["cache"]
         found = list(map(cache.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), CHUNKS_PER_CALL):
-            places = missing[start : start + CHUNKS_PER_CALL]
-            words = [chunks[place].decode() for place in places]
+        missing = {chunks[place]: place for place, ids in enumerate(found) if ids is None}
+        for chunk, ids in self._encode_chunks(list(missing)):
+            found[missing[chunk]] = ids
+            if len(cache) < CACHED_CHUNKS and len(chunk) <= LONGEST_CACHED:
+                cache[chunk] = ids
+        return found
+
+    def _encode_chunks(self, chunks: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each chunk with its ids. A plain word goes straight to the merges, which is well over twice as fast."""
+        merge, others = self.tokenizer.model.tokenize, []
+        for chunk in chunks:
+            if self._can_cut and _PLAIN_WORD.fullmatch(chunk.decode()):
+                tokens = merge(charmap_decode(chunk, "strict", _BYTE_ALPHABET)[0])
+                yield chunk, b"".join([token.id.to_bytes(4, "little") for token in tokens])
+            else:
+                others.append(chunk)
+        for start in range(0, len(others), CHUNKS_PER_CALL):
+            some = others[start : start + CHUNKS_PER_CALL]
+            words = [chunk.decode() for chunk in some]
             encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, "<u4").tobytes()
             bounds = (4 * bounds_of(np.bincount(np.array(encoding.word_ids, int), minlength=len(words)))).tolist()
-            for place, first, end in zip(places, bounds, bounds[1:]):
-                found[place] = ids[first:end]
-                if len(cache) < CACHED_CHUNKS and len(chunks[place]) <= LONGEST_CACHED:
-                    cache[chunks[place]] = found[place]
-        return found
+            yield from ((chunk, ids[first:end]) for chunk, first, end in zip(some, bounds, bounds[1:]))

@@ -33,6 +33,11 @@ def test_cached_chunks_give_the_ids_of_the_whole_text(encoder, texts):
     assert [ids[first:end].tolist() for first, end in zip(bounds, bounds[1:])] == expected
 
 
+def test_words_of_all_alphabets_get_the_tokenizer_s_own_ids(encoder):
+    text = " ".join(f"{letter} the{letter}re {letter * 3}" for letter in map(chr, range(0x600)))
+    assert encoder.encode(pa.array([text]))[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_slices_hold_every_row_once():
     batch = pa.record_batch({"text": ["x" * 5000, None, "", "y" * 900, "z"]})
     slices = list(in_slices([batch, batch.slice(0, 0)], 2000))
