@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +17,8 @@ from embergrid.sources.filesystem import Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_owner: ContextVar[Storage | None] = ContextVar("scratch_owner", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
@@ -34,7 +38,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, uniquely named folder on shared storage that lasts until the application ends."""
-    return Storage(spark).make_temporary(f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+    owner = _scratch_owner.get() or Storage(spark)
+    return owner.make_temporary(f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def owned_scratch(spark: SparkSession) -> Iterator[Storage]:
+    """An owner for the scratch folders made inside the block. Its `remove_temporary` frees them once they are spent."""
+    token = _scratch_owner.set(Storage(spark))
+    try:
+        yield _scratch_owner.get()
+    finally:
+        _scratch_owner.reset(token)
 
 
 def materialize(rows: DataFrame, as_table: bool = False) -> DataFrame:

@@ -23,6 +23,7 @@ class Storage:
         self._api = self._gateway.jvm.org.apache.hadoop.fs
         self._path = self._api.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._temporary = []
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, sorted."""
@@ -56,8 +57,16 @@ class Storage:
         """Make a folder that does not exist yet, to be removed when the application ends."""
         system, path = self._make_new(folder)
         system.deleteOnExit(path)
+        self._temporary.append((system, path))
         return folder
 
+    def remove_temporary(self) -> None:
+        """Remove the folders that this object's `make_temporary` has made, before the application ends."""
+        while self._temporary:
+            system, path = self._temporary.pop()
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)
+
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
         """A new hidden folder inside `parent`, removed again on leaving the block."""
