@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embergrid.runtime import materialize_measured, task_count
+from embergrid.runtime import materialize, materialize_measured, task_count
 
 MIN_ROWS_PER_SALT = 64
 SALTS_PER_TASK = 4
@@ -18,9 +18,14 @@ def doc_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def text_or_empty() -> Column:
+    """The column `text`, with nulls as empty texts."""
+    return F.coalesce("text", F.lit("")).alias("text")
+
+
 def keyed_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     """`doc_key`, a `text` that is never null, and the `others`."""
-    return docs.select(doc_key().alias("doc_key"), F.coalesce("text", F.lit("")).alias("text"), *others)
+    return docs.select(doc_key().alias("doc_key"), text_or_empty(), *others)
 
 
 def join_side(table: DataFrame, row_bytes: str = "64") -> DataFrame:
@@ -28,22 +33,6 @@ def join_side(table: DataFrame, row_bytes: str = "64") -> DataFrame:
     return _hinted(*materialize_measured(table, f"coalesce(sum({row_bytes}), 0)", as_table=True))
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose key is not a `doc_key` of `unwanted`."""
-    return _match(docs, join_side(unwanted.select("doc_key").distinct()), "left_anti")
-
-
-def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of `docs` for each document that is `kept`, given a verdict with a `doc_key` for every row."""
-    counted = verdicts.groupBy("doc_key", "kept").count().where("NOT kept OR count > 1")
-    unusual, (n_rows, n_repeated) = materialize_measured(counted, "struct(count(1), count_if(kept))", as_table=True)
-    single = _match(docs, _hinted(unusual, 64 * n_rows), "left_anti")
-    if not n_repeated:
-        return single
-    repeated = _match(docs, _hinted(unusual.where("kept"), 64 * n_repeated), "left_semi")
-    return single.unionAll(repeated.dropDuplicates(["doc_id", "text"]))
-
-
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Inner join of `rows` with a `summary` of their groups, in which no key can overload a task. Null keys match.
 
@@ -59,16 +48,22 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], sprea
     summary, rows = summary.select(group, *values), rows.select("*", group)
     if _fits_broadcast(rows.sparkSession, n_bytes or 0):
         return rows.join(F.broadcast(summary), "group").drop("group")
-    share = max(MIN_ROWS_PER_SALT, (total or 0) // (SALTS_PER_TASK * task_count(rows.sparkSession)))
-    salts = f"(n_rows + {share - 1}) div {share}"
-    hot = summary.where(f"n_rows > {share}").selectExpr("group", f"{salts} AS n_salts")
-    salted = rows.join(F.broadcast(hot), "group", "left").selectExpr(
-        "* EXCEPT (n_salts)", f"pmod(xxhash64({spread_by}), coalesce(n_salts, 1)) AS salt"
-    )
-    copies = summary.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS salt")
+    salted, copies = _salted(rows, summary, _hot_keys(summary, ["group"], total or 0), spread_by)
     return salted.join(copies.hint("merge"), ["group", "salt"]).drop("group", "salt")
 
 
+def salt_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, max_share: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `salt`, to be brought together by it and `keys`, which are never null. `rows` are stored.
+
+    Rows are salted as in `join_summary`. Only the part of `table` that has a hot key is copied, once for each salt.
+    Where there are few keys and a salt's rows must fit into memory, `max_share` bounds their number.
+    """
+    rows, total = materialize_measured(rows, as_table=True)
+    return _salted(rows, table, materialize(_hot_keys(summarise(rows, keys), keys, total, max_share)), spread_by)
+
+
 def summarise(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """One row per group with its `n_rows` and the given SQL aggregates, as `join_summary` takes it."""
     return rows.groupBy(*keys).agg(F.expr("count(1) AS n_rows"), *map(F.expr, aggregates))
@@ -92,11 +87,41 @@ def bucketed_table(spark: SparkSession, folder: str, schema: str, key: str, n_bu
         spark.sql(f"DROP TABLE {name}")
 
 
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose key is not a `doc_key` of `unwanted`."""
+    return _match(docs, join_side(unwanted.select("doc_key").distinct()), "left_anti")
+
+
+def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of `docs` for each document that is `kept`, given a verdict with a `doc_key` for every row."""
+    counted = verdicts.groupBy("doc_key", "kept").count().where("NOT kept OR count > 1")
+    unusual, (n_rows, n_repeated) = materialize_measured(counted, "struct(count(1), count_if(kept))", as_table=True)
+    single = _match(docs, _hinted(unusual, 64 * n_rows), "left_anti")
+    if not n_repeated:
+        return single
+    repeated = _match(docs, _hinted(unusual.where("kept"), 64 * n_repeated), "left_semi")
+    return single.unionAll(repeated.dropDuplicates(["doc_id", "text"]))
+
+
 def _match(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     keys = keys.select("doc_key").alias("listed")
     return docs.join(keys, doc_key() == F.col("listed.doc_key"), how)
 
 
+def _hot_keys(summary: DataFrame, keys: Sequence[str], total: int, max_share: int | None = None) -> DataFrame:
+    share = max(MIN_ROWS_PER_SALT, total // (SALTS_PER_TASK * task_count(summary.sparkSession)))
+    share = min(share, max_share or share)
+    return summary.where(f"n_rows > {share}").selectExpr(*keys, f"(n_rows + {share - 1}) div {share} AS n_salts")
+
+
+def _salted(rows: DataFrame, table: DataFrame, hot: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(F.broadcast(hot), hot.columns[:-1], "left").selectExpr("* EXCEPT (n_salts)", f"{salt} AS salt")
+
+    one, each = f"pmod(xxhash64({spread_by}), coalesce(n_salts, 1))", "explode(sequence(0L, coalesce(n_salts, 1) - 1))"
+    return with_salt(rows, one), with_salt(table, each)
+
+
 def _hinted(table: DataFrame, n_bytes: int) -> DataFrame:
     return table.hint("broadcast" if _fits_broadcast(table.sparkSession, n_bytes) else "merge")
 

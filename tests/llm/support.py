@@ -5,7 +5,10 @@ import random
 from embergrid.runtime import small_table
 
 # Names that the operators use for columns of their own.
-CLASHING = "doc_key group salt n_rows score label digest node block row shard position seed words kept count".split()
+CLASHING = """
+    doc_key group salt n_rows score label digest node block row shard position seed words kept count
+    address _metadata file stretch bitmap sort_key mask form cuts draws n_units high low number dropped links
+""".split()
 
 
 def prose(seed, n_words):
