@@ -1,16 +1,21 @@
 """Each text operator applied, with production settings, to its whole table in `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from embergrid.llm.decontamination import flag_contaminated
 from embergrid.llm.exact_dedup import DigestIndex, find_copies
+from embergrid.llm.fill_in_middle import fill_in_middle, restored
+from embergrid.llm.line_dedup import remove_common_lines
 from embergrid.llm.main_text import extract_main_text
 from embergrid.llm.near_dedup import find_near_copies
 from embergrid.llm.packing import pack, pieces_of
+from embergrid.llm.pieces import PieceEncoder
 from embergrid.llm.quality import score_quality
 from embergrid.llm.repeated_passages import remove_repeats
 from embergrid.llm.tables import HELD_OUT, read_table, training_labels
-from embergrid.llm.tokens import Encoder
+from embergrid.llm.token_alignment import GROUP_DIGEST, align_tokens, score_links
+from embergrid.llm.tokens import CACHED_CHUNKS, Encoder
 from embergrid.llm.toxicity import judge_toxicity
 
 
@@ -57,3 +62,30 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stands for each one's text, after all have been backfilled into a new index in two loads."""
     return find_copies(read_table(spark, data_dir, "documents"), DigestIndex.temporary(spark), loads=2).drop("doc_key")
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because five or more documents hold them, and a digest of the others."""
+    cleaned = remove_common_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's lines are rearranged for infilling, with digests of the result and of its way back."""
+    return fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"),
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual its links are."""
+    byte_level = Encoder(spark, plain_specials=True, cached_chunks=CACHED_CHUNKS // 2)
+    pieces = PieceEncoder(spark, cached_chunks=CACHED_CHUNKS // 2)
+    scored = score_links(align_tokens(read_table(spark, data_dir, "documents"), byte_level, pieces, GROUP_DIGEST))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -32,3 +32,46 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
 FROM docs LEFT JOIN covered USING (row_no)
 GROUP BY row_no, doc_id
 """
+
+COMMON_LINES = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), lines AS (
+    SELECT row_no, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM docs
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+), common AS (
+    SELECT key, max(doc_id) AS keeper, true AS is_common FROM keyed WHERE length(key) >= 40
+    GROUP BY key HAVING count(DISTINCT row_no) >= 5
+), judged AS (
+    SELECT *, is_common IS NOT NULL AND doc_id IS DISTINCT FROM keeper AS dropped FROM keyed LEFT JOIN common USING (key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY row_no, doc_id
+"""
+
+INFILL_EXAMPLES = r"""
+WITH docs AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+        sha256(concat('7:', doc_id)) AS digest,
+        [CAST('0x' || substring(digest, 8 * k + 1, 8) AS BIGINT) FOR k IN range(4)] AS draws
+    FROM documents
+), parts AS (
+    SELECT *, least(draws[1] % (n + 1), draws[2] % (n + 1)) AS a, greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS b,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+            WHEN draws[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form,
+        coalesce(array_to_string(lines[1:a], ''), '') AS prefix,
+        coalesce(array_to_string(lines[a + 1:b], ''), '') AS middle,
+        coalesce(array_to_string(lines[b + 1:n], ''), '') AS suffix
+    FROM docs
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM parts
+"""

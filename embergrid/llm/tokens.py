@@ -1,15 +1,18 @@
-"""Token ids from a `tokenizers` file, with each distinct word encoded once per Python worker."""
+"""Token ids inside tasks, with each distinct word encoded once per Python worker."""
 
 import json
 import os
 import re
 import string
+from abc import ABC, abstractmethod
 from codecs import charmap_decode
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -29,16 +32,99 @@ _BYTE_ALPHABET = "".join(map(chr, range(256))).translate({byte: shown for shown,
 _PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
 
 
-class Encoder:
-    """A tokenizer for use inside tasks. `path` defaults to `DEFAULT_FILE` in the folder `$TOKENIZER_DIR`.
+def tokenizer_file(name: str) -> Path:
+    """A file in the folder `$TOKENIZER_DIR`."""
+    return Path(os.environ["TOKENIZER_DIR"], name)
 
-    The file is read once, here, and broadcast. A byte-level BPE never merges across the end of a word, so texts are
-    cut there and the chunks are looked up in a bounded cache; the ids are exactly those of the whole text. Any other
-    kind of tokenizer gets whole texts.
+
+def with_leading_space(texts: pa.Array) -> pa.Array:
+    """Each text after one space. Null and empty texts become empty."""
+    data, offsets = text_bytes(texts)
+    is_filled = np.diff(offsets) > 0
+    spaced = byte_strings(np.insert(data, offsets[:-1][is_filled], ord(" ")), offsets + bounds_of(is_filled))
+    return spaced.view(pa.large_string())
+
+
+class ChunkEncoder(ABC):
+    """A tokenizer that cuts texts where no token can span the cut, and looks the chunks up in a bounded cache.
+
+    The ids are exactly those of the whole text. The tokenizer's `definition` is read once and broadcast.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
-        definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
+    n_ids: int
+    adds_space = False
+    _can_cut = False
+
+    def __init__(self, spark: SparkSession, definition: str | bytes, cached_chunks: int) -> None:
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
+        self._cached_chunks = cached_chunks
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, without added special tokens, and the bounds of each text among them."""
+        data, offsets = text_bytes(texts)
+        is_cut = self._word_ends(data) if self._can_cut else np.zeros(len(data) + 1, bool)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        chunks = byte_strings(data, cuts).dictionary_encode()
+        encoded = pa.array(self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        ids, byte_bounds = text_bytes(encoded.take(chunks.indices))
+        return ids.view("<u4"), byte_bounds[np.searchsorted(cuts, offsets)] // 4
+
+    def spellings(self) -> pa.Array:
+        """The bytes of every token, by id."""
+        return self._once("spellings", lambda: pa.array(self._spell(), pa.large_binary()))
+
+    @property
+    def _definition(self) -> str | bytes:
+        return self._shared.value["definition"]
+
+    def _once(self, name: str, make: Callable[[], Any]) -> Any:
+        """A worker keeps a broadcast value between tasks, and with it whatever is made here."""
+        state = self._shared.value
+        if name not in state:
+            state[name] = make()
+        return state[name]
+
+    def _look_up(self, chunks: np.ndarray) -> list[bytes]:
+        cache = self._once("cache", dict)
+        found = list(map(cache.get, chunks))
+        missing = {chunks[place]: place for place, ids in enumerate(found) if ids is None}
+        for chunk, ids in self._encode_chunks(list(missing)):
+            found[missing[chunk]] = ids
+            if len(cache) < self._cached_chunks and len(chunk) <= LONGEST_CACHED:
+                cache[chunk] = ids
+        return found
+
+    @abstractmethod
+    def _spell(self) -> list[bytes]:
+        """The bytes of every token."""
+
+    @abstractmethod
+    def _word_ends(self, data: np.ndarray) -> np.ndarray:
+        """For each place before, between and after the bytes, whether it is safe to cut there."""
+
+    @abstractmethod
+    def _encode_chunks(self, chunks: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each chunk with its ids as little-endian 32-bit numbers."""
+
+
+class Encoder(ChunkEncoder):
+    """A `tokenizers` file for use inside tasks. `path` defaults to `DEFAULT_FILE` in the folder `$TOKENIZER_DIR`.
+
+    A byte-level BPE never merges across the end of a word, so texts are cut there. Any other kind of tokenizer gets
+    whole texts. With `plain_specials`, the string of a special token inside a text is ordinary text.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | None = None,
+        plain_specials: bool = False,
+        cached_chunks: int = CACHED_CHUNKS,
+    ) -> None:
+        definition = Path(path or tokenizer_file(DEFAULT_FILE)).read_text("utf-8")
+        super().__init__(spark, definition, cached_chunks)
+        self._plain_specials = plain_specials
         settings = json.loads(definition)
         added = settings["added_tokens"]
         self.special_strings = [token["content"] for token in added]
@@ -54,45 +140,32 @@ class Encoder:
             and not any(map(str.isspace, "".join(self.special_strings)))
             and not any(map(str.isalpha, self.special_strings))
         )
-        self._shared = spark.sparkContext.broadcast({"definition": definition, "cache": {}})
 
     @property
     def tokenizer(self) -> Tokenizer:
-        """The tokenizer itself. A worker keeps a broadcast value between tasks, and so builds it once."""
-        state = self._shared.value
-        if "tokenizer" not in state:
-            state["tokenizer"] = Tokenizer.from_str(state["definition"])
-            state["tokenizer"].no_truncation()
-            state["tokenizer"].no_padding()
-        return state["tokenizer"]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, without added special tokens, and the bounds of each text among them."""
-        data, offsets = text_bytes(texts)
-        is_cut = self._word_ends(data) if self._can_cut else np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = byte_strings(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, byte_bounds = text_bytes(encoded.take(chunks.indices))
-        return ids.view("<u4"), byte_bounds[np.searchsorted(cuts, offsets)] // 4
+        """The tokenizer itself."""
+        return self._once("tokenizer", self._load)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids. That of byte-level tokens is just their bytes end to end."""
         if not self.is_lossless:
             return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-        return b"".join(self._spellings()[ids].tolist()).decode(errors="replace")
-
-    def _spellings(self) -> np.ndarray:
-        """The bytes of every token, worked out once per worker."""
-        state = self._shared.value
-        if "spellings" not in state:
-            spellings = np.full(self.n_ids, b"", object)
-            for token, number in self.tokenizer.get_vocab().items():
-                is_added = token in self.special_strings
-                spellings[number] = token.encode() if is_added else token.translate(_HIDDEN_BYTES).encode("latin-1")
-            state["spellings"] = spellings
-        return state["spellings"]
+        spellings = self._once("spelling objects", lambda: np.array(self._spell(), object))
+        return b"".join(spellings[ids].tolist()).decode(errors="replace")
+
+    def _load(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._plain_specials
+        return tokenizer
+
+    def _spell(self) -> list[bytes]:
+        spellings = [b""] * self.n_ids
+        for token, number in self.tokenizer.get_vocab().items():
+            is_literal = token in self.special_strings or not self.is_lossless
+            spellings[number] = token.encode() if is_literal else token.translate(_HIDDEN_BYTES).encode("latin-1")
+        return spellings
 
     def _word_ends(self, data: np.ndarray) -> np.ndarray:
         """The places before white space that follows other text, and before punctuation that follows a letter."""
@@ -108,16 +181,6 @@ class Encoder:
         is_cut[1:-1] |= among(string.ascii_letters.encode())[:-1] & among(punctuation)[1:]
         return is_cut
 
-    def _look_up(self, chunks: np.ndarray) -> list[bytes]:
-        cache = self._shared.value["cache"]
-        found = list(map(cache.get, chunks))
-        missing = {chunks[place]: place for place, ids in enumerate(found) if ids is None}
-        for chunk, ids in self._encode_chunks(list(missing)):
-            found[missing[chunk]] = ids
-            if len(cache) < CACHED_CHUNKS and len(chunk) <= LONGEST_CACHED:
-                cache[chunk] = ids
-        return found
-
     def _encode_chunks(self, chunks: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Each chunk with its ids. A plain word goes straight to the merges, which is well over twice as fast."""
         merge, others = self.tokenizer.model.tokenize, []

@@ -28,10 +28,9 @@ def small_corpus(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    ("plan", "sql"), [(plans.exact_copies, plans_sql.EXACT_COPIES), (plans.repeated_words, plans_sql.REPEATED_WORDS)]
-)
-def test_plan_matches_sql(spark, corpus_dir, plan, sql):
+@pytest.mark.parametrize("name", ["exact_copies", "repeated_words", "common_lines", "infill_examples"])
+def test_plan_matches_sql(spark, corpus_dir, name):
+    plan, sql = getattr(plans, name), getattr(plans_sql, name.upper())
     database = duckdb.connect()
     database.sql(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{corpus_dir}/documents.parquet')")
     actual, expected = plan(spark, corpus_dir), database.sql(sql)
