@@ -4,7 +4,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -17,7 +16,7 @@ from embergrid.sources.filesystem import Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scratch_owner: ContextVar[Storage | None] = ContextVar("scratch_owner", default=None)
+_OWNED_SCRATCH = "embergrid.scratch.folder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,18 +37,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, uniquely named folder on shared storage that lasts until the application ends."""
-    owner = _scratch_owner.get() or Storage(spark)
-    return owner.make_temporary(f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+    parent = spark.sparkContext.getLocalProperty(_OWNED_SCRATCH) or shared_folder(spark).rstrip("/")
+    return Storage(spark).make_temporary(f"{parent}/{purpose}-{uuid.uuid4().hex}")
 
 
 @contextmanager
 def owned_scratch(spark: SparkSession) -> Iterator[Storage]:
-    """An owner for the scratch folders made inside the block. Its `remove_temporary` frees them once they are spent."""
-    token = _scratch_owner.set(Storage(spark))
+    """An owner for the scratch folders that this thread makes inside the block. Its `remove_temporary` frees them."""
+    owner, outer = Storage(spark), spark.sparkContext.getLocalProperty(_OWNED_SCRATCH)
+    folder = owner.make_temporary(f"{shared_folder(spark).rstrip('/')}/owned-{uuid.uuid4().hex}")
+    spark.sparkContext.setLocalProperty(_OWNED_SCRATCH, folder)
     try:
-        yield _scratch_owner.get()
+        yield owner
     finally:
-        _scratch_owner.reset(token)
+        spark.sparkContext.setLocalProperty(_OWNED_SCRATCH, outer)
 
 
 def materialize(rows: DataFrame, as_table: bool = False) -> DataFrame:
