@@ -33,10 +33,14 @@ def lowest_linked(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return root
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For each `node` at an end of the undirected links (`src`, `dst`), the lowest node in its `component`."""
+def connected_components(links: DataFrame, min_parts: int | None = None) -> DataFrame:
+    """For each `node` at an end of the undirected links (`src`, `dst`), the lowest node in its `component`.
+
+    The links are counted and labelled in parts of up to `LINKS_PER_TASK`, by default in at least one for each core.
+    """
     links, n_parts = _store(links)
-    return _label_in_parts(links, max(n_parts, task_count(links.sparkSession)))
+    n_parts = max(n_parts, min_parts or task_count(links.sparkSession))
+    return _label_in_parts(links, n_parts) if n_parts > 1 else links.coalesce(1).mapInPandas(_label_part, _LABELS)
 
 
 def label_touching(cells: DataFrame, lattice: Lattice, offsets: Offsets) -> DataFrame:
@@ -108,7 +112,6 @@ def _label_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _merge_pieces(rows: DataFrame, meeting: DataFrame) -> DataFrame:
     """Replace each row's `piece` by its `component`, given the pairs of pieces that share a node."""
-    links, n_parts = _store(meeting.select("src", "dst").distinct())
-    merged = _label_in_parts(links, n_parts) if n_parts > 1 else links.coalesce(1).mapInPandas(_label_part, _LABELS)
+    merged = connected_components(meeting.select("src", "dst").distinct(), min_parts=1)
     joined = rows.join(merged.withColumnRenamed("node", "piece"), "piece", "left")
     return joined.selectExpr("* EXCEPT (piece, component)", "coalesce(component, piece) AS component")
