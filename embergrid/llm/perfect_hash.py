@@ -4,8 +4,6 @@ Each level hashes the remaining keys into twice as many bits. A key that has a b
 others go on to the next level. A key's slot is the number of set bits before its own. That takes 3.3 bits a key.
 """
 
-from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -16,12 +14,12 @@ _KEYS_PER_WORD = 32
 _MAX_LEVELS = 256
 
 
-@dataclass(frozen=True)
 class PerfectHash:
     """Level `i` is `words[bounds[i]]` up to `words[bounds[i + 1]]`. Keys are rows of two unsigned 64-bit numbers."""
 
-    words: np.ndarray
-    bounds: np.ndarray
+    def __init__(self, words: np.ndarray, bounds: np.ndarray) -> None:
+        self.words, self.bounds = words, bounds
+        self._set_bits_so_far = np.cumsum(np.bitwise_count(words), dtype=np.int64)
 
     @classmethod
     def of(cls, keys: np.ndarray) -> "PerfectHash":
@@ -48,10 +46,6 @@ class PerfectHash:
             pending = pending[~is_set]
         return slots
 
-    @cached_property
-    def _set_bits_so_far(self) -> np.ndarray:
-        return np.cumsum(np.bitwise_count(self.words), dtype=np.int64)
-
 
 def _places(keys: np.ndarray, level: int, n_bits: int) -> np.ndarray:
     return (mix(mix(keys[:, 0] + np.uint64(level)) + keys[:, 1]) % np.uint64(n_bits)).astype(np.int64)

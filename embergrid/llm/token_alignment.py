@@ -7,7 +7,6 @@ that end a group are a *link*. The ranks of neighbouring offsets bound the token
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
 from hashlib import sha256
 from itertools import pairwise
 
@@ -24,6 +23,7 @@ from embergrid.runtime import materialize, on_all_cores
 
 _ID_BITS = 22
 _LINKS = "links ARRAY<STRUCT<id_a: INT, id_b: INT, n: INT>>"
+_numeral_tables: dict[int, pa.Array] = {}
 
 
 @dataclass(frozen=True)
@@ -202,7 +202,9 @@ def _lists(bounds: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, entries)
 
 
-@cache
 def _numerals(n_bits: int) -> pa.Array:
     """Each number of up to `n_bits` in decimal, followed by each of the three separators."""
-    return pa.array([f"{number}{separator}" for number in range(2**n_bits) for separator in ",|;"], pa.large_binary())
+    if n_bits not in _numeral_tables:
+        written = [f"{number}{separator}" for number in range(2**n_bits) for separator in ",|;"]
+        _numeral_tables[n_bits] = pa.array(written, pa.large_binary())
+    return _numeral_tables[n_bits]
