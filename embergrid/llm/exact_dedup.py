@@ -8,7 +8,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embergrid.llm.frames import bucketed_table, join_summary, kept_once, keyed_texts, summarise
+from embergrid.llm.addresses import address_of, addressable, one_row_per
+from embergrid.llm.frames import bucketed_table, join_summary, keyed_texts, summarise, text_or_empty
 from embergrid.runtime import materialize, materialize_measured, on_all_cores, scratch_folder, task_count
 from embergrid.sources.filesystem import Storage
 
@@ -73,18 +74,11 @@ def find_copies(docs: DataFrame, index: DigestIndex, loads: int = 1) -> DataFram
     index in several `loads`, which cover the ids from the largest down and so give the same result as one.
 
     Returns `doc_id`, `keep_id`, `group_size` (rows of `docs` with this text), `kept`, `text_sha256` and `doc_key`.
-    Null texts equal the empty text. A null id loses to any other. Repeated rows count and share their verdict.
-    Running the same documents again changes nothing, and no documents give no rows.
+    Null texts equal the empty text, and long ones are compared whole. A null id loses to any other. Repeated rows
+    count and share their verdict. Other columns are ignored whatever their names. Running the same documents again
+    changes nothing, and no documents give no rows.
     """
-    digested = on_all_cores(keyed_texts(docs)).select("doc_key", "doc_key.doc_id", text_digest("text").alias("digest"))
-    digests, (lowest, highest) = materialize_measured(digested, "struct(min(doc_id), max(doc_id))", as_table=True)
-    numbered = digests.withColumn("load", _load_number(lowest or 0, highest or 0, loads))
-    entries = materialize(summarise(numbered, ["digest", "load"], "max(doc_id) AS keep_id"), as_table=True)
-    for load in range(loads):
-        index.add(entries.where(f"load = {load}"))
-    sizes = entries.groupBy("digest").agg(F.sum("n_rows").alias("n_rows"))
-    groups = sizes.join(index.entries().hint("merge"), "digest")
-    return join_summary(digests, groups, ["digest"], spread_by="doc_key").selectExpr(
+    return _load(keyed_texts(docs).selectExpr("*", "doc_key.doc_id"), "doc_key", index, loads).selectExpr(
         "doc_id",
         "keep_id",
         "n_rows AS group_size",
@@ -95,8 +89,23 @@ def find_copies(docs: DataFrame, index: DigestIndex, loads: int = 1) -> DataFram
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """The rows of `docs` that `find_copies` keeps, with all their columns; of repeated rows, one."""
-    return kept_once(docs, find_copies(docs, index))
+    """One of the rows that `find_copies` keeps for each text, with all its columns whatever their names."""
+    docs = addressable(docs)
+    texts = docs.select(address_of(docs), text_or_empty(), F.col("doc_id").cast("long"))
+    return one_row_per(docs, _load(texts, "address", index, loads=1).where("doc_id <=> keep_id"), "digest")
+
+
+def _load(texts: DataFrame, row_key: str, index: DigestIndex, loads: int) -> DataFrame:
+    """Add the texts to `index`, and replace each by its `digest`, the `keep_id` and the `n_rows` that have it."""
+    digested = on_all_cores(texts).select(row_key, "doc_id", text_digest("text").alias("digest"))
+    digests, (lowest, highest) = materialize_measured(digested, "struct(min(doc_id), max(doc_id))", as_table=True)
+    numbered = digests.withColumn("load", _load_number(lowest or 0, highest or 0, loads))
+    entries = materialize(summarise(numbered, ["digest", "load"], "max(doc_id) AS keep_id"), as_table=True)
+    for load in range(loads):
+        index.add(entries.where(f"load = {load}"))
+    sizes = entries.groupBy("digest").agg(F.sum("n_rows").alias("n_rows"))
+    groups = sizes.join(index.entries().hint("merge"), "digest")
+    return join_summary(digests, groups, ["digest"], spread_by=row_key)
 
 
 def _load_number(lowest: int, highest: int, loads: int) -> Column:

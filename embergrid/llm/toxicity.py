@@ -1,5 +1,6 @@
 """Toxicity scores from a convolutional network, and rejection thresholds calibrated for each language."""
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -8,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.llm.frames import join_summary, keyed_texts, summarise, without
+from embergrid.llm.addresses import address_of, addressable, rows_except
+from embergrid.llm.frames import join_summary, keyed_texts, summarise
 from embergrid.llm.text_cnn import Architecture, TextCnn
 from embergrid.llm.words import in_slices
 from embergrid.runtime import materialize, on_all_cores
@@ -21,7 +23,8 @@ THRESHOLD_INERTIA = 20
 class Training:
     """The network learns from whole texts: of each label, at most `max_texts` that have `max_bytes` in all.
 
-    They are distinct texts drawn by hash. One labelled text in `reserve` is always left for the calibration.
+    They are distinct texts drawn by hash, and one that does not fit is passed over. One labelled text in `reserve`
+    is always left for the calibration.
     """
 
     max_texts: int = 8000
@@ -34,29 +37,19 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """Learn from `labels` (`doc_id`, `toxic` 0 or 1), then score every document and hold it to its `lang`'s threshold.
 
     Returns for each row `doc_id`, the `score`, which depends on the whole text and on nothing else, the `threshold`,
-    whether it is `rejected`, and `doc_key`. Null texts score as empty ones, and null is a language of its own. Null
-    labels are ignored, and of an id's conflicting labels toxic wins. Repeated rows share their verdict. Without
-    examples of both labels nothing is rejected, and no documents give no rows.
+    whether it is `rejected`, and `doc_key`. A score equal to its threshold is rejected, and of equally good thresholds
+    the highest is taken. Null texts score as empty ones, and null is a language of its own. Null labels are ignored,
+    and of an id's conflicting labels toxic wins. Repeated rows share their verdict, and other columns are ignored
+    whatever their names. Without examples of both labels it warns and rejects nothing. No documents give no rows.
     """
-    known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("INT(max(toxic)) AS label"))
-    texts = keyed_texts(docs, "lang")
-    sizes = texts.selectExpr("doc_key", "doc_key.doc_id", "octet_length(text) AS n_bytes")
-    labelled = materialize(sizes.join(known, "doc_id").distinct(), as_table=True)
-    chosen = F.broadcast(_draw(labelled, training))
-    examples = texts.join(chosen, "doc_key").select("doc_key.text_hash", "text", "label").distinct()
-    model = TextCnn.fit(in_slices(examples.toArrow().sort_by("text_hash").to_batches()), training.architecture)
-
-    scored = materialize(score_texts(texts, model), as_table=True)
-    unseen = labelled.join(chosen.select("doc_key.text_hash"), F.expr("text_hash = doc_key.text_hash"), "left_anti")
-    thresholds = calibrate(scored.join(unseen.select("doc_key", "label"), "doc_key", "left"))
-    return join_summary(scored, thresholds, ["lang"], spread_by="doc_key").selectExpr(
-        "doc_key.doc_id", "score", "threshold", "score >= threshold AS rejected", "doc_key"
-    )
+    judged = _judge(keyed_texts(docs, "lang"), labels, training)
+    return judged.select("doc_key.doc_id", "score", "threshold", "rejected", "doc_key")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `judge_toxicity` does not reject."""
-    return without(docs, judge_toxicity(docs, labels, training).where("rejected"))
+    """The rows of `docs` that `judge_toxicity` does not reject, with all their columns whatever their names."""
+    docs = addressable(docs)
+    return rows_except(docs, _judge(keyed_texts(docs, "lang", address_of(docs)), labels, training).where("rejected"))
 
 
 def score_texts(texts: DataFrame, model: TextCnn) -> DataFrame:
@@ -87,12 +80,42 @@ def calibrate(scored: DataFrame) -> DataFrame:
     return trials.groupBy("lang").agg(F.expr("max(n_rows) AS n_rows"), F.expr(f"min_by(threshold, {cost}) AS threshold"))
 
 
+def apply_thresholds(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Add to each row the `threshold` of its `lang`, as `calibrate` returns them, and whether it is `rejected`."""
+    judged = join_summary(scored, thresholds, ["lang"], spread_by="doc_key")
+    return judged.selectExpr("* EXCEPT (n_rows)", "score >= threshold AS rejected")
+
+
+def _judge(texts: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("INT(max(toxic)) AS label"))
+    sizes = texts.selectExpr("doc_key", "doc_key.doc_id", "octet_length(text) AS n_bytes")
+    labelled = materialize(sizes.join(known, "doc_id").distinct(), as_table=True)
+    chosen = F.broadcast(_draw(labelled, training))
+    examples = texts.join(chosen, "doc_key").select("doc_key.text_hash", "text", "label").distinct()
+    model = TextCnn.fit(in_slices(examples.toArrow().sort_by("text_hash").to_batches()), training.architecture)
+
+    scored = materialize(score_texts(texts, model), as_table=True)
+    unseen = labelled.join(chosen.select("doc_key.text_hash"), F.expr("text_hash = doc_key.text_hash"), "left_anti")
+    return apply_thresholds(scored, calibrate(scored.join(unseen.select("doc_key", "label"), "doc_key", "left")))
+
+
 def _draw(labelled: DataFrame, training: Training) -> DataFrame:
     """The `doc_key` and `label` of the texts to learn from: at most twice `max_texts` rows."""
     distinct = labelled.groupBy("doc_key.text_hash").agg(F.expr("max(struct(label, doc_key, n_bytes)) AS one"))
-    available = distinct.where(f"pmod(text_hash, {training.reserve}) != 0").select("one.*")
+    usable = f"pmod(text_hash, {training.reserve}) != 0 AND one.n_bytes <= {training.max_bytes}"
+    available = distinct.where(usable).select("one.*")
     drawn = []
     for label in (0, 1):
         first = available.where(f"label = {label}").orderBy("doc_key.text_hash").limit(training.max_texts).toArrow()
-        drawn.append(first.slice(0, np.count_nonzero(np.cumsum(first["n_bytes"].to_numpy()) <= training.max_bytes)))
+        if not len(first):
+            warnings.warn(f"there is no text with toxic = {label} to learn from, so none is rejected", stacklevel=4)
+        drawn.append(first.filter(_that_fit(first["n_bytes"].to_pylist(), training.max_bytes)))
     return labelled.sparkSession.createDataFrame(pa.concat_tables(drawn).combine_chunks(), available.schema)
+
+
+def _that_fit(sizes: list[int], room: int) -> np.ndarray:
+    fits = np.zeros(len(sizes), bool)
+    for number, size in enumerate(sizes):
+        if size <= room:
+            fits[number], room = True, room - size
+    return fits
