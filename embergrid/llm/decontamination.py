@@ -1,22 +1,22 @@
 """Finding benchmark passages in training documents with spaced seeds, in Spark SQL alone.
 
 A seed is the hash of the words under the `#` of a mask; words under a `-` are ignored, so a seed survives their
-substitution. The seeds of all documents are joined with those of the benchmark, and the words around each hit are
-then compared one by one.
+substitution. One scan hashes the seeds of all documents and holds them against a Bloom filter of the benchmark's.
+Those that pass take the words around them along to a join with the benchmark, where they are compared one by one.
 """
 
-import math
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.llm.frames import keyed_texts, without
-from embergrid.runtime import materialize, materialize_measured, on_all_cores
+from embergrid.llm.addresses import address_of, addressable, rows_except
+from embergrid.llm.bloom import screen
+from embergrid.llm.frames import keyed_texts, salt_hot_keys, text_or_empty
+from embergrid.runtime import materialize_measured, on_all_cores
 
-SEED_BYTES_PER_PASS = 256 * 2**20
+_WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
 
 
 def _compared(mask: str) -> list[int]:
@@ -28,18 +28,22 @@ class OverlapRule:
     """An overlap is `window` aligned words of which at most `substitutions` differ or are missing.
 
     The `masks` must be lossless: wherever the substitutions fall, one of them fits between them. An item with
-    too few words for an overlap must occur whole and unchanged; one shorter than every mask matches nothing.
+    too few words for an overlap must occur whole and unchanged. One of fewer than `min_words`, such as "yes", would
+    be found in clean texts by chance: it matches nothing, and `unsearched_items` reports it.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("####-##", "###-#--##")
+    min_words: int = 4
 
     def __post_init__(self) -> None:
         if not self.masks or any(set(mask) - {"#", "-"} or mask[:1] + mask[-1:] != "##" for mask in self.masks):
             raise ValueError("masks consist of '#' and '-', and begin and end with '#'")
         if not 0 <= self.substitutions < self.window <= 31:
             raise ValueError("a window has at most 31 words, and fewer substitutions than words")
+        if not 1 <= self.min_words <= self.shortest:
+            raise ValueError("min_words must lie between 1 and the length of the shortest mask")
         placed = [{at + k for k in _compared(mask)} for mask in self.masks for at in range(self.window - len(mask) + 1)]
         for changed in combinations(range(self.window), self.substitutions):
             if not any(seed.isdisjoint(changed) for seed in placed):
@@ -62,25 +66,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     Words are runs of letters and digits, compared in lower case. Returns `doc_key`, `item_id`, the `matched_words`
     of the best window, and the document's word numbers `first_hit` and `last_hit` of the verified seeds.
 
-    Documents are never shuffled. The benchmark's seeds are measured and broadcast, in as many passes over the
-    documents as it takes to keep each broadcast near `SEED_BYTES_PER_PASS`.
+    The documents are read once and never shuffled, however large the benchmark is. A seed that many of them hold is
+    spread over tasks.
     """
-    surroundings = f"slice(words, position + 1, {rule.reach + rule.window})"
-    items = _seeds(benchmark.selectExpr("BIGINT(item_id) AS item_id", "coalesce(text, '') AS text"), rule, padding=1)
-    items = items.selectExpr(
-        "seed", "item_id", f"least(n_words, {rule.window - rule.substitutions}) AS needed", f"{surroundings} AS expected"
-    )
-    items, n_seeds = materialize_measured(items.distinct(), as_table=True)
-    n_passes = max(1, math.ceil(n_seeds * (96 + 8 * (rule.reach + rule.window)) / SEED_BYTES_PER_PASS))
-    seeds = _seeds(on_all_cores(keyed_texts(docs)), rule, padding=0)
-    passes = []
-    for number in range(n_passes):
-        hits = seeds.join(F.broadcast(items.where(f"pmod(xxhash64(item_id, expected), {n_passes}) = {number}")), "seed")
-        # The generator ends the generated code here, so that no hit carries a copy of its whole document further.
-        hits = hits.selectExpr("* EXCEPT (words, n_words, seed)", f"explode(array({surroundings})) AS seen")
-        passes.append(materialize(_verify(hits, rule), as_table=True))
-    merged = ("max(matched_words) AS matched_words", "min(first_hit) AS first_hit", "max(last_hit) AS last_hit")
-    return reduce(DataFrame.unionAll, passes).groupBy("doc_key", "item_id").agg(*map(F.expr, merged))
+    return _overlaps(keyed_texts(docs), "doc_key", benchmark, rule)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -88,7 +77,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
     Null and empty texts, on either side, overlap with nothing, and so an empty benchmark leaves all documents clean.
     Long texts are searched whole. Rows with a null or reused id are judged by their own text, repeated rows share
-    their verdict, and items with the same id count once.
+    their verdict, and items with the same id count once. Every overlap counts, so no ties arise. Other columns are
+    ignored whatever their names, and no documents give no rows.
     """
     overlaps = find_overlaps(docs, benchmark, rule)
     found = overlaps.groupBy("doc_key").agg(F.expr("count(1) AS n_items"), F.expr("max(matched_words) AS best"))
@@ -102,33 +92,63 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `flag_contaminated` finds clean."""
-    return without(docs, find_overlaps(docs, benchmark, rule))
+    """The rows of `docs` that `flag_contaminated` finds clean, with all their columns whatever their names."""
+    docs = addressable(docs)
+    return rows_except(docs, _overlaps(docs.select(address_of(docs), text_or_empty()), "address", benchmark, rule))
+
+
+def unsearched_items(benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """The `item_id`, `text` and `n_words` of each item that is too short for `rule` to look for, empty ones too."""
+    counted = _items(benchmark).selectExpr("*", f"size({_WORDS}) AS n_words")
+    return counted.where(f"n_words < {rule.min_words}")
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long"), text_or_empty())
+
+
+def _overlaps(texts: DataFrame, row_key: str, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """An item that no mask fits into has one seed, its first words. Documents get such seeds only if there is one."""
+    surroundings = f"slice(words, position + 1, {rule.reach + rule.window})"
+    all_masks = (*rule.masks, "#" * rule.min_words)
+    fits = [f"position + {len(mask)} <= n_words" for mask in rule.masks]
+    is_short = f"position = 0 AND n_words BETWEEN {rule.min_words} AND {rule.shortest - 1}"
+    items = _seeds(_items(benchmark), rule, all_masks, padding=1).where(f"array({', '.join(fits)}, {is_short})[mask]")
+    needed = f"least(n_words, {rule.window - rule.substitutions})"
+    items = items.selectExpr("seed", "item_id", f"{needed} AS needed", f"{surroundings} AS expected", "mask").distinct()
+    items, (n_seeds, last_mask) = materialize_measured(items, "struct(count(1), coalesce(max(mask), 0))", as_table=True)
+
+    seeds = _seeds(on_all_cores(texts), rule, all_masks[: last_mask + 1], padding=0)
+    # The generator ends the generated code here, so that no hit carries a copy of its whole document further.
+    hits = screen(seeds, items, "seed", n_seeds).selectExpr(
+        row_key, "position", "seed", f"explode(array({surroundings})) AS seen"
+    )
+    hits, items = salt_hot_keys(hits, items, ["seed"], spread_by=f"{row_key}, position")
+    return _verify(hits.join(items, ["seed", "salt"]), row_key, rule)
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule, padding: int) -> DataFrame:
-    """A row per word `position` and mask. The two sides pad their `words` differently, so padding never matches."""
-    split = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
+def _seeds(texts: DataFrame, rule: OverlapRule, masks: tuple[str, ...], padding: int) -> DataFrame:
+    """A row per word `position` and `mask`. The two sides pad their `words` differently, so padding never matches."""
     margins = [f"array_repeat({padding}L, {size})" for size in (rule.reach, rule.window)]
-    words = f"concat({margins[0]}, transform({split}, word -> xxhash64(word)), {margins[1]})"
+    words = f"concat({margins[0]}, transform({_WORDS}, word -> xxhash64(word)), {margins[1]})"
     seeds = (
         f"xxhash64({number}, {', '.join(f'words[position + {rule.reach + k}]' for k in _compared(mask))})"
-        for number, mask in enumerate(rule.masks)
+        for number, mask in enumerate(masks)
     )
     return (
         texts.selectExpr("* EXCEPT (text)", f"{words} AS words")
         .selectExpr("*", f"size(words) - {rule.reach + rule.window} AS n_words")
-        .selectExpr("*", f"explode(sequence(0, greatest(n_words - {rule.shortest}, 0))) AS position")
-        .selectExpr("*", f"explode(array({', '.join(seeds)})) AS seed")
+        .selectExpr("*", f"explode(sequence(0, greatest(n_words - {min(map(len, masks))}, 0))) AS position")
+        .selectExpr("*", f"posexplode(array({', '.join(seeds)})) AS (mask, seed)")
     )
 
 
-def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+def _verify(hits: DataFrame, row_key: str, rule: OverlapRule) -> DataFrame:
     """Turn the comparison of the surroundings into bits, and count them under each window that holds the seed."""
     equal = "aggregate(zip_with(seen, expected, (a, b) -> a = b), 0L, (bits, same) -> 2 * bits + BIGINT(same))"
     windows = (f"bit_count(shiftright(equal, {shift}) & {2**rule.window - 1})" for shift in range(rule.reach + 1))
     counted = hits.selectExpr("*", f"{equal} AS equal").selectExpr("*", f"greatest(0, {', '.join(windows)}) AS matched")
-    verified = counted.groupBy("doc_key", "item_id").agg(
+    verified = counted.groupBy(row_key, "item_id").agg(
         F.expr("max(matched) AS matched_words"),
         F.expr("min(position) FILTER (WHERE matched >= needed) AS first_hit"),
         F.expr("max(position) FILTER (WHERE matched >= needed) AS last_hit"),

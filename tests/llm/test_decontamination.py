@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from embergrid.llm import decontamination
+from embergrid.llm import bloom
 from embergrid.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps, flag_contaminated
 from tests.llm.support import docs_frame, ids_of, prose
 from tests.support.compare import assert_same_rows
@@ -32,8 +32,8 @@ def test_any_two_substitutions_are_tolerated_but_no_three(spark):
     assert ids_of(flags.where("contaminated")) == list(range(78))
 
 
-def test_random_texts_in_several_passes(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "SEED_BYTES_PER_PASS", 20_000)
+def test_random_texts_against_a_benchmark_that_overfills_the_filter(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 64)
     rng = random.Random(1)
     texts, items = ([rng.choices("abc", k=rng.randrange(least, 40)) for _ in range(n)] for least, n in ((0, 200), (11, 5)))
     found = find_overlaps(docs_frame(spark, numbered(texts)), docs_frame(spark, numbered(items), ITEMS))
