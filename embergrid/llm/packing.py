@@ -1,6 +1,5 @@
 """Packing documents, in order, into token sequences, with the cuts chosen by dynamic programming."""
 
-import math
 import re
 from collections import deque
 from dataclasses import dataclass
@@ -9,17 +8,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from embergrid.functions.literals import array
+from embergrid.llm.shards import ROW_SIZE, in_shards
 from embergrid.llm.tokens import Encoder
 from embergrid.llm.words import bounds_of, in_slices
-from embergrid.runtime import task_count
 
-DOCS_PER_SHARD = 2048
-MAX_SHARDS = 2**15
 RUN_BYTES = 4 * 2**20
 
-_SAMPLES_PER_SHARD = 16
-_SHARD_SHIFT = 47
+# No shard reaches 2 ** 33 bytes, not even with the longest text that Spark can hold.
+_SHARD_SHIFT = 33
 _SEQUENCES = """
     sequence_id BIGINT, n_tokens BIGINT, token_ids BINARY,
     pieces ARRAY<STRUCT<doc_id: BIGINT, start: BIGINT, length: BIGINT, doc_tokens: BIGINT, offset: BIGINT>>"""
@@ -84,21 +80,20 @@ def best_cuts(positions: list[int], penalties: list[int], capacity: int) -> list
 def pack(docs: DataFrame, encoder: Encoder, rule: PackingRule = PackingRule()) -> DataFrame:
     """Lay the documents' tokens end to end by `doc_id`, each followed by `end_id`, and cut them into sequences.
 
-    Texts are shuffled once, into ranges of ids, and the cuts are optimal within each run of `RUN_BYTES` of text.
-    The result does not depend on how the input is partitioned.
+    Texts are shuffled once, into ranges of equal bytes, and the cuts are optimal within each run of `RUN_BYTES` of
+    text. The result does not depend on how the input is partitioned, unless copies of one row fill several shards.
 
     Returns per sequence a `sequence_id` that rises, with gaps, in document order; `n_tokens`; the `token_ids` as
     little-endian 32-bit numbers, padded to the capacity unless their number is a power of two; and its `pieces`.
     A null or empty text is `end_id` alone, and a long one spans sequences. Null ids come first, rows with one id are
-    ordered by a hash of their text, repeated rows are packed again, and no documents give no sequences.
+    ordered by a hash of their text, and repeated rows are packed again. Other columns are ignored whatever their
+    names, and no documents give no sequences.
     """
-    texts = docs.selectExpr("BIGINT(doc_id) AS doc_id", "coalesce(text, '') AS text")
-    earlier = "PARTITION BY shard ORDER BY doc_id, text_hash ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = "PARTITION BY shard ORDER BY sort_key ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     runs = (
-        texts.selectExpr("*", f"{_shard_of_id(texts)} AS shard", "xxhash64(text) AS text_hash")
-        .repartition(task_count(docs.sparkSession), "shard")
-        .selectExpr("*", f"coalesce(sum(octet_length(text) + 64L) OVER ({earlier}), 0) AS bytes_before")
-        .selectExpr("* EXCEPT (text_hash)", f"bytes_before div {RUN_BYTES} AS run")
+        in_shards(docs, RUN_BYTES)
+        .selectExpr("*", f"coalesce(sum({ROW_SIZE}) OVER ({earlier}), 0) AS bytes_before")
+        .selectExpr("* EXCEPT (sort_key)", f"bytes_before div {RUN_BYTES} AS run")
     )
     packer = _RunPacker(encoder, rule)
     return runs.groupBy("shard", "run").applyInArrow(lambda run: packer.sequences(run), _SEQUENCES)
@@ -120,20 +115,6 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     )
 
 
-def _shard_of_id(texts: DataFrame) -> str:
-    """A binary search of `doc_id` among quantiles of the ids, which a sample by hash makes the same in every run."""
-    n_docs = texts.count()
-    n_samples = _SAMPLES_PER_SHARD * min(MAX_SHARDS, math.ceil(n_docs / DOCS_PER_SHARD))
-    lots = texts.selectExpr("doc_id", f"pmod(xxhash64(doc_id), {max(n_docs, 1)}) AS lot")
-    drawn = lots.where(f"doc_id IS NOT NULL AND lot < {2 * n_samples}").distinct().orderBy("lot", "doc_id")
-    sample = np.sort(drawn.limit(n_samples).toArrow()["doc_id"].to_numpy())
-    starts = [f"{start}L" for start in sample[_SAMPLES_PER_SHARD::_SAMPLES_PER_SHARD]]
-    if not starts:
-        return "0"
-    steps = array(2**power for power in reversed(range(len(starts).bit_length())))
-    return f"aggregate({steps}, 0, (low, step) -> if(get({array(starts)}, low + step - 1) <= doc_id, low + step, low))"
-
-
 class _RunPacker:
     def __init__(self, encoder: Encoder, rule: PackingRule) -> None:
         self._encoder, self._rule = encoder, rule

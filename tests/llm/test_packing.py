@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from embergrid.llm import packing
+from embergrid.llm import packing, shards
 from embergrid.llm.packing import PackingRule, best_cuts, pack, pieces_of
 from tests.llm.support import docs_frame, prose, sentences
 from tests.support.compare import assert_same_rows
@@ -26,7 +26,7 @@ def test_the_monotone_queue_finds_the_cheapest_cuts(steps):
 
 
 def test_sequences_hold_all_ids_in_order(spark, encoder, monkeypatch):
-    monkeypatch.setattr(packing, "DOCS_PER_SHARD", 40)
+    monkeypatch.setattr(shards, "MIN_SHARDS", 4)
     monkeypatch.setattr(packing, "RUN_BYTES", 60_000)
     rows = [(None, "no id"), (-5, None), (-4, ""), (-3, "twice"), (-3, "twice"), (-2, " ".join(prose(0, 50_000)))]
     rows += [(n * 10**15, sentences(n, 5 * n)) for n in range(100)]
