@@ -1,7 +1,8 @@
 """From raw documents to packed training tokens, in five stages.
 
-Each stage takes all that the one before it kept. The first four return rows of their input with all its columns.
-In all of them a null text is an empty one, long texts are read whole, and no documents give no rows.
+Each stage takes all that the one before it kept. The first four return rows of their input with all its columns,
+whatever those are called, and pick them by their place in the files, so kept text is never shuffled. The last ignores
+other columns. In all of them a null text is an empty one, long texts are read whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from embergrid.llm.packing import pack, pieces_of
 from embergrid.llm.tables import read_table, training_labels
 from embergrid.llm.tokens import Encoder
 from embergrid.llm.toxicity import drop_toxic
-from embergrid.runtime import materialize
+from embergrid.runtime import materialize, owned_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +52,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in `sf_dir`. Each result is written to shared storage and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the documents in `sf_dir`. Each result is written to shared storage and read back.
+
+    Once a result is stored, the stage's working tables and the result before it are removed, so there are never more
+    than two copies of the corpus beside the input.
+    """
+    docs, spent = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), as_table=True)
+        with owned_scratch(spark) as work:
+            kept = stage(spark, docs, sf_dir)
+        with owned_scratch(spark) as result:
+            docs = materialize(kept, as_table=True)
+        for owner in (*spent, work):
+            owner.remove_temporary()
+        spent = [result]
     return docs
