@@ -2,128 +2,103 @@
 
 Listing all possible pairs would take the square of a crowd. They are listed in bands of growing time gaps instead.
 The rides that one band leaves unpaired are too far apart to share, so the next band finds few partners for each,
-however dense the crowd was. The bands change the work but not the result.
+however dense the crowd was. A band's pairs are chosen in overlapping tiles of time, origin and destination, whose
+content is therefore bounded too. Bands and tiles change the work but not the result.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions.clock import MICROS_PER_SECOND, micros_of
-from embergrid.functions.literals import double
-from embergrid.grid import NEW_YORK, Envelope
-from embergrid.operators.rides import ENDS
-from embergrid.runtime import materialize, materialize_measured, task_count
+from embergrid.functions.literals import array, double
+from embergrid.operators.rides import ENDS, POSITIONS
+from embergrid.operators.sharing import CELLS_PER_TILE, PAIR, PAIRS, Sharing, by_tile, in_tiles, unpaired
+from embergrid.operators.simultaneous import pair_simultaneous
+from embergrid.runtime import materialize, materialize_measured
 
-RIDES_PER_GROUP = 250_000
 FIRST_BAND_CROWD = 256
 BAND_GROWTH = 8
-GAPS_PER_SLICE = 256
-REACHES_PER_TILE = 4
-
-_POSITIONS = [f"{end}_{axis}" for end in ENDS for axis in ("lat", "lon")]
-_PAIR = ["trip_id", "partner_id", "gap", "pickup_m", "dropoff_m"]
-_PAIRS = "trip_id BIGINT, partner_id BIGINT, gap BIGINT, pickup_m DOUBLE, dropoff_m DOUBLE"
-
-
-@dataclass(frozen=True)
-class Sharing:
-    """Two rides can share if they start within `seconds`, both their ends lie within `metres`, and all have a seat."""
-
-    seconds: int = 600
-    metres: float = 1000.0
-    seats: int = 4
-    envelope: Envelope = NEW_YORK
-
-    def __post_init__(self) -> None:
-        if self.seconds < 1 or self.metres <= 0:
-            raise ValueError("seconds and metres must be positive")
-
-    def tiles(self, metres_aside: float = 0) -> dict[str, str]:
-        """SQL for the four tile numbers of a ride's ends, after moving them north and east by `metres_aside`."""
-        box, width, aside = self.envelope, double(REACHES_PER_TILE * self.metres), double(metres_aside)
-        places = {name: box.north(name) if name.endswith("lat") else box.east(name) for name in _POSITIONS}
-        return {f"{name}_tile": f"floor(({place} + {aside}) / {width})" for name, place in places.items()}
+GAPS_PER_SLICE = 32
+REACHES_PER_BIN = 4
 
 
 def pool_rides(rides: DataFrame, sharing: Sharing = Sharing()) -> DataFrame:
     """Go through all pairs that can share by time gap, lower id and higher id, and choose those still unpaired.
 
     Returns the lower `trip_id`, the higher `partner_id`, `gap_seconds`, and the distances `pickup_m` and `dropoff_m`.
-    Rides that start at the very same instant are paired in one task, without listing their pairs.
     """
     seated = rides.where(f"passenger_count BETWEEN 1 AND {sharing.seats - 1}")
-    free = seated.selectExpr("trip_id", f"{micros_of('pickup_ts')} AS micros", "passenger_count", *_POSITIONS)
+    free = seated.selectExpr("trip_id", f"{micros_of('pickup_ts')} AS micros", "passenger_count", *POSITIONS)
     free, n_rides = materialize_measured(free, as_table=True)
-    n_groups = max(task_count(rides.sparkSession), math.ceil(n_rides / RIDES_PER_GROUP))
-    instants = free.selectExpr("*", f"pmod(xxhash64(micros), {n_groups}) AS instants").groupBy("instants")
-    bands = [materialize(instants.applyInPandas(lambda rows: _pair_instants(rows, sharing), _PAIRS), as_table=True)]
-    for above, up_to in _bands(free, sharing):
-        free = materialize(_unpaired(free, bands[-1], "trip_id"), as_table=True)
-        bands.append(_choose(_possible_pairs(free, above, up_to, sharing), GAPS_PER_SLICE * up_to))
+    bands, above, longest = [pair_simultaneous(free, n_rides, sharing)], 0, sharing.seconds * MICROS_PER_SECOND
+    while above < longest:
+        free = materialize(unpaired(free, bands[-1], "trip_id"), as_table=True)
+        up_to = min(above * BAND_GROWTH or _first_band(free, sharing), longest)
+        bands += _choose(_possible_pairs(free, above, up_to, sharing))
+        above = up_to
     gap = f"gap / {MICROS_PER_SECOND} AS gap_seconds"
     return reduce(DataFrame.unionAll, bands).selectExpr("trip_id", "partner_id", gap, "pickup_m", "dropoff_m")
 
 
-def _bands(rides: DataFrame, sharing: Sharing) -> Iterator[tuple[int, int]]:
-    """Ranges of gaps in microseconds. The busiest tile has about `FIRST_BAND_CROWD` rides in the time of the first."""
-    longest = sharing.seconds * MICROS_PER_SECOND
-    crowds = rides.groupBy(*map(F.expr, [f"micros div {longest}", *sharing.tiles().values()])).count()
-    crowd = crowds.agg(F.max("count")).first()[0] or 1
-    above, up_to = 0, math.ceil(longest * FIRST_BAND_CROWD / crowd)
-    while above < longest:
-        yield above, min(up_to, longest)
-        above, up_to = up_to, up_to * BAND_GROWTH
+def _first_band(rides: DataFrame, sharing: Sharing) -> int:
+    """Microseconds in which the busiest bin has about `FIRST_BAND_CROWD` rides. A sudden rush takes a second look."""
+    micros = sharing.seconds * MICROS_PER_SECOND
+    while True:
+        bins = map(F.expr, [f"micros div {micros}", *sharing.bins(REACHES_PER_BIN)])
+        crowds = rides.groupBy(*bins).agg(F.expr("count(1) AS n_rides"), F.expr("min(micros) < max(micros) AS lasts"))
+        crowd = crowds.where("lasts").agg(F.max("n_rides")).first()[0] or 0
+        if crowd <= 2 * FIRST_BAND_CROWD:
+            return micros
+        micros = max(1, micros * FIRST_BAND_CROWD // crowd)
 
 
 def _possible_pairs(rides: DataFrame, above: int, up_to: int, sharing: Sharing) -> DataFrame:
-    """The pairs of one band. The earlier ride asks in every tile of space and time that its partner can be in."""
-    tiles = {"time_tile": f"micros div {up_to}", **sharing.tiles()}
-    # The extra metre covers rounding.
-    first = {"time_tile": f"(micros + {above}) div {up_to}", **sharing.tiles(-sharing.metres - 1)}
-    last = {"time_tile": f"micros div {up_to} + 1", **sharing.tiles(sharing.metres + 1)}
-    later = rides.selectExpr("struct(*) AS b", *(f"{tile} AS {name}" for name, tile in tiles.items()))
+    """The pairs of one band, with the cells of both rides. The earlier asks in every bin that its partner can be in."""
+    names = [f"bin_{axis}" for axis in range(5)]
+    own = [f"micros div {up_to}", *sharing.bins(REACHES_PER_BIN)]
+    firsts = [f"(micros + {above}) div {up_to}", *sharing.bins(REACHES_PER_BIN, -sharing.reach)]
+    lasts = [f"micros div {up_to} + 1", *sharing.bins(REACHES_PER_BIN, sharing.reach)]
+    later = rides.selectExpr("struct(*) AS b", *(f"{number} AS {name}" for name, number in zip(names, own)))
     earlier = rides.selectExpr("*", "struct(*) AS a")
-    for name in tiles:
-        earlier = earlier.selectExpr("*", f"explode(sequence({first[name]}, {last[name]})) AS {name}")
+    for name, first, last in zip(names, firsts, lasts):
+        earlier = earlier.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
     # Large parties never thin each other out, so the size of the party is part of the key.
-    earlier = earlier.selectExpr("a", *tiles, f"explode(sequence(1, {sharing.seats} - passenger_count)) AS party")
-    met = earlier.join(later.selectExpr("*", "b.passenger_count AS party"), [*tiles, "party"])
+    earlier = earlier.selectExpr("a", *names, f"explode(sequence(1, {sharing.seats} - passenger_count)) AS party")
+    met = earlier.join(later.selectExpr("*", "b.passenger_count AS party"), [*names, "party"])
     apart = {end: sharing.envelope.metres(f"a.{end}_lat - b.{end}_lat", f"a.{end}_lon - b.{end}_lon") for end in ENDS}
+    cells = {ride: array([f"{ride}.micros div {up_to}", *sharing.bins(ride=f"{ride}.")]) for ride in "ab"}
     return met.selectExpr(
         "least(a.trip_id, b.trip_id) AS trip_id",
         "greatest(a.trip_id, b.trip_id) AS partner_id",
         "b.micros - a.micros AS gap",
         *(f"{metres} AS {end}_m" for end, metres in apart.items()),
-        "a.micros",
+        *(f"{numbers} AS {ride}" for ride, numbers in cells.items()),
     ).where(f"gap > {above} AND gap <= {up_to} AND greatest(pickup_m, dropoff_m) <= {double(sharing.metres)}")
 
 
-def _choose(pairs: DataFrame, slice_micros: int) -> DataFrame:
-    """The greedy choice among `pairs`. Slices of time settle what they can, and move by half a slice for the rest."""
+def _choose(pairs: DataFrame) -> Iterator[DataFrame]:
+    """The greedy choice among `pairs`, in parts. Tiles settle what they can, and move for the rest."""
     pairs, n_open = materialize_measured(pairs, as_table=True)
-    chosen, shift = pairs.select(*_PAIR).limit(0), 0
+    attempt = 0
     while n_open:
-        slices = ", ".join(f"({time} + {shift}) div {slice_micros}" for time in ("micros", "micros + gap"))
-        filed = pairs.selectExpr(*_PAIR, f"array_distinct(array({slices})) AS slices")
-        filed = filed.selectExpr(*_PAIR, "size(slices) > 1 AS crosses", "explode(slices) AS slice")
-        settled = materialize(filed.groupBy("slice").applyInPandas(_settle_slice, _PAIRS), as_table=True)
-        pairs, n_open = materialize_measured(_unpaired(pairs, settled, "trip_id", "partner_id"), as_table=True)
-        chosen, shift = chosen.unionAll(settled), shift + slice_micros // 2
-    return chosen
+        tiled = in_tiles(pairs, ["a", "b"], [GAPS_PER_SLICE, *[CELLS_PER_TILE] * 4], attempt)
+        tiled = tiled.selectExpr(*PAIR, "tile", "least(a_depth, b_depth) < 0 AS crosses")
+        chosen = materialize(by_tile(tiled, n_open).applyInPandas(_settle_tiles, PAIRS).distinct(), as_table=True)
+        yield chosen
+        pairs, n_open = materialize_measured(unpaired(pairs, chosen, "trip_id", "partner_id"), as_table=True)
+        attempt += 1
 
 
-def _settle_slice(pairs: pd.DataFrame) -> pd.DataFrame:
-    """The pairs that are chosen whatever happens outside the slice. Doubt spreads from those that cross its edge."""
+def _settle_tiles(pairs: pd.DataFrame) -> pd.DataFrame:
+    """The pairs that are chosen whatever happens outside their tile. Doubt spreads from those that cross its edge."""
     pairs = pairs.sort_values(["gap", "trip_id", "partner_id"])
     taken, doubtful, chosen = set(), set(), []
-    for number, (crosses, *both) in enumerate(zip(pairs["crosses"], pairs["trip_id"], pairs["partner_id"])):
+    rides = (zip(pairs["tile"], pairs[name]) for name in ("trip_id", "partner_id"))
+    for number, (crosses, *both) in enumerate(zip(pairs["crosses"], *rides)):
         if not taken.isdisjoint(both):
             continue
         if crosses or not doubtful.isdisjoint(both):
@@ -131,32 +106,4 @@ def _settle_slice(pairs: pd.DataFrame) -> pd.DataFrame:
         else:
             taken.update(both)
             chosen.append(number)
-    return pairs.iloc[chosen][_PAIR]
-
-
-def _pair_instants(rides: pd.DataFrame, sharing: Sharing) -> pd.DataFrame:
-    """Pairs without a gap: by rising id, each free ride takes the first free one that suits it."""
-    rides = rides[rides.duplicated("micros", keep=False)].sort_values(["micros", "trip_id"])
-    ids, micros, party = (rides[name].to_numpy() for name in ("trip_id", "micros", "passenger_count"))
-    places = rides[_POSITIONS].to_numpy().reshape(-1, 2, 2)
-    scale = np.array([sharing.envelope.metres_per_lat, sharing.envelope.metres_per_lon])
-    free, pairs = np.ones(len(rides), bool), []
-    for ride, end in enumerate(np.searchsorted(micros, micros, "right").tolist()):
-        start = ride + 1
-        while free[ride] and start < end:
-            others = slice(start, min(end, 2 * start - ride + 64))
-            metres = np.sqrt(np.square((places[others] - places[ride]) * scale).sum(axis=2))
-            is_near = (metres <= sharing.metres).all(axis=1)
-            suits = free[others] & is_near & (party[others] + party[ride] <= sharing.seats)
-            if suits.any():
-                found = suits.argmax()
-                free[[ride, start + found]] = False
-                pairs.append((ids[ride], ids[start + found], 0, *metres[found]))
-            start = others.stop
-    return pd.DataFrame(pairs, columns=_PAIR)
-
-
-def _unpaired(rows: DataFrame, chosen: DataFrame, *id_columns: str) -> DataFrame:
-    for name in id_columns:
-        rows = rows.join(chosen.selectExpr(f"explode(array(trip_id, partner_id)) AS {name}"), name, "left_anti")
-    return rows
+    return pairs.iloc[chosen][PAIR]

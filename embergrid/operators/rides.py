@@ -7,13 +7,18 @@ from embergrid.grid import Envelope, Grid
 from embergrid.operators.points import once_per_trip
 
 ENDS = ("pickup", "dropoff")
+POSITIONS = [f"{end}_{axis}" for end in ENDS for axis in ("lat", "lon")]
 SHORTEST_SECONDS, LONGEST_SECONDS = 60, 6 * 3600
 
 
+def placed_rides(trips: DataFrame, envelope: Envelope) -> DataFrame:
+    """One row for each trip that has both ends within the envelope, whatever its times."""
+    return once_per_trip(trips.where(" AND ".join(envelope.contains(f"{end}_lat", f"{end}_lon") for end in ENDS)))
+
+
 def rides_within(trips: DataFrame, envelope: Envelope) -> DataFrame:
     """One row for each trip that has a pickup time and both ends within the envelope."""
-    inside = " AND ".join(envelope.contains(f"{end}_lat", f"{end}_lon") for end in ENDS)
-    return once_per_trip(trips.where(f"pickup_ts IS NOT NULL AND {inside}"))
+    return placed_rides(trips.where("pickup_ts IS NOT NULL"), envelope)
 
 
 def timed_rides(trips: DataFrame, envelope: Envelope) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from embergrid.grid import NEW_YORK
 from embergrid.jobs.privacy import coarsen
-from embergrid.operators import pooling
+from embergrid.operators import pooling, sharing, simultaneous
 from embergrid.operators.rides import rides_within
 from embergrid.plans import journeys, learning
 from embergrid.plans.journeys_sql import RIDES
@@ -17,12 +17,7 @@ from embergrid.plans.study import MAP
 from embergrid.plans.study_sql import metres, square
 from embergrid.sources.result_files import read_published
 from tests.support.compare import assert_same_rows, query, rows_of
-from tests.support.tables import at, centre, frame, trip, write_tables
-
-
-def ride(start, seconds=600, origin=centre(10, 10), destination=centre(10, 12), **other):
-    end = at(start) + timedelta(seconds=seconds)
-    return trip(start, origin, dropoff_ts=end, dropoff_lat=destination[0], dropoff_lon=destination[1], **other)
+from tests.support.tables import at, centre, frame, ride, write_tables
 
 
 def greedy_pairs(data_dir):
@@ -61,6 +56,39 @@ def test_pooling_a_crowd_over_several_bands_and_slices(spark, tmp_path, monkeypa
     assert_same_rows(journeys.ride_pooling(spark, folder), greedy_pairs(folder))
 
 
+@pytest.mark.parametrize(("module", "spread_seconds"), [(pooling, 300), (simultaneous, 0)])
+def test_a_crowd_all_over_the_city_is_spread_over_tasks(spark, tmp_path, monkeypatch, module, spread_seconds):
+    random, loads = np.random.default_rng(4), []
+    routes = random.uniform([40.55, -74.2] * 2, [40.85, -73.75] * 2, (40, 4))
+    crowd = [
+        ride(
+            at("2015-03-01 18:00") + timedelta(seconds=random.uniform(0, spread_seconds)),
+            origin=places[:2],
+            destination=places[2:],
+            passenger_count=int(random.integers(1, 4)),
+        )
+        for places in random.normal(random.choice(routes, 3000), 0.008).tolist()
+    ]
+
+    def recording(rows, n_rows):
+        loads.append(Counter(tile % 30 for (tile,) in rows_of(rows.select("tile"))))
+        return sharing.by_tile(rows, n_rows)
+
+    monkeypatch.setattr(simultaneous, "RIDES_PER_INSTANT", 100)
+    monkeypatch.setattr(module, "by_tile", recording)
+    folder = write_tables(tmp_path, trips=crowd)
+    assert_same_rows(journeys.ride_pooling(spark, folder), greedy_pairs(folder))
+    busiest = max(loads, key=Counter.total)
+    assert busiest.total() >= len(crowd) and max(busiest.values()) < busiest.total() / 5
+
+
+def test_doubt_along_a_chain_of_simultaneous_rides_is_resolved(spark, tmp_path, monkeypatch):
+    chain = [ride("2015-03-01 18:00", origin=(40.501 + 0.008 * step, -74.0)) for step in range(49)]
+    monkeypatch.setattr(simultaneous, "RIDES_PER_INSTANT", 10)
+    folder = write_tables(tmp_path, trips=chain + [ride("2015-03-02 09:00", passenger_count=1 + n % 3) for n in range(99)])
+    assert_same_rows(journeys.ride_pooling(spark, folder), greedy_pairs(folder))
+
+
 def test_rebalancing_clears_every_surplus_and_no_exchange_shortens_it(spark, data_dir):
     ends = f"WITH {RIDES} SELECT hour(pickup_ts), {square()}, {square('dropoff', prefix='to_')}, 1 FROM rides"
     moves = np.array(rows_of(journeys.cab_rebalancing(spark, data_dir)), np.int64).reshape(-1, 7)
