@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from embergrid.layers import BeforeAndAfter
+from embergrid.operators.change_points import level_periods
 from embergrid.operators.cube import SQUARE
 from embergrid.operators.history import classify_emerging, compare_periods, hot_episodes, rolling_hotspots
 from embergrid.operators.time_series import seasonal_anomalies, trend_tests
@@ -48,3 +49,10 @@ def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a square was far busier or quieter than on the four same weekdays before."""
     anomalies = seasonal_anomalies(count_pickups(spark, data_dir, DAILY), DAILY)
     return anomalies.selectExpr(*SQUARE, f"{DAILY.layers.start('t_idx')} AS pickup_date", "cnt", "baseline", "score")
+
+
+def demand_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each square's half year in periods of a week or more, cut where an opening or a closure shifted its demand."""
+    periods = level_periods(count_pickups(spark, data_dir, DAILY), DAILY)
+    days = (f"{DAILY.layers.start(f'{end}_t')} AS {end}_day" for end in ("first", "last"))
+    return periods.selectExpr(*SQUARE, *days, "observed", "expected", "ratio")
