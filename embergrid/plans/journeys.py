@@ -1,12 +1,16 @@
-"""Whole rides: their travel times, the cabs and seats that they leave empty, and their safe release."""
+"""Whole rides: their travel times and fares, the cabs and seats that they leave empty, and their safe release."""
 
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from embergrid.jobs.privacy import coarsen
+from embergrid.operators.duties import plan_duties
+from embergrid.operators.isochrones import isochrones
+from embergrid.operators.peers import audit_fares
 from embergrid.operators.pooling import pool_rides
 from embergrid.operators.rebalancing import hourly_surpluses, plan_moves
+from embergrid.operators.rides import placed_rides
 from embergrid.operators.travel import congestion, travel_matrix
 from embergrid.operators.zones import ZoneIndex
 from embergrid.plans.study import FIRST_DAY, MAP, read_rides, read_timed_rides
@@ -15,6 +19,7 @@ from embergrid.sources.result_files import publish_table
 from embergrid.sources.tables import read_table
 
 MAX_MILES = 200
+METRES_PER_MILE = 1609
 
 
 def zone_travel_matrix(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -29,6 +34,23 @@ def route_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     return congestion(rides, MAP)
 
 
+def hotspot_isochrones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly a cab gets from each square to each hot one. Rides shorter than the beeline have a faulty position."""
+    beeline = MAP.envelope.metres("dropoff_lat - pickup_lat", "dropoff_lon - pickup_lon")
+    is_plausible = f"trip_distance BETWEEN {beeline} / {METRES_PER_MILE} AND {MAX_MILES}"
+    return isochrones(read_timed_rides(spark, data_dir, is_plausible), MAP)
+
+
+def fare_peer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fare beside those of the ten rides most like it in origin and destination, flagged if over twice theirs."""
+    return audit_fares(placed_rides(read_table(spark, data_dir, "trips").where("fare_cents > 0"), MAP.envelope))
+
+
+def cab_duty_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rides chained into nearly the fewest duties, in which a cab is never empty for more than 15 minutes."""
+    return plan_duties(read_timed_rides(spark, data_dir))
+
+
 def cab_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hour of the day, the shortest empty moves from where cabs pile up to where they run short."""
     return plan_moves(hourly_surpluses(read_rides(spark, data_dir), MAP), MAP)
