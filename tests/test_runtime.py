@@ -5,7 +5,7 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from embergrid.runtime import scratch_folder, shared_folder
+from embergrid.runtime import owned_scratch, scratch_folder, shared_folder
 from embergrid.sources.filesystem import Storage
 
 
@@ -39,3 +39,14 @@ def test_only_new_folders_are_marked_for_removal(spark, tmp_path):
     assert scratch_folder(spark, "test") != scratch_folder(spark, "test")
     with pytest.raises(OSError, match="new folder"):
         Storage(spark).make_temporary(str(tmp_path))
+
+
+def test_an_owner_removes_the_folders_of_its_block_and_no_others(spark):
+    earlier = scratch_folder(spark, "test")
+    with owned_scratch(spark) as owner:
+        with owned_scratch(spark):
+            nested = scratch_folder(spark, "test")
+        own = scratch_folder(spark, "test")
+    later = scratch_folder(spark, "test")
+    owner.remove_temporary()
+    assert [Path(folder).exists() for folder in (earlier, nested, own, later)] == [True, True, False, True]
