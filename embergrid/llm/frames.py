@@ -44,7 +44,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], sprea
     values = [name for name in summary.columns if name not in keys]
     strings = [f"coalesce(octet_length({name}), 0)" for name, kind in summary.dtypes if kind in ("string", "binary")]
     row_bytes = " + ".join([str(16 * len(summary.columns)), *strings])
-    summary, (total, n_bytes) = materialize_measured(summary, f"struct(sum(n_rows), sum({row_bytes}))", as_table=True)
+    summary, (total, n_bytes) = materialize_measured(summary, f"struct(sum(n_rows), sum({row_bytes}))")
     summary, rows = summary.select(group, *values), rows.select("*", group)
     if _fits_broadcast(rows.sparkSession, n_bytes or 0):
         return rows.join(F.broadcast(summary), "group").drop("group")
@@ -87,27 +87,6 @@ def bucketed_table(spark: SparkSession, folder: str, schema: str, key: str, n_bu
         spark.sql(f"DROP TABLE {name}")
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose key is not a `doc_key` of `unwanted`."""
-    return _match(docs, join_side(unwanted.select("doc_key").distinct()), "left_anti")
-
-
-def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of `docs` for each document that is `kept`, given a verdict with a `doc_key` for every row."""
-    counted = verdicts.groupBy("doc_key", "kept").count().where("NOT kept OR count > 1")
-    unusual, (n_rows, n_repeated) = materialize_measured(counted, "struct(count(1), count_if(kept))", as_table=True)
-    single = _match(docs, _hinted(unusual, 64 * n_rows), "left_anti")
-    if not n_repeated:
-        return single
-    repeated = _match(docs, _hinted(unusual.where("kept"), 64 * n_repeated), "left_semi")
-    return single.unionAll(repeated.dropDuplicates(["doc_id", "text"]))
-
-
-def _match(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    keys = keys.select("doc_key").alias("listed")
-    return docs.join(keys, doc_key() == F.col("listed.doc_key"), how)
-
-
 def _hot_keys(summary: DataFrame, keys: Sequence[str], total: int, max_share: int | None = None) -> DataFrame:
     share = max(MIN_ROWS_PER_SALT, total // (SALTS_PER_TASK * task_count(summary.sparkSession)))
     share = min(share, max_share or share)

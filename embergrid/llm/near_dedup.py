@@ -1,13 +1,8 @@
 """Near-duplicate detection by banded BagMinHash signatures and exact multiset overlap.
 
-Equal bags of shingles become one *node*. Nodes that agree in a band share a bucket, and all buckets with the same
-lowest node, their *hub*, form a group. Groups are verified in tiles of bounded size that return a spanning forest
-rather than pairs:
-
-1. Each node meets its lowest hub. This settles most groups, even one of a billion near copies, in linear work.
-2. In a group that still spans several classes, the nodes outside its largest class meet all the others.
-3. If those nodes are many, as when unrelated pages share boilerplate, the group is first regrouped by rarest
-   shingles. That prefix filter is exact: it keeps every pair that can reach the threshold.
+Equal bags of shingles become one *node*. Nodes that agree in a band share a bucket, and a chain of shared buckets
+makes a group of candidates, so a node is in one group however many bands find it. Only the candidates' texts are read
+again, and only their shingle hashes travel to `verification`, which splits each group into its true classes.
 """
 
 from collections.abc import Iterator
@@ -18,22 +13,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from embergrid.llm.addresses import address_of, addressable, one_row_per, rows_at
 from embergrid.llm.bag_minhash import signatures
-from embergrid.llm.frames import join_side, join_summary, kept_once, keyed_texts, summarise
+from embergrid.llm.frames import join_summary, keyed_texts, summarise, text_or_empty
 from embergrid.llm.shingles import Bags
+from embergrid.llm.verification import Verifier, with_class
 from embergrid.llm.words import in_slices, mix
-from embergrid.operators.components import connected_components, lowest_linked
-from embergrid.runtime import materialize, materialize_measured, on_all_cores, task_count
+from embergrid.operators.components import connected_components
+from embergrid.runtime import materialize, on_all_cores
 
-SHINGLES_PER_BLOCK = 2**18
-NODES_PER_BLOCK = 512
+FIRST_BANDS = 4
 
 
 @dataclass(frozen=True)
 class Similarity:
     """Texts are linked if the weighted Jaccard similarity of their bags of shingles is `threshold` or more.
 
-    A pair of similarity s is a candidate with probability 1 - (1 - s ** band_slots) ** bands. By default that is
+    A pair of similarity s shares a bucket with probability 1 - (1 - s ** band_slots) ** bands. By default that is
     0.99994 at the threshold and 0.9999997 at 0.85. Every link is verified on the whole texts.
     """
 
@@ -47,29 +43,20 @@ class Similarity:
             raise ValueError("the threshold must lie in (0, 1], and all sizes must be positive")
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each text the digest and size of its bag, and its bucket in every band."""
+        """Replace each text by the digest and size of its bag, and its bucket in every band."""
         for rows in in_slices(batches):
             bags = Bags.of(rows["text"], self.shingle_words)
             slots = signatures(bags.shingles, bags.weights, bags.bounds, self.bands * self.band_slots)
             buckets = mix(slots).reshape(-1, self.band_slots).sum(axis=1).view(np.int64)
             buckets = pa.ListArray.from_arrays(np.arange(0, len(buckets) + 1, self.bands), buckets)
-            columns = {"bag": bags.digests(), "size": bags.totals(), "buckets": buckets}
-            yield pa.record_batch({"doc_key": rows["doc_key"], **columns})
+            columns = {"digest": bags.digests(), "size": bags.totals(), "buckets": buckets}
+            yield pa.record_batch({"doc_key": rows["doc_key"], "address": rows["address"], **columns})
 
-    def list_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each distinct shingle of each node."""
+    def shingle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each text by its packed bag."""
         for rows in in_slices(batches):
             bags = Bags.of(rows["text"], self.shingle_words)
-            nodes = np.repeat(rows["node"].to_numpy(), np.diff(bags.bounds))
-            yield pa.record_batch({"node": nodes, "bucket": bags.shingles.view(np.int64), "weight": bags.weights})
-
-    def link(self, tile: pa.Table) -> pa.Table:
-        """Compare the nodes of one tile exactly, and link each to the lowest node that a chain of links reaches."""
-        tile = tile.sort_by("node")
-        similar = Bags.of(tile["text"], self.shingle_words).similarities() >= self.threshold
-        nodes = tile["node"].to_numpy()
-        roots = nodes[lowest_linked(len(nodes), *np.nonzero(np.triu(similar, 1)))]
-        return pa.table({"src": nodes[nodes != roots], "dst": roots[nodes != roots]})
+            yield pa.record_batch({"address": rows["address"], "bag": bags.packed()})
 
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -77,105 +64,66 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Returns for each row `doc_id`, `class_id` (the id that stays), `class_size`, `kept` and `doc_key`. A text too
     short for a shingle is linked only to texts of the same words, so null and empty texts form one class. Long
-    texts are taken whole. A null id loses to any other, repeated rows count and share their verdict, and no
-    documents give no rows.
+    texts are taken whole, and a similarity equal to the threshold is a link. A null id loses to any other, repeated
+    rows count and share their verdict, other columns are ignored whatever their names, and no documents give no rows.
     """
-    texts = keyed_texts(docs)
-    schema = f"{texts.select('doc_key').schema.toDDL()}, bag BINARY, size BIGINT, buckets ARRAY<BIGINT>"
+    return _classify(addressable(docs), similarity).drop("address")
+
+
+def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of `docs` for each class of `find_near_copies`, with all its columns whatever their names."""
+    docs = addressable(docs)
+    return one_row_per(docs, _classify(docs, similarity).where("kept"), "doc_key")
+
+
+def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    texts = keyed_texts(docs, address_of(docs))
+    schema = f"{texts.drop('text').schema.toDDL()}, digest BINARY, size BIGINT, buckets ARRAY<BIGINT>"
     signed = on_all_cores(texts).mapInArrow(lambda batches: similarity.sign(batches), schema)
     signed = materialize(signed.selectExpr("*", "monotonically_increasing_id() AS row"), as_table=True)
-    rows = join_summary(signed, summarise(signed, ["bag"], "min(row) AS node"), ["bag"], spread_by="row")
-    rows = materialize(rows.drop("bag", "n_rows"), as_table=True)
+    rows = join_summary(signed, summarise(signed, ["digest"], "min(row) AS node"), ["digest"], spread_by="row")
+    rows = materialize(rows.drop("digest", "n_rows"), as_table=True)
     nodes = rows.where("row = node")
 
-    members = materialize(_groups(nodes.selectExpr("node", "size", "explode(buckets) AS bucket")), as_table=True)
-    wanted = join_side(nodes.select("node", "doc_key").join(members, "node", "left_semi"))
-    candidates = materialize(texts.join(wanted, "doc_key").select("node", "text"), as_table=True)
-    classes = _link_groups(members, candidates, similarity)
+    members = nodes.select("node", "size", "address").join(_groups(nodes.select("node", "buckets")), "node")
+    members = materialize(members, as_table=True)
+    classes = Verifier(_bags(docs, members, similarity), similarity.threshold).classes(members.drop("address"))
 
-    rows = materialize(_with_class(rows.select("node", "row", "doc_key"), classes), as_table=True)
+    rows = materialize(with_class(rows.select("node", "row", "doc_key", "address"), classes), as_table=True)
     keepers = summarise(rows, ["class"], "min(struct(doc_key.doc_id IS NULL, doc_key)).doc_key AS keeper")
     return join_summary(rows, keepers, ["class"], spread_by="row").selectExpr(
-        "doc_key.doc_id", "keeper.doc_id AS class_id", "n_rows AS class_size", "doc_key = keeper AS kept", "doc_key"
+        "doc_key.doc_id",
+        "keeper.doc_id AS class_id",
+        "n_rows AS class_size",
+        "doc_key = keeper AS kept",
+        "doc_key",
+        "address",
     )
 
 
-def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of `docs`, with all its columns, for each class of `find_near_copies`."""
-    return kept_once(docs, find_near_copies(docs, similarity))
-
-
-def _link_groups(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `component` of each linked `node`, by the three steps that the module describes."""
-    lowest = members.selectExpr("*", "min(hub) OVER (PARTITION BY node) AS lowest_hub")
-    stars = lowest.where("hub IN (node, lowest_hub)").selectExpr("hub", "node", "size", "BIGINT(node = hub) AS class")
-    first_links = _verify(_split_groups(stars)[0], texts, similarity)
-    classes = materialize(connected_components(first_links), as_table=True)
-
-    unsettled, is_crowded = _split_groups(_with_class(members, classes))
-    if is_crowded:
-        crowd = texts.join(unsettled.where("n_outer > 1").select("node"), "node", "left_semi")
-        regrouped, _ = _split_groups(_with_class(_groups(_rarest_shingles(crowd, similarity)), classes))
-        unsettled = unsettled.where("n_outer = 1").unionAll(regrouped.withColumn("hub", -1 - F.col("hub")))
-    more_links = _verify(unsettled, texts, similarity)
-    return connected_components(more_links.unionAll(classes.select("node", "component")).distinct())
-
+def _groups(nodes: DataFrame) -> DataFrame:
+    """For each `node` that shares a bucket, the lowest node that a chain of shared buckets reaches, as its `hub`.
 
-def _groups(filed: DataFrame) -> DataFrame:
-    """From nodes filed under buckets to one row per `hub` and `node`. A bucket of one node makes no group."""
-    hubs = summarise(filed, ["bucket"], "min(node) AS hub").where("n_rows > 1")
-    return join_summary(filed, hubs, ["bucket"], spread_by="node").select("hub", "node", "size").distinct()
-
-
-def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    return rows.join(classes, "node", "left").selectExpr("* EXCEPT (component)", "coalesce(component, node) AS class")
-
-
-def _split_groups(members: DataFrame) -> tuple[DataFrame, bool]:
-    """Deal the groups that span several classes into blocks, and say whether any has more than one outer block.
-
-    Of a group's `n_blocks`, the first `n_outer` hold the nodes outside its largest class.
+    Near copies agree in most bands, so filing them all would find each link many times. The first bands give most of
+    them a leader, and those with one leader are then filed as one.
     """
-    members = materialize(members, as_table=True)
-    load = f"least(greatest(size, {SHINGLES_PER_BLOCK // NODES_PER_BLOCK}), {SHINGLES_PER_BLOCK})"
-    groups = (
-        summarise(members, ["hub", "class"], f"sum({load}) AS load")
-        .groupBy("hub")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("max_by(class, load) AS largest"),
-            F.expr(f"ceil((sum(load) - max(load)) / {SHINGLES_PER_BLOCK}) AS n_outer"),
-            F.expr(f"ceil(max(load) / {SHINGLES_PER_BLOCK}) AS n_inner"),
-        )
-    )
-    block = "if(class = largest, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer))"
-    dealt = join_summary(members, groups.where("n_outer > 0"), ["hub"], spread_by="node").selectExpr(
-        "hub", "node", "n_outer", "n_outer + n_inner AS n_blocks", f"{block} AS block"
-    )
-    return materialize_measured(dealt, "coalesce(max(n_outer) > 1, false)", as_table=True)
-
-
-def _verify(dealt: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links from the tiles that pair each outer block with every other block of its group."""
-    tile = ["hub", "low_block", "high_block"]
-    tiles = (
-        dealt.join(texts, "node")
-        .selectExpr("*", "explode(sequence(0L, if(block < n_outer, n_blocks, n_outer) - 1)) AS other")
-        .where("other != block")
-        .selectExpr("hub", "least(block, other) AS low_block", "greatest(block, other) AS high_block", "node", "text")
-    )
-    by_tile = tiles.repartition(task_count(texts.sparkSession), *tile).groupBy(*tile)
-    return by_tile.applyInArrow(lambda rows: similarity.link(rows), "src BIGINT, dst BIGINT")
-
-
-def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """File each node under its rarest shingles, up to the weight that a similar text could lack and one more."""
-    spread = texts.repartition(task_count(texts.sparkSession), "node")
-    listed = spread.mapInArrow(lambda rows: similarity.list_shingles(rows), "node BIGINT, bucket BIGINT, weight BIGINT")
-    ranked = join_summary(listed, summarise(listed, ["bucket"]), ["bucket"], spread_by="node").selectExpr(
-        "*",
-        "sum(weight) OVER (PARTITION BY node) AS size",
-        "sum(weight) OVER (PARTITION BY node ORDER BY n_rows, bucket ROWS UNBOUNDED PRECEDING) - weight AS rarer",
-    )
-    prefixes = ranked.where(f"n_rows > 1 AND (size - rarer) / size >= {similarity.threshold}D")
-    return materialize(prefixes.select("node", "size", "bucket"), as_table=True)
+    early = nodes.selectExpr("node", f"explode(slice(buckets, 1, {FIRST_BANDS})) AS bucket")
+    leaders = materialize(_with_lowest(early).groupBy("node").agg(F.expr("min(lowest) AS leader")), as_table=True)
+    led = nodes.join(leaders, "node").selectExpr("leader", "explode(buckets) AS bucket").distinct()
+    contracted = nodes.join(leaders, "node", "left_anti").unionAll(led.selectExpr("leader", "array(bucket)"))
+    filed = materialize(contracted, as_table=True).selectExpr("node", "explode(buckets) AS bucket")
+    links = _with_lowest(filed).unionAll(leaders).where("node != lowest").distinct()
+    return connected_components(links.toDF("src", "dst"), min_parts=1).withColumnRenamed("component", "hub")
+
+
+def _with_lowest(filed: DataFrame) -> DataFrame:
+    """For each `node` filed under a `bucket` that holds others too, the `lowest` node there."""
+    shared = summarise(filed, ["bucket"], "min(node) AS lowest").where("n_rows > 1")
+    return join_summary(filed, shared, ["bucket"], spread_by="node").select("node", "lowest")
+
+
+def _bags(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    texts = rows_at(docs, members, address_of(docs), text_or_empty())
+    schema = f"{texts.drop('text').schema.toDDL()}, bag BINARY"
+    bags = texts.mapInArrow(lambda batches: similarity.shingle(batches), schema)
+    return materialize(bags.join(members, "address").select("node", "bag"), as_table=True)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from embergrid.llm.words import GOLDEN, Words, bounds_of, expand, mix, window_hashes
+from embergrid.llm.words import GOLDEN, Words, bounds_of, expand, mix, text_bytes, window_hashes
 
 _MATRIX_CELLS = 2**21
 
@@ -33,9 +33,31 @@ class Bags:
         bounds = bounds_of(padded_counts - n_words + 1)
         for own in np.split(shingles, bounds[1:-1]):
             own.sort()
-        distinct = np.flatnonzero((place == 0) | (shingles != np.roll(shingles, 1)))
+        return cls._of_sorted(shingles, bounds)
+
+    @classmethod
+    def unpacked(cls, packed: pa.Array | pa.ChunkedArray) -> "Bags":
+        """The inverse of `packed`."""
+        data, offsets = text_bytes(packed)
+        return cls._of_sorted(data.view("<u8"), offsets // 8)
+
+    @classmethod
+    def _of_sorted(cls, shingles: np.ndarray, bounds: np.ndarray) -> "Bags":
+        is_new = shingles != np.roll(shingles, 1)
+        is_new[bounds[:-1]] = True
+        distinct = np.flatnonzero(is_new)
         return cls(shingles[distinct], np.diff(distinct, append=len(shingles)), np.searchsorted(distinct, bounds))
 
+    def packed(self) -> list[bytes]:
+        """Each bag as its sorted hashes, with every one as often as it occurs."""
+        shingles = np.repeat(self.shingles, self.weights).astype("<u8")
+        return [own.tobytes() for own in np.split(shingles, np.cumsum(self.totals())[:-1])]
+
+    def elements(self) -> np.ndarray:
+        """The bags as sets, end to end: the k-th occurrence of a shingle counts as an element of its own."""
+        entry, occurrence = expand(self.weights)
+        return self.shingles[entry] + occurrence.astype(np.uint64) * GOLDEN
+
     def totals(self) -> np.ndarray:
         """The weight of each bag."""
         return np.add.reduceat(self.weights, self.bounds[:-1])
@@ -49,12 +71,9 @@ class Bags:
     def similarities(self) -> np.ndarray:
         """The matrix of weighted Jaccard similarities: the sum of the lesser weights over that of the greater.
 
-        The k-th occurrence of a shingle counts as an element of its own, which makes the overlaps a matrix product.
-        Elements that the same bags hold share one column of it.
+        The overlaps of the `elements` are a matrix product, in which those that the same bags hold share one column.
         """
-        totals = self.totals()
-        entry, occurrence = expand(self.weights)
-        elements = self.shingles[entry] + occurrence.astype(np.uint64) * GOLDEN
+        totals, elements = self.totals(), self.elements()
         order = np.argsort(elements)
         elements, holders = elements[order], expand(totals)[0][order]
         firsts = np.flatnonzero(np.concatenate([[True], elements[1:] != elements[:-1]]))

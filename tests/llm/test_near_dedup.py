@@ -1,15 +1,18 @@
 """BagMinHash against exact similarities, and the classes against comparing all pairs."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from embergrid.llm import near_dedup
+from embergrid.llm import verification
 from embergrid.llm.bag_minhash import signatures
 from embergrid.llm.near_dedup import drop_near_copies, find_near_copies
+from embergrid.llm.plans import near_copy_classes
+from embergrid.llm.prefix_filter import regroup
 from embergrid.llm.shingles import Bags
 from embergrid.llm.words import mix
 from tests.llm.support import docs_frame, ids_of, prose
@@ -34,6 +37,12 @@ def edited(words, n_edits, seed):
     return [f"edit{seed}" if place in places else word for place, word in enumerate(words)]
 
 
+@pytest.fixture
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(verification, "NODES_PER_BLOCK", 6)
+    monkeypatch.setattr(verification, "NODES_PER_PROBE", 4)
+
+
 @pytest.mark.parametrize("weights", [([3], [5]), ([1, 1000], [7, 600]), ([1] * 40, [1, 2, 3, 6] * 10), ([9], [10**6])])
 def test_slots_agree_as_often_as_the_weighted_jaccard_similarity(weights):
     n_trials, n_elements = 200, len(weights[0])
@@ -61,14 +70,57 @@ def test_chains_ties_at_the_threshold_and_weights(spark):
     assert ids_of(found.where("kept")) == [0, 12, 14, 15, 16, 17]
 
 
-def test_groups_of_many_blocks_lose_no_link(spark, monkeypatch, no_broadcast):
-    monkeypatch.setattr(near_dedup, "NODES_PER_BLOCK", 6)
+def test_groups_of_many_blocks_lose_no_link(spark, small_blocks, no_broadcast):
     family = [edited(prose(1, 150), 1 + seed % 4, seed) for seed in range(60)]
     boilerplate = [prose(2, 100) + prose(100 + seed // 2, 8 + seed) for seed in range(50)]
     texts = list(map(" ".join, family + boilerplate + [prose(3, 50)] * 100))
     assert_same_rows(find_near_copies(docs_frame(spark, list(enumerate(texts)))).drop("doc_key"), brute_force(texts))
 
 
+def test_the_prefix_filter_keeps_every_similar_pair_together_with_a_host(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices("abcdefghijkl", range(1, 13), k=rng.randint(4, 12))) for _ in range(300)]
+    bags, classes = Bags.of(pa.array(texts), 1), np.where(np.arange(300) < 100, 0, np.arange(300))
+    crowd = {"hub": [0] * 300, "block": np.arange(300) // 50, "is_inner": classes == 0, "class": classes}
+    crowd = spark.createDataFrame(pa.table({**crowd, "node": np.arange(300), "bag": bags.packed()}))
+    roles = defaultdict(dict)
+    for member in regroup(crowd, 0.8).collect():
+        roles[member.node][member.hub] = member.is_host
+    pairs = np.argwhere((bags.similarities() >= 0.8) & (classes[:, None] < classes))
+    assert len(pairs) > 30 and not all(is_host for own in roles.values() for is_host in own.values())
+    for one, other in pairs:
+        assert any(roles[one][hub] or roles[other][hub] for hub in roles[one].keys() & roles[other].keys())
+
+
+def test_pages_that_are_similar_only_to_their_bare_template_join_through_it(spark, small_blocks):
+    pages = [prose(1, 104) + [f"own{page}x{word}" for word in range(14 + page % 16)] for page in range(150)]
+    texts = list(map(" ".join, [*pages, prose(1, 104)]))
+    assert_same_rows(find_near_copies(docs_frame(spark, list(enumerate(texts)))).drop("doc_key"), brute_force(texts))
+
+
+def test_twice_the_templated_pages_move_twice_the_bags(spark, monkeypatch):
+    compare, moved = verification.Verifier._compare, Counter()
+
+    def counting(verifier, placed):
+        moved[n_pages] += placed.selectExpr("coalesce(sum(size(tiles)), 0)").first()[0]
+        return compare(verifier, placed)
+
+    monkeypatch.setattr(verification.Verifier, "_compare", counting)
+    for n_pages in (3000, 6000):
+        own_words = "transform(sequence(0, 13 + id % 12), word -> concat('own', id, 'x', word))"
+        text = f"concat_ws(' ', '{' '.join(prose(1, 104))}', {own_words}) AS text"
+        assert find_near_copies(spark.range(n_pages).selectExpr("id AS doc_id", text)).where("kept").count() == n_pages
+    assert 3000 <= moved[3000] <= 6000 and moved[6000] <= 2.05 * moved[3000]
+
+
+def test_the_given_documents_get_the_classes_of_comparing_all_pairs(spark, corpus_dir):
+    table = pq.read_table(f"{corpus_dir}/documents.parquet")
+    ids, similar = table["doc_id"].to_numpy(), Bags.of(table["text"].fill_null(""), 5).similarities() >= 0.8
+    groups = flood(range(len(ids)), lambda node: np.flatnonzero(similar[node]).tolist())
+    expected = [(ids[node], ids[list(group)].min()) for group in groups for node in group]
+    assert_same_rows(near_copy_classes(spark, corpus_dir).select("doc_id", "class_id"), expected)
+
+
 def test_odd_rows(spark):
     long = prose(1, 300_000)
     rows = [(1, None), (2, ""), (3, "Two words"), (4, "two  WORDS"), (5, "two others"), (6, "same"), (6, "same")]
