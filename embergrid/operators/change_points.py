@@ -31,7 +31,8 @@ class Splitting:
         """The layers at which the periods of one square start, followed by the number of layers."""
         sums = (np.concatenate([[0], np.cumsum(values)]) for values in (observed, expected))
         counted, foreseen = (ends[:, None] - ends for ends in sums)
-        scores = counted * np.log(np.divide(counted, foreseen, np.ones_like(foreseen), where=counted > 0)) - self.penalty
+        ratios = np.divide(counted, foreseen, np.ones_like(foreseen), where=counted > 0)
+        scores = counted * np.log(ratios) - self.penalty
         scores[~np.tri(len(scores), k=-self.min_layers, dtype=bool)] = -np.inf
         best = np.zeros(len(scores))
         for end in range(1, len(scores)):

@@ -26,7 +26,7 @@ from embergrid.operators.joins import Lookup
 from embergrid.runtime import materialize_measured, task_count
 
 TURNS_PER_LOT = 8192
-LEAST_GAIN = 0.0005
+LEAST_GAIN = 0.0002
 # The sizes of the tiles, from the largest down: in longest waits, and in the distances that a cab covers in one.
 TILE_SIZES = ((96, math.inf), (16, 8), (6, 3), (3, 1.5), (2, 0.5))
 
@@ -120,7 +120,8 @@ def _tile(rule: Turnaround, n_waits: int, n_reaches: float, move: int) -> str:
     later, *aside = (move * step % 1 for step in _SHIFTS)
     numbers = [f"({end}.micros + {round(later * micros)}) div {micros}"]
     if n_reaches < math.inf:
-        side, places = n_reaches * rule.seconds * rule.metres_per_second, (box.north(f"{end}.lat"), box.east(f"{end}.lon"))
+        side = n_reaches * rule.seconds * rule.metres_per_second
+        places = box.north(f"{end}.lat"), box.east(f"{end}.lon")
         numbers += [f"floor({place} / {double(side)} + {double(shift)})" for place, shift in zip(places, aside)]
     return f"xxhash64({', '.join(numbers)})"
 
@@ -153,20 +154,21 @@ def _improve(turns: pa.Table, rule: Turnaround) -> pa.Table:
 
 def _options(dropoffs: pa.StructArray, pickups: pa.StructArray, rule: Turnaround) -> list[int]:
     """For each drop-off, a bit for every pickup that can follow it. Both are in the order of time."""
-    (_, free_at, *here), (_, hired_at, *there) = ([one.to_numpy() for one in own.flatten()] for own in (dropoffs, pickups))
-    longest, options = rule.seconds * MICROS_PER_SECOND, []
+    _, free_at, *here = (field.to_numpy() for field in dropoffs.flatten())
+    _, hired_at, *there = (field.to_numpy() for field in pickups.flatten())
+    box, longest, options = rule.envelope, rule.seconds * MICROS_PER_SECOND, []
     for start in range(0, len(dropoffs), _ROWS_PER_STEP):
         some = slice(start, start + _ROWS_PER_STEP)
         first, end = np.searchsorted(hired_at, [free_at[start], free_at[some][-1] + longest + 1]).tolist()
         gaps, d_lat, d_lon = (to[first:end] - own[some, None] for own, to in zip((free_at, *here), (hired_at, *there)))
-        metres = np.sqrt(np.square(rule.envelope.metres_per_lat * d_lat) + np.square(rule.envelope.metres_per_lon * d_lon))
+        metres = np.sqrt(np.square(box.metres_per_lat * d_lat) + np.square(box.metres_per_lon * d_lon))
         can_follow = (gaps <= longest) & (metres <= rule.metres_per_second * (gaps / MICROS_PER_SECOND))
         options += [int.from_bytes(bits, "little") << first for bits in np.packbits(can_follow, 1, "little")]
     return options
 
 
 def _number_chains(links: DataFrame) -> DataFrame:
-    """Turn `previous_id` into `duty_id` and `position` by pointer jumping, which doubles each ride's reach every pass."""
+    """Turn `previous_id` into `duty_id` and `position` by pointer jumping: each pass looks twice as far back."""
     start = ("coalesce(previous_id, trip_id) AS duty_id", "if(previous_id IS NULL, 1, 2) AS position")
     rides = links.selectExpr("* EXCEPT (previous_id)", *start, "previous_id IS NULL AS is_known")
     n_open = 1

@@ -23,11 +23,12 @@ def isochrones(rides: DataFrame, grid: Grid, min_rides: int = 3, threshold: floa
     pickups = histogram.groupBy("src").agg(F.expr("sum(cnt) AS cnt")).selectExpr(*grid.squares.indices_of("src"), "cnt")
     targets = hot_cells(pickups, grid.squares, threshold=threshold).selectExpr(f"{grid.squares.cell_id()} AS target")
     paths = fastest_paths(_median_legs(histogram, min_rides), targets, grid.squares.n_cells)
-    return paths.selectExpr(*grid.squares.indices_of("src"), *grid.squares.indices_of("target", "hot_"), "seconds", "legs")
+    indices = (*grid.squares.indices_of("src"), *grid.squares.indices_of("target", "hot_"))
+    return paths.selectExpr(*indices, "seconds", "legs")
 
 
 def fastest_paths(legs: DataFrame, targets: DataFrame, n_nodes: int) -> DataFrame:
-    """The least `seconds` from each `src` to each `target` over `legs` (`src`, `dst`, `seconds`), and the fewest `legs`.
+    """The least `seconds` from each `src` to each `target` by `legs` (`src`, `dst`, `seconds`), and the fewest legs.
 
     This is Bellman-Ford for all targets at once: each pass extends, by one leg, only the paths that the last improved.
     A path has fewer legs than there are nodes, so both measures fit into one number and a plain minimum settles ties.

@@ -42,7 +42,7 @@ class KdTree:
         return nodes
 
     def leaves_within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair of a point's number and a leaf whose box comes within that point's radius, in order of the points."""
+        """Each pair of a point's number and a leaf whose box comes within that point's radius, by point."""
         asking, nodes, found = np.arange(len(points)), np.zeros(len(points), int), [np.empty((2, 0), int)]
         while len(asking):
             is_leaf = self._children[nodes] == 0

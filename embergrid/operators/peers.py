@@ -20,7 +20,7 @@ from embergrid.operators.joins import Lookup
 from embergrid.operators.kd_tree import KdTree
 from embergrid.operators.ranking import top
 from embergrid.operators.rides import POSITIONS
-from embergrid.runtime import materialize, materialize_measured, task_count
+from embergrid.runtime import broadcast_object, materialize, materialize_measured, task_count
 
 RIDES_PER_PART = 250_000
 SAMPLES_PER_PART = 32
@@ -81,7 +81,7 @@ def _with_peers(rides: DataFrame, audit: Audit) -> DataFrame:
     spark, (rides, n_rides) = rides.sparkSession, materialize_measured(rides, as_table=True)
     n_tasks = max(task_count(spark), math.ceil(n_rides / RIDES_PER_PART))
     sample = rides.where(f"pmod(xxhash64(trip_id), {max(n_rides, 1)}) < {SAMPLES_PER_PART * n_tasks}")
-    parts = spark.sparkContext.broadcast(KdTree(_places(sample.toArrow()), audit.scale, SAMPLES_PER_PART))
+    parts = broadcast_object(spark, KdTree(_places(sample.toArrow()), audit.scale, SAMPLES_PER_PART))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +127,8 @@ class _Part:
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         for start in range(0, len(askers), _ASKERS_PER_STEP):
             some = slice(start, start + _ASKERS_PER_STEP)
-            asker, ride, metres = self._search(places[some], ids[some], np.minimum(radii[some], self._bound(places[some])))
+            reaches = np.minimum(radii[some], self._bound(places[some]))
+            asker, ride, metres = self._search(places[some], ids[some], reaches)
             found.append((start + asker, ride, metres))
         asker, ride, metres = map(np.concatenate, zip(*found))
         bounds, radii = np.searchsorted(asker, np.arange(len(askers) + 1)), radii.copy()

@@ -39,7 +39,7 @@ class Sharing:
         return self.metres + 1
 
     def bins(self, reaches: int = 1, metres_aside: float = 0, ride: str = "") -> list[str]:
-        """SQL for the four bins, `reaches` wide, of a ride's ends after moving them north and east by `metres_aside`."""
+        """SQL for the four bins, `reaches` wide, of a ride's ends, moved north and east by `metres_aside`."""
         box, width, aside = self.envelope, double(reaches * self.reach), double(metres_aside)
         places = [box.north(ride + name) if name.endswith("lat") else box.east(ride + name) for name in POSITIONS]
         return [f"floor(({place} + {aside}) / {width})" for place in places]

@@ -64,7 +64,7 @@ def _settle_crowds(rides: DataFrame, sharing: Sharing) -> Iterator[DataFrame]:
 
 
 def _settle(tiled: DataFrame, n_rides: int, sharing: Sharing, lists_singles: bool) -> DataFrame:
-    """The certain pairs of every tile. With `lists_singles`, a ride that certainly stays alone is paired with itself."""
+    """The certain pairs of every tile. With `lists_singles`, a ride sure to stay alone is paired with itself."""
 
     def settle_tiles(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows if lists_singles else rows[rows.duplicated("tile", keep=False)]

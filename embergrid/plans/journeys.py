@@ -35,7 +35,7 @@ def route_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotspot_isochrones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How quickly a cab gets from each square to each hot one. Rides shorter than the beeline have a faulty position."""
+    """How quickly a cab gets from each square to each hot one. Rides shorter than the beeline are left out."""
     beeline = MAP.envelope.metres("dropoff_lat - pickup_lat", "dropoff_lon - pickup_lon")
     is_plausible = f"trip_distance BETWEEN {beeline} / {METRES_PER_MILE} AND {MAX_MILES}"
     return isochrones(read_timed_rides(spark, data_dir, is_plausible), MAP)

@@ -1,5 +1,6 @@
 """What the jobs take from their Spark session: shared storage, checkpoints and a degree of parallelism."""
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -7,6 +8,7 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -97,5 +99,18 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str)
     return spark.createDataFrame(table, struct)
 
 
+def broadcast_object(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast a bounded value together with the code of its classes, which executors may not have installed."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: Any) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -12,7 +12,8 @@ from tests.support.tables import centre, ride, trip, write_tables
 def plain_audit(data_dir):
     trips = read_trips(data_dir).drop_duplicates("trip_id").sort_values("trip_id")
     trips = trips[on_map(trips) & on_map(trips, "dropoff") & (trips.fare_cents > 0)]
-    places, fares = trips[["pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon"]].to_numpy(), trips.fare_cents.values
+    places = trips[["pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon"]].to_numpy()
+    fares = trips.fare_cents.to_numpy()
     for number, trip_id in enumerate(trips.trip_id):
         metres = np.sqrt(np.square((places - places[number]) * ([111000, 84400] * 2)).reshape(-1, 2, 2).sum(2).sum(1))
         metres[number] = np.inf
@@ -29,7 +30,8 @@ def test_crowds_ties_and_coinciding_rides_over_many_parts(spark, tmp_path, monke
     random = np.random.default_rng(0)
     places = random.normal(centre(20, 20), random.choice([1e-5, 0.004, 0.03], (2400, 1, 1)), (2400, 2, 2))
     places[:800], places[800:1300], places[1300:1700, 0] = centre(20, 20), places[800:1300].round(2), centre(20, 20)
-    trips = [ride("2015-01-01", 600, *ends, fare_cents=int(random.lognormal(7, 0.7))) for ends in random.permutation(places)]
+    random.shuffle(places)
+    trips = [ride("2015-01-01", 600, *ends, fare_cents=int(random.lognormal(7, 0.7))) for ends in places]
     monkeypatch.setattr(peers, "RIDES_PER_PART", 60)
     folder = write_tables(tmp_path, trips=trips + trips[:50])
     assert_same_rows(fare_peer_audit(spark, folder), plain_audit(folder))

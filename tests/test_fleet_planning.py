@@ -5,6 +5,7 @@ import math
 from collections import defaultdict
 from datetime import timedelta
 from itertools import pairwise, permutations
+from statistics import median_low
 
 import numpy as np
 import pytest
@@ -77,16 +78,16 @@ def test_a_long_duty_a_greedy_trap_and_the_edges_of_the_rule(spark, tmp_path):
     flexible, tied = ride("2015-05-01 08:50", 600, here, here), ride("2015-05-01 08:41", 600, here, here)
     near, far = ride("2015-05-01 09:00", 3600, here, here), ride("2015-05-01 09:10", 3000, there, there)
     too_late = ride("2015-05-01 10:15:00.000001", 60, here, here)
-    folder = write_tables(tmp_path, trips=[*shift, shift[3], flexible, tied, near, far, too_late, ride("2015-05-01", 59)])
-    plan = journeys.cab_duty_plan(spark, folder).select("trip_id", "duty_id", "position")
-    expected = (shift, [flexible, far], [tied, near], [too_late])
-    assert_same_rows(plan, [(one["trip_id"], duty[0]["trip_id"], n) for duty in expected for n, one in enumerate(duty, 1)])
+    trips = [*shift, shift[3], flexible, tied, near, far, too_late, ride("2015-05-01", 59)]
+    plan = journeys.cab_duty_plan(spark, write_tables(tmp_path, trips=trips)).select("trip_id", "duty_id", "position")
+    expected = [[one["trip_id"] for one in duty] for duty in (shift, [flexible, far], [tied, near], [too_late])]
+    assert_same_rows(plan, [(one, duty[0], position) for duty in expected for position, one in enumerate(duty, 1)])
 
 
 def test_thinned_tiles_still_come_close_and_repeat_themselves(spark, tmp_path, monkeypatch):
     random = np.random.default_rng(2)
     places = random.normal(centre(20, 25), random.choice([0.015, 0.05], (1500, 2, 1)), (1500, 2, 2)).tolist()
-    starts = (at("2015-02-01 22:00") + timedelta(seconds=int(seconds)) for seconds in random.integers(14_400, size=1500))
+    starts = (at("2015-02-01 22:00") + timedelta(seconds=int(n)) for n in random.integers(14_400, size=1500))
     folder = write_tables(tmp_path, trips=[ride(start, 700, *ends) for start, ends in zip(starts, places)])
     monkeypatch.setattr(duties, "TURNS_PER_LOT", 600)
     plan = rows_of(journeys.cab_duty_plan(spark, folder))
@@ -111,7 +112,7 @@ def plain_isochrones(data_dir):
                 yield *place, *hot, seconds, legs
                 for origin, times in arriving[place].items():
                     if len(times) >= 3:
-                        heapq.heappush(heap, (seconds + sorted(times)[(len(times) - 1) // 2] // 10**6, legs + 1, origin))
+                        heapq.heappush(heap, (seconds + median_low(times) // 10**6, legs + 1, origin))
 
 
 def test_isochrones_equal_dijkstra(spark, data_dir):
@@ -120,11 +121,12 @@ def test_isochrones_equal_dijkstra(spark, data_dir):
 
 def test_a_chain_beats_a_slow_leg_and_a_tie_takes_the_fewest_legs(spark, tmp_path):
     def leg(origin, destination, *durations, miles=30.0):
-        return [ride("2015-01-05", one, centre(*origin), centre(*destination), trip_distance=miles) for one in durations]
+        return [ride("2015-01-05", n, centre(*origin), centre(*destination), trip_distance=miles) for n in durations]
 
     hot, a, b, c = (20, 20), (5, 5), (5, 10), (5, 15)
     trips = leg(hot, hot, *[60] * 2000) + leg(a, hot, 90, 100.9, 500, 600) + leg(b, a, 70, 70, 70)
-    trips += leg(b, hot, 171, 171, 171) + leg(c, b, 60, 60, 60) + leg(c, hot, 230, 230, 230) + leg(hot, (9, 9), 60, 60, 60)
+    trips += leg(b, hot, 171, 171, 171) + leg(c, b, 60, 60, 60) + leg(c, hot, 230, 230, 230)
+    trips += leg(hot, (9, 9), 60, 60, 60)
     trips += leg((30, 30), hot, 60, 60) + leg((30, 30), hot, 60, miles=1.0) + leg((30, 30), hot, 60, miles=math.nan)
     expected = [(*hot, *hot, 0, 0), (*a, *hot, 100, 1), (*b, *hot, 170, 2), (*c, *hot, 230, 1)]
     found = journeys.hotspot_isochrones(spark, write_tables(tmp_path, trips=trips))

@@ -85,7 +85,8 @@ def test_a_crowd_all_over_the_city_is_spread_over_tasks(spark, tmp_path, monkeyp
 def test_doubt_along_a_chain_of_simultaneous_rides_is_resolved(spark, tmp_path, monkeypatch):
     chain = [ride("2015-03-01 18:00", origin=(40.501 + 0.008 * step, -74.0)) for step in range(49)]
     monkeypatch.setattr(simultaneous, "RIDES_PER_INSTANT", 10)
-    folder = write_tables(tmp_path, trips=chain + [ride("2015-03-02 09:00", passenger_count=1 + n % 3) for n in range(99)])
+    on_one_spot = [ride("2015-03-02 09:00", passenger_count=1 + n % 3) for n in range(99)]
+    folder = write_tables(tmp_path, trips=chain + on_one_spot)
     assert_same_rows(journeys.ride_pooling(spark, folder), greedy_pairs(folder))
 
 

@@ -1,11 +1,14 @@
 """Shared storage comes from the session, and only a single machine may fall back to a temporary folder."""
 
+import subprocess
+import sys
 from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
 
-from embergrid.runtime import owned_scratch, scratch_folder, shared_folder
+from embergrid.grid import Grid
+from embergrid.runtime import broadcast_object, owned_scratch, scratch_folder, shared_folder
 from embergrid.sources.filesystem import Storage
 
 
@@ -50,3 +53,9 @@ def test_an_owner_removes_the_folders_of_its_block_and_no_others(spark):
     later = scratch_folder(spark, "test")
     owner.remove_temporary()
     assert [Path(folder).exists() for folder in (earlier, nested, own, later)] == [True, True, False, True]
+
+
+def test_a_broadcast_object_loads_where_the_package_is_missing(spark):
+    script = "import pickle, sys; sys.modules['embergrid'] = None; print(pickle.load(sys.stdin.buffer).n_lon)"
+    pickled = Path(broadcast_object(spark, Grid())._path).read_bytes()
+    assert subprocess.run([sys.executable, "-c", script], input=pickled, capture_output=True).stdout == b"55\n"

@@ -61,12 +61,14 @@ def test_three_zones_in_a_row_and_an_island(spark, tmp_path):
     zones = [box(1, 0, 0, 2, "West"), box(2, 0, 2, 2), box(3, 0, 4, 2), box(4, 20, 20, 2)]
     scored = zone_hotspots(spark, write_tables(tmp_path, trips=[trip(*CORNER)] * 4, zones=zones))
     third = math.sqrt(1 / 3)
-    assert_same_rows(scored, [(1, "West", 4, 2, 1.0), (2, None, 0, 3, third), (3, None, 0, 2, -1.0), (4, None, 0, 1, -third)])
+    expected = [(1, "West", 4, 2, 1.0), (2, None, 0, 3, third), (3, None, 0, 2, -1.0), (4, None, 0, 1, -third)]
+    assert_same_rows(scored, expected)
 
 
 def test_the_first_cell_of_a_plateau_is_its_only_peak(spark, tmp_path):
     peaks = hotspot_peaks(spark, write_tables(tmp_path, trips=[trip(*CORNER), trip("2015-01-11", centre(20, 30))]))
-    corner, inner = (math.sqrt((N_CELLS - 1) / (2 * N_CELLS - 4) / w / (N_CELLS - w)) * (N_CELLS - 2 * w) for w in (8, 27))
+    scale = math.sqrt((N_CELLS - 1) / (2 * N_CELLS - 4))
+    corner, inner = (scale * (N_CELLS - 2 * size) / math.sqrt(size * (N_CELLS - size)) for size in (8, 27))
     assert_same_rows(peaks, [(1, 0, 0, 0, 1, corner), (2, 19, 29, 9, 0, inner)])
 
 
@@ -96,7 +98,7 @@ def test_an_event_and_an_outage_stand_out_from_the_four_weeks_before(spark, tmp_
 
 def test_two_pickups_in_the_corner_pixel_spread_a_quarter_of_a_kernel(spark, tmp_path):
     surface = kernel_density_surface(spark, write_tables(tmp_path, trips=[trip("2015-01-01", centre(0, 0, 0.001))] * 2))
-    shares = {pixel: 1 - (111 * pixel[0] / 300) ** 2 - (84.4 * pixel[1] / 300) ** 2 for pixel in product(range(4), repeat=2)}
+    shares = {(i, j): 1 - (111 * i / 300) ** 2 - (84.4 * j / 300) ** 2 for i, j in product(range(4), repeat=2)}
     expected = [(*pixel, 2, 6 / (math.pi * 0.09) * share**2) for pixel, share in shares.items() if share > 0]
     assert len(expected) == 11
     assert_same_rows(surface, expected)
@@ -111,6 +113,7 @@ def test_a_profile_covers_the_whole_block(spark, tmp_path):
 
 def test_five_destinations_share_the_trips_that_end_on_the_map(spark, tmp_path):
     ends = [centre(9, 9)] * 3 + [centre(20, 20)] * 2 + [centre(1, col) for col in range(5)] + [(0.0, 0.0)] * 4
-    found = hotspot_destinations(spark, write_tables(tmp_path, trips=[ride("2015-01-01", 600, ends[3], end) for end in ends]))
+    trips = [ride("2015-01-01", 600, centre(20, 20), end) for end in ends]
+    found = hotspot_destinations(spark, write_tables(tmp_path, trips=trips))
     expected = [(1, 9, 9, 3, 0.3), (2, 20, 20, 2, 0.2), (3, 1, 0, 1, 0.1), (4, 1, 1, 1, 0.1), (5, 1, 2, 1, 0.1)]
     assert_same_rows(found, [(20, 20, *row) for row in expected])
