@@ -17,7 +17,7 @@ from embergrid.llm.addresses import address_of, addressable, rows_at, rows_excep
 from embergrid.llm.frames import salt_hot_keys, text_or_empty
 from embergrid.llm.line_index import NULL_ID, LineIndex, Lines, Shard, hash_columns, hashes_of, split_lines
 from embergrid.llm.words import in_slices
-from embergrid.runtime import materialize, on_all_cores
+from embergrid.runtime import broadcast_object, materialize, on_all_cores
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 PROBES_PER_GROUP = 2**21
@@ -53,7 +53,7 @@ def remove_common_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     ones too, and all rows with the largest id keep the line. A null id is the lowest. Other columns are ignored
     whatever their names, and no documents give no rows.
     """
-    docs = addressable(docs)
+    docs = addressable(docs.select("doc_id", "text"))
     texts = on_all_cores(docs.select(*_id_and_text()))
     index = LineIndex.build(texts, rule.min_chars)
     is_small = index.n_bytes <= MAX_BROADCAST_BYTES
@@ -63,7 +63,7 @@ def remove_common_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
 
 def _probe_in_place(texts: DataFrame, index: LineIndex, rule: LineRule) -> DataFrame:
     loaded = {row["shard"]: Shard.from_row(row) for row in index.shards.toArrow().to_pylist()}
-    shards, n_shards = texts.sparkSession.sparkContext.broadcast(loaded), index.n_shards
+    shards, n_shards = broadcast_object(texts.sparkSession, loaded), index.n_shards
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches):
