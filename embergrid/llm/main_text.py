@@ -2,18 +2,22 @@
 
 Each paragraph earns points for its length and commas and passes them to its ancestors, less at each step up. A
 container's points are discounted by the share of its text that is links. The best container is kept, together with
-those of its siblings that score nearly as well or read as prose, and without the page furniture inside them.
+those of its siblings that score nearly as well or read as prose.
+
+An element's tag, names and content add up to a *weight*. Each step below zero halves the points earned inside it, at
+`DROPPED_WEIGHT` it is left out of the article around it, and at `FURNITURE_WEIGHT` it earns nothing. If that leaves no
+article, the page is scored again with names only halving. Nothing is ever removed from the middle of a paragraph.
 """
 
-import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from embergrid.llm.element_names import read_names
 from embergrid.llm.html_tree import HEADINGS, PARAGRAPHS, Element, Page
 from embergrid.llm.words import in_slices
 from embergrid.runtime import on_all_cores
@@ -24,31 +28,25 @@ MIN_SIBLING_POINTS = 10
 MENU_LINK_DENSITY = 0.5
 SHORT_PARAGRAPH = 25
 PROSE_LENGTH = 80
+DROPPED_WEIGHT, FURNITURE_WEIGHT = -2, -3
 # Factors for being an <article>, for being named like one, and for holding the text that follows the title.
 ARTICLE_FACTOR, NAME_FACTOR, LEAD_FACTOR = 4, 1.5, 3
 
-# Elements, and words in ids, classes and roles, that mark what surrounds an article and what holds one.
+# Elements that surround an article, that quote something, and that are part of a running text rather than hold one.
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = set(
-    """ad ads adsense advert adverts advertisement advertising alert alertdialog aside banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus
-    foot footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice overlay pager
-    pagination popup promo recommended related replies reply respond responses search share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
-)
-_ARTICLE_WORDS = set("article body content entry main post story text".split())
-# First words of class names that describe a layout or a topic, as in "has-sidebar" or "tag-social".
-_QUALIFIERS = set("category has no tag with without".split())
-# Elements that are part of a running text rather than containers of one.
-_INSETS = PARAGRAPHS | set("blockquote dl figure ol ul".split())
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_QUOTATIONS = {"blockquote", "figure"}
+_INSETS = PARAGRAPHS | _QUOTATIONS | {"dl", "ol", "ul"}
+_LEAVES = PARAGRAPHS | {"td", "th", "tr"}
+_TAG_WEIGHTS = dict.fromkeys(_FURNITURE_TAGS, -6) | dict.fromkeys([*_QUOTATIONS, "p", "pre", "section", "table"], 1)
+_TAG_WEIGHTS |= {"article": 2}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """For each row of `page_id`, `url` and `html`, the first two with the article's `text` and its `n_chars`.
 
     Nothing is shuffled. A page that is null, empty or all furniture gives an empty text; one of any length or depth
-    is read whole. Of equally good containers the first wins. Every row, repeated or with nulls, gives one row.
+    is read whole. Of equally good containers the first wins. Every row, repeated or with nulls, gives one row. Other
+    columns are ignored whatever their names, and no pages give no rows.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,78 +60,166 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The blocks of one page's article in page order, a line each, with references decoded and spaces collapsed."""
-    tree = _ScoredTree(Page(html))
-    if not tree.paragraphs:
-        return ""
-    best = tree.best_container()
-    parent, kept = tree.elements[best].parent, [False] * len(tree.elements)
-    for number, element in enumerate(tree.elements):
-        if number and kept[element.parent]:
-            kept[number] = not tree.is_menu(number)
-        else:
-            kept[number] = number == best or (number != parent == element.parent and tree.goes_with(number, best))
-    return "\n".join(paragraph.text for paragraph in tree.paragraphs if kept[paragraph.owner])
+    page = WeighedPage(html)
+    blocks = ScoredTree(page).article()
+    if len(blocks) < 2 and sum(map(len, blocks)) < PROSE_LENGTH and not page.declares_article():
+        doubted = ScoredTree(page, trusts_names=False).article()
+        # A single block in furniture is an advert or a notice, and not an article with a misleading name.
+        blocks = doubted if len(doubted) > 1 else blocks
+    return "\n".join(blocks)
 
 
 @dataclass(frozen=True)
 class _Paragraph:
+    """Text in the block-level element `owner`. Its `holder` is that, or an inline element around all of it."""
+
     owner: int
+    holder: int
     text: str
     link_chars: int
 
     @property
     def points(self) -> float:
         commas = sum(map(self.text.count, ",，、،"))
-        return min(len(self.text) / SHORT_PARAGRAPH, 1) * (1 + commas + min(len(self.text) / 100, 3))
+        earned = min(len(self.text) / SHORT_PARAGRAPH, 1) * (1 + commas + min(len(self.text) / 100, 3))
+        return earned * (1 - self.link_chars / len(self.text))
+
 
+class WeighedPage:
+    """The `elements` and `paragraphs` of a page, with the `namings` and `weights` of the elements."""
 
-class _ScoredTree:
-    def __init__(self, page: Page) -> None:
+    def __init__(self, html: str) -> None:
+        page = Page(html)
         self.elements = page.elements
-        self._words = [_name_words(element.names) for element in page.elements]
-        self.paragraphs = list(self._read(page, self._furniture()))
-        self._chars, self._link_chars, self._titles = ([0] * len(page.elements) for _ in range(3))
-        self._points, self._own_points = ([0.0] * len(page.elements) for _ in range(2))
+        self.paragraphs = list(self._read(page))
+        self.namings, self._in_article = [], [False] * len(self.elements)
+        for number, element in enumerate(self.elements):
+            self.namings.append(read_names(element.names, self._in_article[element.parent]))
+            opens_one = element.tag == "section" or _is_landmark(element) or self.namings[-1].names_story
+            self._in_article[number] = opens_one or self._in_article[element.parent]
+        self.weights = list(self._weigh())
+
+    def totals(self, amounts: Iterable[tuple[int, int]]) -> list[int]:
+        """For each element, the sum of the amounts that are given for it and for everything inside it."""
+        totals = [0] * len(self.elements)
+        for number, amount in amounts:
+            totals[number] += amount
+        for number in range(len(totals) - 1, 0, -1):
+            totals[self.elements[number].parent] += totals[number]
+        return totals
+
+    def factors(self, trusts_names: bool = True) -> list[float]:
+        """What the weights of each element and of its ancestors leave of the points that are earned in it.
+
+        Unless it `trusts_names`, furniture by name alone still earns points, and the outermost loses only half.
+        """
+        factors = [1.0]
+        for element, weight in zip(self.elements[1:], self.weights[1:]):
+            outer = factors[element.parent]
+            if weight > FURNITURE_WEIGHT:
+                factors.append(outer * 2 ** min(weight, 0))
+            elif trusts_names or element.tag in _FURNITURE_TAGS - {"form"}:
+                factors.append(0)
+            else:
+                factors.append(outer * 2 ** (weight if outer < 1 else -1))
+        return factors
+
+    def declares_article(self) -> bool:
+        """Whether an element outside the furniture says that it holds the article, even if that is empty."""
+        return any(factor and _is_landmark(element) for element, factor in zip(self.elements, self.factors()))
+
+    def _read(self, page: Page) -> Iterator[_Paragraph]:
+        sizes = self.totals((number, 1) for number in range(len(self.elements)))
+        for block in page.blocks:
+            if text := " ".join("".join(piece for _, piece in block.pieces).split()):
+                linked = " ".join(" ".join(piece for at, piece in block.pieces if self.elements[at].in_link).split())
+                holders = [at for at, piece in block.pieces if not piece.isspace()]
+                holder = block.owner if self.elements[block.owner].tag in _LEAVES else holders[0]
+                lowest, highest = min(holders), max(holders)
+                while not holder <= lowest <= highest < holder + sizes[holder]:
+                    holder = self.elements[holder].parent
+                yield _Paragraph(block.owner, holder, text, min(len(linked), len(text)))
+
+    def _weigh(self) -> Iterator[int]:
+        """What holds the declared main part, or the title and most paragraphs, is layout however it is marked."""
+
+        def tagged(*tags: str) -> list[int]:
+            return self.totals(enumerate(element.tag in tags for element in self.elements))
+
+        titles, headings, paragraphs = tagged("h1"), tagged(*HEADINGS), tagged("p")
+        prose = self.totals((one.owner, len(one.text) - 2 * one.link_chars) for one in self.paragraphs)
+        mains = self.totals(
+            (number, _is_main(element) or (element.tag == "article" and titles[number] > 0))
+            for number, element in enumerate(self.elements)
+        )
+        for number, (element, naming) in enumerate(zip(self.elements, self.namings)):
+            is_own_header = element.tag == "header" and self._in_article[number]
+            weight = naming.weight + naming.names_text + (0 if is_own_header else _TAG_WEIGHTS.get(element.tag, 0))
+            weight += headings[number] > 0 and prose[number] >= PROSE_LENGTH
+            holds_most = element.tag != "header" and titles[number] and 2 * paragraphs[number] > paragraphs[0]
+            yield max(weight, 0) if mains[number] or holds_most else weight
+
+
+class ScoredTree:
+    """The points of every element of a page. Unless it `trusts_names`, only tags can make furniture."""
+
+    def __init__(self, page: WeighedPage, trusts_names: bool = True) -> None:
+        self._page, self.elements, factors = page, page.elements, page.factors(trusts_names)
+        self._paragraphs = [paragraph for paragraph in page.paragraphs if factors[paragraph.holder]]
+        self._chars = page.totals((one.owner, len(one.text)) for one in self._paragraphs)
+        self._link_chars = page.totals((one.owner, one.link_chars) for one in self._paragraphs)
+        self._titles = page.totals((one.owner, self._is_title(one)) for one in self._paragraphs)
+        self._links = page.totals(enumerate(one.in_link > self.elements[one.parent].in_link for one in self.elements))
         self._wrappers = self._paragraph_wrappers()
         self._leads = set(self._lead_containers())
-        for paragraph in self.paragraphs:
-            self._chars[paragraph.owner] += len(paragraph.text)
-            self._link_chars[paragraph.owner] += paragraph.link_chars
-            self._titles[paragraph.owner] += self._is_title(paragraph)
-            points = paragraph.points * (1 - paragraph.link_chars / len(paragraph.text))
+        self._points, self._own_points = ([0.0] * len(self.elements) for _ in range(2))
+        for paragraph in self._paragraphs:
+            points = paragraph.points * factors[paragraph.holder]
             self._own_points[next(self._containers(paragraph))] += points
             for share, container in zip(ANCESTOR_SHARES, self._containers(paragraph)):
                 self._points[container] += share * points
-        for number in range(len(self.elements) - 1, 0, -1):
-            for totals in (self._chars, self._link_chars, self._titles):
-                totals[self.elements[number].parent] += totals[number]
 
     def score(self, number: int) -> float:
         """Points after the link discount and the factors."""
-        is_named = _is_main(self.elements[number]) or not self._words[number].isdisjoint(_ARTICLE_WORDS)
+        is_named = _is_main(self.elements[number]) or self._page.namings[number].names_text
         factor = ARTICLE_FACTOR if self.elements[number].tag == "article" else NAME_FACTOR if is_named else 1
         factor *= LEAD_FACTOR if number in self._leads else 1
         return factor * self._points[number] * (1 - self._link_density(number))
 
-    def best_container(self) -> int:
-        """The highest-scoring element, widened to the article that it is a section of, or to its plain wrappers."""
-        best = max(range(len(self.elements)), key=self.score)
+    def article(self) -> list[str]:
+        """The texts in the best container and in the siblings that go with it, but not in its menus or furniture."""
+        top = max(range(len(self.elements)), key=self.score)
+        best, around_top = self._widened(top), set(self._ancestry(top))
+        parent, kept = self.elements[best].parent, [False] * len(self.elements)
+        for number, element in enumerate(self.elements):
+            if number in around_top:
+                kept[number] = number >= best
+            elif self._page.weights[number] > DROPPED_WEIGHT and kept[element.parent]:
+                kept[number] = not self._is_menu(number)
+            elif self._page.weights[number] > DROPPED_WEIGHT and element.parent == parent:
+                kept[number] = self._goes_with(number, best)
+        return [paragraph.text for paragraph in self._paragraphs if kept[paragraph.owner] and kept[paragraph.holder]]
+
+    def _widened(self, best: int) -> int:
+        """The article that an element is a section of, or else the outermost of its plain wrappers."""
         for number in self._ancestry(best):
             if self.elements[number].tag == "article":
                 return number
-        while best and not self._is_landmark(best) and self._chars[self.elements[best].parent] == self._chars[best]:
-            best = self.elements[best].parent
+        while best and not _is_landmark(self.elements[best]):
+            if self._chars[parent := self.elements[self.elements[best].parent].block] > self._chars[best]:
+                break
+            best = parent
         return best
 
-    def goes_with(self, sibling: int, best: int) -> bool:
+    def _goes_with(self, sibling: int, best: int) -> bool:
         """Whether a sibling continues the best container. A declared article is continued only by its like."""
         one, other = self.elements[sibling], self.elements[best]
         if self._titles[sibling] and not self._titles[best]:
-            return sibling < best and not self.is_menu(sibling)
+            return sibling < best and not self._is_menu(sibling)
         is_alike = (one.tag, one.names) == (other.tag, other.names)
         points = self._own_points if self._titles[best] else self._points
         scores_well = points[sibling] >= max(MIN_SIBLING_POINTS, SIBLING_SHARE * self._points[best])
-        if self._is_landmark(best):
+        if _is_landmark(other):
             return is_alike and scores_well
         if self._link_density(sibling) >= MENU_LINK_DENSITY / 2 or (self._titles[best] and sibling < best):
             return False
@@ -141,42 +227,17 @@ class _ScoredTree:
             return self._chars[sibling] >= PROSE_LENGTH or (one.tag in HEADINGS and not self._titles[best])
         return bool(is_alike and one.names) or scores_well
 
-    def is_menu(self, number: int) -> bool:
-        """Whether a block-level container is mostly links."""
+    def _is_menu(self, number: int) -> bool:
+        """Whether a block-level container is mostly links. One link is a menu only under a suspect name."""
         element = self.elements[number]
-        is_container = element.block == number and element.tag not in PARAGRAPHS | {"td", "th", "tr"}
-        return is_container and self._link_density(number) > MENU_LINK_DENSITY
-
-    def _furniture(self) -> list[bool]:
-        """Which elements lie in furniture. What holds the declared main part or a titled text is layout instead."""
-        holds_main, holds_title, n_paragraphs = ([0] * len(self.elements) for _ in range(3))
-        for number in range(len(self.elements) - 1, 0, -1):
-            element = self.elements[number]
-            holds_main[number] |= _is_main(element) or (element.tag == "article" and holds_title[number])
-            holds_main[element.parent] |= holds_main[number]
-            holds_title[element.parent] |= holds_title[number] or element.tag == "h1"
-            n_paragraphs[element.parent] += n_paragraphs[number] + (element.tag == "p")
-        inside = [False]
-        for number, element in enumerate(self.elements[1:], 1):
-            is_named = element.tag not in HEADINGS and not self._words[number].isdisjoint(_FURNITURE_WORDS)
-            is_marked = is_named or element.tag in _FURNITURE_TAGS
-            holds_most = element.tag != "header" and holds_title[number] and 2 * n_paragraphs[number] > n_paragraphs[0]
-            inside.append(inside[element.parent] or (is_marked and not holds_main[number] and not holds_most))
-        return inside
-
-    def _read(self, page: Page, in_furniture: list[bool]) -> Iterator[_Paragraph]:
-        for block in page.blocks:
-            pieces = [(holder, piece) for holder, piece in block.pieces if not in_furniture[holder]]
-            if text := " ".join("".join(piece for _, piece in pieces).split()):
-                linked = " ".join(" ".join(piece for holder, piece in pieces if self.elements[holder].in_link).split())
-                yield _Paragraph(block.owner, text, min(len(linked), len(text)))
+        is_container = element.block == number and element.tag not in _LEAVES and element.tag not in _QUOTATIONS
+        has_links = self._links[number] > 1 or self._page.weights[number] < 0
+        return is_container and has_links and self._link_density(number) > MENU_LINK_DENSITY
 
     def _paragraph_wrappers(self) -> set[int]:
         """The divisions that stand for paragraphs: each holds just one, and so does a sibling with the same names."""
-        held, alike = Counter(paragraph.owner for paragraph in self.paragraphs), defaultdict(list)
-        for number in range(len(self.elements) - 1, 0, -1):
-            element = self.elements[number]
-            held[element.parent] += held[number]
+        held, alike = self._page.totals(Counter(one.owner for one in self._paragraphs).items()), defaultdict(list)
+        for number, element in enumerate(self.elements):
             if element.tag == "div" and element.parent and held[number] == 1:
                 alike[element.parent, element.names].append(number)
         return {number for numbers in alike.values() if len(numbers) > 1 for number in numbers}
@@ -184,7 +245,7 @@ class _ScoredTree:
     def _lead_containers(self) -> Iterator[int]:
         """The containers of what follows a title, up to its first paragraph of prose or the first menu item."""
         after_title = False
-        for paragraph in self.paragraphs:
+        for paragraph in self._paragraphs:
             if after_title:
                 yield next(self._containers(paragraph))
             goes_on = after_title and paragraph.link_chars < len(paragraph.text) < PROSE_LENGTH
@@ -203,9 +264,6 @@ class _ScoredTree:
             number = self.elements[self.elements[number].parent].block
         yield 0
 
-    def _is_landmark(self, number: int) -> bool:
-        return self.elements[number].tag == "article" or _is_main(self.elements[number])
-
     def _link_density(self, number: int) -> float:
         return self._link_chars[number] / max(self._chars[number], 1)
 
@@ -214,6 +272,5 @@ def _is_main(element: Element) -> bool:
     return element.tag == "main" or element.names == "main"
 
 
-def _name_words(names: str) -> set[str]:
-    split = ([word.lower() for word in _NAME_WORDS.findall(name)] for name in names.split())
-    return {word for words in split if _QUALIFIERS.isdisjoint(words[:-1]) for word in words}
+def _is_landmark(element: Element) -> bool:
+    return element.tag == "article" or _is_main(element)

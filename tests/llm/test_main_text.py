@@ -1,15 +1,21 @@
 """Article extraction on pages of several layouts, all made up for the tests."""
 
+import random
+import re
+from html import unescape
+
+import pyarrow.parquet as pq
 import pytest
 
-from embergrid.llm.main_text import extract_main_text, main_text
+from embergrid.llm.main_text import ScoredTree, WeighedPage, extract_main_text, main_text
 from tests.llm.support import docs_frame
 from tests.support.compare import assert_same_rows
 
 FIRST = "The ferry left at dawn, as it does every day, and crossed the sound in under an hour, despite the wind."
 SECOND = "By noon, the harbour was full, and the market, which had opened late, sold all of its fish and bread."
 OTHER = "Elsewhere on this site, a paragraph of some length, with commas, stands beside the article."
-BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
+TEXT = f"<p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
+BODY, POST = f"<h1>Title</h1>{TEXT}", f"<h2>Title</h2>{TEXT}"
 LINKS = "<ul>" + "<li><a href='/x'>Another story, with a long title, to read next</a>" * 6 + "</ul>"
 COMMENTS = f"<div><p>{OTHER} {OTHER}</p></div>" * 8
 
@@ -28,6 +34,18 @@ LAYOUTS = {
     "misleading wrappers": f"<form><div class='has-sidebar'><div class='ad-margins'>{BODY}</div></div></form>",
     "unnamed comments": f"<article>{BODY}</article><div>{COMMENTS}</div>",
     "notice": f"<div class='cookie-banner'><p>{OTHER * 5}</div><div>{BODY}</div><div style='display: none'>{OTHER}",
+    "own header": f"<header>Site</header><article><header><h1>Title</h1><p>{FIRST}</header><p>Yes.<p>{SECOND}",
+    "named own header": f"<div class='post'><div class='entry-header'><h1>Title</h1></div>{TEXT}</div>",
+    "topic like a sidebar": f"<article><h1>Title</h1><p>{FIRST}<section id='side-effects'>Yes.</section><p>{SECOND}",
+    "topic like links": f"<article><h1>Title</h1><p>{FIRST}<div id='related-work'><h2>Yes.</h2><p>{SECOND}</div>",
+    "topic like comments": f"<article><h1>Title</h1><p>{FIRST}<section id='discussion'><h2>Yes.</h2><p>{SECOND}",
+    "state in a class": f"<div><p>{OTHER}</div><article class='post comments-open'>{POST}</article>",
+    "layout in a class": f"<div class='content-sidebar-wrap'><div>{POST}</div><div class='sidebar'><p>{OTHER * 3}",
+    "all in furniture": f"<div class='widget'><div>{POST}</div><div id='comments'>{COMMENTS}</div></div><p>Imprint",
+    "linked quotation": f"<article><h1>Title</h1><p>{FIRST}<blockquote><a href='/'>Yes.</a></blockquote><p>{SECOND}",
+    "inline advert": f"<article>{BODY}<span class='ad'>{OTHER}</span><div class='share-now'><a href='/'>Send</a></div>",
+    "comments inside": f"<article>{POST}<section id='comments'><h2>Replies</h2>{COMMENTS * 20}</section></article>",
+    "comments as articles": f"<div>{POST}</div>" + f"<article class='comment'><p>{OTHER * 4}</article>" * 3,
 }
 
 
@@ -42,6 +60,67 @@ def test_references_white_space_and_inline_markup():
     assert main_text(html) == "Fish & chips, here – <now>\nNext"
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('It closed at <span class="share-price">42 dollars</span> today.', "It closed at 42 dollars today."),
+        ('<pre>x = 1 <span class="hljs-comment"># set x</span></pre>', "x = 1 # set x"),
+        ('<pre><span class="comment"># only this</span></pre>', "# only this"),
+        ("<article><header><h1>Title</h1><p>lead</p></header><p>body</p></article>", "Title\nlead\nbody"),
+        ('<div class="content-sidebar-wrap"><h2>Title</h2><p>body</p></div>', "Title\nbody"),
+        (f'<div class="ad">{OTHER}</div>', ""),
+        (f'<div class="ad">{POST}</div><article></article>', ""),
+        (f'<div><h2>Title</h2><p>Short.</div><div id="comments">{COMMENTS}</div>', "Title\nShort."),
+    ],
+)
+def test_short_pages(html, text):
+    assert main_text(html) == text
+
+
+def test_the_first_of_equal_containers_wins():
+    for first, second in ((FIRST, FIRST.upper()), (FIRST.upper(), FIRST)):
+        html = f"<main><article><p>{first}</article></main><div><article><p>{second}</article></div>"
+        assert main_text(html) == first
+
+
+def test_scores_agree_with_a_plain_recursion():
+    rng, shares = random.Random(0), (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+
+    def grow(depth):
+        """A section's markup, its paragraphs as (steps below it, text, linked part), and all scores in page order."""
+        html, paragraphs, scores = "", [], []
+        for _ in range(rng.randint(1, 3)):
+            if depth and rng.random() < 0.7:
+                inner, below, inner_scores = grow(depth - 1)
+                html, scores = html + inner, scores + inner_scores
+                paragraphs += [(steps + 1, text, link) for steps, text, link in below]
+            else:
+                plain, link = "".join(rng.choices("aaaaaaaab,", k=rng.randint(1, 400))), "c" * rng.choice([0, 9, 90])
+                html += f"<p>{plain}<a href='/'>{link}</a></p>"
+                paragraphs.append((0, plain + link, link))
+        points = sum(
+            shares[steps] * min(len(text) / 25, 1) * (1 + text.count(",") + min(len(text) / 100, 3))
+            * (1 - len(link) / len(text))
+            for steps, text, link in paragraphs
+            if steps < len(shares)
+        )
+        density = sum(len(link) for *_, link in paragraphs) / sum(len(text) for _, text, _ in paragraphs)
+        return f"<section>{html}</section>", paragraphs, [points * (1 - density), *scores]
+
+    for _ in range(40):
+        html, _, expected = grow(6)
+        tree = ScoredTree(WeighedPage(html))
+        scores = [tree.score(number) for number, element in enumerate(tree.elements) if element.tag == "section"]
+        assert scores == pytest.approx(expected)
+
+
+def test_the_given_pages_yield_their_article_element(corpus_dir):
+    for html in pq.read_table(f"{corpus_dir}/pages.parquet")["html"].to_pylist():
+        blocks = re.split(r"</?(?:p|h1|br)>", "".join(re.findall(r"(?s)<article>(.*)</article>", html or "")))
+        lines = (" ".join(unescape(re.sub(r"</?[a-z][^>]*>", "", block)).split()) for block in blocks)
+        assert main_text(html or "") == "\n".join(filter(None, lines))
+
+
 def test_odd_rows(spark):
     rows = [(1, "a", None, ""), (2, None, "", ""), (None, "c", "plain 😀", "plain 😀"), (4, "d", f"<nav>{LINKS}", "")]
     rows += [(5, "deep", "<div><b>" * 20_000 + FIRST, FIRST), (6, "long", f"<p>{FIRST}" * 9999, "\n".join([FIRST] * 9999))]
