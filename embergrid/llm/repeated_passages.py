@@ -4,9 +4,9 @@ A window of words can occur twice only if both of its halves do. So all short wi
 are extended to twice their length and counted again, and so on until no candidate survives.
 
 The texts are stored once, in blocks of a bucketed table, and never shuffled. At each level a block sends the distinct
-hashes of its candidates to the tasks that own their hash ranges, and gets one bit back for each. A passage therefore
-costs one entry per block however often it occurs. One reading of a block takes in the answers of a level and asks the
-questions of the next, and only the words under surviving candidates are hashed again.
+hashes of its candidates through a `hash_exchange`, and gets one bit back for each. A passage therefore costs one entry
+per block however often it occurs. One reading of a block takes in the answers of a level and asks the questions of the
+next, and only the words under surviving candidates are hashed again.
 """
 
 import math
@@ -18,19 +18,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.llm.frames import bucketed_table
-from embergrid.llm.words import Words, bounds_of, in_slices, window_hashes
+from embergrid.llm.hash_exchange import MESSAGES, Exchange, note, read_answers, tally
+from embergrid.llm.words import Words, bounds_of, in_slices, mix, window_hashes
 from embergrid.runtime import materialize_measured, on_all_cores, scratch_folder, task_count
 
 BLOCK_BYTES = 4 * 2**20
-HASHES_PER_RANGE = 2**20
+BUCKET_BYTES = 256 * 2**20
 
 _BLOCKS = "block BIGINT, row INT, doc_id BIGINT, text STRING"
-# A message to a negative `hash_range` is a block's note to itself: the bit mask of its candidates.
-_MESSAGES = "block BIGINT, hash_range BIGINT, n_repeated BIGINT, payload BINARY"
 _CLEANED = """
     doc_id BIGINT, text STRING, n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"""
 
@@ -40,11 +39,12 @@ def remove_repeats(docs: DataFrame, window: int = 35, first_length: int = 9) ->
 
     Words are the runs between ASCII white space, compared unchanged. All occurrences go, the first too. Doubling
     starts at `first_length` and ends at `window`, since longer repeats cover no further words. Windows whose halves
-    both repeat are taken as equal if their 64-bit hashes are.
+    both repeat are taken as equal if their 128-bit hashes are.
 
     Returns for each row `doc_id`, the remaining `text` with one space between words, `n_words`, `n_removed` and the
-    `removed` spans of word numbers, their ends exclusive. Ids play no part: they may be null, and repeated rows are
-    copies of each other. A null text has no words, a long one is taken whole, and no documents give no rows.
+    `removed` spans of word numbers, their ends exclusive. Ids play no part, so no ties arise: they may be null, and
+    repeated rows are copies of each other. A null text has no words, and a long one is taken whole. Other columns are
+    ignored whatever their names, and no documents give no rows.
     """
     blocks, n_bytes = _store_blocks(docs)
     *_, (level, answers) = _levels(blocks, n_bytes, min(first_length, window), window)
@@ -63,17 +63,18 @@ def longest_repeats(docs: DataFrame, first_length: int = 8) -> DataFrame:
 
 
 def _store_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
-    spark, size = docs.sparkSession, Observation()
-    texts = on_all_cores(docs.selectExpr("BIGINT(doc_id) AS doc_id", "coalesce(text, '') AS text"))
-    blocks = texts.mapInArrow(_number_blocks, _BLOCKS).observe(size, F.expr("sum(octet_length(text)) AS n_bytes"))
-    folder = f"{scratch_folder(spark, 'blocks')}/rows"
-    with bucketed_table(spark, folder, _BLOCKS, "block", task_count(spark)) as name:
-        blocks.write.insertInto(name)
-        return spark.table(name), size.get["n_bytes"] or 0
-
-
-def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, rows in enumerate(in_slices(batches, BLOCK_BYTES), TaskContext.get().partitionId() << 32):
+    """A bucket, and so a task, has `BUCKET_BYTES` of text, up to as many buckets as the session allows a table."""
+    spark, texts = docs.sparkSession, docs.selectExpr("BIGINT(doc_id) AS doc_id", "coalesce(text, '') AS text")
+    n_bytes = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
+    wanted = max(task_count(spark), math.ceil(n_bytes / BUCKET_BYTES))
+    n_buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with bucketed_table(spark, f"{scratch_folder(spark, 'blocks')}/rows", _BLOCKS, "block", n_buckets) as name:
+        on_all_cores(texts).mapInArrow(partial(_number_blocks, BLOCK_BYTES), _BLOCKS).write.insertInto(name)
+        return spark.table(name), n_bytes
+
+
+def _number_blocks(n_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, rows in enumerate(in_slices(batches, n_bytes), TaskContext.get().partitionId() << 32):
         numbers = [np.full(len(rows), block, np.int64), np.arange(len(rows), dtype=np.int32)]
         yield pa.record_batch([*numbers, *rows.columns], ["block", "row", *rows.column_names])
 
@@ -86,22 +87,23 @@ def _levels(
         raise ValueError("a window has at least one word")
     shorter, answers, n_candidates = None, None, n_bytes // 4
     while True:
-        n_ranges = max(4 * task_count(blocks.sparkSession), math.ceil(n_candidates / HASHES_PER_RANGE))
-        level = _Level(length, shorter, n_ranges, hash_type="<u4" if last and length < last else "<u8")
-        if shorter:
-            questions = _per_block(blocks, answers, level.ask, _MESSAGES)
-        else:
-            questions = blocks.groupBy("block").applyInArrow(lambda texts: level.ask(texts, None), _MESSAGES)
-        answers = questions.groupBy("hash_range").applyInArrow(lambda asked: level.answer(asked), _MESSAGES)
-        answers, n_candidates = materialize_measured(answers, "coalesce(sum(n_repeated), 0)", as_table=True)
+        level = _Level(length, shorter, Exchange.sized(blocks.sparkSession, n_candidates, last in (None, length)))
+        answers = level.exchange.answer(_questions(blocks, level, answers))
+        answers, n_candidates = materialize_measured(answers, "coalesce(sum(n_shared), 0)", as_table=True)
         yield level, answers
         if not n_candidates or length == last:
             return
         shorter, length = level, min(2 * length, last or 2 * length)
 
 
+def _questions(blocks: DataFrame, level: "_Level", shorter_answers: DataFrame | None) -> DataFrame:
+    if shorter_answers is None:
+        return blocks.groupBy("block").applyInArrow(lambda texts: level.ask(texts, None), MESSAGES)
+    return _per_block(blocks, shorter_answers, level.ask, MESSAGES)
+
+
 def _per_block(blocks: DataFrame, messages: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
-    paired = blocks.groupBy("block").cogroup(messages.groupBy("block"))
+    paired = blocks.groupBy("block").cogroup(messages.groupBy("sender"))
     return paired.applyInArrow(lambda texts, received: work(texts, received), schema)
 
 
@@ -109,59 +111,37 @@ def _per_block(blocks: DataFrame, messages: DataFrame, work: Callable[..., pa.Ta
 class _Level:
     """Finds the repeated windows of one `length` among those that begin and end with a repeated `shorter` window.
 
-    A level that only passes candidates on sends 32 bits of each hash: the next one removes chance matches.
+    A level that only passes candidates on needs no exact exchange: the next one removes chance matches.
     """
 
     length: int
     shorter: "_Level | None"
-    n_ranges: int
-    hash_type: str
+    exchange: Exchange
 
     def ask(self, texts: pa.Table, shorter_answers: pa.Table | None) -> pa.Table:
-        """A block's distinct candidates, as one sorted message per hash range, and its note of where they start."""
+        """The messages with a block's distinct candidates, and its note of where they start."""
         words, block = _words(texts), texts["block"][0].as_py()
         candidates = words.remaining() >= self.length
         if self.shorter:
             halves = self.shorter.repeated(words, shorter_answers)
             candidates &= halves & np.roll(halves, self.shorter.length - self.length)
-        hashes = np.sort(self._hashes(words, candidates))
-        distinct = hashes[_run_starts(hashes)]
-        ranges = self._ranges(distinct)
-        firsts = _run_starts(ranges)
-        payloads = [part.tobytes() for part in np.split(distinct.astype(self.hash_type), firsts)[1:]]
-        questions = _messages([block] * len(firsts), ranges[firsts], [0] * len(firsts), payloads)
-        note = _messages([block], [-1 - block], [len(hashes) - len(distinct)], [np.packbits(candidates).tobytes()])
-        return pa.concat_tables([questions, note])
-
-    def answer(self, asked: pa.Table) -> pa.Table:
-        """For each message to one hash range, a bit per hash that says whether another block has it too."""
-        if asked["hash_range"][0].as_py() < 0:
-            return asked
-        parts = [np.frombuffer(payload, self.hash_type) for payload in asked["payload"].to_pylist()]
-        _, which, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-        shared = np.split((counts > 1)[which], bounds_of([len(part) for part in parts])[1:-1])
-        payloads, n_shared = [np.packbits(bits).tobytes() for bits in shared], list(map(np.count_nonzero, shared))
-        return _messages(asked["block"].to_numpy(), asked["hash_range"].to_numpy(), n_shared, payloads)
+        distinct, which, _ = tally(self._hashes(words, candidates))
+        starts = note(block, np.packbits(candidates).tobytes(), n_shared=len(which) - len(distinct))
+        return pa.concat_tables([self.exchange.questions(block, distinct), starts])
 
     def repeated(self, words: Words, answers: pa.Table) -> np.ndarray:
         """Mark the start of each candidate that repeats inside the block or, by the answers, outside it."""
-        payloads = dict(zip(answers["hash_range"].to_pylist(), answers["payload"].to_pylist()))
-        marks = _bits(payloads[min(payloads)], len(words))
-        hashes, which, counts = np.unique(self._hashes(words, marks), return_inverse=True, return_counts=True)
-        repeats, ranges = counts > 1, self._ranges(hashes)
-        firsts = _run_starts(ranges).tolist()
-        for first, end in zip(firsts, [*firsts[1:], len(ranges)]):
-            repeats[first:end] |= _bits(payloads[ranges[first]], end - first)
-        marks[np.flatnonzero(marks)] = repeats[which]
+        starts, is_elsewhere = read_answers(answers)
+        marks = np.unpackbits(np.frombuffer(starts, np.uint8), count=len(words)).view(bool)
+        _, which, repeats_here = tally(self._hashes(words, marks))
+        marks[np.flatnonzero(marks)] = (repeats_here | is_elsewhere)[which]
         return marks
 
     def _hashes(self, words: Words, candidates: np.ndarray) -> np.ndarray:
         needed = _covered(candidates, self.length) if self.shorter else slice(None)
-        some = replace(words, starts=words.starts[needed], ends=words.ends[needed])
-        return window_hashes(some.hashes(), self.length)[np.flatnonzero(candidates[needed])]
-
-    def _ranges(self, hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> np.uint64(32)) * np.uint64(self.n_ranges) >> np.uint64(32)).view(np.int64)
+        hashes = replace(words, starts=words.starts[needed], ends=words.ends[needed]).hashes()
+        lanes, starts = [hashes, mix(~hashes)] if self.exchange.hash_bytes > 8 else [hashes], candidates[needed]
+        return np.column_stack([window_hashes(lane, self.length)[np.flatnonzero(starts)] for lane in lanes])
 
 
 def _cut_out(level: _Level, texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -198,10 +178,6 @@ def _words(texts: pa.Table) -> Words:
     return Words.between_spaces(texts.sort_by("row")["text"])
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
-
-
 def _covered(starts: np.ndarray, length: int) -> np.ndarray:
     """Which words lie in a window of `length` words that has one of the marked `starts`."""
     covered, span = starts.copy(), 1
@@ -210,12 +186,3 @@ def _covered(starts: np.ndarray, length: int) -> np.ndarray:
         covered[step:] = covered[step:] | covered[:-step]
         span += step
     return covered
-
-
-def _bits(payload: bytes, count: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(payload, np.uint8), count=count).view(bool)
-
-
-def _messages(blocks: Sequence[int], ranges: Sequence[int], n_repeated: Sequence[int], payloads: list[bytes]) -> pa.Table:
-    numbers = [pa.array(column, pa.int64()) for column in (blocks, ranges, n_repeated)]
-    return pa.table([*numbers, pa.array(payloads, pa.binary())], ["block", "hash_range", "n_repeated", "payload"])

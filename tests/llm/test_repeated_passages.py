@@ -4,9 +4,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from embergrid.llm import repeated_passages
+from embergrid.llm import hash_exchange, repeated_passages
+from embergrid.llm.hash_exchange import Exchange, read_answers, tally
 from embergrid.llm.repeated_passages import longest_repeats, remove_repeats
 from tests.llm.support import docs_frame, prose
 from tests.support.compare import assert_same_rows
@@ -41,6 +44,42 @@ def test_random_texts_in_many_blocks(spark, monkeypatch, window, first_length):
     assert_same_rows(cleaned.drop("removed"), brute_force(rows, window))
 
 
+def test_random_texts_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(hash_exchange, "MAX_FAN_OUT", 4)
+    monkeypatch.setattr(hash_exchange, "HASHES_PER_RANGE", 150)
+    rng = random.Random(5)
+    rows = [(n, " ".join(rng.choices("ab", k=rng.randrange(60)))) for n in range(60)]
+    assert_same_rows(remove_repeats(docs_frame(spark, rows), 14, 7).drop("removed"), brute_force(rows, 14))
+
+
+@pytest.mark.parametrize("n_hashes", [10**3, 10**9, 10**11, 25 * 10**12])
+def test_messages_and_ranges_stay_bounded_at_any_size(spark, n_hashes):
+    exchange = Exchange.sized(spark, n_hashes, is_exact=False)
+    block = tally(np.random.default_rng(0).integers(2**64, size=(600_000, 1), dtype=np.uint64))[0]
+    assert len(exchange.questions(0, block)) <= hash_exchange.MAX_FAN_OUT
+    assert n_hashes / exchange.fan_out**exchange.n_hops <= hash_exchange.HASHES_PER_RANGE
+
+
+def test_three_hops_tell_apart_hashes_that_differ_only_in_their_second_half(spark):
+    rng, exchange = np.random.default_rng(1), Exchange(fan_out=2, n_hops=3, hash_bytes=16)
+    pool = rng.integers(2**64, size=(900, 2), dtype=np.uint64)
+    pool[1::3, 0] = pool[2::3, 0] = pool[::3, 0]
+    own = [tally(rng.choice(pool, 30))[0] for _ in range(25)]
+    holders = Counter(tuple(one) for hashes in own for one in hashes)
+    asked = pa.concat_tables([exchange.questions(sender, hashes) for sender, hashes in enumerate(own)])
+    answers = exchange.answer(spark.createDataFrame(asked)).toArrow()
+    for sender, hashes in enumerate(own):
+        _, shared = read_answers(answers.filter(answers["sender"].to_numpy() == sender))
+        assert shared.tolist() == [holders[tuple(one)] > 1 for one in hashes]
+
+
+def test_the_number_of_buckets_follows_the_bytes(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 1000)
+    blocks, _ = repeated_passages._store_blocks(docs_frame(spark, [(n, "x" * 1000) for n in range(17)]))
+    assert "17 out of 17" in blocks.groupBy("block").count()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_doubling_goes_on_until_no_candidate_survives(spark):
     texts = [prose(1, 20), prose(1, 17) + prose(2, 9), prose(2, 9) + prose(3, 30), prose(4, 50)]
     found = longest_repeats(docs_frame(spark, list(enumerate(map(" ".join, texts)))))
