@@ -2,17 +2,23 @@
 
 A list entry has a `list_name`, a `pattern`, an `action` (block, allow or remove), a `listed_at` time and perhaps an
 `expires_at`. A pattern such as `example.org/forum` matches that host and its subdomains, at that path and below.
+
+The as-of join sorts questions and intervals together by time and carries the latest interval forward, so a capture
+meets one interval for each pattern that it matches, however long that pattern's history is.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from embergrid.llm.bloom import screen
+from embergrid.llm.frames import salt_hot_keys
 from embergrid.llm.urls import host_labels, path_segments
-from embergrid.operators.joins import Lookup
-from embergrid.runtime import materialize_measured
+from embergrid.runtime import materialize, materialize_measured
 
 _FIRST_TIME = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _LAST_TIME = "TIMESTAMP_NTZ '9999-12-31 23:59:59'"
+_PATTERN = ["host", "path"]
+_CAPTURE = ["page_id", "url", "fetched_at"]
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -52,35 +58,63 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     three columns, `blocked`, and the deciding `list_name`, `pattern`, `valid_from` and `valid_to`, or nulls.
 
     A URL that is null or has no host matches nothing, and a long one is split only as deep as some pattern goes.
-    A capture without a time is judged by the entries that never end. Repeated rows are one capture. Empty lists
-    block nothing. The lists are broadcast if they measure small; if not, the join is salted against hot hosts.
+    A capture without a time is judged by the entries that never end. Repeated rows are one capture, and of lists
+    that agree, the last by name is reported. Other columns are ignored whatever their names. Empty lists block
+    nothing, and no captures give no rows.
+
+    The lists may be of any size. Only the patterns of a URL that pass their Bloom filter are shuffled, and only the
+    history of a hot pattern is copied, to the tasks that share its captures.
     """
-    intervals = validity_intervals(entries).selectExpr(
-        "*", "size(split(host, '[.]')) AS n_labels", "size(array_remove(split(path, '/'), '')) AS n_segments"
-    )
-    row_bytes = "160 + octet_length(concat_ws('', list_name, host, path))"
-    intervals, (n_bytes, max_labels, max_segments) = materialize_measured(
-        intervals, f"struct(sum({row_bytes}), max(n_labels), max(n_segments))", as_table=True
-    )
-    capture = ["page_id", "url", "fetched_at"]
-    depths = f"sequence(1, greatest(least(size(labels), {max_labels or 1}), 1))"
-    lengths = f"sequence(0, least(size(segments), {max_segments or 0}))"
-    patterns = (
-        captures.selectExpr("page_id", "url", "CAST(fetched_at AS TIMESTAMP_NTZ) AS fetched_at")
-        .selectExpr("*", f"{host_labels('url')} AS labels", f"{path_segments('url')} AS segments")
-        .selectExpr("*", f"explode(transform({depths}, n -> array_join(slice(labels, -n, n), '.'))) AS host")
-        .selectExpr(*capture, "host", f"explode(transform({lengths}, n -> array_join(slice(segments, 1, n), '/'))) path")
+    timeline = _deciding_entries(materialize(validity_intervals(entries), as_table=True))
+    timeline, (n_changes, max_labels, max_segments) = materialize_measured(
+        timeline.withColumn("pattern_hash", F.xxhash64(*_PATTERN)),
+        "struct(count(1), max(entry.n_labels), max(entry.n_segments))",
+        as_table=True,
     )
-    moment = f"coalesce(fetched_at, {_LAST_TIME})"
-    in_force = f"valid_from <= {moment} AND (valid_to IS NULL OR {moment} < valid_to)"
-    rank = "struct(n_labels, n_segments, action, list_name, host, path, valid_from, valid_to)"
-    matched = Lookup(intervals, n_bytes or 0).join_to(patterns, ["host", "path"], "left")
-    decided = matched.groupBy(*capture).agg(F.expr(f"max({rank}) FILTER (WHERE {in_force}) AS entry"))
+    captures = captures.selectExpr("page_id", "url", "CAST(fetched_at AS TIMESTAMP_NTZ) AS fetched_at")
+    asked = screen(_patterns_of(captures, max_labels or 1, max_segments or 0), timeline, "pattern_hash", n_changes)
+    asked, timeline = salt_hot_keys(asked, timeline, ["pattern_hash"], spread_by=", ".join(_CAPTURE))
+    matched = _in_force(asked, timeline, [*_PATTERN, "salt"]).select(*_CAPTURE, "entry")
+    everything = matched.unionByName(captures, allowMissingColumns=True)
+    decided = everything.groupBy(*_CAPTURE).agg(F.expr("max(entry) AS entry"))
     return decided.selectExpr(
-        *capture,
+        *_CAPTURE,
         "entry.action <=> 'block' AS blocked",
         "entry.list_name",
         "trim(TRAILING '/' FROM entry.host || '/' || entry.path) AS pattern",
         "entry.valid_from",
         "entry.valid_to",
     )
+
+
+def _patterns_of(captures: DataFrame, max_labels: int, max_segments: int) -> DataFrame:
+    """Every `host` and `path` that would match a capture, with the `moment` at which to ask."""
+    depths = f"sequence(1, greatest(least(size(labels), {max_labels}), 1))"
+    lengths = f"sequence(0, least(size(segments), {max_segments}))"
+    return (
+        captures.selectExpr("*", f"{host_labels('url')} AS labels", f"{path_segments('url')} AS segments")
+        .selectExpr("*", f"explode(transform({depths}, n -> array_join(slice(labels, -n, n), '.'))) AS host")
+        .selectExpr("*", f"explode(transform({lengths}, n -> array_join(slice(segments, 1, n), '/'))) AS path")
+        .selectExpr(*_CAPTURE, *_PATTERN, f"coalesce(fetched_at, {_LAST_TIME}) AS moment")
+        .withColumn("pattern_hash", F.xxhash64(*_PATTERN))
+    )
+
+
+def _deciding_entries(intervals: DataFrame) -> DataFrame:
+    """For each pattern and each `moment` at which a list changes it, the strongest `entry` from then on, if any."""
+    depth = "size(split(host, '[.]')) AS n_labels, size(array_remove(split(path, '/'), '')) AS n_segments"
+    entry = f"struct({depth}, action, list_name, host, path, valid_from, valid_to) AS entry"
+    changes = intervals.selectExpr(*_PATTERN, "explode(array_compact(array(valid_from, valid_to))) AS moment")
+    asked = changes.distinct().join(intervals.select(*_PATTERN, "list_name").distinct(), _PATTERN)
+    per_list = _in_force(asked, intervals.selectExpr("*", "valid_from AS moment", entry), [*_PATTERN, "list_name"])
+    return per_list.groupBy(*_PATTERN, "moment").agg(F.expr("max(entry) AS entry"))
+
+
+def _in_force(asked: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
+    """The as-of join: each row with the last `entry` of its keys up to its `moment`, unless that has ended."""
+    both = asked.withColumn("is_asked", F.lit(True)).unionByName(
+        history.select(*keys, "moment", "entry"), allowMissingColumns=True
+    )
+    so_far = f"PARTITION BY {', '.join(keys)} ORDER BY moment, is_asked NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    latest = both.withColumn("entry", F.expr(f"last(entry, true) OVER ({so_far})"))
+    return latest.where("is_asked AND entry IS NOT NULL AND (moment < entry.valid_to) IS NOT FALSE").drop("is_asked")

@@ -3,8 +3,8 @@
 import random
 from datetime import datetime
 
+from embergrid.llm import frames
 from embergrid.llm.url_lists import judge_captures, validity_intervals
-from embergrid.operators import joins
 from tests.llm.support import docs_frame
 from tests.support.compare import assert_same_rows
 
@@ -46,7 +46,7 @@ def test_the_most_specific_entry_in_force_decides(spark):
 
 
 def test_the_salted_join_agrees_with_replaying_the_entries(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(frames, "MIN_ROWS_PER_SALT", 4)
     rng, hosts = random.Random(3), ["w.a.test", "a.test", "b.test"]
     entries = [
         ("l", host, rng.choice(["block", "allow", "remove"]), start, rng.choice([None, start + 2]))
@@ -66,6 +66,14 @@ def test_the_salted_join_agrees_with_replaying_the_entries(spark, monkeypatch):
     assert_same_rows(judged.select("page_id", "blocked"), list(enumerate(is_blocked(*one) for one in captures)))
 
 
+def test_overlapping_lists_take_over_from_each_other(spark):
+    entries = [("long", "a.test", "allow", 2, 20), ("short", "a.test", "block", 5, 8)]
+    entries += [("late", "a.test", "block", 7, 10)]
+    judged = judge_captures(captures_frame(spark, [("a.test", n) for n in range(1, 22)]), entries_frame(spark, entries))
+    expected = [None] + ["long"] * 3 + ["short"] * 3 + ["late"] * 2 + ["long"] * 10 + [None] * 2
+    assert_same_rows(judged.select("page_id", "list_name"), enumerate(expected))
+
+
 def test_empty_tables(spark):
     assert not judge_captures(captures_frame(spark, [("a.test", 1)]), entries_frame(spark, [])).first().blocked
     assert judge_captures(captures_frame(spark, []), entries_frame(spark, [("l", "a", "block", 1, None)])).count() == 0
