@@ -6,7 +6,7 @@ by a broadcast semi-join.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEYS_PER_BLOCK = 16
@@ -21,10 +21,21 @@ def screen(rows: DataFrame, members: DataFrame, key: str, n_members: int) -> Dat
     The filter stops growing at `MAX_FILTER_BYTES`, which is 33 million members. With twice as many it lets through
     1 in 800 of the rest. It never loses a match.
     """
+    return rows.join(*_filter(members, key, n_members), "left_semi")
+
+
+def join_sparse(rows: DataFrame, table: DataFrame, key: str, n_table_rows: int) -> DataFrame:
+    """A left join that few of the `rows` match. Those that the filter rules out are not shuffled."""
+    blocks, may_match = _filter(table, f"xxhash64({key})", n_table_rows)
+    joined = rows.join(blocks, may_match, "left_semi").join(table, key, "left")
+    return joined.unionByName(rows.join(blocks, may_match, "left_anti"), allowMissingColumns=True)
+
+
+def _filter(members: DataFrame, key: str, n_members: int) -> tuple[DataFrame, Column]:
     n_blocks = min(math.ceil(n_members / KEYS_PER_BLOCK), MAX_FILTER_BYTES // (8 * _LANES) - 1) | 1
     block = f"pmod({key}, {n_blocks})"
     bits = {f"lane_{n}": f"shiftleft(1L, INT(shiftright({key}, {6 * n}) & 63))" for n in range(_LANES)}
     lanes = (F.expr(f"bit_or({bit}) AS {lane}") for lane, bit in bits.items())
     blocks = members.groupBy(F.expr(f"{block} AS filter_block")).agg(*lanes)
     has_all_bits = " AND ".join(f"{lane} & {bit} != 0" for lane, bit in bits.items())
-    return rows.join(F.broadcast(blocks), F.expr(f"{block} = filter_block AND {has_all_bits}"), "left_semi")
+    return F.broadcast(blocks), F.expr(f"{block} = filter_block AND {has_all_bits}")

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from embergrid.llm.bloom import screen
 from embergrid.runtime import materialize, materialize_measured, task_count
 
 MIN_ROWS_PER_SALT = 64
@@ -33,21 +34,26 @@ def join_side(table: DataFrame, row_bytes: str = "64") -> DataFrame:
     return _hinted(*materialize_measured(table, f"coalesce(sum({row_bytes}), 0)", as_table=True))
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, is_sparse: bool = False
+) -> DataFrame:
     """Inner join of `rows` with a `summary` of their groups, in which no key can overload a task. Null keys match.
 
     The summary has one row per key, and in `n_rows` the size of that group. A group with more than its share of
     the rows is split into salts by the column `spread_by`. Only the keys of such groups are always broadcast, and
-    there cannot be more of them than `SALTS_PER_TASK` for each task.
+    there cannot be more of them than `SALTS_PER_TASK` for each task. If the summary `is_sparse`, leaving out the
+    groups of most rows, a Bloom filter drops those rows before they are shuffled.
     """
     group = F.struct(*keys).alias("group")
     values = [name for name in summary.columns if name not in keys]
     strings = [f"coalesce(octet_length({name}), 0)" for name, kind in summary.dtypes if kind in ("string", "binary")]
     row_bytes = " + ".join([str(16 * len(summary.columns)), *strings])
-    summary, (total, n_bytes) = materialize_measured(summary, f"struct(sum(n_rows), sum({row_bytes}))")
+    measures = f"struct(count(1), sum(n_rows), sum({row_bytes}))"
+    summary, (n_groups, total, n_bytes) = materialize_measured(summary, measures)
     summary, rows = summary.select(group, *values), rows.select("*", group)
     if _fits_broadcast(rows.sparkSession, n_bytes or 0):
         return rows.join(F.broadcast(summary), "group").drop("group")
+    rows = screen(rows, summary, "xxhash64(group)", n_groups) if is_sparse else rows
     salted, copies = _salted(rows, summary, _hot_keys(summary, ["group"], total or 0), spread_by)
     return salted.join(copies.hint("merge"), ["group", "salt"]).drop("group", "salt")
 

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from embergrid.llm.addresses import address_of, addressable, one_row_per, rows_at
 from embergrid.llm.bag_minhash import signatures
+from embergrid.llm.bloom import join_sparse
 from embergrid.llm.frames import join_summary, keyed_texts, summarise, text_or_empty
 from embergrid.llm.shingles import Bags
 from embergrid.llm.verification import Verifier, with_class
 from embergrid.llm.words import in_slices, mix
 from embergrid.operators.components import connected_components
-from embergrid.runtime import materialize, on_all_cores
+from embergrid.runtime import materialize, materialize_measured, on_all_cores
 
 FIRST_BANDS = 4
 
@@ -67,7 +68,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     texts are taken whole, and a similarity equal to the threshold is a link. A null id loses to any other, repeated
     rows count and share their verdict, other columns are ignored whatever their names, and no documents give no rows.
     """
-    return _classify(addressable(docs), similarity).drop("address")
+    return _classify(addressable(docs.select("doc_id", "text")), similarity).drop("address")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -87,7 +88,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     members = nodes.select("node", "size", "address").join(_groups(nodes.select("node", "buckets")), "node")
     members = materialize(members, as_table=True)
-    classes = Verifier(_bags(docs, members, similarity), similarity.threshold).classes(members.drop("address"))
+    verifier = Verifier(_bags(docs, members, similarity), members.select("node", "address"), similarity.threshold)
+    classes = verifier.classes(members.drop("address"))
 
     rows = materialize(with_class(rows.select("node", "row", "doc_key", "address"), classes), as_table=True)
     keepers = summarise(rows, ["class"], "min(struct(doc_key.doc_id IS NULL, doc_key)).doc_key AS keeper")
@@ -108,9 +110,10 @@ def _groups(nodes: DataFrame) -> DataFrame:
     them a leader, and those with one leader are then filed as one.
     """
     early = nodes.selectExpr("node", f"explode(slice(buckets, 1, {FIRST_BANDS})) AS bucket")
-    leaders = materialize(_with_lowest(early).groupBy("node").agg(F.expr("min(lowest) AS leader")), as_table=True)
-    led = nodes.join(leaders, "node").selectExpr("leader", "explode(buckets) AS bucket").distinct()
-    contracted = nodes.join(leaders, "node", "left_anti").unionAll(led.selectExpr("leader", "array(bucket)"))
+    leaders, n_led = materialize_measured(_with_lowest(early).groupBy("node").agg(F.expr("min(lowest) AS leader")))
+    nodes = join_sparse(nodes, leaders, "node", n_led)
+    led = nodes.where("leader IS NOT NULL").selectExpr("leader", "explode(buckets) AS bucket").distinct()
+    contracted = nodes.where("leader IS NULL").drop("leader").unionAll(led.selectExpr("leader", "array(bucket)"))
     filed = materialize(contracted, as_table=True).selectExpr("node", "explode(buckets) AS bucket")
     links = _with_lowest(filed).unionAll(leaders).where("node != lowest").distinct()
     return connected_components(links.toDF("src", "dst"), min_parts=1).withColumnRenamed("component", "hub")
@@ -119,11 +122,10 @@ def _groups(nodes: DataFrame) -> DataFrame:
 def _with_lowest(filed: DataFrame) -> DataFrame:
     """For each `node` filed under a `bucket` that holds others too, the `lowest` node there."""
     shared = summarise(filed, ["bucket"], "min(node) AS lowest").where("n_rows > 1")
-    return join_summary(filed, shared, ["bucket"], spread_by="node").select("node", "lowest")
+    return join_summary(filed, shared, ["bucket"], spread_by="node", is_sparse=True).select("node", "lowest")
 
 
 def _bags(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     texts = rows_at(docs, members, address_of(docs), text_or_empty())
     schema = f"{texts.drop('text').schema.toDDL()}, bag BINARY"
-    bags = texts.mapInArrow(lambda batches: similarity.shingle(batches), schema)
-    return materialize(bags.join(members, "address").select("node", "bag"), as_table=True)
+    return materialize(texts.mapInArrow(lambda batches: similarity.shingle(batches), schema), as_table=True)

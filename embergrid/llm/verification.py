@@ -37,9 +37,13 @@ _FIRST_KIND_MET, _LAST_KIND_MET = (1, 0, 0, 1), (2, 3, 1, 1)
 
 @dataclass(frozen=True)
 class Verifier:
-    """Links nodes whose `bags` (`node`, `bag`) have a weighted Jaccard similarity of `threshold` or more."""
+    """Links nodes whose bags have a weighted Jaccard similarity of `threshold` or more.
+
+    `bags` has a `bag` for each `address`, and `addresses` an `address` for each `node`.
+    """
 
     bags: DataFrame
+    addresses: DataFrame
     threshold: float
 
     def classes(self, members: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ class Verifier:
             return classes
         dealt, most_outer = _deal(with_class(large, classes))
         if most_outer > MAX_OUTER_BLOCKS:
-            crowd = dealt.where(f"n_outer > {MAX_OUTER_BLOCKS}").join(self.bags, "node")
+            crowd = self._with_bags(dealt.where(f"n_outer > {MAX_OUTER_BLOCKS}"))
             dealt = dealt.where(f"n_outer <= {MAX_OUTER_BLOCKS}")
             links, large = self._probe(materialize(regroup(crowd, self.threshold), as_table=True))
             classes = _connect(links.unionAll(classes))
@@ -71,10 +75,13 @@ class Verifier:
     def _compare(self, placed: DataFrame) -> DataFrame:
         """Send each `node` to its `tiles` within its `hub`, and return the links found there."""
         threshold = self.threshold
-        copies = placed.join(self.bags, "node").selectExpr("hub", "explode(tiles) AS tile", "node", "bag")
+        copies = self._with_bags(placed).selectExpr("hub", "explode(tiles) AS tile", "node", "bag")
         tiles = copies.repartition(task_count(placed.sparkSession), "hub", "tile").groupBy("hub", "tile")
         return tiles.applyInArrow(lambda tile: _spanning_links(tile, threshold), "src BIGINT, dst BIGINT")
 
+    def _with_bags(self, nodes: DataFrame) -> DataFrame:
+        return nodes.join(self.addresses, "node").join(self.bags, "address")
+
 
 def with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Add the `class` of each row's `node`: its component, or the node itself if it has no link."""
