@@ -10,7 +10,7 @@ import math
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import groupby, product
+from itertools import groupby, islice, product, takewhile
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -83,10 +83,10 @@ def _settle(tiled: DataFrame, n_rides: int, sharing: Sharing, lists_singles: boo
 def _certain_pairs(arrivals: Iterable[_Ride], sharing: Sharing) -> Iterator[tuple[_Ride, _Ride]]:
     free, doubtful = _Waiting(sharing), _Waiting(sharing)
     for ride in arrivals:
-        partner, rival = free.first_to_suit(ride), doubtful.first_to_suit(ride)
+        partner = min(free.suiting(ride, ride.trip_id), key=attrgetter("trip_id"), default=None)
         if partner:
             free.remove(partner)
-        if not ride.cells_depth or (rival and not (partner and partner.trip_id < rival.trip_id)):
+        if not ride.cells_depth or any(doubtful.suiting(ride, (partner or ride).trip_id)):
             doubtful.add(*filter(None, (partner, ride)))
         elif partner:
             yield partner, ride
@@ -100,6 +100,7 @@ class _Waiting:
 
     def __init__(self, sharing: Sharing) -> None:
         self._sharing, self.queues = sharing, defaultdict(deque)
+        self._lat_reach = sharing.reach / sharing.envelope.metres_per_lat
 
     def add(self, *rides: _Ride) -> None:
         for ride in rides:
@@ -110,20 +111,20 @@ class _Waiting:
     def remove(self, ride: _Ride) -> None:
         self._queue(ride).remove(ride)
 
-    def first_to_suit(self, ride: _Ride) -> _Ride | None:
-        if not self.queues:
-            return None
+    def suiting(self, ride: _Ride, below_id: int) -> Iterator[_Ride]:
+        """From each queue nearby, starting with the ride's own block, the first that suits it and is `below_id`."""
         parties = range(1, self._sharing.seats - ride.passenger_count + 1)
-        blocks = (((cell - 1) // 2, (cell + 1) // 2) for cell in ride.cells.tolist())
-        nearby = filter(None, map(self.queues.get, product(parties, *blocks)))
-        firsts = (next((other for other in queue if self._is_near(ride, other)), None) for queue in nearby)
-        return min(filter(None, firsts), key=attrgetter("trip_id"), default=None)
+        blocks = ((cell // 2, cell // 2 + (1 if cell % 2 else -1)) for cell in ride.cells.tolist())
+        for queue in filter(None, map(self.queues.get, product(parties, *blocks) if self.queues else ())):
+            early = takewhile(lambda other: other.trip_id < below_id, queue)
+            yield from islice((other for other in early if self._is_near(ride, other)), 1)
 
     def _queue(self, ride: _Ride) -> deque:
         return self.queues[(ride.passenger_count, *(ride.cells // 2).tolist())]
 
     def _is_near(self, one: _Ride, other: _Ride) -> bool:
-        return max(_metres_apart(one, other, self._sharing)) <= self._sharing.metres
+        d_lat = max(abs(one.pickup_lat - other.pickup_lat), abs(one.dropoff_lat - other.dropoff_lat))
+        return d_lat <= self._lat_reach and max(_metres_apart(one, other, self._sharing)) <= self._sharing.metres
 
 
 def _metres_apart(one: _Ride, other: _Ride, sharing: Sharing) -> tuple[float, float]:
