@@ -30,7 +30,10 @@ def addressable(docs: DataFrame) -> DataFrame:
     if plan.nodeName() == "SubqueryAlias":
         plan = plan.child()
     is_scan = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
-    return docs if is_scan and whole.deterministic() else materialize(docs, as_table=True)
+    if is_scan and whole.deterministic():
+        return docs
+    numbered = docs.toDF(*(f"column_{number}" for number in range(len(docs.columns))))
+    return materialize(numbered, as_table=True).toDF(*docs.columns)
 
 
 def address_of(docs: DataFrame) -> Column:

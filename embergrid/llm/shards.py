@@ -34,7 +34,7 @@ def in_shards(docs: DataFrame, unit_bytes: int) -> DataFrame:
     row that exceed a shard are dealt by lot. A shard holds a whole number of `unit_bytes`, up to `SHARD_BYTES` once
     there are `MIN_SHARDS`, give or take its last row. The number of tasks grows with the bytes.
     """
-    spark, docs = docs.sparkSession, addressable(docs)
+    spark, docs = docs.sparkSession, addressable(docs.select("doc_id", "text"))
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty(), address_of(docs))
     texts = texts.selectExpr("*", f"{_SORT_KEY} AS sort_key")
     sizes = texts.groupBy("sort_key").agg(F.expr("count(1) AS n_copies"), F.expr(f"sum({ROW_SIZE}) AS n_bytes"))

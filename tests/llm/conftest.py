@@ -1,6 +1,7 @@
 """Fixtures of the text operators' tests."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from embergrid.llm.tokens import Encoder
 
@@ -21,3 +22,13 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def stored_frames(spark, monkeypatch):
+    """Every DataFrame that is written or checkpointed during the test."""
+    frames, kind = [], type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, kind.checkpoint
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: frames.append(self._df) or write(self, path))
+    monkeypatch.setattr(kind, "checkpoint", lambda frame: frames.append(frame) or checkpoint(frame))
+    return frames

@@ -29,3 +29,17 @@ def docs_frame(spark, rows, schema="doc_id BIGINT, text STRING"):
 
 def ids_of(docs):
     return sorted((row.doc_id for row in docs.select("doc_id").collect()), key=lambda value: (value is None, value))
+
+
+def shuffled_columns(frame):
+    """The names of all columns that any exchange in the physical plan of `frame` shuffles."""
+    nodes, names = [frame._jdf.queryExecution().executedPlan()], set()
+    for node in nodes:
+        nodes += [node.executedPlan()] if node.nodeName() == "AdaptiveSparkPlan" else _listed(node.children())
+        if node.nodeName() == "Exchange":
+            names.update(column.name() for column in _listed(node.output()))
+    return names
+
+
+def _listed(sequence):
+    return [sequence.apply(number) for number in range(sequence.size())]
