@@ -5,6 +5,7 @@ substitution. One scan hashes the seeds of all documents and holds them against
 Those that pass take the words around them along to a join with the benchmark, where they are compared one by one.
 """
 
+import warnings
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -29,7 +30,7 @@ class OverlapRule:
 
     The `masks` must be lossless: wherever the substitutions fall, one of them fits between them. An item with
     too few words for an overlap must occur whole and unchanged. One of fewer than `min_words`, such as "yes", would
-    be found in clean texts by chance: it matches nothing, and `unsearched_items` reports it.
+    be found in clean texts by chance: it is skipped with a warning, and `unsearched_items` lists it.
     """
 
     window: int = 13
@@ -109,6 +110,8 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 def _overlaps(texts: DataFrame, row_key: str, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """An item that no mask fits into has one seed, its first words. Documents get such seeds only if there is one."""
+    if n_skipped := unsearched_items(benchmark, rule).where("n_words > 0").count():
+        warnings.warn(f"{n_skipped} items have fewer than {rule.min_words} words and are not searched", stacklevel=3)
     surroundings = f"slice(words, position + 1, {rule.reach + rule.window})"
     all_masks = (*rule.masks, "#" * rule.min_words)
     fits = [f"position + {len(mask)} <= n_words" for mask in rule.masks]

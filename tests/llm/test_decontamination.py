@@ -6,7 +6,14 @@ from itertools import combinations
 import pytest
 
 from embergrid.llm import bloom
-from embergrid.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps, flag_contaminated
+from embergrid.llm.decontamination import (
+    OverlapRule,
+    drop_contaminated,
+    find_overlaps,
+    flag_contaminated,
+    unsearched_items,
+)
+from embergrid.llm.tables import read_table
 from tests.llm.support import docs_frame, ids_of, prose
 from tests.support.compare import assert_same_rows
 
@@ -43,6 +50,7 @@ def test_random_texts_against_a_benchmark_that_overfills_the_filter(spark, monke
     assert_same_rows(found.select("doc_key.doc_id", "item_id", "matched_words"), expected)
 
 
+@pytest.mark.filterwarnings("ignore:2 items have fewer")
 def test_odd_rows_and_short_items(spark):
     item, short = prose(1, 20), prose(2, 8)
     items = docs_frame(spark, [(None, " ".join(item)), (1, " ".join(short)), (2, "yes"), (3, None), (4, "")] * 2, ITEMS)
@@ -54,6 +62,29 @@ def test_odd_rows_and_short_items(spark):
     assert kept.columns == docs.columns and ids_of(kept) == [1, 2, 3, 3, 7, None]
 
 
+def test_short_items_match_whole_and_shorter_ones_are_reported(spark):
+    items = [prose(n, n) for n in range(12)]
+    texts = [text for item in items for text in (item, ["x", *item, "y"], [*item[:-1], "x"], ["x", *item[1:]])]
+    docs, benchmark = docs_frame(spark, numbered(texts)), docs_frame(spark, numbered(items), ITEMS)
+    with pytest.warns(UserWarning, match="3 items have fewer than 4 words"):
+        found = find_overlaps(docs, benchmark).select("doc_key.doc_id", "item_id", "matched_words")
+    assert_same_rows(found, [(4 * n + variant, n, n) for n in range(4, 12) for variant in (0, 1)])
+    assert_same_rows(unsearched_items(benchmark).select("item_id", "n_words"), [(n, n) for n in range(4)])
+    with_all_items = find_overlaps(docs, benchmark, OverlapRule(min_words=1))
+    assert ids_of(with_all_items.where("item_id = 2").select("doc_key.*")) == [8, 9]
+
+
+def test_a_large_benchmark_and_a_hot_passage_take_one_scan(spark, tmp_path, no_broadcast, stored_frames):
+    items = spark.range(5000).selectExpr("id AS item_id", "array_join(sequence(40 * id, 40 * id + 39), ' ') AS text")
+    passage = "array_join(sequence(if(id % 3 = 0, 0, 80 * id), if(id % 3 = 0, 0, 80 * id) + 12), ' ') AS text"
+    spark.range(4000).selectExpr("id AS doc_id", passage).write.parquet(f"{tmp_path}/documents.parquet")
+    found = find_overlaps(read_table(spark, str(tmp_path), "documents"), items)
+    expected = [(n, 2 * n if n % 3 else 0) for n in range(4000) if n < 2500 or n % 3 == 0]
+    assert_same_rows(found.select("doc_key.doc_id", "item_id"), expected)
+    scans = [frame for frame in (*stored_frames, found) if any("documents" in file for file in frame.inputFiles())]
+    assert len(scans) == 1 and "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(spark):
     rows = numbered([prose(1, 20)])
     assert flag_contaminated(docs_frame(spark, []), docs_frame(spark, rows, ITEMS)).count() == 0
