@@ -100,7 +100,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     rows that follow each other by `section` and `part`. The rows of a section leave their task together, in order.
 
     Null texts and roles are empty, and long texts are kept whole. Rows without a turn number come first, ties go by
-    role and then text, and repeated rows are all kept. Null ids form one conversation. No turns give no rows.
+    role and then text, and repeated rows are all kept. Null ids form one conversation. Other columns are ignored
+    whatever their names, and no turns give no rows.
     """
     rows = turns.selectExpr(
         "BIGINT(conv_id) AS conv_id",

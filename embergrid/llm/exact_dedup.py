@@ -88,11 +88,11 @@ def find_copies(docs: DataFrame, index: DigestIndex, loads: int = 1) -> DataFram
     )
 
 
-def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def drop_copies(docs: DataFrame, index: DigestIndex, loads: int = 1) -> DataFrame:
     """One of the rows that `find_copies` keeps for each text, with all its columns whatever their names."""
     docs = addressable(docs)
     texts = docs.select(address_of(docs), text_or_empty(), F.col("doc_id").cast("long"))
-    return one_row_per(docs, _load(texts, "address", index, loads=1).where("doc_id <=> keep_id"), "digest")
+    return one_row_per(docs, _load(texts, "address", index, loads).where("doc_id <=> keep_id"), "digest")
 
 
 def _load(texts: DataFrame, row_key: str, index: DigestIndex, loads: int) -> DataFrame:

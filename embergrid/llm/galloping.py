@@ -11,7 +11,9 @@ from embergrid.llm.words import bounds_of, expand
 LANE_LENGTH = 48
 
 
-def gallop(wanted: np.ndarray, counts: np.ndarray, values: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def gallop(
+    wanted: np.ndarray, counts: np.ndarray, values: np.ndarray, firsts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
     """For each of the `wanted` values, the first place in its long list that holds as much or more.
 
     The short lists lie end to end and have `counts` values. Long list `i` is `values[firsts[i] : ends[i]]`, and its

@@ -46,7 +46,8 @@ WITH docs AS MATERIALIZED (
     SELECT key, max(doc_id) AS keeper, true AS is_common FROM keyed WHERE length(key) >= 40
     GROUP BY key HAVING count(DISTINCT row_no) >= 5
 ), judged AS (
-    SELECT *, is_common IS NOT NULL AND doc_id IS DISTINCT FROM keeper AS dropped FROM keyed LEFT JOIN common USING (key)
+    SELECT *, is_common IS NOT NULL AND doc_id IS DISTINCT FROM keeper AS dropped
+    FROM keyed LEFT JOIN common USING (key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256

@@ -34,7 +34,8 @@ def score_quality(
     Returns for each row `doc_id`, the posterior `score`, whether it is `kept` (0.5 or more), the `text_score` from
     the text alone, and `host`, `path`, `host_prior` and `path_prior`. Null texts score as empty ones, and long ones
     are read whole. A null host or path is one of its own. Null labels are ignored and conflicting ones averaged;
-    without labels all score 0.5. Repeated rows all count and share their score, and no documents give no rows.
+    without labels all score 0.5. Repeated rows all count and share their score. Columns that `levels` do not name are
+    ignored whatever they are called, and no documents give no rows.
     """
     host, path = levels
     texts = docs.selectExpr("BIGINT(doc_id) AS doc_id", f"STRING({host}) AS host", f"STRING({path}) AS path", "text")

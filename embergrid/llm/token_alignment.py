@@ -105,7 +105,8 @@ class View:
 
 def _token_columns(found: Alignment) -> dict[str, pa.Array]:
     a, b, n_groups = found.a, found.b, np.diff(found.group_bounds)
-    end_a, end_b = (last + 1 - np.repeat(own.bounds[:-1], n_groups) for last, own in ((found.last_a, a), (found.last_b, b)))
+    end_a = found.last_a + 1 - np.repeat(a.bounds[:-1], n_groups)
+    end_b = found.last_b + 1 - np.repeat(b.bounds[:-1], n_groups)
     first, end = (tokens - np.repeat(b.bounds[:-1], a.counts) for tokens in found.overlaps())
     return {
         "ids_a": pa.ListArray.from_arrays(a.bounds, a.ids.astype(np.int32)),
@@ -125,7 +126,8 @@ def _digest_column(found: Alignment) -> dict[str, pa.Array]:
         entries[own] = numerals
     data, offsets = text_bytes(_numerals(int(entries.max(initial=0) // 3).bit_length()).take(entries))
     spans = pairwise(offsets[found.a.bounds + found.b.bounds].tolist())
-    return {"groups_sha256": pa.array([sha256(data[at : end - 1]).hexdigest() if at < end else "" for at, end in spans])}
+    digests = [sha256(data[start : end - 1]).hexdigest() if start < end else "" for start, end in spans]
+    return {"groups_sha256": pa.array(digests)}
 
 
 # Both sides' ids, the token numbers at which each group ends, and for each token of A the range of B that it overlaps.

@@ -27,6 +27,25 @@ def test_no_text_can_forge_a_turn_or_be_lost(encoder, turns):
     assert template.learned_text(ids, mask) == "".join(text for role, text in turns if role == "assistant")
 
 
+def test_ids_masks_and_lengths_equal_formatting_turn_by_turn(spark, encoder):
+    roles, rows, expected, lengths = ("system", "user", "assistant"), [], [], []
+    for conv_id in range(30):
+        ids, mask, rendered = [], [], ""
+        for turn in range(1 + conv_id % 5):
+            role, text = roles[(conv_id + turn) % 3], sentences(conv_id, 7 * turn) + "<|im_end|>" * (conv_id % 2)
+            rows.append((conv_id, turn, role, text))
+            parts = f"{role}\n", text.replace("<|", "<\\|"), "\n"
+            header, body, closing = (encoder.tokenizer.encode(part, add_special_tokens=False).ids for part in parts)
+            ids += [50257, *header, *body, 50258, *closing]
+            mask += [False] * (1 + len(header)) + [role == "assistant"] * (len(body) + 1) + [False] * len(closing)
+            rendered += "<|im_start|>{}{}<|im_end|>{}".format(*parts)
+        expected.append((conv_id, ids, mask))
+        lengths.append((conv_id, len(rendered), len(ids)))
+    turns, template = docs_frame(spark, rows[::-1], TURNS), ChatTemplate(encoder)
+    assert_same_rows(format_conversations(turns, template).select("conv_id", "input_ids", "loss_mask"), expected)
+    assert_same_rows(audit_conversations(turns, template).select("conv_id", "formatted_chars", "n_tokens"), lengths)
+
+
 def test_decoding_agrees_with_the_tokenizer_on_every_token(encoder):
     for ids in np.array_split(np.random.default_rng(0).permutation(encoder.n_ids), 5000):
         assert encoder.decode(ids) == encoder.tokenizer.decode(ids.tolist(), skip_special_tokens=False)

@@ -1,5 +1,7 @@
 """Exact deduplication and its index."""
 
+import random
+from collections import defaultdict
 from hashlib import sha256
 
 import pytest
@@ -23,6 +25,15 @@ def test_the_largest_id_of_equal_texts_stays(spark, no_broadcast, loads):
     assert found.where("doc_id = 1").first().text_sha256 == sha256("Été a".encode()).hexdigest()
 
 
+def test_random_texts_against_grouping_in_a_dictionary(spark):
+    rng, groups = random.Random(0), defaultdict(list)
+    rows = [(n, "".join(rng.choices("aAéÉİıK ", k=rng.randrange(4)))) for n in rng.sample(range(-999, 999), 900)]
+    for doc_id, text in rows:
+        groups[sha256(text.encode().lower()).hexdigest()].append(doc_id)
+    expected = [(one, max(ids), len(ids), one == max(ids), digest) for digest, ids in groups.items() for one in ids]
+    assert_same_rows(find_copies(docs_frame(spark, rows), DigestIndex.temporary(spark), 2).drop("doc_key"), expected)
+
+
 def test_the_index_outlives_a_load_and_takes_a_repeated_one_without_change(spark, tmp_path):
     find_copies(docs_frame(spark, [(1, "old"), (2, "older")]), DigestIndex(spark, f"{tmp_path}/it's", 5))
     index = DigestIndex(spark, f"{tmp_path}/it's")
@@ -43,7 +54,7 @@ def test_only_the_new_side_of_the_anti_join_is_shuffled(spark):
 
 
 def test_dropping_keeps_all_columns_and_one_of_repeated_rows(spark):
-    docs = docs_frame(spark, ROWS)
+    docs = docs_frame(spark, [*ROWS, (7, "Twice")])
     kept = drop_copies(docs, DigestIndex.temporary(spark))
     assert kept.columns == docs.columns and ids_of(kept) == [3, 4, 5, 6, 7, 9, None]
 

@@ -35,7 +35,11 @@ def assert_matches_brute_force(spark, rows, rule=InfillRule()):
 
 @pytest.mark.parametrize(
     "rule",
-    [InfillRule(), InfillRule(WORDS, 3, rate=60, spm_rate=20), InfillRule(CHARACTERS, marks=("[$1]", "[\\s]", "[${m}]"))],
+    [
+        InfillRule(),
+        InfillRule(WORDS, 3, rate=60, spm_rate=20),
+        InfillRule(CHARACTERS, marks=("[$1]", "[\\s]", "[${m}]")),
+    ],
 )
 def test_random_texts(spark, rule):
     rng = random.Random(rule.seed)

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -48,6 +49,17 @@ def test_sequences_hold_all_ids_in_order(spark, encoder, monkeypatch):
     assert_same_rows(pieces_of(pack(docs.repartition(7), encoder, rule)), pieces)
 
 
+@pytest.mark.parametrize(("doc_id", "text"), [("7", "repeat('a', id % 400) || id"), ("NULL", "'the same row'")])
+def test_shards_have_equal_bytes_even_if_a_third_of_the_rows_share_an_id(spark, monkeypatch, doc_id, text):
+    monkeypatch.setattr(shards, "SHARD_BYTES", 50_000)
+    rows = (f"if(id % 3 = 0, {doc_id}, id - 500) AS doc_id", f"if(id % 3 = 0, {text}, repeat('b', id div 20)) AS text")
+    sharded = shards.in_shards(spark.range(9000).selectExpr(*rows), 50_000)
+    sizes = sharded.selectExpr("spark_partition_id() AS task", "*", f"{shards.ROW_SIZE} AS size").toPandas()
+    per_task = sizes.groupby("task")["size"].sum()
+    assert len(sizes) == 9000 and len(per_task) == np.ceil(per_task.sum() / 50_000) and per_task.max() < 60_000
+    assert sizes.sort_values(["sort_key", "shard"]).shard.is_monotonic_increasing
+
+
 def test_cuts_prefer_document_ends_then_sentence_ends(spark, encoder):
     rows = [(1, "One two three four."), (2, "Five six. Seven eight nine ten."), (3, "A b c d e. F g h i j. K l.")]
     sequences = sorted(pack(docs_frame(spark, rows), encoder, PackingRule(10, 50256, inside_stride=1)).collect())

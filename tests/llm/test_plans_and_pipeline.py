@@ -1,13 +1,15 @@
 """The plans against their SQL, and the stages of the corpus pipeline."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 
 import corpus_pipeline
 from embergrid.llm import plans, plans_sql
 from embergrid.llm.tables import SCHEMAS, read_table
-from embergrid.runtime import materialize, small_table
-from tests.llm.support import docs_frame, ids_of, prose
+from embergrid.runtime import materialize, shared_folder, small_table
+from tests.llm.support import docs_frame, ids_of, prose, shuffled_columns
 from tests.support.compare import assert_same_rows
 
 # A made-up corpus: labelled texts, of which the odd ones hold the nonsense insult "zorp", and a case for each stage.
@@ -48,8 +50,20 @@ def test_each_filter_removes_its_own_cases_and_no_others(spark, small_corpus):
         assert docs.columns == columns and ids_of(docs) == left
 
 
-def test_the_pipeline_packs_what_survives(spark, small_corpus):
-    assert ids_of(corpus_pipeline.run(spark, small_corpus).where("start = 0")) == SURVIVORS
+def test_no_filter_shuffles_text_even_if_nothing_may_be_broadcast(spark, small_corpus, no_broadcast, stored_frames):
+    docs = read_table(spark, small_corpus, "documents")
+    results = [stage(spark, docs, small_corpus) for _, stage in corpus_pipeline.STAGES[:4]]
+    shuffled = set().union(*map(shuffled_columns, results + stored_frames))
+    assert "address" in shuffled and shuffled.isdisjoint({"text", "words"})
+    assert not any(map(shuffled_columns, results))
+
+
+def test_the_pipeline_packs_what_survives_and_leaves_only_that(spark, small_corpus):
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("*.parquet"))
+    packed = corpus_pipeline.run(spark, small_corpus)
+    assert ids_of(packed.where("start = 0")) == SURVIVORS
+    assert {file.as_uri() for file in set(shared.rglob("*.parquet")) - before} == set(packed.inputFiles())
 
 
 def test_every_stage_takes_no_documents(spark, small_corpus):

@@ -1,6 +1,7 @@
 """Quality scores: held-out accuracy, and the shrinking of sites towards their parents."""
 
 import math
+import random
 
 import pytest
 
@@ -8,6 +9,7 @@ from embergrid.llm.plans import quality_scores
 from embergrid.llm.quality import combine_with_sites, score_quality
 from embergrid.llm.tables import HELD_OUT, read_table
 from tests.llm.support import docs_frame, ids_of, sentences
+from tests.support.compare import assert_same_rows
 
 DOCS, LABELS = "doc_id BIGINT, url STRING, text STRING", "doc_id BIGINT, quality INT"
 
@@ -32,6 +34,36 @@ def test_sites_tip_doubtful_texts_and_sparse_ones_stay_near_their_parent(spark,
     assert scored.where("doc_id = 1 AND kept != (text_score > 0.5)").count() == 0
 
 
+def test_posteriors_equal_leaving_each_document_out_by_hand(spark):
+    rng = random.Random(0)
+    sites = {(f"h{n}", f"p{path}"): n / 3 - 1 + rng.gauss(0, 1) for n in range(8) for path in range(1 + n % 3)}
+    rows = [(n, *site, rng.gauss(sites[site], 2)) for n, site in enumerate(rng.choices(list(sites), k=400))]
+    alone = [1 / (1 + math.exp(-row[3] - 0.5)) for row in rows]
+    corpus = (sum(alone) + 1) / (len(rows) + 2)
+
+    def members(*site):
+        return {row[0] for row in rows if row[1 : 1 + len(site)] == site}
+
+    def shrunk(docs, centre, strength):
+        return (sum(alone[n] for n in docs) + strength * centre) / (len(docs) + strength)
+
+    def strength(groups):
+        excess = sum(len(docs) * (shrunk(docs, p, 0) - p) ** 2 - p * (1 - p) for docs, p in groups)
+        return sum((len(docs) - 1) * p * (1 - p) for docs, p in groups) / excess - 1
+
+    of_hosts = strength([(members(host), corpus) for host in {host for host, _ in sites}])
+    others = {site: members(site[0]) - members(*site) for site in sites}
+    of_paths = strength([(members(*site), shrunk(rest, corpus, of_hosts)) for site, rest in others.items() if rest])
+    expected = []
+    for n, host, path, evidence in rows:
+        host_prior = shrunk(members(host) - {n}, corpus, of_hosts)
+        prior = shrunk(members(host, path) - {n}, host_prior, of_paths)
+        expected.append((n, host_prior, prior, prior / (prior + (1 - prior) * math.exp(-evidence))))
+    weighed = docs_frame(spark, rows, "doc_id BIGINT, host STRING, path STRING, evidence DOUBLE")
+    scored = combine_with_sites(weighed, 0.5)
+    assert_same_rows(scored.select("doc_id", "host_prior", "path_prior", "score"), expected)
+
+
 def test_odd_rows(spark):
     rows = [(n, f"http://{n % 3}.test/p", sentences(n, 80) if n % 2 else "$$$ " * (20 + n)) for n in range(40)]
     rows += [(41, None, sentences(0, 200_000)), (None, "", sentences(1, 80)), rows[1], (50, "x", None), (51, "x", "")]

@@ -54,7 +54,8 @@ def brute_force_scores(encoders, rows):
     groups = []
     for _, text in rows:
         ids_a, ids_b, *ends = whole_text_tokens(encoders, text)
-        groups.append([(ids_a[a:to_a], ids_b[b:to_b]) for (a, b), (to_a, to_b) in pairwise([(0, 0), *group_ends(*ends)])])
+        spans = pairwise([(0, 0), *group_ends(*ends)])
+        groups.append([(ids_a[a:to_a], ids_b[b:to_b]) for (a, b), (to_a, to_b) in spans])
     counts, highest = Counter((a[-1], b[-1]) for own in groups for a, b in own), Counter()
     for (_, id_b), count in counts.items():
         highest[id_b] = max(highest[id_b], count)
@@ -63,7 +64,8 @@ def brute_force_scores(encoders, rows):
         written = ";".join("|".join(",".join(map(str, side)) for side in group) for group in own)
         n_a, n_b = (sum(len(group[side]) for group in own) for side in (0, 1))
         n_best, count_sum = sum(counts[link] == highest[link[1]] for link in links), sum(map(counts.get, links))
-        yield doc_id, n_a, n_b, len(own), len(links), n_best, count_sum, written and sha256(written.encode()).hexdigest()
+        digest = written and sha256(written.encode()).hexdigest()
+        yield doc_id, n_a, n_b, len(own), len(links), n_best, count_sum, digest
 
 
 @settings(deadline=None)
@@ -85,12 +87,12 @@ def test_cached_chunks_give_the_pieces_of_the_whole_text(encoders, texts):
 
 
 def test_ids_groups_and_overlaps_whichever_side_is_shorter(spark, encoders):
-    texts = ["2024 was 366 days", "привет, мир 中文", None, "a▁b", " ", "".join(AWKWARD).replace("▁", ""), sentences(1, 200)]
-    expected = []
+    texts = ["2024 was 366 days", "привет, мир 中文", None, "a▁b", " ", "".join(AWKWARD).replace("▁", "")]
+    texts, expected = [*texts, sentences(1, 200)], []
     for number, text in enumerate(texts):
         ids_a, ids_b, ends_a, ends_b = whole_text_tokens(encoders, text)
-        spans_b = list(pairwise([0, *ends_b]))
-        met = [[n for n, (at, to) in enumerate(spans_b) if at < end and start < to] for start, end in pairwise([0, *ends_a])]
+        spans_a, spans_b = (list(pairwise([0, *ends])) for ends in (ends_a, ends_b))
+        met = [[n for n, (at, to) in enumerate(spans_b) if at < end and start < to] for start, end in spans_a]
         expected.append((number, ids_a, ids_b, group_ends(ends_a, ends_b), [(own[0], own[-1] + 1) for own in met]))
     assert {np.sign(len(row[1]) - len(row[2])) for row in expected} == {-1, 0, 1}
     aligned = align_tokens(docs_frame(spark, list(enumerate(texts))), *encoders)

@@ -1,5 +1,7 @@
 """The toxicity network and its thresholds. The insults are nonsense words made up for the tests."""
 
+from copy import deepcopy
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,8 +9,8 @@ import pytest
 from embergrid.llm import text_cnn
 from embergrid.llm.plans import toxicity_scores
 from embergrid.llm.tables import read_table
-from embergrid.llm.text_cnn import TextCnn
-from embergrid.llm.toxicity import calibrate, drop_toxic, judge_toxicity
+from embergrid.llm.text_cnn import Architecture, TextCnn, word_buckets
+from embergrid.llm.toxicity import Training, apply_thresholds, calibrate, drop_toxic, judge_toxicity
 from tests.llm.support import docs_frame, ids_of, prose
 from tests.support.compare import assert_same_rows
 
@@ -19,6 +21,46 @@ def around(seed, middle):
     return " ".join([*prose(seed, 10), middle, *prose(-seed, 10)])
 
 
+def plain_score(model, text):
+    """The forward pass, a window at a time, in double precision."""
+    rows = dict(zip(model.buckets, model.embeddings.astype(float)))
+    blank = np.zeros(model.embeddings.shape[1])
+    words = [sum(rows.get(bucket, blank) for bucket in buckets) for buckets in word_buckets(pa.array([text]))[0]]
+    spaced = [blank] * model.span + words + [blank] * (model.span - 1)
+    responses = [model.filters @ np.concatenate(spaced[at : at + model.span]) for at in range(len(words) + model.span)]
+    highest = np.sort(responses, axis=0)[::-1][: model.n_maxima]
+    return 1 / (1 + np.exp(-(model.weights * np.maximum(highest + model.offsets, 0)).sum() - model.bias[0]))
+
+
+@pytest.fixture(scope="module")
+def half_trained():
+    batch = pa.record_batch({"text": [around(n, ("fine", "zorp")[n % 2]) for n in range(200)], "label": [0, 1] * 100})
+    return TextCnn.fit([batch], Architecture(epochs=0, min_steps=3))
+
+
+def test_scores_equal_a_plain_forward_pass(half_trained):
+    texts = ["", "zorp", "unheard of", *(around(n, "zorp " * (n % 3)) for n in range(500, 520))]
+    expected = [plain_score(half_trained, text) for text in texts]
+    assert half_trained.scores(pa.array(texts)) == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_training_step_follows_the_numerical_gradient(half_trained):
+    text, stepped = around(1, "zorp"), deepcopy(half_trained)
+    names = ("embeddings", "filters", "offsets", "weights", "bias")
+    buckets, counts = word_buckets(pa.array([text]))
+    # Against sums of squares this large, a step of Adagrad is the plain gradient.
+    squares = [np.full(getattr(stepped, name).shape, 1e12) for name in names]
+    stepped._learn(*stepped._spaced(stepped._rows(buckets), counts), np.zeros(1), squares, rate=1e6)
+    for name in names:
+        gradient = getattr(half_trained, name) - getattr(stepped, name)
+        for place in np.argsort(-np.abs(gradient).ravel())[:4]:
+            moved = deepcopy(half_trained)
+            setattr(moved, name, getattr(moved, name).astype(float))
+            getattr(moved, name).flat[place] += 1e-6
+            slope = np.log((1 - plain_score(half_trained, text)) / (1 - plain_score(moved, text))) / 1e-6
+            assert gradient.flat[place] == pytest.approx(slope, rel=1e-3) and slope
+
+
 def test_held_out_accuracy(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     judged = toxicity_scores(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
@@ -49,6 +91,19 @@ def test_each_language_gets_its_own_threshold(spark):
     assert_same_rows(thresholds, [("harsh", 20, 0.72), ("mild", 20, 0.3), ("rare", 1, 0.5), (None, 1, 0.5)])
 
 
+def test_a_score_equal_to_its_threshold_is_rejected(spark):
+    scored = spark.createDataFrame([(1, None, 0.72), (2, None, 0.719999)], "doc_key INT, lang STRING, score DOUBLE")
+    thresholds = spark.createDataFrame([(None, 2, 0.72)], "lang STRING, n_rows BIGINT, threshold DOUBLE")
+    assert_same_rows(apply_thresholds(scored, thresholds).select("doc_key", "rejected"), [(1, True), (2, False)])
+
+
+def test_labelled_texts_that_do_not_fit_are_passed_over(spark):
+    rows = [(n, around(n, ("fine", "zorp")[n % 2]) + " " * (40_000 if n >= 200 else 0), "en") for n in range(500)]
+    docs, labels = docs_frame(spark, rows, DOCS), docs_frame(spark, [(n, n % 2) for n in range(500)], LABELS)
+    rejected = set(ids_of(judge_toxicity(docs, labels, Training(max_bytes=30_000)).where("rejected")))
+    assert rejected >= set(range(1, 500, 2)) and len(rejected) < 255
+
+
 def test_odd_rows(spark, no_broadcast):
     rows = [(n, around(n, ("fine", "zorp")[n % 2]), "en") for n in range(200)]
     rows += [(300, None, None), (301, "", "en"), (302, "unheard " * 300_000 + "“Zorp!”", None), (None, "zorp", "de")]
@@ -61,5 +116,6 @@ def test_odd_rows(spark, no_broadcast):
 
 def test_empty_tables(spark):
     docs, labels = docs_frame(spark, [(1, "zorp", "en")], DOCS), docs_frame(spark, [], LABELS)
-    assert not judge_toxicity(docs, labels).first().rejected
-    assert judge_toxicity(docs.limit(0), labels).count() == 0
+    with pytest.warns(UserWarning, match="no text with toxic"):
+        assert not judge_toxicity(docs, labels).first().rejected
+        assert judge_toxicity(docs.limit(0), labels).count() == 0
