@@ -23,8 +23,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A to Z, keep one row, with the largest id. A null id comes last."""
-    return drop_copies(docs, DigestIndex.temporary(spark))
+    """Of texts that are equal but for the case of A to Z, keep one row, with the largest id. A null id comes last.
+
+    The higher half of the ids is indexed first, and the lower half is then deduplicated against that index.
+    """
+    return drop_copies(docs, DigestIndex.temporary(spark), loads=2)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
