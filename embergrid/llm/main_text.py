@@ -35,8 +35,9 @@ ARTICLE_FACTOR, NAME_FACTOR, LEAD_FACTOR = 4, 1.5, 3
 # Elements that surround an article, that quote something, and that are part of a running text rather than hold one.
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 _QUOTATIONS = {"blockquote", "figure"}
-_INSETS = PARAGRAPHS | _QUOTATIONS | {"dl", "ol", "ul"}
-_LEAVES = PARAGRAPHS | {"td", "th", "tr"}
+_INSETS = PARAGRAPHS | _QUOTATIONS | {"dl", "header", "hgroup", "ol", "ul"}
+_TABLE_PARTS = {"td", "th", "tr"}
+_LEAVES = PARAGRAPHS | _TABLE_PARTS
 _TAG_WEIGHTS = dict.fromkeys(_FURNITURE_TAGS, -6) | dict.fromkeys([*_QUOTATIONS, "p", "pre", "section", "table"], 1)
 _TAG_WEIGHTS |= {"article": 2}
 
@@ -92,11 +93,15 @@ class WeighedPage:
         page = Page(html)
         self.elements = page.elements
         self.paragraphs = list(self._read(page))
-        self.namings, self._in_article = [], [False] * len(self.elements)
+        self.namings, self._in_article, in_code = [], [False] * len(self.elements), [False] * len(self.elements)
         for number, element in enumerate(self.elements):
-            self.namings.append(read_names(element.names, self._in_article[element.parent]))
+            in_article = self._in_article[element.parent]
+            in_code[number] = in_code[element.parent] or element.tag in ("code", "pre")
+            # The names of headings, of code and of an article's table cells tell what they are about.
+            is_topical = element.tag in HEADINGS or in_code[number] or (in_article and element.tag in _TABLE_PARTS)
+            self.namings.append(read_names("" if is_topical else element.names, in_article or element.tag == "tr"))
             opens_one = element.tag == "section" or _is_landmark(element) or self.namings[-1].names_story
-            self._in_article[number] = opens_one or self._in_article[element.parent]
+            self._in_article[number] = in_article or opens_one
         self.weights = list(self._weigh())
 
     def totals(self, amounts: Iterable[tuple[int, int]]) -> list[int]:
@@ -152,10 +157,11 @@ class WeighedPage:
             (number, _is_main(element) or (element.tag == "article" and titles[number] > 0))
             for number, element in enumerate(self.elements)
         )
+        text_holders = {element.parent for element in self.elements if element.tag == "p"} - {0}
         for number, (element, naming) in enumerate(zip(self.elements, self.namings)):
-            is_own_header = element.tag == "header" and self._in_article[number]
+            is_own_header = element.tag == "header" and (self._in_article[number] or element.parent in text_holders)
             weight = naming.weight + naming.names_text + (0 if is_own_header else _TAG_WEIGHTS.get(element.tag, 0))
-            weight += headings[number] > 0 and prose[number] >= PROSE_LENGTH
+            weight += headings[number] > 0 and prose[number] >= PROSE_LENGTH * (1 if element.tag == "section" else 3)
             holds_most = element.tag != "header" and titles[number] and 2 * paragraphs[number] > paragraphs[0]
             yield max(weight, 0) if mains[number] or holds_most else weight
 
@@ -190,14 +196,12 @@ class ScoredTree:
         """The texts in the best container and in the siblings that go with it, but not in its menus or furniture."""
         top = max(range(len(self.elements)), key=self.score)
         best, around_top = self._widened(top), set(self._ancestry(top))
-        parent, kept = self.elements[best].parent, [False] * len(self.elements)
+        siblings, kept = self._continuation(best), [False] * len(self.elements)
         for number, element in enumerate(self.elements):
             if number in around_top:
                 kept[number] = number >= best
-            elif self._page.weights[number] > DROPPED_WEIGHT and kept[element.parent]:
+            elif self._page.weights[number] > DROPPED_WEIGHT and (kept[element.parent] or number in siblings):
                 kept[number] = not self._is_menu(number)
-            elif self._page.weights[number] > DROPPED_WEIGHT and element.parent == parent:
-                kept[number] = self._goes_with(number, best)
         return [paragraph.text for paragraph in self._paragraphs if kept[paragraph.owner] and kept[paragraph.holder]]
 
     def _widened(self, best: int) -> int:
@@ -211,6 +215,14 @@ class ScoredTree:
             best = parent
         return best
 
+    def _continuation(self, best: int) -> set[int]:
+        """The siblings that go with the best container, and the running text between them, however short."""
+        parent, weights = self.elements[best].parent, self._page.weights
+        siblings = [number for number, element in enumerate(self.elements) if number and element.parent == parent]
+        going = {best, *(one for one in siblings if weights[one] > DROPPED_WEIGHT and self._goes_with(one, best))}
+        between = range(min(going), max(going))
+        return going.union(one for one in siblings if one in between and self.elements[one].tag in _INSETS)
+
     def _goes_with(self, sibling: int, best: int) -> bool:
         """Whether a sibling continues the best container. A declared article is continued only by its like."""
         one, other = self.elements[sibling], self.elements[best]

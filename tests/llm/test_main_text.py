@@ -30,15 +30,22 @@ LAYOUTS = {
     "sections": f"<article><h1>Title</h1><section><p>{FIRST}<p>Yes.</section><section><p>{SECOND}</section></article>",
     "siblings": f"""<h1>Title</h1><div class="part"><p>{FIRST}<p>Yes.</div><div>Buy now</div>
         <div class="part"><p>{SECOND}</div><div>{LINKS}</div>""",
+    "short text between": f"<div class='part'><h1>Title</h1><p>{FIRST}<p></div><p>Yes.<div class='part'><p>{SECOND}",
     "wrapped paragraphs": f"<div><h1>Title</h1><div><p>{FIRST}</div><div><p>Yes.</div><div><p>{SECOND}</div></div>{LINKS}",
     "misleading wrappers": f"<form><div class='has-sidebar'><div class='ad-margins'>{BODY}</div></div></form>",
     "unnamed comments": f"<article>{BODY}</article><div>{COMMENTS}</div>",
     "notice": f"<div class='cookie-banner'><p>{OTHER * 5}</div><div>{BODY}</div><div style='display: none'>{OTHER}",
     "own header": f"<header>Site</header><article><header><h1>Title</h1><p>{FIRST}</header><p>Yes.<p>{SECOND}",
+    "header beside the text": f"<div><header><h1>Title</h1><p>{FIRST}</header><p>Yes.<p>{SECOND}</div>",
+    "titled advert": f"<article>{BODY}<div class='newsletter-cta'><h3>Join</h3><p>{OTHER}</div></article>",
     "named own header": f"<div class='post'><div class='entry-header'><h1>Title</h1></div>{TEXT}</div>",
     "topic like a sidebar": f"<article><h1>Title</h1><p>{FIRST}<section id='side-effects'>Yes.</section><p>{SECOND}",
     "topic like links": f"<article><h1>Title</h1><p>{FIRST}<div id='related-work'><h2>Yes.</h2><p>{SECOND}</div>",
     "topic like comments": f"<article><h1>Title</h1><p>{FIRST}<section id='discussion'><h2>Yes.</h2><p>{SECOND}",
+    "anchored heading": f"<div><h1>Title</h1><p>{FIRST}<h2 id='navigation'>Yes.</h2><p>{SECOND}</div>",
+    "line of code": f"<div><h1>Title</h1><p>{FIRST}<pre><div><span class='comment'>Yes.</span></div></pre><p>{SECOND}",
+    "table head": f"<div><h1>Title</h1><p>{FIRST}<table><tr class='header'><th>Yes.</table><p>{SECOND}</div>",
+    "table cell": f"<article><h1>Title</h1><p>{FIRST}<table><tr><td class='comment'>Yes.</table><p>{SECOND}",
     "state in a class": f"<div><p>{OTHER}</div><article class='post comments-open'>{POST}</article>",
     "layout in a class": f"<div class='content-sidebar-wrap'><div>{POST}</div><div class='sidebar'><p>{OTHER * 3}",
     "all in furniture": f"<div class='widget'><div>{POST}</div><div id='comments'>{COMMENTS}</div></div><p>Imprint",
