@@ -5,7 +5,7 @@ range is too large for one task, *relays* each take the messages of some senders
 again as senders of their own. The answers, a bit for each hash, return the same way.
 
 So no sender writes more than `MAX_FAN_OUT` messages and no receiver holds much more than `HASHES_PER_RANGE` hashes, at
-any size. Only the number of hops grows: one up to 4 billion hashes, two up to 4 trillion. Hashes are the rows of a
+any size. Only the number of hops grows: one up to 17 billion hashes, two up to 70 trillion. Hashes are the rows of a
 matrix with one or two columns of unsigned 64-bit numbers.
 """
 
@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from embergrid.llm.words import bounds_of, byte_strings, expand, text_bytes
-from embergrid.runtime import materialize, task_count
+from embergrid.runtime import task_count
 
-MAX_FAN_OUT = 1024
+MAX_FAN_OUT = 4096
 HASHES_PER_RANGE = 2**22
 RANGES_PER_TASK = 4
 
@@ -57,32 +57,34 @@ def read_answers(answers: pa.Table) -> tuple[bytes | None, np.ndarray]:
 
 @dataclass(frozen=True)
 class Exchange:
-    """The hops from number `hop` on, of `n_hops` that each split a range into `fan_out`."""
+    """The hops from number `hop` on, of `n_hops` that each split a range into `fan_out`.
+
+    If it `is_exact`, it takes hashes of 128 bits. If not, it takes 64 and sends only those that the later hops need
+    to find the range, and 32 more. That calls about one hash in a thousand shared by chance.
+    """
 
     fan_out: int
     n_hops: int
-    hash_bytes: int
+    is_exact: bool
     hop: int = 1
 
     @classmethod
     def sized(cls, spark: SparkSession, n_hashes: int, is_exact: bool) -> "Exchange":
-        """An exact exchange takes hashes of 128 bits. Any other takes 64, and may call a few of them shared by chance.
-
-        That lets it send only 32 bits of each, as long as no relay needs the others to split them.
-        """
+        """The exchange with the fewest hops that can take `n_hashes`, and that keeps the cluster busy."""
         least = min(RANGES_PER_TASK * task_count(spark), MAX_FAN_OUT)
         n_ranges, n_hops = max(least, math.ceil(n_hashes / HASHES_PER_RANGE)), 1
         while MAX_FAN_OUT**n_hops < n_ranges:
             n_hops += 1
         fan_out = min(math.ceil(n_ranges ** (1 / n_hops)), MAX_FAN_OUT)
-        return cls(fan_out, n_hops, 16 if is_exact else 8 if n_hops > 1 else 4)
+        return cls(fan_out, n_hops, is_exact)
 
     def questions(self, sender: int, distinct: np.ndarray) -> pa.Table:
         """A sender's messages, from hashes as `tally` orders them."""
         half = np.uint64(32)
         ranges = ((distinct[:, 0] >> half) * np.uint64(self.fan_out**self.hop) >> half).view(np.int64)
         bounds = np.append(np.flatnonzero(np.diff(ranges, prepend=-1)), len(ranges))
-        payloads = byte_strings(distinct.astype(self._wire_type).ravel().view(np.uint8), self.hash_bytes * bounds)
+        sent = np.ascontiguousarray(self._sent_part(distinct))
+        payloads = byte_strings(sent.view(np.uint8), sent.itemsize * bounds)
         return _messages([sender] * len(payloads), ranges[bounds[:-1]], np.diff(bounds), [0] * len(payloads), payloads)
 
     def answer(self, questions: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ class Exchange:
             return self._grouped(questions, "hash_range").applyInArrow(lambda asked: self._reply(asked), MESSAGES)
         n_relays, onward = self.fan_out ** (self.n_hops - self.hop), replace(self, hop=self.hop + 1)
         relay = f"if(hash_range < 0, hash_range, hash_range * {n_relays} + pmod(xxhash64(sender), {n_relays}))"
-        relays = self._grouped(materialize(questions, as_table=True), relay)
+        relays = self._grouped(questions, relay)
 
         def forward(asked: pa.Table) -> pa.Table:
             relay = asked["receiver"][0].as_py()
@@ -101,9 +103,13 @@ class Exchange:
         paired = relays.cogroup(self._grouped(answers, "sender"))
         return paired.applyInArrow(lambda asked, heard: self._reply(asked, heard), MESSAGES)
 
-    @property
-    def _wire_type(self) -> str:
-        return f"<u{min(self.hash_bytes, 8)}"
+    def _sent_part(self, hashes: np.ndarray) -> np.ndarray:
+        """A view of those bytes of each hash that travel on this hop. The highest bytes of a hash decide its range."""
+        if self.is_exact:
+            return hashes.ravel().view("V16")
+        first = 4 - math.ceil((self.fan_out**self.n_hops - 1).bit_length() / 8)
+        kind = "<u4" if self.hop == self.n_hops else f"V{8 - first}"
+        return hashes.ravel().view({"names": ["sent"], "formats": [kind], "offsets": [first], "itemsize": 8})["sent"]
 
     def _grouped(self, messages: DataFrame, receiver: str) -> GroupedData:
         """Deal the receivers to the tasks in turn, so that each task has `RANGES_PER_TASK` of them."""
@@ -113,7 +119,10 @@ class Exchange:
         return addressed.repartitionById(n_tasks, "task").groupBy("task", "receiver")
 
     def _received(self, asked: pa.Table) -> np.ndarray:
-        return text_bytes(asked["payload"])[0].view(self._wire_type).reshape(-1, max(self.hash_bytes // 8, 1))
+        hashes = np.zeros((asked["n_hashes"].to_numpy().sum(), 1 + self.is_exact), "<u8")
+        sent = self._sent_part(hashes)
+        sent[:] = text_bytes(asked["payload"])[0].view(sent.dtype)
+        return hashes
 
     def _reply(self, asked: pa.Table, heard: pa.Table | None = None) -> pa.Table:
         """A hash is shared if two of these messages hold it, or if a relay has `heard` so from the next hop."""

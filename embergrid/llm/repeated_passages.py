@@ -10,7 +10,7 @@ next, and only the words under surviving candidates are hashed again.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -140,7 +140,7 @@ class _Level:
     def _hashes(self, words: Words, candidates: np.ndarray) -> np.ndarray:
         needed = _covered(candidates, self.length) if self.shorter else slice(None)
         hashes = replace(words, starts=words.starts[needed], ends=words.ends[needed]).hashes()
-        lanes, starts = [hashes, mix(~hashes)] if self.exchange.hash_bytes > 8 else [hashes], candidates[needed]
+        lanes, starts = [hashes, mix(~hashes)] if self.exchange.is_exact else [hashes], candidates[needed]
         return np.column_stack([window_hashes(lane, self.length)[np.flatnonzero(starts)] for lane in lanes])
 
 

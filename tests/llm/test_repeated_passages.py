@@ -62,13 +62,15 @@ def test_messages_and_ranges_stay_bounded_at_any_size(spark, n_hashes):
 
 
 def test_three_hops_tell_apart_hashes_that_differ_only_in_their_second_half(spark):
-    rng, exchange = np.random.default_rng(1), Exchange(fan_out=2, n_hops=3, hash_bytes=16)
+    rng, exchange = np.random.default_rng(1), Exchange(fan_out=2, n_hops=3, is_exact=True)
     pool = rng.integers(2**64, size=(900, 2), dtype=np.uint64)
     pool[1::3, 0] = pool[2::3, 0] = pool[::3, 0]
     own = [tally(rng.choice(pool, 30))[0] for _ in range(25)]
     holders = Counter(tuple(one) for hashes in own for one in hashes)
     asked = pa.concat_tables([exchange.questions(sender, hashes) for sender, hashes in enumerate(own)])
-    answers = exchange.answer(spark.createDataFrame(asked)).toArrow()
+    exchanged = exchange.answer(spark.createDataFrame(asked).mapInArrow(lambda rows: rows, hash_exchange.MESSAGES))
+    answers = exchanged.toArrow()
+    assert exchanged._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") >= 2
     for sender, hashes in enumerate(own):
         _, shared = read_answers(answers.filter(answers["sender"].to_numpy() == sender))
         assert shared.tolist() == [holders[tuple(one)] > 1 for one in hashes]
