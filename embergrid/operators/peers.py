@@ -77,7 +77,7 @@ def audit_fares(rides: DataFrame, audit: Audit = Audit()) -> DataFrame:
 
 
 def _with_peers(rides: DataFrame, audit: Audit) -> DataFrame:
-    """Add the `peers` of each ride, nearest first. The driver sees `SAMPLES_PER_PART` rides for each task."""
+    """Add the `peers` of each ride, nearest first. Only `SAMPLES_PER_PART` rides per task are collected."""
     spark, (rides, n_rides) = rides.sparkSession, materialize_measured(rides, as_table=True)
     n_tasks = max(task_count(spark), math.ceil(n_rides / RIDES_PER_PART))
     sample = rides.where(f"pmod(xxhash64(trip_id), {max(n_rides, 1)}) < {SAMPLES_PER_PART * n_tasks}")
