@@ -24,11 +24,10 @@ def screen(rows: DataFrame, members: DataFrame, key: str, n_members: int) -> Dat
     return rows.join(*_filter(members, key, n_members), "left_semi")
 
 
-def join_sparse(rows: DataFrame, table: DataFrame, key: str, n_table_rows: int) -> DataFrame:
-    """A left join that few of the `rows` match. Those that the filter rules out are not shuffled."""
-    blocks, may_match = _filter(table, f"xxhash64({key})", n_table_rows)
-    joined = rows.join(blocks, may_match, "left_semi").join(table, key, "left")
-    return joined.unionByName(rows.join(blocks, may_match, "left_anti"), allowMissingColumns=True)
+def split(rows: DataFrame, members: DataFrame, key: str, n_members: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that `screen` keeps, and the others, which are sure not to match and so can pass a join by."""
+    blocks, may_match = _filter(members, key, n_members)
+    return rows.join(blocks, may_match, "left_semi"), rows.join(blocks, may_match, "left_anti")
 
 
 def _filter(members: DataFrame, key: str, n_members: int) -> tuple[DataFrame, Column]:

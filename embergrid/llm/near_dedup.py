@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from embergrid.llm import bloom
 from embergrid.llm.addresses import address_of, addressable, one_row_per, rows_at
 from embergrid.llm.bag_minhash import signatures
-from embergrid.llm.bloom import join_sparse
 from embergrid.llm.frames import join_summary, keyed_texts, summarise, text_or_empty
 from embergrid.llm.shingles import Bags
 from embergrid.llm.verification import Verifier, with_class
@@ -110,10 +110,11 @@ def _groups(nodes: DataFrame) -> DataFrame:
     them a leader, and those with one leader are then filed as one.
     """
     early = nodes.selectExpr("node", f"explode(slice(buckets, 1, {FIRST_BANDS})) AS bucket")
-    leaders, n_led = materialize_measured(_with_lowest(early).groupBy("node").agg(F.expr("min(lowest) AS leader")))
-    nodes = join_sparse(nodes, leaders, "node", n_led)
-    led = nodes.where("leader IS NOT NULL").selectExpr("leader", "explode(buckets) AS bucket").distinct()
-    contracted = nodes.where("leader IS NULL").drop("leader").unionAll(led.selectExpr("leader", "array(bucket)"))
+    leaders = _with_lowest(early).groupBy("node").agg(F.expr("min(lowest) AS leader"))
+    leaders, n_led = materialize_measured(leaders, as_table=True)
+    led, alone = bloom.split(nodes, leaders, "xxhash64(node)", n_led)
+    led = led.join(leaders, "node", "left").selectExpr("coalesce(leader, node) AS leader", "explode(buckets) AS bucket")
+    contracted = alone.unionAll(led.distinct().selectExpr("leader", "array(bucket)"))
     filed = materialize(contracted, as_table=True).selectExpr("node", "explode(buckets) AS bucket")
     links = _with_lowest(filed).unionAll(leaders).where("node != lowest").distinct()
     return connected_components(links.toDF("src", "dst"), min_parts=1).withColumnRenamed("component", "hub")

@@ -118,17 +118,11 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 class _RunPacker:
     def __init__(self, encoder: Encoder, rule: PackingRule) -> None:
         self._encoder, self._rule = encoder, rule
-        tokenizer = encoder.tokenizer
-        spelled = [tokenizer.decode([token]) for token in range(max(encoder.n_ids, rule.end_id + 1))]
-        self._stops = np.array([bool(_FULL_STOP.search(text)) for text in spelled])
-        self._breaks = np.array([bool(_LINE_END.search(text)) for text in spelled])
-        self._spaced = np.array([text.startswith(" ") for text in spelled])
 
     def sequences(self, run: pa.Table) -> pa.Table:
         run = run.sort_by("bytes_before")
         ids, doc_bounds = self._tokens(run)
-        sentence_ends = 1 + np.flatnonzero(self._breaks[ids[:-1]] | (self._stops[ids[:-1]] & self._spaced[ids[1:]]))
-        positions, penalties = self._rule.possible_cuts(doc_bounds, sentence_ends)
+        positions, penalties = self._rule.possible_cuts(doc_bounds, self._sentence_ends(ids))
         cuts = np.array(best_cuts(positions.tolist(), penalties.tolist(), self._rule.capacity))
         edges = np.union1d(cuts, doc_bounds)
         doc, sequence = (np.searchsorted(bounds, edges[:-1], "right") - 1 for bounds in (doc_bounds, cuts))
@@ -155,6 +149,17 @@ class _RunPacker:
         ids = np.concatenate([np.insert(ids, bounds[1:], self._rule.end_id) for ids, bounds in encoded])
         return ids, bounds_of(np.concatenate([np.diff(bounds) + 1 for _, bounds in encoded]))
 
+    def _sentence_ends(self, ids: np.ndarray) -> np.ndarray:
+        stops, breaks, spaced = self._encoder.once(f"punctuation up to {self._rule.end_id}", self._punctuation)
+        return 1 + np.flatnonzero(breaks[ids[:-1]] | (stops[ids[:-1]] & spaced[ids[1:]]))
+
+    def _punctuation(self) -> list[np.ndarray]:
+        """For every id, whether it ends with a full stop, holds a line break, and starts with a space."""
+        decode, n_ids = self._encoder.tokenizer.decode, max(self._encoder.n_ids, self._rule.end_id + 1)
+        spelled = [decode([token]) for token in range(n_ids)]
+        tests = _FULL_STOP.search, _LINE_END.search, lambda text: text.startswith(" ")
+        return [np.array([bool(test(text)) for text in spelled]) for test in tests]
+
     def _padded(self, ids: np.ndarray) -> bytes:
         n_padding = 0 if len(ids).bit_count() == 1 else self._rule.capacity - len(ids)
         return ids.tobytes() + self._rule.pad_id.to_bytes(4, "little") * n_padding

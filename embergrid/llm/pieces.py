@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from embergrid.llm.tokens import CACHED_CHUNKS, ChunkEncoder, tokenizer_file, with_leading_space
+from embergrid.llm.tokens import ChunkEncoder, tokenizer_file, with_leading_space
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -26,8 +26,8 @@ class PieceEncoder(ChunkEncoder):
     normalises its input or lacks byte fallback gets whole texts.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, cached_chunks: int = CACHED_CHUNKS) -> None:
-        super().__init__(spark, Path(path or tokenizer_file(DEFAULT_MODEL)).read_bytes(), cached_chunks)
+    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+        super().__init__(spark, Path(path or tokenizer_file(DEFAULT_MODEL)).read_bytes())
         model = self.model
         self.n_ids = model.get_piece_size()
         self.adds_space = model.normalize("a").startswith(_SPACE_MARK)
@@ -47,7 +47,7 @@ class PieceEncoder(ChunkEncoder):
     @property
     def model(self) -> SentencePieceProcessor:
         """The model itself."""
-        return self._once("model", lambda: SentencePieceProcessor(model_proto=self._definition))
+        return self.once("model", lambda: SentencePieceProcessor(model_proto=self._definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids that the model gives each whole text, end to end, and the bounds of each text among them."""

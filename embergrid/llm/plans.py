@@ -15,7 +15,7 @@ from embergrid.llm.quality import score_quality
 from embergrid.llm.repeated_passages import remove_repeats
 from embergrid.llm.tables import HELD_OUT, read_table, training_labels
 from embergrid.llm.token_alignment import GROUP_DIGEST, align_tokens, score_links
-from embergrid.llm.tokens import CACHED_CHUNKS, Encoder
+from embergrid.llm.tokens import Encoder
 from embergrid.llm.toxicity import judge_toxicity
 
 
@@ -85,7 +85,6 @@ def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual its links are."""
-    byte_level = Encoder(spark, plain_specials=True, cached_chunks=CACHED_CHUNKS // 2)
-    pieces = PieceEncoder(spark, cached_chunks=CACHED_CHUNKS // 2)
+    byte_level, pieces = Encoder(spark, plain_specials=True), PieceEncoder(spark)
     scored = score_links(align_tokens(read_table(spark, data_dir, "documents"), byte_level, pieces, GROUP_DIGEST))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -12,14 +12,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from embergrid.llm.words import bounds_of, byte_flags, byte_strings, text_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-CACHED_CHUNKS = 800_000
+CACHED_CHUNKS = 340_000
 LONGEST_CACHED = 32
 CHUNKS_PER_CALL = 4096
 
@@ -55,9 +54,8 @@ class ChunkEncoder(ABC):
     adds_space = False
     _can_cut = False
 
-    def __init__(self, spark: SparkSession, definition: str | bytes, cached_chunks: int) -> None:
+    def __init__(self, spark: SparkSession, definition: str | bytes) -> None:
         self._shared = spark.sparkContext.broadcast({"definition": definition})
-        self._cached_chunks = cached_chunks
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without added special tokens, and the bounds of each text among them."""
@@ -72,26 +70,26 @@ class ChunkEncoder(ABC):
 
     def spellings(self) -> pa.Array:
         """The bytes of every token, by id."""
-        return self._once("spellings", lambda: pa.array(self._spell(), pa.large_binary()))
+        return self.once("spellings", lambda: pa.array(self._spell(), pa.large_binary()))
 
-    @property
-    def _definition(self) -> str | bytes:
-        return self._shared.value["definition"]
-
-    def _once(self, name: str, make: Callable[[], Any]) -> Any:
-        """A worker keeps a broadcast value between tasks, and with it whatever is made here."""
+    def once(self, name: str, make: Callable[[], Any]) -> Any:
+        """What `make` returns, made once per worker, which keeps it with the broadcast between tasks."""
         state = self._shared.value
         if name not in state:
             state[name] = make()
         return state[name]
 
+    @property
+    def _definition(self) -> str | bytes:
+        return self._shared.value["definition"]
+
     def _look_up(self, chunks: np.ndarray) -> list[bytes]:
-        cache = self._once("cache", dict)
+        cache = self.once("cache", dict)
         found = list(map(cache.get, chunks))
         missing = {chunks[place]: place for place, ids in enumerate(found) if ids is None}
         for chunk, ids in self._encode_chunks(list(missing)):
             found[missing[chunk]] = ids
-            if len(cache) < self._cached_chunks and len(chunk) <= LONGEST_CACHED:
+            if len(cache) < CACHED_CHUNKS and len(chunk) <= LONGEST_CACHED:
                 cache[chunk] = ids
         return found
 
@@ -115,15 +113,9 @@ class Encoder(ChunkEncoder):
     whole texts. With `plain_specials`, the string of a special token inside a text is ordinary text.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str | None = None,
-        plain_specials: bool = False,
-        cached_chunks: int = CACHED_CHUNKS,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str | None = None, plain_specials: bool = False) -> None:
         definition = Path(path or tokenizer_file(DEFAULT_FILE)).read_text("utf-8")
-        super().__init__(spark, definition, cached_chunks)
+        super().__init__(spark, definition)
         self._plain_specials = plain_specials
         settings = json.loads(definition)
         added = settings["added_tokens"]
@@ -144,13 +136,13 @@ class Encoder(ChunkEncoder):
     @property
     def tokenizer(self) -> Tokenizer:
         """The tokenizer itself."""
-        return self._once("tokenizer", self._load)
+        return self.once("tokenizer", self._load)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids. That of byte-level tokens is just their bytes end to end."""
         if not self.is_lossless:
             return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-        spellings = self._once("spelling objects", lambda: np.array(self._spell(), object))
+        spellings = self.once("spelling objects", lambda: np.array(self._spell(), object))
         return b"".join(spellings[ids].tolist()).decode(errors="replace")
 
     def _load(self) -> Tokenizer:

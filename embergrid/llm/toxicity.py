@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,13 +93,22 @@ def _judge(texts: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     labelled = materialize(sizes.join(known, "doc_id").distinct(), as_table=True)
     chosen = F.broadcast(_draw(labelled, training))
     examples = texts.join(chosen, "doc_key").select("doc_key.text_hash", "text", "label").distinct()
-    model = TextCnn.fit(in_slices(examples.toArrow().sort_by("text_hash").to_batches()), training.architecture)
-
-    scored = materialize(score_texts(texts, model), as_table=True)
+    scored = materialize(score_texts(texts, _fit(examples, training.architecture)), as_table=True)
     unseen = labelled.join(chosen.select("doc_key.text_hash"), F.expr("text_hash = doc_key.text_hash"), "left_anti")
     return apply_thresholds(scored, calibrate(scored.join(unseen.select("doc_key", "label"), "doc_key", "left")))
 
 
+def _fit(examples: DataFrame, architecture: Architecture) -> TextCnn:
+    """Train on the bounded draw in one task, so that only the weights pass through Spark's driver."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [cloudpickle.dumps(TextCnn.fit(in_slices(batches), architecture))]})
+
+    in_order = examples.repartition(1).sortWithinPartitions("text_hash")
+    trained = in_order.mapInArrow(fit, "model BINARY").collect()
+    return cloudpickle.loads(trained[0].model) if trained else TextCnn.fit([], architecture)
+
+
 def _draw(labelled: DataFrame, training: Training) -> DataFrame:
     """The `doc_key` and `label` of the texts to learn from: at most twice `max_texts` rows."""
     distinct = labelled.groupBy("doc_key.text_hash").agg(F.expr("max(struct(label, doc_key, n_bytes)) AS one"))
