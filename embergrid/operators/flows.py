@@ -56,12 +56,13 @@ def centrality(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
     shares = flows.selectExpr("src", "dst", f"{double(damping)} * cnt / sum(cnt) OVER (PARTITION BY src) AS share")
     # A link of weight zero from each origin to itself makes it a node even if no trip ends there.
     graph = SpreadGraph(shares.selectExpr("stack(2, dst, src, share, src, src, 0D) AS (node, other, weight)"))
+    inflow = graph.multiplier()
     visits, residual, searched, stalled = np.zeros(len(graph.ids)), np.ones(len(graph.ids)), [], False
     while np.abs(residual).sum() > tolerance * (1 - damping) * visits.sum():
         if len(searched) > 2 * math.log(tolerance * (1 - damping)) / math.log(damping):
             raise RuntimeError(f"centrality did not reach a tolerance of {tolerance}")
         direction = searched[-1][1] if stalled else residual
-        effect = direction - graph.per_node(partial(_inflow, direction))[0]
+        effect = direction - inflow(direction)
         for earlier_direction, earlier_effect in searched:
             overlap = earlier_effect @ effect
             direction, effect = direction - overlap * earlier_direction, effect - overlap * earlier_effect

@@ -3,6 +3,7 @@
 The nodes are bounded by the map, whatever the number of trips; the links can number their square.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -36,6 +37,24 @@ class SpreadGraph:
         """The summed links."""
         return self._rows.selectExpr("node", "inline(links)")
 
+    def multiplier(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The function that sums, for each node, the weights of its links times the given values at their other ends.
+
+        It is a pass like `per_node`, but stays in the JVM.
+        """
+        steps = [2**power for power in reversed(range(len(self.ids).bit_length()))]
+        is_passed = f"get({_literal(self.ids, 'BIGINT')}, low + step) <= link.other"
+        number = f"aggregate({_literal(np.array(steps), 'INT')}, 0, (low, step) -> if({is_passed}, low + step, low))"
+        links = f"transform(links, link -> struct({number} AS other, link.weight)) AS links"
+        numbered = materialize(self._rows.selectExpr("node", links))
+
+        def multiply(values: np.ndarray) -> np.ndarray:
+            term = f"link.weight * {_literal(values, 'DOUBLE')}[link.other]"
+            sums = numbered.selectExpr("node", f"aggregate(links, 0D, (total, link) -> total + {term}) AS total")
+            return sums.toArrow().sort_by("node")["total"].to_numpy()
+
+        return multiply
+
     def per_node(self, work: Callable[[Links], tuple[np.ndarray, ...]]) -> np.ndarray:
         """One pass, in which `work` reduces a task's links to a few vectors with a value for each of its nodes.
 
@@ -53,3 +72,8 @@ class SpreadGraph:
 
         found = self._rows.mapInArrow(reduce_links, "value DOUBLE").toArrow()["value"].to_numpy().reshape(len(ids), -1)
         return found[np.argsort(found[:, 0]), 1:].T
+
+
+def _literal(values: np.ndarray, kind: str) -> str:
+    """SQL for an array that is parsed once, and far quicker than a list of as many literals."""
+    return f"from_json('{json.dumps(values.tolist())}', 'ARRAY<{kind}>')"
