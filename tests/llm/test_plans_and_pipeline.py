@@ -66,6 +66,7 @@ def test_the_pipeline_packs_what_survives_and_leaves_only_that(spark, small_corp
     assert {file.as_uri() for file in set(shared.rglob("*.parquet")) - before} == set(packed.inputFiles())
 
 
+@pytest.mark.filterwarnings("ignore:there is no text with toxic")
 def test_every_stage_takes_no_documents(spark, small_corpus):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, read_table(spark, small_corpus, "documents").limit(0), small_corpus).count() == 0
