@@ -145,7 +145,7 @@ class _RunPacker:
         )
 
     def _tokens(self, run: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._encoder.encode(rows["text"]) for rows in in_slices(run.to_batches(), RUN_BYTES)]
+        encoded = [self._encoder.encode(rows["text"]) for rows in in_slices(run.to_batches())]
         ids = np.concatenate([np.insert(ids, bounds[1:], self._rule.end_id) for ids, bounds in encoded])
         return ids, bounds_of(np.concatenate([np.diff(bounds) + 1 for _, bounds in encoded]))
 

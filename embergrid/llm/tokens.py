@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from embergrid.llm.words import bounds_of, byte_flags, byte_strings, text_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-CACHED_CHUNKS = 340_000
+CACHED_CHUNKS = 170_000
 LONGEST_CACHED = 32
 CHUNKS_PER_CALL = 4096
 

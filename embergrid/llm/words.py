@@ -1,5 +1,7 @@
 """Splitting and hashing the words of many texts at once, inside a task."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -53,6 +55,14 @@ def in_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) ->
     """Cut batches into whole rows with about `n_bytes` of `text`, which bounds the working memory of a task."""
     for batch in batches:
         yield from slices_of(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), n_bytes)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Spark reuses its Python workers, which would otherwise stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def slices_of(batch: pa.RecordBatch, sizes: np.ndarray, n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
