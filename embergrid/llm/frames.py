@@ -12,6 +12,7 @@ from embergrid.runtime import materialize, materialize_measured, task_count
 
 MIN_ROWS_PER_SALT = 64
 SALTS_PER_TASK = 4
+BATCH_BYTES = 4 * 2**20
 
 
 def doc_key() -> Column:
@@ -93,6 +94,18 @@ def bucketed_table(spark: SparkSession, folder: str, schema: str, key: str, n_bu
         spark.sql(f"DROP TABLE {name}")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python `BATCH_BYTES` at a time inside the block. The JVM holds a batch several times over, off its heap."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _hot_keys(summary: DataFrame, keys: Sequence[str], total: int, max_share: int | None = None) -> DataFrame:
     share = max(MIN_ROWS_PER_SALT, total // (SALTS_PER_TASK * task_count(summary.sparkSession)))
     share = min(share, max_share or share)

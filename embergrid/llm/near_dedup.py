@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from embergrid.llm import bloom
 from embergrid.llm.addresses import address_of, addressable, one_row_per, rows_at
 from embergrid.llm.bag_minhash import signatures
-from embergrid.llm.frames import join_summary, keyed_texts, summarise, text_or_empty
+from embergrid.llm.frames import join_summary, keyed_texts, small_batches, summarise, text_or_empty
 from embergrid.llm.shingles import Bags
 from embergrid.llm.verification import Verifier, with_class
 from embergrid.llm.words import in_slices, mix
@@ -81,7 +81,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = keyed_texts(docs, address_of(docs))
     schema = f"{texts.drop('text').schema.toDDL()}, digest BINARY, size BIGINT, buckets ARRAY<BIGINT>"
     signed = on_all_cores(texts).mapInArrow(lambda batches: similarity.sign(batches), schema)
-    signed = materialize(signed.selectExpr("*", "monotonically_increasing_id() AS row"), as_table=True)
+    with small_batches(docs.sparkSession):
+        signed = materialize(signed.selectExpr("*", "monotonically_increasing_id() AS row"), as_table=True)
     rows = join_summary(signed, summarise(signed, ["digest"], "min(row) AS node"), ["digest"], spread_by="row")
     rows = materialize(rows.drop("digest", "n_rows"), as_table=True)
     nodes = rows.where("row = node")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.llm.addresses import address_of, addressable, rows_except
-from embergrid.llm.frames import join_summary, keyed_texts, summarise
+from embergrid.llm.frames import join_summary, keyed_texts, small_batches, summarise
 from embergrid.llm.text_cnn import Architecture, TextCnn
 from embergrid.llm.words import in_slices
 from embergrid.runtime import materialize, on_all_cores
@@ -93,7 +93,8 @@ def _judge(texts: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     labelled = materialize(sizes.join(known, "doc_id").distinct(), as_table=True)
     chosen = F.broadcast(_draw(labelled, training))
     examples = texts.join(chosen, "doc_key").select("doc_key.text_hash", "text", "label").distinct()
-    scored = materialize(score_texts(texts, _fit(examples, training.architecture)), as_table=True)
+    with small_batches(texts.sparkSession):
+        scored = materialize(score_texts(texts, _fit(examples, training.architecture)), as_table=True)
     unseen = labelled.join(chosen.select("doc_key.text_hash"), F.expr("text_hash = doc_key.text_hash"), "left_anti")
     return apply_thresholds(scored, calibrate(scored.join(unseen.select("doc_key", "label"), "doc_key", "left")))
 
