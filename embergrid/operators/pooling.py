@@ -4,6 +4,9 @@ Listing all possible pairs would take the square of a crowd. They are listed in
 The rides that one band leaves unpaired are too far apart to share, so the next band finds few partners for each,
 however dense the crowd was. A band's pairs are chosen in overlapping tiles of time, origin and destination, whose
 content is therefore bounded too. Bands and tiles change the work but not the result.
+
+Joining a band copies each ride many times. `time_slices` therefore goes through the bands inside tasks first, and only
+the rides that it leaves in doubt, near the rim of a slice or in a crowd too dense for one task, are joined here.
 """
 
 from collections.abc import Iterator
@@ -18,6 +21,7 @@ from embergrid.functions.literals import array, double
 from embergrid.operators.rides import ENDS, POSITIONS
 from embergrid.operators.sharing import CELLS_PER_TILE, PAIR, PAIRS, Sharing, by_tile, in_tiles, unpaired
 from embergrid.operators.simultaneous import pair_simultaneous
+from embergrid.operators.time_slices import settle_slices
 from embergrid.runtime import materialize, materialize_measured
 
 FIRST_BAND_CROWD = 256
@@ -33,8 +37,9 @@ def pool_rides(rides: DataFrame, sharing: Sharing = Sharing()) -> DataFrame:
     """
     seated = rides.where(f"passenger_count BETWEEN 1 AND {sharing.seats - 1}")
     free = seated.selectExpr("trip_id", f"{micros_of('pickup_ts')} AS micros", "passenger_count", *POSITIONS)
-    free, n_rides = materialize_measured(free, as_table=True)
-    bands, above, longest = [pair_simultaneous(free, n_rides, sharing)], 0, sharing.seconds * MICROS_PER_SECOND
+    bands, free, n_rides = settle_slices(*materialize_measured(free, as_table=True), sharing)
+    bands.append(pair_simultaneous(free, n_rides, sharing))
+    above, longest = 0, sharing.seconds * MICROS_PER_SECOND
     while above < longest:
         free = materialize(unpaired(free, bands[-1], "trip_id"), as_table=True)
         up_to = min(above * BAND_GROWTH or _first_band(free, sharing), longest)

@@ -9,7 +9,7 @@ import pytest
 
 from embergrid.grid import NEW_YORK
 from embergrid.jobs.privacy import coarsen
-from embergrid.operators import pooling, sharing, simultaneous
+from embergrid.operators import pooling, sharing, simultaneous, time_slices
 from embergrid.operators.rides import rides_within
 from embergrid.plans import journeys, learning
 from embergrid.plans.journeys_sql import RIDES
@@ -18,6 +18,7 @@ from embergrid.plans.study_sql import metres, square
 from embergrid.sources.result_files import read_published
 from tests.support.compare import assert_same_rows, query, rows_of
 from tests.support.tables import at, centre, frame, ride, write_tables
+from tests.support.work import measured_work
 
 
 def greedy_pairs(data_dir):
@@ -90,6 +91,29 @@ def test_doubt_along_a_chain_of_simultaneous_rides_is_resolved(spark, tmp_path,
     assert_same_rows(journeys.ride_pooling(spark, folder), greedy_pairs(folder))
 
 
+def busy_route(n_rides, seconds):
+    """Made-up rides of all parties around one route, which often start on the same second."""
+    random = np.random.default_rng(5)
+    places = random.normal([centre(20, 20), centre(25, 28)], 0.008, (n_rides, 2, 2)).tolist()
+    starts = (at("2015-03-02") + timedelta(seconds=10 * int(n)) for n in random.integers(seconds // 10, size=n_rides))
+    return [ride(start, 600, *ends, passenger_count=int(random.integers(1, 4))) for start, ends in zip(starts, places)]
+
+
+def test_pooling_shuffles_each_ride_only_a_few_times(spark, tmp_path):
+    folder = write_tables(tmp_path, trips=busy_route(20_000, 4 * 86_400))
+    with measured_work(spark) as work:
+        pairs = rows_of(journeys.ride_pooling(spark, folder))
+    assert_same_rows(pairs, greedy_pairs(folder))
+    assert 20_000 <= work["shuffled_rows"] < 3 * 20_000
+
+
+def test_pooling_in_repeated_slices_and_with_a_crowd_too_dense_for_one(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path, trips=busy_route(3000, 18_000) + [ride("2015-03-02 02:10") for _ in range(90)])
+    monkeypatch.setattr(time_slices, "RIDES_PER_SLICE", 400)
+    monkeypatch.setattr(time_slices, "CANDIDATES_PER_BAND", 900)
+    assert_same_rows(journeys.ride_pooling(spark, folder), greedy_pairs(folder))
+
+
 def test_rebalancing_clears_every_surplus_and_no_exchange_shortens_it(spark, data_dir):
     ends = f"WITH {RIDES} SELECT hour(pickup_ts), {square()}, {square('dropoff', prefix='to_')}, 1 FROM rides"
     moves = np.array(rows_of(journeys.cab_rebalancing(spark, data_dir)), np.int64).reshape(-1, 7)
