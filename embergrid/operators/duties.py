@@ -5,11 +5,16 @@ matching. It is found by block ascent: the *turns*, which are the matched pairs
 dealt into tiles of time and space, and each tile makes its own matching maximum. That can only add pairs. Tiles then
 move, until a whole round of them gains next to nothing.
 
+A table that is larger than one lot gets tiles long enough to fill half of one. The first pass then misses at most a
+pair for each drop-off just before a rim, which usually proves it to be within `LEAST_SHARE` of the best and saves the
+other passes.
+
 A tile with too many turns is thinned into lots, and is followed by smaller tiles that see the full density again. So a
 task's work is bounded at any size, and no possible pair is ever shuffled.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -23,14 +28,22 @@ from embergrid.functions.clock import MICROS_PER_SECOND, micros_of
 from embergrid.functions.literals import double
 from embergrid.grid import NEW_YORK, Envelope
 from embergrid.operators.joins import Lookup
-from embergrid.runtime import materialize_measured, task_count
+from embergrid.operators.matching import complete_matching
+from embergrid.runtime import materialize, materialize_measured, task_count
 
-TURNS_PER_LOT = 8192
+TURNS_PER_LOT = 2**20
+# A lot takes a bit for every drop-off and pickup that lie within one wait of each other.
+BITS_PER_LOT = 2**32
+TURNS_PER_TASK = 2**17
+RIDES_PER_SLICE = 2**19
 LEAST_GAIN = 0.0002
+LEAST_SHARE = 0.99
 # The sizes of the tiles, from the largest down: in longest waits, and in the distances that a cab covers in one.
 TILE_SIZES = ((96, math.inf), (16, 8), (6, 3), (3, 1.5), (2, 0.5))
+MOST_WAITS = 384
 
 _ROWS_PER_STEP = 256
+_PAIRS_PER_PRODUCT = 2**15
 # The steps by which tiles move along time, north and east. They are irrational, so that no rim returns.
 _SHIFTS = (0.618034, 0.754878, 0.569840)
 
@@ -54,64 +67,58 @@ def plan_duties(rides: DataFrame, rule: Turnaround = Turnaround()) -> DataFrame:
     `gap_seconds` and `empty_m` lead to it from the ride before, and are null for the first. The plan depends on
     nothing but the rides: not on their order, nor on the cluster.
     """
-    links = _match(rides, rule).where("pickup IS NOT NULL")
-    chained = links.selectExpr(
+    turns, n_rides = _match(rides, rule)
+    chained = turns.where("pickup IS NOT NULL").selectExpr(
         "pickup.trip_id",
         "dropoff.trip_id AS previous_id",
+        "pickup.micros",
         f"(pickup.micros - dropoff.micros) / {MICROS_PER_SECOND} AS gap_seconds",
         f"{rule.envelope.metres('pickup.lat - dropoff.lat', 'pickup.lon - dropoff.lon')} AS empty_m",
     )
-    return _number_chains(chained).select("trip_id", "duty_id", "position", "gap_seconds", "empty_m")
-
+    return _number_chains(chained, n_rides).select("trip_id", "duty_id", "position", "gap_seconds", "empty_m")
 
-def complete_matching(options: list[int], partners: list[int]) -> None:
-    """Make a bipartite matching maximum, by phases of disjoint augmenting paths (Pothen and Fan, 1990).
 
-    Bit `j` of `options[i]` says that left `i` may take right `j`, and `partners[j]` is the left that has, or -1.
-    """
-    single = sum(1 << right for right, left in enumerate(partners) if left < 0)
-    idle, n_idle = sorted(set(range(len(options))).difference(partners)), math.inf
-    while len(idle) < n_idle:
-        unseen, starts, idle, n_idle = (1 << len(partners)) - 1, idle, [], len(idle)
-        for start in starts:
-            path = [(start, -1)]
-            while path and not (reached := options[path[-1][0]] & single):
-                if onward := options[path[-1][0]] & unseen:
-                    right = onward.bit_length() - 1
-                    unseen ^= 1 << right
-                    path.append((partners[right], right))
-                else:
-                    path.pop()
-            if not path:
-                idle.append(start)
-                continue
-            right = (reached & -reached).bit_length() - 1
-            single ^= 1 << right
-            for left, vacated in reversed(path):
-                partners[right], right = left, vacated
-
-
-def _match(rides: DataFrame, rule: Turnaround) -> DataFrame:
-    """The turns, as rows with a `dropoff`, a `pickup` or both."""
+def _match(rides: DataFrame, rule: Turnaround) -> tuple[DataFrame, int]:
+    """The turns, as rows with a `dropoff`, a `pickup` or both, and the number of rides."""
     dropoff, pickup = (
         f"struct(trip_id, {micros_of(f'{end}_ts')} AS micros, {end}_lat AS lat, {end}_lon AS lon)"
         for end in ("dropoff", "pickup")
     )
     turns = rides.selectExpr(f"stack(2, {dropoff}, NULL, NULL, {pickup}) AS (dropoff, pickup)")
     turns, n_turns = materialize_measured(turns, as_table=True)
-    n_ends, moves = n_turns, count()
+    n_ends, moves, sizes = n_turns, count(), TILE_SIZES
+    n_at_rims = most_pairs = math.inf
+    if n_ends > TURNS_PER_LOT:
+        n_waits = _fitting_waits(turns, rule)
+        sizes, n_at_rims = ((n_waits, math.inf), *TILE_SIZES[1:]), _count_before_rims(turns, rule, n_waits)
     while True:
         n_before = n_turns
-        for size, move in zip(TILE_SIZES, moves):
-            lots, is_thinned = _deal(turns, _tile(rule, *size, move), move)
-            n_tasks = max(task_count(rides.sparkSession), n_turns // (16 * TURNS_PER_LOT))
+        for size, move in zip(sizes, moves):
+            lots, is_thinned = _deal(turns, rule, _tile(rule, *size, move), move)
+            n_tasks = max(task_count(rides.sparkSession), n_turns // TURNS_PER_TASK)
             lots = lots.repartition(n_tasks, "tile", "lot").groupBy("tile", "lot")
             improved = lots.applyInArrow(lambda lot: _improve(lot, rule), turns.schema)
             turns, n_turns = materialize_measured(improved, as_table=True)
             if not is_thinned:
                 break
-        if n_before - n_turns <= LEAST_GAIN * (n_ends - n_turns):
-            return turns
+        if move == 0:
+            most_pairs = n_ends - n_turns + n_at_rims
+        if n_ends - n_turns >= LEAST_SHARE * most_pairs or n_before - n_turns <= LEAST_GAIN * (n_ends - n_turns):
+            return turns, n_ends // 2
+
+
+def _fitting_waits(ends: DataFrame, rule: Turnaround) -> int:
+    """The length of a city-wide tile that half fills a lot, at the density around the average end."""
+    (usual, _), (shortest, _) = TILE_SIZES[:2]
+    tiles = ends.groupBy(F.expr(_tile(rule, usual, math.inf, 0))).agg(F.expr("DOUBLE(count(1)) AS n"))
+    (crowd,) = tiles.selectExpr("sum(n * n) / sum(n)").first()
+    return min(max(shortest, int(usual * TURNS_PER_LOT / (2 * crowd))), MOST_WAITS)
+
+
+def _count_before_rims(ends: DataFrame, rule: Turnaround, n_waits: int) -> int:
+    """The drop-offs that a pickup of another tile may follow, before the city-wide tiles have moved."""
+    wait = rule.seconds * MICROS_PER_SECOND
+    return ends.where(f"dropoff.micros div {n_waits * wait} < (dropoff.micros + {wait}) div {n_waits * wait}").count()
 
 
 def _tile(rule: Turnaround, n_waits: int, n_reaches: float, move: int) -> str:
@@ -126,10 +133,14 @@ def _tile(rule: Turnaround, n_waits: int, n_reaches: float, move: int) -> str:
     return f"xxhash64({', '.join(numbers)})"
 
 
-def _deal(turns: DataFrame, tile: str, move: int) -> tuple[DataFrame, bool]:
+def _deal(turns: DataFrame, rule: Turnaround, tile: str, move: int) -> tuple[DataFrame, bool]:
     """Add the `tile` and `lot` of each turn, and say whether any tile has several lots."""
     tiled = turns.selectExpr("*", f"{tile} AS tile")
-    sizes = tiled.groupBy("tile").agg(F.expr(f"ceil(count(1) / {TURNS_PER_LOT}) AS n_lots"))
+    wait = F.expr(f"coalesce(dropoff.micros, pickup.micros) div {rule.seconds * MICROS_PER_SECOND}")
+    counts = map(F.expr, ["count(1) AS n_turns", "count(dropoff.micros) + count(pickup.micros) AS n_ends"])
+    # Thinning a tile into n lots leaves each 1 / n of its turns and 1 / n ** 2 of its bits.
+    n_lots = f"greatest(sum(n_turns) / {TURNS_PER_LOT}, sqrt(sum(n_ends * n_ends) / {4 * BITS_PER_LOT}))"
+    sizes = tiled.groupBy("tile", wait).agg(*counts).groupBy("tile").agg(F.expr(f"ceil({n_lots}) AS n_lots"))
     crowded = Lookup.of(sizes.where("n_lots > 1"), "32")
     lot = f"pmod(xxhash64(dropoff.trip_id, pickup.trip_id, {move}), coalesce(n_lots, 1)) AS lot"
     return crowded.join_to(tiled, ["tile"], "left").selectExpr("* EXCEPT (n_lots)", lot), crowded.n_bytes > 0
@@ -145,41 +156,105 @@ def _improve(turns: pa.Table, rule: Turnaround) -> pa.Table:
     dropoff_in_row = np.full(len(turns), -1)
     dropoff_in_row[rows[0]] = np.arange(len(dropoffs))
     partners = dropoff_in_row[rows[1]].tolist()
-    complete_matching(_options(dropoffs, pickups, rule), partners)
+    options, offsets = _options(dropoffs, pickups, rule)
+    complete_matching(options, partners, offsets)
     idle = np.setdiff1d(np.arange(len(dropoffs)), partners)
     lefts, rights = np.append(partners, idle).astype(int), np.append(np.arange(len(pickups)), np.full(len(idle), -1))
     taken = [own.take(pa.array(numbers, mask=numbers < 0)) for own, numbers in ((dropoffs, lefts), (pickups, rights))]
     return pa.table(taken, ["dropoff", "pickup"])
 
 
-def _options(dropoffs: pa.StructArray, pickups: pa.StructArray, rule: Turnaround) -> list[int]:
-    """For each drop-off, a bit for every pickup that can follow it. Both are in the order of time."""
-    _, free_at, *here = (field.to_numpy() for field in dropoffs.flatten())
-    _, hired_at, *there = (field.to_numpy() for field in pickups.flatten())
-    box, longest, options = rule.envelope, rule.seconds * MICROS_PER_SECOND, []
+def _options(dropoffs: pa.StructArray, pickups: pa.StructArray, rule: Turnaround) -> tuple[list[int], list[int]]:
+    """For each drop-off, a bit for every pickup that can follow it, and their offset. Both are in the order of time."""
+    here, there = ([field.to_numpy() for field in own.flatten()[1:]] for own in (dropoffs, pickups))
+    firsts, ends = np.searchsorted(there[0], [here[0], here[0] + rule.seconds * MICROS_PER_SECOND + 1])
+    options, offsets = [], []
     for start in range(0, len(dropoffs), _ROWS_PER_STEP):
         some = slice(start, start + _ROWS_PER_STEP)
-        first, end = np.searchsorted(hired_at, [free_at[start], free_at[some][-1] + longest + 1]).tolist()
-        gaps, d_lat, d_lon = (to[first:end] - own[some, None] for own, to in zip((free_at, *here), (hired_at, *there)))
-        metres = np.sqrt(np.square(box.metres_per_lat * d_lat) + np.square(box.metres_per_lon * d_lon))
-        can_follow = (gaps <= longest) & (metres <= rule.metres_per_second * (gaps / MICROS_PER_SECOND))
-        options += [int.from_bytes(bits, "little") << first for bits in np.packbits(can_follow, 1, "little")]
-    return options
-
-
-def _number_chains(links: DataFrame) -> DataFrame:
-    """Turn `previous_id` into `duty_id` and `position` by pointer jumping: each pass looks twice as far back."""
-    start = ("coalesce(previous_id, trip_id) AS duty_id", "if(previous_id IS NULL, 1, 2) AS position")
-    rides = links.selectExpr("* EXCEPT (previous_id)", *start, "previous_id IS NULL AS is_known")
-    n_open = 1
+        first, end = int(firsts[start]) // 8 * 8, ends[some][-1]
+        can_follow = _in_reach([axis[some] for axis in here], [axis[first:end] for axis in there], rule)
+        for row, (early, late) in enumerate(zip((firsts[some] - first).tolist(), (ends[some] - first).tolist())):
+            can_follow[row, :early] = can_follow[row, late:] = False
+        options += [int.from_bytes(bits, "little") for bits in np.packbits(can_follow, 1, "little")]
+        offsets += [first // 8] * len(can_follow)
+    return options, offsets
+
+
+def _in_reach(here: list[np.ndarray], there: list[np.ndarray], rule: Turnaround) -> np.ndarray:
+    """Whether the time between each two points, given by micros, latitude and longitude, is enough for their distance.
+
+    A matrix product gives the squared range less the squared distance. Close calls are measured by the rule itself.
+    """
+    box, speed = rule.envelope, rule.metres_per_second
+    scale, signs = np.array([speed / MICROS_PER_SECOND, box.metres_per_lat, box.metres_per_lon]), np.array([1, -1, -1])
+    a, b = (np.column_stack([axis - own[0] for axis, own in zip(side, here)]) * scale for side in (here, there))
+    rounding = 1e-12 * max(np.square(a).max(), np.square(b).max(initial=1))
+    a = np.column_stack([-2 * signs * a, np.square(a) @ signs, np.ones(len(a))])
+    b = np.array([*b.T, np.ones(len(b)), np.square(b) @ signs])
+    in_reach, n_rows = np.empty((len(a), b.shape[1]), bool), max(4, _PAIRS_PER_PRODUCT // (b.shape[1] + 1))
+    for start in range(0, len(a), n_rows):
+        spare = a[start : start + n_rows] @ b
+        is_sure = np.greater(spare, rounding, out=in_reach[start : start + n_rows])
+        if (is_close := (spare >= -rounding) ^ is_sure).any():
+            row, column = np.nonzero(is_close)
+            gaps, d_lat, d_lon = (to[column] - own[start + row] for own, to in zip(here, there))
+            metres = np.sqrt(np.square(box.metres_per_lat * d_lat) + np.square(box.metres_per_lon * d_lon))
+            in_reach[start + row, column] = metres <= speed * (np.abs(gaps) / MICROS_PER_SECOND)
+    return in_reach
+
+
+def _number_chains(links: DataFrame, n_rides: int) -> DataFrame:
+    """Turn `previous_id` into `duty_id` and `position`, first within slices of time.
+
+    Only the rides from which a duty goes on into another slice are then followed across slices.
+    """
+    n_slices = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rides / RIDES_PER_SLICE))
+    schema = f"{links.drop('previous_id', 'micros').schema.toDDL()}, duty_id BIGINT, position INT, is_known BOOLEAN"
+    slices = links.repartitionByRange(n_slices, "micros", "trip_id")
+    rides = materialize(slices.mapInArrow(_number_slice, schema), as_table=True)
+    handovers = Lookup.of(rides.where("NOT is_known").selectExpr("duty_id AS trip_id").distinct(), "32")
+    lasts = _follow(handovers.join_to(rides.drop("gap_seconds", "empty_m"), ["trip_id"], skewed=False))
+    return _jump(rides, Lookup.of(_as_ahead(lasts), "64").join_to(rides, ["duty_id"], skewed=False))
+
+
+def _number_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each ride from its duty's first if that `is_known` here, or else from the last one before this slice."""
+    if not (batches := list(batches)):
+        return
+    links = pa.Table.from_batches(batches)
+    previous = pc.index_in(links["previous_id"], links["trip_id"].combine_chunks()).fill_null(-1).to_numpy()
+    head, steps = np.where(previous < 0, np.arange(len(links)), previous), (previous >= 0).astype(np.int32)
+    while steps[head].any():
+        head, steps = head[head], steps + steps[head]
+    outside = links["previous_id"].take(head)
+    numbers = {
+        "duty_id": pc.coalesce(outside, links["trip_id"].take(head)).cast(pa.int64()),
+        "position": steps + 1 + outside.is_valid().to_numpy(),
+        "is_known": outside.is_null(),
+    }
+    links = links.drop_columns(["previous_id", "micros"])
+    yield from pa.table(dict(zip(links.column_names, links.columns)) | numbers).to_batches()
+
+
+def _follow(rides: DataFrame) -> DataFrame:
+    """Make every ride's duty known by pointer jumping: each pass looks twice as far back."""
+    rides, n_open = materialize_measured(rides, "count_if(NOT is_known)", as_table=True)
     while n_open:
-        ahead = rides.selectExpr("trip_id AS duty_id", "struct(duty_id, position, is_known) AS ahead")
-        jumped = rides.where("NOT is_known").join(ahead, "duty_id").selectExpr(
-            "* EXCEPT (duty_id, position, is_known, ahead)",
-            "ahead.duty_id",
-            "position + ahead.position - 1 AS position",
-            "ahead.is_known",
-        )
-        everyone = rides.where("is_known").unionByName(jumped)
-        rides, n_open = materialize_measured(everyone, "count_if(NOT is_known)", as_table=True)
+        jumped = _jump(rides, rides.join(_as_ahead(rides), "duty_id"))
+        rides, n_open = materialize_measured(jumped, "count_if(NOT is_known)", as_table=True)
     return rides
+
+
+def _as_ahead(rides: DataFrame) -> DataFrame:
+    return rides.selectExpr("trip_id AS duty_id", "struct(duty_id, position, is_known) AS ahead")
+
+
+def _jump(rides: DataFrame, joined: DataFrame) -> DataFrame:
+    """The known `rides`, and the others counted on from the ride `ahead` to which they are `joined`."""
+    jumped = joined.where("NOT is_known").selectExpr(
+        "* EXCEPT (duty_id, position, is_known, ahead)",
+        "ahead.duty_id",
+        "position + ahead.position - 1 AS position",
+        "ahead.is_known",
+    )
+    return rides.where("is_known").unionByName(jumped)

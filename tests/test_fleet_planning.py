@@ -12,13 +12,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from embergrid.operators import duties
+from embergrid.operators import duties, matching
 from embergrid.plans import journeys
 from embergrid.plans.journeys_sql import RIDES
 from embergrid.plans.study_sql import metres, square
 from tests.support.brute_force import gi_star
 from tests.support.compare import assert_same_rows, query, rows_of
 from tests.support.tables import at, centre, ride, write_tables
+from tests.support.work import measured_work
 
 
 def most_links(possible):
@@ -95,6 +96,29 @@ def test_thinned_tiles_still_come_close_and_repeat_themselves(spark, tmp_path, m
     assert_same_rows(duties.plan_duties(journeys.read_timed_rides(spark, folder).repartition(5)), plan)
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_shortest_paths_complete_a_matching_of_offset_options(monkeypatch, seed):
+    random = np.random.default_rng(seed)
+    offsets, bits = [left // 16 * 2 for left in range(600)], random.integers(40, size=(600, 3)).tolist()
+    possible, partners = {(left, 8 * offsets[left] + bit) for left in range(600) for bit in bits[left]}, [-1] * 640
+    monkeypatch.setattr(matching, "LEFTS_PER_GAIN", 1)
+    matching.complete_matching([sum(1 << bit for bit in set(own)) for own in bits], partners, offsets)
+    pairs = {left: right for right, left in enumerate(partners) if left >= 0}
+    assert pairs.items() <= possible and len(pairs) == 640 - partners.count(-1) == most_links(possible)
+
+
+def test_a_large_table_with_long_duties_takes_one_pass(spark, tmp_path, monkeypatch):
+    random = np.random.default_rng(6)
+    places = random.normal(centre(20, 25), 0.002, (6000, 2, 2)).tolist()
+    trips = [ride(at("2015-02-01") + timedelta(seconds=150 * n), 700, *ends) for n, ends in enumerate(places)]
+    folder = write_tables(tmp_path, trips=trips)
+    monkeypatch.setattr(duties, "TURNS_PER_LOT", 8000)
+    with measured_work(spark) as work:
+        plan = rows_of(journeys.cab_duty_plan(spark, folder))
+    assert_valid_and_nearly_fewest(plan, folder)
+    assert len(trips) <= work["written_rows"] < 5 * len(trips)
+
+
 def plain_isochrones(data_dir):
     beeline = metres("dropoff_lat - pickup_lat", "dropoff_lon - pickup_lon")
     rides = f"""WITH {RIDES} SELECT {square()}, {square("dropoff", prefix="to_")}, micros FROM timed
