@@ -1,7 +1,9 @@
 """Auditing fares against those of the most similar rides, by an exact nearest-neighbour join in four dimensions.
 
-A k-d tree of a sample cuts the rides into parts of about equal size, however they crowd. Each ride finds its nearest
-within its own part, which bounds how far its true peers can be, and then visits only the parts within that bound.
+A k-d tree of a sample cuts the rides into parts of about equal size, however they crowd. The rides next to it in its
+own part bound how far a ride's peers can be, and it visits only the parts within that bound. The nearest that it finds
+there join its part as guests, once however many ask for them. Each part then finds its rides' peers on its own, so no
+list of peers is ever shuffled or stored.
 Of rides with the very same ends, only as many take part as can be anyone's peers.
 """
 
@@ -11,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from embergrid.functions.literals import double
@@ -26,9 +28,10 @@ RIDES_PER_PART = 250_000
 SAMPLES_PER_PART = 32
 
 _LEAF_SIZE = 16
-_ASKERS_PER_STEP = 2048
+_ASKERS_PER_STEP = 256
 _LEAVES_PER_STEP = 2**16
-_PEERS = "peers ARRAY<STRUCT<metres: DOUBLE, trip_id: BIGINT, fare_cents: BIGINT>>"
+_RIDE = ["trip_id", "fare_cents", *POSITIONS]
+_PEERS = "peers ARRAY<STRUCT<metres: DOUBLE, fare_cents: BIGINT>>"
 
 
 @dataclass(frozen=True)
@@ -59,26 +62,38 @@ def audit_fares(rides: DataFrame, audit: Audit = Audit()) -> DataFrame:
 
     `farthest_m` is the largest distance to a peer and `peer_fare_cents` their exact median; both are null without any.
     """
-    rides = materialize(rides.select("trip_id", "fare_cents", *POSITIONS), as_table=True)
+    rides, n_rides = materialize_measured(rides.select(*_RIDE), as_table=True)
     fares, n = "array_sort(peers.fare_cents)", "size(peers)"
-    rated = _with_peers(top(rides, ["trip_id"], audit.n_peers + 1, POSITIONS), audit).selectExpr(
-        "* EXCEPT (peers)",
+    rated = _with_peers(_taking_part(rides, audit), n_rides, audit).selectExpr(
+        "trip_id",
+        "fare_cents",
+        f"if(is_last, struct({', '.join(POSITIONS)}), NULL) AS last_at",
         f"{n} AS peers",
         "array_max(peers.metres) AS farthest_m",
         f"(get({fares}, INT(({n} - 1) div 2)) + get({fares}, INT({n} div 2))) / 2 AS peer_fare_cents",
     )
     rated, verdict = materialize(rated, as_table=True), ["peers", "farthest_m", "peer_fare_cents"]
     # Where more rides coincide, all the later ones have the same peers as the last that took part.
-    lasts = rated.where(f"rank > {audit.n_peers}").selectExpr(*POSITIONS, "trip_id AS last_id", *verdict)
+    lasts = rated.where("last_at IS NOT NULL").selectExpr("last_at.*", "trip_id AS last_id", *verdict)
     later = Lookup.of(lasts).join_to(rides, POSITIONS).where("trip_id > last_id")
     everyone = rated.select("trip_id", "fare_cents", *verdict).unionAll(later.select("trip_id", "fare_cents", *verdict))
     is_dear = f"peers >= {audit.min_peers} AND fare_cents > {double(audit.factor)} * peer_fare_cents"
     return everyone.selectExpr("*", f"{is_dear} AS is_flagged")
 
 
-def _with_peers(rides: DataFrame, audit: Audit) -> DataFrame:
-    """Add the `peers` of each ride, nearest first. Only `SAMPLES_PER_PART` rides per task are collected."""
-    spark, (rides, n_rides) = rides.sparkSession, materialize_measured(rides, as_table=True)
+def _taking_part(rides: DataFrame, audit: Audit) -> DataFrame:
+    """Of coinciding rides, the first `n_peers` and one more, which `is_last`. Only such crowds are shuffled whole."""
+    routed = rides.selectExpr("*", f"xxhash64({', '.join(POSITIONS)}) AS route")
+    crowds = routed.groupBy("route").agg(F.expr("count(1) AS crowd")).where(f"crowd > {audit.n_peers}")
+    routed = Lookup.of(crowds, "32").join_to(routed, ["route"], "left")
+    firsts = top(routed.where("crowd IS NOT NULL"), ["trip_id"], audit.n_peers + 1, POSITIONS)
+    firsts = materialize(firsts.selectExpr(*_RIDE, f"rank > {audit.n_peers} AS is_last"), as_table=True)
+    return routed.where("crowd IS NULL").selectExpr(*_RIDE, "false AS is_last").unionAll(firsts)
+
+
+def _with_peers(rides: DataFrame, n_rides: int, audit: Audit) -> DataFrame:
+    """Add the `peers` of up to `n_rides` rides, nearest first. Only `SAMPLES_PER_PART` rides per task are collected."""
+    spark = rides.sparkSession
     n_tasks = max(task_count(spark), math.ceil(n_rides / RIDES_PER_PART))
     sample = rides.where(f"pmod(xxhash64(trip_id), {max(n_rides, 1)}) < {SAMPLES_PER_PART * n_tasks}")
     parts = broadcast_object(spark, KdTree(_places(sample.toArrow()), audit.scale, SAMPLES_PER_PART))
@@ -87,54 +102,62 @@ def _with_peers(rides: DataFrame, audit: Audit) -> DataFrame:
         for batch in batches:
             yield batch.append_column("part", pa.array(parts.value.leaf_of(_places(batch)), pa.int32()))
 
-    def search_at_home(own: pa.Table) -> pa.Table:
-        peers, radii = _Part(own, audit).nearest(own, np.full(len(own), float(audit.metres)))
+    def set_out(own: pa.Table) -> pa.Table:
+        radii = _Part(own, audit).reaches(own)
         ride, part = parts.value.leaves_within(_places(own), radii)
         is_away = part != own["part"][0].as_py()
-        bounds = np.searchsorted(ride[is_away], np.arange(len(own) + 1))
-        visits = pa.ListArray.from_arrays(bounds, part[is_away].astype(np.int32))
-        return own.append_column("peers", peers).append_column("radius", [radii]).append_column("visits", visits)
+        visitors = own.select(POSITIONS).append_column("home", own["part"]).append_column("radius", [radii])
+        return visitors.take(ride[is_away]).append_column("part", [part[is_away].astype(np.int32)])
 
     def search_away(own: pa.Table, visitors: pa.Table) -> pa.Table:
-        peers, _ = _Part(own, audit).nearest(visitors, visitors["radius"].to_numpy())
-        return visitors.select(["trip_id"]).append_column("peers", peers)
-
-    schema = f"{rides.schema.toDDL()}, part INT"
-    homes = rides.mapInArrow(assign, schema).repartitionById(n_tasks, "part").groupBy("part")
-    at_home = homes.applyInArrow(search_at_home, f"{schema}, {_PEERS}, radius DOUBLE, visits ARRAY<INT>")
-    at_home = materialize(at_home, as_table=True)
-    hosts = at_home.select("part", "trip_id", "fare_cents", *POSITIONS)
-    visitors = at_home.selectExpr("explode(visits) AS part", "trip_id", "radius", *POSITIONS)
-    hosts, visitors = (side.repartitionById(n_tasks, "part").groupBy("part") for side in (hosts, visitors))
-    away = hosts.cogroup(visitors).applyInArrow(search_away, f"trip_id BIGINT, {_PEERS}").where("size(peers) > 0")
-    away = away.groupBy("trip_id").agg(F.expr("flatten(collect_list(peers)) AS others"))
-    nearest = f"coalesce(slice(sort_array(concat(peers, others)), 1, {audit.n_peers}), peers) AS peers"
-    return at_home.join(away, "trip_id", "left").selectExpr(*rides.columns, nearest)
+        hosts = _Part(own, audit)
+        visitor, host, _ = hosts.nearest(visitors, visitors["radius"].to_numpy())
+        home, host = np.divmod(np.unique(visitors["home"].to_numpy()[visitor].astype(int) * len(own) + host), len(own))
+        return hosts.rides.drop_columns("part").take(host).append_column("part", [home.astype(np.int32)])
+
+    def search_at_home(own: pa.Table, guests: pa.Table) -> pa.Table:
+        everyone = pa.concat_tables([own, guests], promote_options="default")
+        return own.append_column("peers", _Part(everyone, audit).peers(own))
+
+    def by_part(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(n_tasks, "part").groupBy("part")
+
+    schema = f"{rides.schema.toNullable().toDDL()}, part INT"
+    visit = f"{rides.select(*POSITIONS).schema.toDDL()}, home INT, radius DOUBLE, part INT"
+    homes = by_part(rides.mapInArrow(assign, schema))
+    guests = homes.cogroup(by_part(homes.applyInArrow(set_out, visit))).applyInArrow(search_away, schema)
+    return homes.cogroup(by_part(guests)).applyInArrow(search_at_home, f"{schema}, {_PEERS}")
 
 
 class _Part:
-    """The rides of one part, indexed inside a task."""
+    """The `rides` of one part, indexed inside a task."""
 
     def __init__(self, rides: pa.Table, audit: Audit) -> None:
         self._audit, self._tree = audit, KdTree(_places(rides), audit.scale, _LEAF_SIZE)
-        rides = rides.take(self._tree.order)
-        self._places = _places(rides)
-        self._ids, self._fares = (rides[name].to_numpy().astype(np.int64) for name in ("trip_id", "fare_cents"))
-
-    def nearest(self, askers: pa.Table, radii: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
-        """Each asker's peers here within its radius, and the radius within which any better one would have to lie."""
-        places, ids, k = _places(askers), askers["trip_id"].to_numpy(), self._audit.n_peers
+        self.rides = rides.take(self._tree.order)
+        self._places = _places(self.rides)
+        self._ids, self._fares = (self.rides[name].to_numpy().astype(np.int64) for name in ("trip_id", "fare_cents"))
+
+    def reaches(self, askers: pa.Table) -> np.ndarray:
+        """For each asker, a radius beyond which it has no peer, here or elsewhere."""
+        steps = np.split(_places(askers), range(_ASKERS_PER_STEP, len(askers), _ASKERS_PER_STEP))
+        return np.minimum(np.concatenate([self._bound(places) for places in steps]), self._audit.metres)
+
+    def peers(self, members: pa.Table) -> pa.ListArray:
+        """The peers that some of these rides have among the others."""
+        asker, ride, metres = self.nearest(members, np.inf, members["trip_id"].to_numpy())
+        peers = pa.record_batch({"metres": metres, "fare_cents": self._fares[ride]})
+        return pa.ListArray.from_arrays(np.searchsorted(asker, np.arange(len(members) + 1)), peers.to_struct_array())
+
+    def nearest(self, askers: pa.Table, radii: np.ndarray | float, ids: np.ndarray | None = None) -> list[np.ndarray]:
+        """Asker, ride and distance for each asker's nearest here within its radius, but for its own id."""
+        places, radii = _places(askers), np.minimum(radii, self.reaches(askers))
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         for start in range(0, len(askers), _ASKERS_PER_STEP):
             some = slice(start, start + _ASKERS_PER_STEP)
-            reaches = np.minimum(radii[some], self._bound(places[some]))
-            asker, ride, metres = self._search(places[some], ids[some], reaches)
+            asker, ride, metres = self._search(places[some], None if ids is None else ids[some], radii[some])
             found.append((start + asker, ride, metres))
-        asker, ride, metres = map(np.concatenate, zip(*found))
-        bounds, radii = np.searchsorted(asker, np.arange(len(askers) + 1)), radii.copy()
-        radii[np.diff(bounds) == k] = metres[bounds[1:][np.diff(bounds) == k] - 1]
-        peers = pa.record_batch({"metres": metres, "trip_id": self._ids[ride], "fare_cents": self._fares[ride]})
-        return pa.ListArray.from_arrays(bounds, peers.to_struct_array()), radii
+        return list(map(np.concatenate, zip(*found)))
 
     def _bound(self, places: np.ndarray) -> np.ndarray:
         """A radius that holds enough rides, from those stored around each place's leaf. One may be the asker itself."""
@@ -145,15 +168,15 @@ class _Part:
         around = np.clip(middles - width // 2, 0, len(self._ids) - width)[:, None] + np.arange(width)
         return np.partition(self._metres(places[:, None], around), k, axis=1)[:, k]
 
-    def _search(self, places: np.ndarray, ids: np.ndarray, radii: np.ndarray) -> list[np.ndarray]:
+    def _search(self, places: np.ndarray, ids: np.ndarray | None, radii: np.ndarray) -> list[np.ndarray]:
         best = [np.empty(0, int), np.empty(0, int), np.empty(0)]
         askers, leaves = self._tree.leaves_within(places, radii)
         for start in range(0, len(leaves), _LEAVES_PER_STEP):
             firsts, ends = self._tree.spans[leaves[start : start + _LEAVES_PER_STEP]].T
             asker = np.repeat(askers[start : start + _LEAVES_PER_STEP], ends - firsts)
             ride = np.arange(len(asker)) + np.repeat(ends - np.cumsum(ends - firsts), ends - firsts)
-            metres = self._metres(places[asker], ride)
-            is_near = (metres <= radii[asker]) & (self._ids[ride] != ids[asker])
+            metres = self._metres(places.take(asker, axis=0), ride)
+            is_near = (metres <= radii[asker]) & (ids is None or self._ids[ride] != ids[asker])
             asker, ride, metres = (np.concatenate([old, new[is_near]]) for old, new in zip(best, (asker, ride, metres)))
             order = np.lexsort((self._ids[ride], metres, asker))
             ranks = np.arange(len(order)) - np.searchsorted(asker[order], asker[order])
@@ -161,7 +184,7 @@ class _Part:
         return best
 
     def _metres(self, places: np.ndarray, rides: np.ndarray) -> np.ndarray:
-        squares = np.square(self._audit.scale * (places - self._places[rides]))
+        squares = np.square(self._audit.scale * (places - self._places.take(rides, axis=0)))
         return np.sqrt((squares[..., 0] + squares[..., 1]) + (squares[..., 2] + squares[..., 3]))
 
 

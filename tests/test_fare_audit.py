@@ -5,8 +5,9 @@ import numpy as np
 from embergrid.operators import peers
 from embergrid.plans.journeys import fare_peer_audit
 from tests.support.brute_force import on_map, read_trips
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import centre, ride, trip, write_tables
+from tests.support.work import measured_work
 
 
 def plain_audit(data_dir):
@@ -37,6 +38,15 @@ def test_crowds_ties_and_coinciding_rides_over_many_parts(spark, tmp_path, monke
     assert_same_rows(fare_peer_audit(spark, folder), plain_audit(folder))
 
 
+def test_lists_of_peers_are_neither_shuffled_nor_stored(spark, tmp_path):
+    places = np.random.default_rng(1).normal(centre(20, 20), 0.02, (6000, 2, 2)).tolist()
+    folder = write_tables(tmp_path, trips=[ride("2015-01-01", 600, *ends, fare_cents=900) for ends in places])
+    with measured_work(spark) as work:
+        audited = rows_of(fare_peer_audit(spark, folder))
+    assert_same_rows(audited, plain_audit(folder))
+    assert 0 < work["moved_bytes"] < 350 * len(places)
+
+
 def test_a_flag_takes_five_peers_and_more_than_twice_their_median(spark, tmp_path):
     fares = {(5, 5): [100, 100, 100, 100, 200, 201], (15, 15): [100, 100, 101, 101, 2**31 - 1], (30, 30): [700, 0]}
     trips = [trip(None, centre(*place), fare_cents=fare) for place, own in fares.items() for fare in own]
