@@ -1,5 +1,7 @@
 """How soon a drop-off is followed by another trip's pickup in the same square: an as-of match over a stream."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,13 @@ from embergrid.functions.clock import MICROS_PER_SECOND, date_of, micros_of, slo
 from embergrid.grid import Grid
 from embergrid.operators.cube import SQUARE
 from embergrid.operators.points import locate, trip_ends
-from embergrid.runtime import task_count
+from embergrid.runtime import materialize, owned_scratch, task_count
 from embergrid.sources.batch_tables import AppendTable, UpsertTable, dates_filter
-from embergrid.streaming.job import StreamJob, write_batch
+from embergrid.streaming.job import StreamJob
 from embergrid.streaming.repeats import first_arrivals
 
+EVENTS_PER_TASK = 250_000
+
 _HOUR = ["hour_no", *SQUARE]
 _HOUR_SCHEMA = "hour_no BIGINT, lat_idx INT, lon_idx INT"
 _EVENTS_SCHEMA = f"day DATE, {_HOUR_SCHEMA}, micros BIGINT, is_pickup BOOLEAN, own_pickup BIGINT, n BIGINT"
@@ -24,7 +28,8 @@ class NextFareWaits(StreamJob):
 
     A stream-stream join would emit every pair in range. Instead each batch appends its events, counted per
     square and instant, and the square-hours that it can affect are matched again by one sorted scan each. A
-    busy square is so spread over its hours, and a late pickup still shortens the waits before it.
+    busy square is so spread over its hours, and a late pickup still shortens the waits before it. Counting and
+    matching take a task for every `EVENTS_PER_TASK`, so a larger batch needs more tasks rather than more memory.
     """
 
     def __init__(
@@ -54,11 +59,14 @@ class NextFareWaits(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        write_batch(self.events, batch, rows.groupBy(*rows.columns).agg(F.expr("count(1) AS n")))
+        self._append(rows, batch)
         arrived = self.events.read_batch(batch)
         affected = self._by_hour_served(arrived).select(*_HOUR).distinct()
-        nearby = self.events.read().where(dates_filter(arrived, "day", margin=1))
-        self.waits.write(batch, self._match(self._by_hour_served(nearby).join(affected, _HOUR, "left_semi")))
+        nearby = self._by_hour_served(self.events.read().where(dates_filter(arrived, "day", margin=1)))
+        # Spark falls back on the session's fixed number of partitions in a semi-join, or if one side has that many.
+        n_tasks = self._tasks_for(nearby)
+        nearby, affected = (side.repartition(n_tasks, *_HOUR) for side in (nearby, affected))
+        self.waits.write(batch, self._match(nearby.join(affected.hint("shuffle_hash"), _HOUR)))
 
     def result(self) -> DataFrame:
         squares = self.waits.read().groupBy(*SQUARE)
@@ -68,6 +76,19 @@ class NextFareWaits(StreamJob):
             F.expr("try_divide(sum(seconds), sum(matched)) AS mean_wait_seconds"),
         )
 
+    def _append(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch to learn its size, then count its events, split by split so that a busy hour is spread."""
+        with owned_scratch(self.spark) as staging:
+            try:
+                events = materialize(rows, as_table=True).selectExpr("*", "spark_partition_id() AS split")
+                in_tasks = events.repartitionByRange(self._tasks_for(events), "hour_no", "split")
+                self.events.write(batch, in_tasks.groupBy(*events.columns).agg(F.expr("count(1) AS n")))
+            finally:
+                staging.remove_temporary()
+
+    def _tasks_for(self, events: DataFrame) -> int:
+        return max(task_count(self.spark), math.ceil(events.count() / EVENTS_PER_TASK))
+
     def _by_hour_served(self, events: DataFrame) -> DataFrame:
         """Copy a pickup early in its hour into the hour before, whose last drop-offs it may serve."""
         is_early = f"is_pickup AND pmod(micros, {_SECONDS_PER_HOUR * MICROS_PER_SECOND}) < {self.max_wait}"
@@ -79,8 +100,7 @@ class NextFareWaits(StreamJob):
                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
         runner_up = f"if(n > 1, micros, coalesce(next, micros + {self.max_wait + 1}))"
         waits = (
-            events.repartition(task_count(self.spark), *_HOUR)
-            .groupBy(*_HOUR, "micros", "is_pickup", "own_pickup")
+            events.groupBy(*_HOUR, "micros", "is_pickup", "own_pickup")
             .agg(F.expr("sum(n) AS n"))
             .selectExpr("*", f"min(if(is_pickup, micros, NULL)) {later} AS next")
             .selectExpr("*", f"last(if(is_pickup, {runner_up}, NULL), true) {later} AS second")

@@ -1,10 +1,13 @@
 """The streams on a handful of made-up trips that arrive months apart, worked out by hand."""
 
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 
-from embergrid.plans import replays
-from tests.support.compare import assert_same_rows
-from tests.support.tables import at, centre, ride, trip, write_tables, zone
+from embergrid.plans import replays, replays_sql
+from embergrid.sources.batch_tables import AppendTable
+from embergrid.streaming import fare_waits
+from tests.support.compare import assert_same_rows, query, rows_of
+from tests.support.tables import at, centre, frame, ride, trip, write_tables, zone
 
 HERE, THERE, NOWHERE = centre(3, 4), centre(30, 30), (0.0, 0.0)
 
@@ -47,3 +50,21 @@ def test_a_late_pickup_shortens_two_waits(spark, tmp_path):
     pickups += [ride("2015-01-10 08:05", 600, HERE, NOWHERE, uploaded_ts="2015-03-01")]
     waits = replays.stream_next_fare_wait(spark, write_tables(tmp_path, trips=arrivals * 2 + pickups))
     assert_same_rows(waits, [(3, 4, 4, 3, (300 + 180 + 1) / 3), (30, 30, 1, 0, None)])
+
+
+def test_a_larger_batch_of_waits_is_counted_and_matched_by_more_tasks(spark, tmp_path, monkeypatch):
+    trips = [ride(at("2015-01-10") + timedelta(minutes=17 * n), 600 + n, HERE, HERE) for n in range(1000)]
+    write, shares = AppendTable.write, []
+
+    def recording(table, batch, rows):
+        loads = Counter(rows_of(rows.selectExpr("spark_partition_id()")))
+        shares.append(max(loads.values()) / loads.total())
+        return write(table, batch, rows)
+
+    monkeypatch.setattr(AppendTable, "write", recording)
+    monkeypatch.setattr(fare_waits, "EVENTS_PER_TASK", 100)
+    job = fare_waits.NextFareWaits(spark, str(tmp_path / "job"))
+    job.store(job.prepare(frame(spark, "trips", trips)), 0)
+    expected = query(write_tables(tmp_path, trips=trips), replays_sql.STREAM_NEXT_FARE_WAIT).fetchall()
+    assert_same_rows(job.result(), expected)
+    assert len(shares) == 2 and max(shares) < 0.15
