@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from embergrid.llm.driver_memory import release_driver_memory
 from embergrid.runtime import materialize, materialize_measured
 
 BITMAP_BYTES_PER_PASS = 128 * 2**20
@@ -62,6 +63,7 @@ def _pick(docs: DataFrame, listed: DataFrame, how: str, columns: tuple[Column |
     stretches = listed.groupBy("address.file", F.expr(f"address.position div {_STRETCH} AS stretch"))
     bitmaps = stretches.agg(F.expr(f"bitmap_construct_agg(address.position % {_STRETCH}) AS bitmap"))
     bitmaps, n_bytes = materialize_measured(bitmaps, "coalesce(sum(length(bitmap)), 0)", as_table=True)
+    release_driver_memory(docs.sparkSession)
     n_passes = max(1, math.ceil(n_bytes / BITMAP_BYTES_PER_PASS))
 
     rows = docs.select(address_of(docs), F.struct(*columns or ["*"]).alias("row"))

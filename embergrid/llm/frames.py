@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.llm.bloom import screen
+from embergrid.llm.driver_memory import release_driver_memory
 from embergrid.runtime import materialize, materialize_measured, task_count
 
 MIN_ROWS_PER_SALT = 64
@@ -51,6 +52,7 @@ def join_summary(
     row_bytes = " + ".join([str(16 * len(summary.columns)), *strings])
     measures = f"struct(count(1), sum(n_rows), sum({row_bytes}))"
     summary, (n_groups, total, n_bytes) = materialize_measured(summary, measures)
+    release_driver_memory(rows.sparkSession)
     summary, rows = summary.select(group, *values), rows.select("*", group)
     if _fits_broadcast(rows.sparkSession, n_bytes or 0):
         return rows.join(F.broadcast(summary), "group").drop("group")
