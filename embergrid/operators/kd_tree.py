@@ -10,6 +10,7 @@ class KdTree:
     """Boxes that fill all space, halved across their points' widest axis until `leaf_size` are left, or all coincide.
 
     `scale` is the length of one unit on each axis. Node `i` holds the points `order[spans[i, 0] : spans[i, 1]]`.
+    Within a leaf, the points keep the order in which they were given.
     """
 
     def __init__(self, points: np.ndarray, scale: np.ndarray, leaf_size: int) -> None:

@@ -4,7 +4,8 @@ A k-d tree of a sample cuts the rides into parts of about equal size, however th
 own part bound how far a ride's peers can be, and it visits only the parts within that bound. The nearest that it finds
 there join its part as guests, once however many ask for them. Each part then finds its rides' peers on its own, so no
 list of peers is ever shuffled or stored.
-Of rides with the very same ends, only as many take part as can be anyone's peers.
+Of a crowd of rides with the very same ends, only the first few can be anyone's peers. Where crowds are large or common,
+the others stay out of the search.
 """
 
 import math
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
 from embergrid.functions.literals import double
@@ -26,10 +27,14 @@ from embergrid.runtime import broadcast_object, materialize, materialize_measure
 
 RIDES_PER_PART = 250_000
 SAMPLES_PER_PART = 32
+# Taking crowds out of the search costs two scans, so they stay in while together they hold at most this share of all
+# rides, and none holds more than this share of `RIDES_PER_PART`.
+CROWDED_SHARE = 0.01
 
 _LEAF_SIZE = 16
 _ASKERS_PER_STEP = 256
 _LEAVES_PER_STEP = 2**16
+_ENDS = ", ".join(POSITIONS)
 _RIDE = ["trip_id", "fare_cents", *POSITIONS]
 _PEERS = "peers ARRAY<STRUCT<metres: DOUBLE, fare_cents: BIGINT>>"
 
@@ -63,40 +68,58 @@ def audit_fares(rides: DataFrame, audit: Audit = Audit()) -> DataFrame:
     `farthest_m` is the largest distance to a peer and `peer_fare_cents` their exact median; both are null without any.
     """
     rides, n_rides = materialize_measured(rides.select(*_RIDE), as_table=True)
+    n_tasks = max(task_count(rides.sparkSession), math.ceil(n_rides / RIDES_PER_PART))
+    routed = rides.selectExpr("*", f"xxhash64({_ENDS}) AS route")
+    crowds, sample = _crowds_and_sample(routed, n_rides, SAMPLES_PER_PART * n_tasks, audit)
+    searching, lasts = _taking_part(routed, crowds, audit)
     fares, n = "array_sort(peers.fare_cents)", "size(peers)"
-    rated = _with_peers(_taking_part(rides, audit), n_rides, audit).selectExpr(
+    rated = _with_peers(searching, sample, n_tasks, audit).selectExpr(
         "trip_id",
         "fare_cents",
-        f"if(is_last, struct({', '.join(POSITIONS)}), NULL) AS last_at",
         f"{n} AS peers",
         "array_max(peers.metres) AS farthest_m",
         f"(get({fares}, INT(({n} - 1) div 2)) + get({fares}, INT({n} div 2))) / 2 AS peer_fare_cents",
     )
-    rated, verdict = materialize(rated, as_table=True), ["peers", "farthest_m", "peer_fare_cents"]
     # Where more rides coincide, all the later ones have the same peers as the last that took part.
-    lasts = rated.where("last_at IS NOT NULL").selectExpr("last_at.*", "trip_id AS last_id", *verdict)
     later = Lookup.of(lasts).join_to(rides, POSITIONS).where("trip_id > last_id")
-    everyone = rated.select("trip_id", "fare_cents", *verdict).unionAll(later.select("trip_id", "fare_cents", *verdict))
     is_dear = f"peers >= {audit.min_peers} AND fare_cents > {double(audit.factor)} * peer_fare_cents"
-    return everyone.selectExpr("*", f"{is_dear} AS is_flagged")
+    return rated.unionAll(later.select(*rated.columns)).selectExpr("*", f"{is_dear} AS is_flagged")
 
 
-def _taking_part(rides: DataFrame, audit: Audit) -> DataFrame:
-    """Of coinciding rides, the first `n_peers` and one more, which `is_last`. Only such crowds are shuffled whole."""
-    routed = rides.selectExpr("*", f"xxhash64({', '.join(POSITIONS)}) AS route")
+def _crowds_and_sample(routed: DataFrame, n_rides: int, n_samples: int, audit: Audit) -> tuple[Lookup, np.ndarray]:
+    """From one scan, the routes whose crowds are worth taking out, and the places of about `n_samples` rides."""
+    drawn, is_drawn = Observation(), f"pmod(xxhash64(trip_id), {max(n_rides, 1)}) < {n_samples}"
+    routed = routed.observe(drawn, F.expr(f"collect_set(if({is_drawn}, array({_ENDS}), NULL)) AS places"))
     crowds = routed.groupBy("route").agg(F.expr("count(1) AS crowd")).where(f"crowd > {audit.n_peers}")
-    routed = Lookup.of(crowds, "32").join_to(routed, ["route"], "left")
-    firsts = top(routed.where("crowd IS NOT NULL"), ["trip_id"], audit.n_peers + 1, POSITIONS)
-    firsts = materialize(firsts.selectExpr(*_RIDE, f"rank > {audit.n_peers} AS is_last"), as_table=True)
-    return routed.where("crowd IS NULL").selectExpr(*_RIDE, "false AS is_last").unionAll(firsts)
+    crowds, (n_crowds, n_crowded, largest) = materialize_measured(crowds, "struct(count(1), sum(crowd), max(crowd))")
+    # Without any ride, Spark drops the observation from its plan.
+    sample = np.reshape(drawn.get["places"] if n_rides else [], (-1, len(POSITIONS)))
+    if n_crowds and max(n_crowded / n_rides, largest / RIDES_PER_PART) > CROWDED_SHARE:
+        return Lookup(crowds, 32 * n_crowds), sample
+    return Lookup(crowds.limit(0), 0), sample
 
 
-def _with_peers(rides: DataFrame, n_rides: int, audit: Audit) -> DataFrame:
-    """Add the `peers` of up to `n_rides` rides, nearest first. Only `SAMPLES_PER_PART` rides per task are collected."""
-    spark = rides.sparkSession
-    n_tasks = max(task_count(spark), math.ceil(n_rides / RIDES_PER_PART))
-    sample = rides.where(f"pmod(xxhash64(trip_id), {max(n_rides, 1)}) < {SAMPLES_PER_PART * n_tasks}")
-    parts = broadcast_object(spark, KdTree(_places(sample.toArrow()), audit.scale, SAMPLES_PER_PART))
+def _taking_part(routed: DataFrame, crowds: Lookup, audit: Audit) -> tuple[DataFrame, DataFrame]:
+    """The rides to search, with only the first `n_peers` and one more of each crowd, and the verdicts of those last.
+
+    The peers of a crowd's last are the rides before it, so its verdict need not wait for the search.
+    """
+    routed = crowds.join_to(routed, ["route"], "left")
+    firsts = top(routed.where("crowd IS NOT NULL"), ["trip_id"], audit.n_peers + 1, POSITIONS).selectExpr(
+        *_RIDE,
+        f"rank > {audit.n_peers} AS is_last",
+        f"median(if(rank <= {audit.n_peers}, fare_cents, NULL)) OVER (PARTITION BY {_ENDS}) AS peer_fare_cents",
+    )
+    firsts = materialize(firsts, as_table=True)
+    lasts = firsts.where("is_last").selectExpr(
+        *POSITIONS, "trip_id AS last_id", f"{audit.n_peers} AS peers", "0D AS farthest_m", "peer_fare_cents"
+    )
+    return routed.where("crowd IS NULL").select(*_RIDE).unionAll(firsts.select(*_RIDE)), lasts
+
+
+def _with_peers(rides: DataFrame, sample: np.ndarray, n_tasks: int, audit: Audit) -> DataFrame:
+    """Add each ride's `peers`, nearest first. The places in `sample` cut the rides into parts."""
+    parts = broadcast_object(rides.sparkSession, KdTree(sample, audit.scale, SAMPLES_PER_PART))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,11 +153,12 @@ def _with_peers(rides: DataFrame, n_rides: int, audit: Audit) -> DataFrame:
 
 
 class _Part:
-    """The `rides` of one part, indexed inside a task."""
+    """The `rides` of one part, indexed inside a task. Each leaf holds its rides in the order of their ids."""
 
     def __init__(self, rides: pa.Table, audit: Audit) -> None:
-        self._audit, self._tree = audit, KdTree(_places(rides), audit.scale, _LEAF_SIZE)
-        self.rides = rides.take(self._tree.order)
+        by_id = np.argsort(rides["trip_id"].to_numpy().astype(np.int64))
+        self._audit, self._tree = audit, KdTree(_places(rides)[by_id], audit.scale, _LEAF_SIZE)
+        self.rides = rides.take(by_id[self._tree.order])
         self._places = _places(self.rides)
         self._ids, self._fares = (self.rides[name].to_numpy().astype(np.int64) for name in ("trip_id", "fare_cents"))
 
@@ -173,6 +197,8 @@ class _Part:
         askers, leaves = self._tree.leaves_within(places, radii)
         for start in range(0, len(leaves), _LEAVES_PER_STEP):
             firsts, ends = self._tree.spans[leaves[start : start + _LEAVES_PER_STEP]].T
+            # Only coinciding rides overfill a leaf, and its later ones lose every tie to the first.
+            ends = np.minimum(ends, firsts + max(_LEAF_SIZE, self._audit.n_peers + 1))
             asker = np.repeat(askers[start : start + _LEAVES_PER_STEP], ends - firsts)
             ride = np.arange(len(asker)) + np.repeat(ends - np.cumsum(ends - firsts), ends - firsts)
             metres = self._metres(places.take(asker, axis=0), ride)

@@ -1,4 +1,4 @@
-"""How much a block of code makes Spark shuffle and write."""
+"""How much a block of code makes Spark read, shuffle and write."""
 
 import uuid
 from collections import Counter
@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 @contextmanager
 def measured_work(spark):
-    """Once the block ends: the `shuffled_rows`, `written_rows` and `moved_bytes` of the jobs that it has started."""
+    """Once the block ends: the `read_rows`, `shuffled_rows`, `written_rows` and `moved_bytes` of its jobs."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -19,6 +19,7 @@ def measured_work(spark):
     for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         if tracker.getStageInfo(number):
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            work["read_rows"] += stage.inputRecords()
             work["shuffled_rows"] += stage.shuffleWriteRecords()
             work["written_rows"] += stage.outputRecords()
             work["moved_bytes"] += stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes()

@@ -1,6 +1,7 @@
 """The audit of fares against measuring every ride's distance to every other."""
 
 import numpy as np
+import pytest
 
 from embergrid.operators import peers
 from embergrid.plans.journeys import fare_peer_audit
@@ -47,6 +48,39 @@ def test_lists_of_peers_are_neither_shuffled_nor_stored(spark, tmp_path):
     assert 0 < work["moved_bytes"] < 350 * len(places)
 
 
+@pytest.mark.parametrize(("crowd", "n_scans"), [(0, 3), (25, 3), (600, 5)])
+def test_only_large_crowds_cost_further_scans(spark, tmp_path, crowd, n_scans):
+    random = np.random.default_rng(2)
+    places = random.normal(centre(20, 20), 0.01, (3000, 2, 2))
+    places[:crowd], places[-5:] = centre(20, 20), random.normal(centre(20, 20), 1e-5, (5, 2, 2))
+    trips = [ride("2015-01-01", 600, *ends, fare_cents=int(random.lognormal(7, 0.7))) for ends in places]
+    random.shuffle(trips)
+    folder = write_tables(tmp_path, trips=trips)
+    with measured_work(spark) as work:
+        audited = rows_of(fare_peer_audit(spark, folder))
+    assert_same_rows(audited, plain_audit(folder))
+    assert work["read_rows"] // len(trips) == n_scans and work["written_rows"] // len(trips) == 1
+
+
+@pytest.mark.parametrize("crowded_share", [0, 1], ids=["taken out", "searched"])
+def test_crowds_among_repeated_and_incomplete_trips(spark, tmp_path, monkeypatch, crowded_share):
+    random = np.random.default_rng(3)
+    spots = [centre(20, 20 + n) for n, size in enumerate((1, 10, 11, 12, 17, 90, 2)) for _ in range(size)]
+    trips = [trip(None, spot, fare_cents=int(random.lognormal(7, 0.7))) for spot in spots]
+    trips += [trip(None, spots[-3], fare_cents=fare) for fare in (None, 0, -5, 2**31 - 1)]
+    trips += [trip(None, spot, fare_cents=900) for spot in ((None, None), (np.nan, -74.0))]
+    random.shuffle(trips)
+    monkeypatch.setattr(peers, "CROWDED_SHARE", crowded_share)
+    folder = write_tables(tmp_path, trips=trips * 2)
+    assert_same_rows(fare_peer_audit(spark, folder), plain_audit(folder))
+
+
+@pytest.mark.parametrize("fares", [[], [0, None]])
+def test_no_rides_give_no_rows(spark, tmp_path, fares):
+    trips = [trip(None, centre(5, 5), fare_cents=fare) for fare in fares]
+    assert rows_of(fare_peer_audit(spark, write_tables(tmp_path, trips=trips))) == []
+
+
 def test_a_flag_takes_five_peers_and_more_than_twice_their_median(spark, tmp_path):
     fares = {(5, 5): [100, 100, 100, 100, 200, 201], (15, 15): [100, 100, 101, 101, 2**31 - 1], (30, 30): [700, 0]}
     trips = [trip(None, centre(*place), fare_cents=fare) for place, own in fares.items() for fare in own]
