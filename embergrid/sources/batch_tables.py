@@ -144,7 +144,17 @@ def dates_filter(rows: DataFrame, column: str, margin: int = 0) -> str:
 
     Parquet prunes a stored table by it. It admits every date if there are too many to list.
     """
-    (present,) = rows.selectExpr(f"slice(collect_set(unix_date({column})), 1, {MAX_LISTED_DATES + 1})").first()
+    (present,) = rows.selectExpr(present_dates(column)).first()
+    return dates_near(present, column, margin)
+
+
+def present_dates(column: str) -> str:
+    """The aggregate that `dates_near` takes, for callers that can evaluate it in a pass which they make anyway."""
+    return f"slice(collect_set(unix_date({column})), 1, {MAX_LISTED_DATES + 1})"
+
+
+def dates_near(present: Sequence[int], column: str, margin: int = 0) -> str:
+    """The predicate of `dates_filter`, from the value of `present_dates`."""
     if len(present) > MAX_LISTED_DATES:
         return "true"
     days = sorted({number + shift for number in present for shift in range(-margin, margin + 1)})

@@ -2,15 +2,15 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.functions.clock import MICROS_PER_SECOND, date_of, micros_of, slot_of
 from embergrid.grid import Grid
 from embergrid.operators.cube import SQUARE
 from embergrid.operators.points import locate, trip_ends
-from embergrid.runtime import materialize, owned_scratch, task_count
-from embergrid.sources.batch_tables import AppendTable, UpsertTable, dates_filter
+from embergrid.runtime import materialize_measured, owned_scratch, task_count
+from embergrid.sources.batch_tables import AppendTable, UpsertTable, dates_filter, dates_near, present_dates
 from embergrid.streaming.job import StreamJob
 from embergrid.streaming.repeats import first_arrivals
 
@@ -40,6 +40,8 @@ class NextFareWaits(StreamJob):
         super().__init__(spark, folder)
         self.grid = grid
         self.max_wait = max_wait_seconds * MICROS_PER_SECOND
+        self._is_early = f"is_pickup AND pmod(micros, {_SECONDS_PER_HOUR * MICROS_PER_SECOND}) < {self.max_wait}"
+        self._n_served = f"count(1) + count_if({self._is_early})"
         self.events = AppendTable(spark, f"{folder}/events", _EVENTS_SCHEMA, ["day", "hour_no"])
         self.waits = UpsertTable(spark, f"{folder}/waits", _WAITS_SCHEMA, _HOUR)
 
@@ -59,14 +61,21 @@ class NextFareWaits(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._append(rows, batch)
-        arrived = self.events.read_batch(batch)
-        affected = self._by_hour_served(arrived).select(*_HOUR).distinct()
-        nearby = self._by_hour_served(self.events.read().where(dates_filter(arrived, "day", margin=1)))
+        n_arrived, its_dates = self._append(rows, batch)
+        nearby = self.events.stored_rows().where(dates_near(its_dates, "day", margin=1))
+        counted = Observation()
+        earlier = nearby.where(f"batch_no != {batch}").observe(counted, F.expr(f"{self._n_served} AS n"))
+        # New events are all matched, so their square-hours need listing only on days that have earlier ones to pick.
+        overlap = self.events.read_batch(batch).where(dates_filter(earlier, "day", margin=1))
+        affected = self._by_hour_served(overlap).select(*_HOUR).distinct()
+        nearby = self._by_hour_served(nearby.selectExpr("*", f"batch_no = {batch} AS is_new"))
         # Spark falls back on the session's fixed number of partitions in a semi-join, or if one side has that many.
-        n_tasks = self._tasks_for(nearby)
-        nearby, affected = (side.repartition(n_tasks, *_HOUR) for side in (nearby, affected))
-        self.waits.write(batch, self._match(nearby.join(affected.hint("shuffle_hash"), _HOUR)))
+        n_tasks = self._tasks_for(n_arrived + counted.get["n"])
+        affected = affected.repartition(n_tasks, *_HOUR).hint("shuffle_hash")
+        # A join never gets fewer than that number. Without any overlap Spark drops the join, and this floor with it.
+        nearby = nearby.repartition(max(n_tasks, int(self.spark.conf.get("spark.sql.shuffle.partitions"))), *_HOUR)
+        due = nearby.join(affected, _HOUR, "left").where(nearby["is_new"] | affected["hour_no"].isNotNull())
+        self.waits.write(batch, self._match(due))
 
     def result(self) -> DataFrame:
         squares = self.waits.read().groupBy(*SQUARE)
@@ -76,23 +85,28 @@ class NextFareWaits(StreamJob):
             F.expr("try_divide(sum(seconds), sum(matched)) AS mean_wait_seconds"),
         )
 
-    def _append(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch to learn its size, then count its events, split by split so that a busy hour is spread."""
+    def _append(self, rows: DataFrame, batch: int) -> tuple[int, list[int]]:
+        """Store a batch to learn its size, then count its events, split by split so that a busy hour is spread.
+
+        Storing also yields what is returned: the batch's number of rows `_by_hour_served`, and its `present_dates`.
+        """
         with owned_scratch(self.spark) as staging:
             try:
-                events = materialize(rows, as_table=True).selectExpr("*", "spark_partition_id() AS split")
-                in_tasks = events.repartitionByRange(self._tasks_for(events), "hour_no", "split")
+                extent = f"struct(count(1), {self._n_served}, {present_dates('day')})"
+                staged, (n_events, n_served, dates) = materialize_measured(rows, extent, as_table=True)
+                events = staged.selectExpr("*", "spark_partition_id() AS split")
+                in_tasks = events.repartitionByRange(self._tasks_for(n_events), "hour_no", "split")
                 self.events.write(batch, in_tasks.groupBy(*events.columns).agg(F.expr("count(1) AS n")))
             finally:
                 staging.remove_temporary()
+        return n_served, dates
 
-    def _tasks_for(self, events: DataFrame) -> int:
-        return max(task_count(self.spark), math.ceil(events.count() / EVENTS_PER_TASK))
+    def _tasks_for(self, n_events: int) -> int:
+        return max(task_count(self.spark), math.ceil(n_events / EVENTS_PER_TASK))
 
     def _by_hour_served(self, events: DataFrame) -> DataFrame:
         """Copy a pickup early in its hour into the hour before, whose last drop-offs it may serve."""
-        is_early = f"is_pickup AND pmod(micros, {_SECONDS_PER_HOUR * MICROS_PER_SECOND}) < {self.max_wait}"
-        return events.withColumn("hour_no", F.expr(f"explode(sequence(hour_no - int({is_early}), hour_no))"))
+        return events.withColumn("hour_no", F.expr(f"explode(sequence(hour_no - int({self._is_early}), hour_no))"))
 
     def _match(self, events: DataFrame) -> DataFrame:
         """Scan each square-hour backwards, carrying the next two pickups: the first may be the trip's own."""

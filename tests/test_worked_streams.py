@@ -8,6 +8,7 @@ from embergrid.sources.batch_tables import AppendTable
 from embergrid.streaming import fare_waits
 from tests.support.compare import assert_same_rows, query, rows_of
 from tests.support.tables import at, centre, frame, ride, trip, write_tables, zone
+from tests.support.work import measured_work
 
 HERE, THERE, NOWHERE = centre(3, 4), centre(30, 30), (0.0, 0.0)
 
@@ -68,3 +69,38 @@ def test_a_larger_batch_of_waits_is_counted_and_matched_by_more_tasks(spark, tmp
     expected = query(write_tables(tmp_path, trips=trips), replays_sql.STREAM_NEXT_FARE_WAIT).fetchall()
     assert_same_rows(job.result(), expected)
     assert len(shares) == 2 and max(shares) < 0.15
+
+
+def test_a_batch_of_waits_on_new_days_is_scanned_three_times(spark, tmp_path):
+    job = fare_waits.NextFareWaits(spark, str(tmp_path / "job"))
+    for batch, day in enumerate(("2015-01-10", "2015-03-10")):
+        trips = [ride(at(day) + timedelta(minutes=17 * n), 600, HERE, HERE) for n in range(200)]
+        with measured_work(spark) as work:
+            job.store(job.prepare(frame(spark, "trips", trips)), batch)
+        assert 0 < work["read_rows"] <= 3 * 2 * len(trips)
+    assert_same_rows(job.result(), [(3, 4, 400, 398, 420.0)])
+
+
+def test_waits_across_midnight_with_empty_replayed_and_incomplete_batches(spark, tmp_path):
+    lone_dropoffs = [ride(f"2015-01-{day} 23:45", 600, NOWHERE, HERE) for day in (10, 20)]
+    lone_pickups = [trip(f"2015-01-{day} 00:05", HERE, dropoff_ts=None) for day in (11, 21)]
+    batches = [
+        [trip(None, HERE), trip("2015-01-10", (None, None), dropoff_lat=None)],
+        [lone_dropoffs[0], lone_pickups[1], ride("2015-01-11 12:00", 600, NOWHERE, THERE)] * 2,
+        [],
+        [lone_pickups[0], lone_dropoffs[1], ride("2015-02-01 08:00", -60, HERE, HERE)],
+    ]
+    job = fare_waits.NextFareWaits(spark, str(tmp_path / "job"))
+    for batch in (0, 1, 1, 2, 3, 3):
+        job.store(job.prepare(frame(spark, "trips", batches[batch])), batch)
+    assert_same_rows(job.result(), [(3, 4, 3, 2, 600.0), (30, 30, 1, 0, None)])
+
+
+def test_earlier_events_and_copied_pickups_count_towards_the_tasks_that_match(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fare_waits, "EVENTS_PER_TASK", 10)
+    job, n_tasks = fare_waits.NextFareWaits(spark, str(tmp_path / "job")), []
+    monkeypatch.setattr(job.waits, "write", lambda batch, rows: n_tasks.append(rows.rdd.getNumPartitions()))
+    for batch in range(2):
+        trips = [ride(f"2015-01-10 {hour:02}:05", 600, HERE, HERE) for hour in range(20)]
+        job.store(job.prepare(frame(spark, "trips", trips)), batch)
+    assert n_tasks == [6, 12]
