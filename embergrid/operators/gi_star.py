hotspots_per_fleet: shuffle the counts once, by fleet

Symptom: Ranking the fleets of 0.10 GB of trips wrote and read 120 MB of shuffle.
Evidence: After the 17 MB that count the cells, pruning shuffled the counts and their boxes again for 59 MB, and the block sums shuffled three copies of each remaining cell for 40 MB.
Fix: A fleet's cube is bounded by the grid, so large inputs are partitioned once by fleet, into a number of tasks that grows with the cells, and are pruned, summed and ranked there. The moments are computed once and nothing is broadcast. Small inputs and large grids keep their plan.
Effect: at 1 GB of input CPU 488 -> 399 s, shuffle 1.34 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 231 MB; at 6 GB of input CPU 2154 -> 1539 s, shuffle 12.67 -> 1.86 GB, spill 0.34 -> 0.00 GB, read 2.32 -> 2.32 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 1108 -> 369 MB; with hot keys, at 1 GB of input CPU 464 -> 411 s, shuffle 1.19 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 185 -> 235 MB.

@@ -14,11 +14,11 @@ from embergrid.functions.literals import double
 from embergrid.grid import Grid
 from embergrid.lattice import Lattice
 from embergrid.operators import pruning
-from embergrid.operators.cube import all_cells, count_cells, label
+from embergrid.operators.cube import CELLS_PER_TASK, all_cells, count_cells, label
 from embergrid.operators.joins import Lookup, with_summary
 from embergrid.operators.neighborhoods import block_sums, block_sums_within
 from embergrid.operators.ranking import best_first, top
-from embergrid.runtime import materialize, materialize_measured
+from embergrid.runtime import materialize, materialize_measured, task_count
 
 # The score from which a cell counts as hot: the two-sided 95 percent point of the normal distribution.
 HOT_Z = 1.96
@@ -112,13 +112,30 @@ def hot_cells(counts: DataFrame, lattice: Lattice, by: Sequence[str] = (), thres
 
 
 def top_cells(counts: DataFrame, lattice: Lattice, k: int = TOP_K, by: Sequence[str] = ()) -> DataFrame:
-    """The `k` best cells per `by` group for counts that are not negative, without building the dense cube."""
+    """The `k` best cells per `by` group for counts that are not negative, without building the dense cube.
+
+    On a small lattice even the busiest group fits a task. Many counts are then shuffled only once, by group, and are
+    pruned, summed and ranked where they lie. Otherwise each group is spread over the tasks slice by slice.
+    """
     n_occupied = 0
     if by or lattice.n_cells > pruning.PRUNE_FROM_CELLS:
         counts, n_occupied = materialize_measured(counts)
-    summary = moments(counts, lattice, by)
+    are_many = n_occupied > pruning.PRUNE_FROM_CELLS
+    gathered = are_many and bool(by) and _fits_a_task(lattice)
+    summary = materialize(moments(counts, lattice, by)) if gathered else moments(counts, lattice, by)
     groups = summary if by else counts.sparkSession.range(1, numPartitions=1)
-    if n_occupied > pruning.PRUNE_FROM_CELLS:
-        counts = pruning.near_the_top(counts, summary, lattice, k, by)
-    sums = block_sums(counts, lattice, by, include=pruning.contenders(groups.select(*by), lattice, k))
+    include = pruning.contenders(groups.select(*by), lattice, k)
+    if gathered:
+        n_copies = n_occupied * 3 ** len(lattice.axes)
+        n_tasks = max(task_count(counts.sparkSession), math.ceil(n_copies / CELLS_PER_TASK))
+        counts, include = counts.unionByName(include.selectExpr("*", "0L AS cnt")).repartition(n_tasks, *by), None
+        # Each task then holds only its own groups' moments, and need not sort its sums to meet them.
+        summary = summary.hint("shuffle_hash")
+    if are_many:
+        counts = pruning.near_the_top(counts, summary, lattice, k, by, gathered=gathered)
+    sums = block_sums(counts, lattice, by, include, gathered)
     return top(standardize(sums, summary, by), best_first(lattice), k, by)
+
+
+def _fits_a_task(lattice: Lattice) -> bool:
+    return not any(isinstance(axis.size, str) for axis in lattice.axes) and lattice.n_cells <= CELLS_PER_TASK

@@ -48,19 +48,25 @@ def unmoved(axes: Sequence[Axis]) -> str:
 
 
 def block_copies(
-    counts: DataFrame, lattice: Lattice, by: Sequence[str] = (), include: DataFrame | None = None
+    counts: DataFrame,
+    lattice: Lattice,
+    by: Sequence[str] = (),
+    include: DataFrame | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """`scatter` counts over their 3-wide block, and add a zero for each cell listed in `include`.
 
     Only the copies along the longest axis are shuffled, three per occupied cell. That brings each slice of the
     lattice together with all that reaches it, so grouping the result by cell needs no further shuffle. A finer
-    grid has more slices, and so more parallel work.
+    grid has more slices, and so more parallel work. Counts that are `gathered`, that is partitioned by the `by`
+    columns already, are not shuffled at all.
     """
     along, *across = lattice.longest_first()
     if include is not None:
         counts = counts.unionByName(include.selectExpr("*", "0L AS cnt"))
     sliced = scatter(counts, [along], block(1), stays="cnt = 0")
-    sliced = sliced.repartition(task_count(counts.sparkSession), *by, along.name)
+    if not gathered:
+        sliced = sliced.repartition(task_count(counts.sparkSession), *by, along.name)
     return scatter(sliced, across, block(len(across)), stays="cnt = 0")
 
 
@@ -71,13 +77,17 @@ def sum_copies(copies: DataFrame, lattice: Lattice, by: Sequence[str] = ()) -> D
 
 
 def block_sums(
-    counts: DataFrame, lattice: Lattice, by: Sequence[str] = (), include: DataFrame | None = None
+    counts: DataFrame,
+    lattice: Lattice,
+    by: Sequence[str] = (),
+    include: DataFrame | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """Each cell's own `cnt`, and the size `nbr_cells` and sum `nbr_sum` of the 3-wide block centred on it.
 
-    The result has the cells whose block is occupied, and those listed in `include`.
+    The result has the cells whose block is occupied, and those listed in `include`. For `gathered`, see `block_copies`.
     """
-    sums = sum_copies(block_copies(counts, lattice, by, include), lattice, by)
+    sums = sum_copies(block_copies(counts, lattice, by, include, gathered), lattice, by)
     return sums.selectExpr("*", f"{lattice.block_size()} AS nbr_cells")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from embergrid.lattice import Axis, Lattice
 from embergrid.operators.joins import with_summary
-from embergrid.operators.neighborhoods import block, scatter
+from embergrid.operators.neighborhoods import block, scatter, unmoved
 from embergrid.operators.ranking import top
 from embergrid.runtime import materialize
 
@@ -31,7 +31,13 @@ def contenders(groups: DataFrame, lattice: Lattice, k: int | str) -> DataFrame:
 
 
 def near_the_top(
-    counts: DataFrame, summary: DataFrame, lattice: Lattice, k: int, by: Sequence[str] = (), own_k: str | None = None
+    counts: DataFrame,
+    summary: DataFrame,
+    lattice: Lattice,
+    k: int,
+    by: Sequence[str] = (),
+    own_k: str | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """Those of the materialized `counts` that may lie in the block of one of their group's `k` best cells.
 
@@ -39,7 +45,8 @@ def near_the_top(
     `k`-th of them is above the `mean` in `summary`, a block can only match its score with at least the same
     average, and so with a cell that is at least that *heavy*. Counts far from every heavy cell do not matter:
     leaving them out lowers only scores that miss the list anyway. `own_k` may name one of the `by` columns that
-    gives each group a smaller `k` of its own.
+    gives each group a smaller `k` of its own. Counts that are `gathered`, that is partitioned by the `by` columns
+    already, stay in their partitions.
     """
     if any(axis.wraps and axis.size % 3 for axis in lattice.axes):
         return counts
@@ -49,6 +56,8 @@ def near_the_top(
     ]
     box = [*by, *(axis.name for axis in boxes)]
     boxed = counts.selectExpr("*", *(f"{name} div 3 AS {name}_box" for name in lattice.names))
+    if gathered:
+        return _near_within_groups(boxed, summary, boxes, own_k or k, by).select(*counts.columns)
     fullest = top(boxed.groupBy(*box).agg(F.expr("sum(cnt) AS cnt")), [F.desc("cnt")], k, by)
     bars = fullest.groupBy(*by).agg(F.expr(f"max(if(rank = {own_k or k}, cnt, 0)) / {3 ** len(boxes)} AS bar"))
     bars = materialize(with_summary(bars, summary, by).selectExpr(*by, "if(bar >= mean, bar, 0) AS heavy_from"))
@@ -57,3 +66,23 @@ def near_the_top(
     heavy = rated.where("heavy_from > 1 AND cnt >= heavy_from").select(*box).distinct()
     kept = boxed.join(scatter(heavy, boxes, block(len(boxes))), box, "left_semi")
     return kept.select(*counts.columns).union(rated.where("heavy_from <= 1").select(*counts.columns))
+
+
+def _near_within_groups(
+    boxed: DataFrame, summary: DataFrame, boxes: Sequence[Axis], k: int | str, by: Sequence[str]
+) -> DataFrame:
+    """`near_the_top` by windows, since a join on boxes would shuffle the counts again. Listed empty cells are kept."""
+    group, box = ", ".join(by), ", ".join(axis.name for axis in boxes)
+    in_group, in_box = f"PARTITION BY {group}", f"PARTITION BY {group}, {box}"
+    barred = (
+        boxed.selectExpr("*", f"row_number() OVER ({in_box} ORDER BY cnt DESC) = 1 AS is_peak")
+        .selectExpr("*", f"sum(cnt) OVER ({in_box}) AS box_sum")
+        .selectExpr("*", f"dense_rank() OVER ({in_group} ORDER BY box_sum DESC, {box}) AS box_rank")
+        .selectExpr("*", f"max(if(box_rank = {k}, box_sum, 0)) OVER ({in_group}) / {3 ** len(boxes)} AS bar")
+    )
+    rated = with_summary(barred, summary, by).selectExpr("*", "if(bar >= mean, bar, 0) AS heavy_from")
+    # A box's largest cell speaks for it: if heavy, it is copied to the boxes around, and keeps their cells in.
+    is_heavy = "(is_peak AND heavy_from > 1 AND cnt >= heavy_from)"
+    copies = scatter(rated, boxes, block(len(boxes)), stays=f"NOT {is_heavy}")
+    marked = copies.selectExpr("*", f"{unmoved(boxes)} AS is_own", f"bool_or({is_heavy}) OVER ({in_box}) AS is_near")
+    return marked.where("is_own AND (is_near OR heavy_from <= 1 OR cnt = 0)")

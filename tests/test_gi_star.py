@@ -2,22 +2,26 @@
 
 import math
 from datetime import date
+from functools import reduce
 
 import numpy as np
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
+from pyspark.sql import DataFrame
 
 from embergrid import DateSteps, Envelope, Grid, HourOfWeek, find_hotspots
-from embergrid.operators import pruning
+from embergrid.operators import gi_star, pruning
 from embergrid.operators.gi_star import moments, score_all, score_layers, top_cells
 from embergrid.operators.grid_requests import check_requests, hotspots_per_request
 from embergrid.operators.points import tag
+from embergrid.plans.variants import hotspots_per_fleet
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import NAMES, counts_frame, lattice_of, points_frame, unit_grid
-from tests.support.tables import centre, frame, trip
+from tests.support.tables import centre, frame, trip, write_tables
+from tests.support.work import measured_work
 
 N = 68_200
 
@@ -138,6 +142,51 @@ def test_pruning_changes_no_list(spark, monkeypatch, k):
     assert (n_kept < np.count_nonzero(counts)) == (k < 40)
 
 
+def grouped_counts(spark, cubes):
+    frames = (counts_frame(spark, cube).selectExpr("*", f"{n} AS fleet_id") for n, cube in enumerate(cubes))
+    return reduce(DataFrame.union, frames).coalesce(2)
+
+
+def test_many_small_groups_are_shuffled_once_into_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pruning, "PRUNE_FROM_CELLS", 0)
+    cubes = np.random.default_rng(11).poisson(0.4, (6, 22, 20, 12))
+    cubes[::2, 4:13, 5:11, 3:9] += 20
+    cubes[::3, -2:, -2:, -2:] += 45
+    inputs = grouped_counts(spark, cubes), lattice_of(cubes[0]), 6, ["fleet_id"]
+    with measured_work(spark) as work:
+        found = rows_of(top_cells(*inputs).select("fleet_id", "rank", *NAMES, "z"))
+    expected = [
+        (fleet, rank, *cell, z[cell])
+        for fleet, z in enumerate(map(brute_force.gi_star, cubes))
+        for rank, cell in enumerate(brute_force.best_first(z)[:6], start=1)
+    ]
+    assert_same_rows(found, expected)
+    assert 0 < work["shuffled_rows"] < 1.2 * np.count_nonzero(cubes)
+    monkeypatch.setattr(gi_star, "CELLS_PER_TASK", 20_000)
+    assert top_cells(*inputs).rdd.getNumPartitions() == math.ceil(27 * np.count_nonzero(cubes) / 20_000)
+
+
+def test_gathered_groups_are_pruned_to_the_same_cells(spark):
+    cubes = np.random.default_rng(12).poisson(0.3, (3, 22, 20, 12))
+    cubes[0, 4:13, 5:11, 3:9] += 20
+    cubes[1, :6, :6, :6] = 9
+    counts, lattice, by = grouped_counts(spark, cubes), lattice_of(cubes[0]), ["fleet_id"]
+    inputs = counts.repartition(*by), moments(counts, lattice, by), lattice, 6, by
+    kept = rows_of(pruning.near_the_top(*inputs))
+    assert_same_rows(pruning.near_the_top(*inputs, gathered=True), kept)
+    assert len(kept) < np.count_nonzero(cubes)
+
+
+def test_gathering_keeps_the_lists_of_tiny_fleets_and_of_repeated_or_incomplete_trips(spark, tmp_path, monkeypatch):
+    trips = [trip("2015-01-15", centre(25, 26))] * 3 + [trip("2015-01-31", (40.9, -73.7), fleet_id=-2)]
+    trips += [trip("2015-01-15", centre(3, 3), fleet_id=None), trip(None, centre(3, 3), fleet_id=3)]
+    folder = write_tables(tmp_path, trips=[*trips, trip("2015-01-15", (math.nan, None), fleet_id=4)])
+    expected = rows_of(hotspots_per_fleet(spark, folder))
+    monkeypatch.setattr(pruning, "PRUNE_FROM_CELLS", 0)
+    assert_same_rows(hotspots_per_fleet(spark, folder), expected, tolerance=0)
+    assert len(expected) == 100
+
+
 def test_pruning_treats_each_request_on_its_own(spark, monkeypatch):
     random = np.random.default_rng(10)
     trips = [trip(f"2015-01-{random.integers(1, 10):02}", random.normal((40.7, -74.0), 0.02)) for _ in range(4000)]
